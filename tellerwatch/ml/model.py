@@ -1,0 +1,71 @@
+"""A fitted model as a few numbers that turn into column expressions."""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import datetime
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tellerwatch.functions import ColumnOrName, as_column, vectors
+from tellerwatch.schemas import FEATURES
+
+NORMAL, FRAUD = 0, 1
+
+Vector = tuple[float, ...]
+Centres = tuple[Vector, ...]
+
+
+def scale_features(scales: Vector, features: Sequence[ColumnOrName] = FEATURES) -> list[Column]:
+    """Divide each feature by its scale, without centring; a scale of 0 gives 0."""
+    return [as_column(value) / scale if scale else F.lit(0.0) for value, scale in zip(features, scales, strict=True)]
+
+
+def outward(centres: Sequence[Vector]) -> Centres:
+    """Number centres from the origin out. K-means numbers them by chance; this makes the heavy cluster the last."""
+    return tuple(sorted(centres, key=lambda centre: (math.hypot(*centre), centre)))
+
+
+@dataclass(frozen=True)
+class ClusterModel:
+    """One scale per feature and one centre per cluster, in scaled units.
+
+    Scoring is plain arithmetic on literals: it needs no join, broadcast or vector column, and works
+    on batch and streaming frames alike.
+    """
+
+    scales: Vector
+    centres: Centres
+    version: int | None = None
+    deployed_at: datetime | None = None
+
+    @property
+    def clusters(self) -> range:
+        """The cluster numbers."""
+        return range(len(self.centres))
+
+    def norm(self, cluster: int) -> float:
+        """How far a cluster's centre lies from the origin."""
+        return math.hypot(*self.centres[cluster])
+
+    @property
+    def fraud_cluster(self) -> int:
+        """The cluster farthest from the origin, the higher one on a tie."""
+        return max(self.clusters, key=lambda cluster: (self.norm(cluster), cluster))
+
+    def scaled(self, features: Sequence[ColumnOrName] = FEATURES) -> list[Column]:
+        """The features in this model's units."""
+        return scale_features(self.scales, features)
+
+    def squared_distance(self, cluster: int, features: Sequence[ColumnOrName] = FEATURES) -> Column:
+        """The squared distance from the scaled features to a cluster's centre."""
+        return vectors.squared_distance(self.scaled(features), self.centres[cluster])
+
+    def predict(self, features: Sequence[ColumnOrName] = FEATURES) -> Column:
+        """The cluster with the nearest centre, the lowest on ties."""
+        return vectors.nearest_centre(self.scaled(features), self.centres)
+
+    def flags(self, features: Sequence[ColumnOrName] = FEATURES) -> Column:
+        """Whether the prediction is `fraud_cluster`, however the clusters happen to be numbered."""
+        return self.predict(features) == self.fraud_cluster

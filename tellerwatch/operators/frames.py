@@ -1,0 +1,64 @@
+"""Small DataFrame idioms used throughout the library."""
+
+import operator
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from tellerwatch.functions import ColumnOrName, named
+
+OVERALL = "all"
+
+
+def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
+    """A handful of Python rows as a DataFrame. Going through Arrow starts no Python worker."""
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def union_all(*frames: DataFrame) -> DataFrame:
+    """Stack frames by column name; a column that a frame lacks is null in its rows."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+
+
+def not_null(rows: DataFrame, *columns: str) -> DataFrame:
+    """The rows that have a value in all of `columns`, in a form that reaches the scan."""
+    return rows.where(reduce(operator.and_, map(F.isnotnull, columns)))
+
+
+def unfold(lines: Iterable[Mapping[str, Column]]) -> Column:
+    """Select one output row for each of `lines`, which all name the same columns."""
+    return F.inline(F.array(*(F.struct(*named(**line)) for line in lines)))
+
+
+def with_overall(groups: DataFrame, label: str, merged: Mapping[str, Column]) -> DataFrame:
+    """Apply the aggregates `merged` to each pre-aggregated group and, always, to 'all' of them together."""
+    twice = groups.withColumn(label, F.explode(F.array(label, F.lit(OVERALL))))
+    even_if_empty = groups.sparkSession.range(1, numPartitions=1).select(F.lit(OVERALL).alias(label))
+    return union_all(twice, even_if_empty).groupBy(label).agg(*named(**merged))
+
+
+def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int) -> DataFrame:
+    """Each key's first `count` rows, numbered from 1 as `place`.
+
+    Spark applies a limit of up to 1000 in every map task, so even a hot key shuffles few rows.
+    """
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= count)
+
+
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+    """Each key's first row."""
+    return top_per_key(rows, keys, order, 1).drop("place")
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner, left or semi join on equally named keys in which null matches null."""
+    twins = {key: f"_right_{key}" for key in keys}
+    matches = [F.equal_null(key, twin) for key, twin in twins.items()]
+    return left.join(right.withColumnsRenamed(twins), matches, how).drop(*twins.values())
