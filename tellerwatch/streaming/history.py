@@ -1,0 +1,48 @@
+"""State for jobs that must take rows into account however late they come.
+
+Without a watermark, a state store would have to keep every key on the executors for ever. These
+jobs keep what they have seen as Parquet on shared storage instead, partitioned by day, and a
+micro-batch reads back only the days that it touches.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tellerwatch.operators.skew import HotKeys, find_hot_keys, salted_join
+from tellerwatch.storage.tables import Table
+
+
+@dataclass(frozen=True)
+class Arrival:
+    """A micro-batch's `new` rows as stored, and the `earlier` rows of the same days."""
+
+    new: DataFrame
+    earlier: DataFrame
+
+    def whole_days(self) -> DataFrame:
+        """All rows so far of the days that the batch touches."""
+        return self.new.unionByName(self.earlier)
+
+    def hot_keys(self, columns: Sequence[str]) -> HotKeys:
+        """The hot values of a key within those days."""
+        return find_hot_keys(self.whole_days(), columns)
+
+    def whole_groups(self, keys: HotKeys, spread_by: str) -> DataFrame:
+        """All rows so far of the groups that the batch touches, with `is_new`. No group may span two days."""
+        touched = self.new.select(*keys.columns).distinct()
+        earlier = salted_join(self.earlier, touched, keys, spread_by, "left_semi")
+        return self.new.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
+
+
+def remember(rows: DataFrame, label: str, path: str, day: str) -> Arrival:
+    """Add a micro-batch's rows to the history at `path`, by their date column `day`, which is never null.
+
+    The write also cuts the lineage, so the batch is decoded once however often it is used.
+    """
+    table = Table(rows.sparkSession, path, rows.schema, partition_by=[day])
+    commit = table.append(rows, label)
+    earlier = table.read(without=label).where(F.col(day).cast("string").isin(table.partitions(commit)))
+    return Arrival(table.read_commit(commit), earlier)
