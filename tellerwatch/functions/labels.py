@@ -6,6 +6,7 @@ A label is 'N/A' if a value is null or NaN; a quotient is 0 unless its denominat
 """
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,7 +36,7 @@ def _fixed(top: Column, bottom: Column, decimals: int, factor: int = 1) -> Colum
     """`factor * top / bottom` as text with a fixed number of decimals."""
     steps = F.call_function("div", F.abs(top) * (2 * factor * 10**decimals) + bottom, bottom * 2)
     signed = F.when(top < 0, -steps).otherwise(steps).cast("decimal(19,0)")
-    return (signed / 10**decimals).cast(f"decimal(21,{decimals})").cast("string")
+    return (signed * F.lit(Decimal(10) ** -decimals)).cast("string")
 
 
 def _in_units(top: Column, bottom: Column, units: Sequence[tuple[int, str]]) -> Column:

@@ -112,7 +112,7 @@ def fit_each_day(transactions: DataFrame, seed: int = SEED) -> DataFrame:
     spark, rows = transactions.sparkSession, []
     with scratch_folder(spark, "daily-fits") as scratch:
         points = materialize(_daily_points(transactions), f"{scratch}/points")
-        days = feature_moments(points, by=["event_date"]).where("rows > 1").toLocalIterator()
+        days = feature_moments(points, by=["event_date"]).where("rows > 1").collect()
         for turn, some_days in enumerate(itertools.batched(days, DAYS_AT_ONCE)):
             rows += _fit_days(points, some_days, seed, f"{scratch}/scaled-{turn}")
     return local_frame(spark, rows, _BY_DAY)

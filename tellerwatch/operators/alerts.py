@@ -4,7 +4,7 @@ The log is reduced to one row per id before every join, and archive ids are uniq
 these joins can be skewed.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tellerwatch.functions import named
@@ -15,7 +15,7 @@ from tellerwatch.functions.rules import COMPLETED, FAILED, failed_flag, has_stat
 from tellerwatch.functions.times import DAY, MINUTE, bucket_number, floor_time, seconds_between, shift_time, utc_date
 from tellerwatch.ml.model import ClusterModel
 from tellerwatch.operators import scoring
-from tellerwatch.operators.frames import OVERALL, not_null, top_per_key, union_all
+from tellerwatch.operators.frames import OVERALL, not_null, per_key, top_per_key, union_all
 from tellerwatch.operators.running import MAX, SUM, trailing_totals
 from tellerwatch.schemas import TRANSACTION_FIELDS
 
@@ -75,7 +75,7 @@ def _memories(history: DataFrame, span: int) -> DataFrame:
     Such a row lies a microsecond before the period, so within `span` of exactly that period's rows.
     """
     periods = history.groupBy(_SENDER, floor_time(_TIME, span).alias("start")).agg(F.max(_TIME).alias("last"))
-    before = F.lag("last").over(Window.partitionBy(_SENDER).orderBy("start"))
+    before = F.lag("last").over(per_key(_SENDER).orderBy("start"))
     memories = periods.select(_SENDER, shift_time("start", -1).alias(_TIME), before.alias("previous_timestamp"))
     return not_null(memories, "previous_timestamp")
 

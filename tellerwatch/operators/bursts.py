@@ -29,13 +29,16 @@ def with_velocity(transactions: DataFrame, row_id: str, span: int = MINUTE, leng
 def _episode_of_slots(slotted: DataFrame, max_gap: int, length: int) -> DataFrame:
     """For each slot that is part of an episode of `length` rows or more, when that episode `started_at`."""
     slots = slotted.groupBy(_SENDER, "slot").agg(
-        F.min(_TIME).alias("first"), F.max(_TIME).alias("last"), F.count("*").alias("rows")
+        F.xxhash64(_SENDER).alias("sort_key"),
+        F.min(_TIME).alias("first"),
+        F.max(_TIME).alias("last"),
+        F.count("*").alias("rows"),
     )
-    in_order = Window.partitionBy(_SENDER).orderBy("slot")
+    in_order = Window.partitionBy("sort_key", _SENDER).orderBy("slot")
     continues = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order)) <= max_gap
     opened = slots.withColumn("opening", F.when(continues, None).otherwise(F.col("first")))
     linked = opened.withColumn("started_at", F.max("opening").over(in_order))
-    sized = linked.withColumn("size", F.sum("rows").over(Window.partitionBy(_SENDER, "started_at")))
+    sized = linked.withColumn("size", F.sum("rows").over(Window.partitionBy("sort_key", _SENDER, "started_at")))
     return sized.where(F.col("size") >= length).select(_SENDER, "slot", "started_at")
 
 
@@ -46,7 +49,7 @@ def episodes(transactions: DataFrame, row_id: str, max_gap: int = MINUTE, length
     slots: at most 1,440 a day for a one-minute gap, however many rows the sender has.
     """
     slotted = not_null(transactions, _SENDER, _TIME).withColumn("slot", bucket_number(_TIME, max_gap))
-    slots = find_hot_keys(slotted, [_SENDER, "slot"])
+    slots = find_hot_keys(slotted, ["slot", _SENDER])
     members = salted_join(slotted, _episode_of_slots(slotted, max_gap, length), slots, spread_by=row_id)
     return members.groupBy(_SENDER, "started_at").agg(
         F.max(_TIME).alias("ended_at"),

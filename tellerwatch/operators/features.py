@@ -80,8 +80,9 @@ def window_features(
     transactions: DataFrame, windows: Windows, by: Sequence[str] = BY_SENDER, extra: Mapping[str, Column] | None = None
 ) -> DataFrame:
     """One row per group of `by` and non-empty window, with its features and any `extra` aggregates."""
-    groups = assign_windows(transactions, windows).groupBy(*by, "window_start")
-    return groups.agg(*feature_aggregates(), *named(**(extra or {})))
+    extra = extra or {}
+    groups = assign_windows(transactions, windows).groupBy("window_start", *by)
+    return groups.agg(*feature_aggregates(), *named(**extra)).select(*by, "window_start", *FEATURES, *extra)
 
 
 def member_features(transactions: DataFrame, windows: Windows, by: Sequence[str] = BY_SENDER) -> DataFrame:
@@ -112,7 +113,7 @@ def window_member_pages(transactions: DataFrame, row_id: str, windows: Windows =
     """
     pages = F.ceil(F.col(COUNT) / page_rows)
     paged = member_features(transactions, windows).withColumn("page", F.pmod(F.xxhash64(row_id), pages))
-    return paged.groupBy("sender_account", "window_start", "page", *FEATURES).agg(
+    return paged.groupBy("window_start", "sender_account", "page", *FEATURES).agg(
         F.sort_array(F.collect_list("transaction_id")).alias("transactions_ids")
     )
 

@@ -5,7 +5,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -43,7 +43,15 @@ def with_overall(groups: DataFrame, label: str, merged: Mapping[str, Column]) ->
     return union_all(twice, even_if_empty).groupBy(label).agg(*named(**merged))
 
 
-def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int) -> DataFrame:
+def per_key(*keys: str) -> WindowSpec:
+    """A window over each group of `keys`, led by their hash.
+
+    Spark's sort is fast only where the first eight bytes differ, and all accounts share those.
+    """
+    return Window.partitionBy(F.xxhash64(*keys), *keys)
+
+
+def top_per_key(rows: DataFrame, keys: Sequence[ColumnOrName], order: Sequence[ColumnOrName], count: int) -> DataFrame:
     """Each key's first `count` rows, numbered from 1 as `place`.
 
     Spark applies a limit of up to 1000 in every map task, so even a hot key shuffles few rows.
@@ -52,7 +60,7 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrNa
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+def first_per_key(rows: DataFrame, keys: Sequence[ColumnOrName], order: Sequence[ColumnOrName]) -> DataFrame:
     """Each key's first row."""
     return top_per_key(rows, keys, order, 1).drop("place")
 

@@ -7,8 +7,9 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tellerwatch.functions import ColumnOrName, as_column
 from tellerwatch.functions.times import floor_div
-from tellerwatch.operators.frames import union_all
+from tellerwatch.operators.frames import per_key, union_all
 from tellerwatch.operators.skew import find_hot_keys, parallelism, salted_join
 
 MAX_BLOCKS = 20_000
@@ -32,13 +33,18 @@ def _totals(rows: DataFrame, groups: list[Column | str], folds: Mapping[str, Fol
     return rows.groupBy(*groups).agg(*(fold.aggregate(name).alias(name) for name, fold in folds.items()))
 
 
-def _in_blocks(rows: DataFrame, order: str) -> DataFrame:
-    """Add `_block`, which rises with `order` and cuts the rows at fixed quantiles into about equal parts."""
-    count = min(4 * parallelism(rows.sparkSession), MAX_BLOCKS)
-    ranked = rows.withColumn("_position", F.col(order).cast("double"))
-    borders = ranked.approxQuantile("_position", [index / count for index in range(1, count)], 0.5 / count)
-    splits = [float("-inf"), *sorted(set(borders) or {0.0}), float("inf")]
-    return Bucketizer(splits=splits, inputCol="_position", outputCol="_block").transform(ranked).drop("_position")
+def in_blocks(rows: DataFrame, order: ColumnOrName, count: int, name: str) -> DataFrame:
+    """Add the column `name`, which numbers up to `count` ranges of `order` of about equal size; nulls go first.
+
+    Unlike those of a range partitioning, the borders are fixed here, so every use of the result agrees.
+    """
+    lowest, highest = float("-inf"), float("inf")
+    placed = rows.withColumn("_position", as_column(order).cast("double"))
+    borders = placed.approxQuantile("_position", [index / count for index in range(1, count)], 0.1 / count)
+    if not borders:
+        return rows.withColumn(name, F.lit(0))
+    ranges = Bucketizer(splits=[lowest, *sorted(set(borders)), highest], inputCol="_position", outputCol=name)
+    return ranges.transform(placed.fillna(lowest, ["_position"])).select(*rows.columns, F.col(name).cast("int"))
 
 
 def running_totals(rows: DataFrame, order: str, folds: Mapping[str, Fold]) -> DataFrame:
@@ -48,7 +54,7 @@ def running_totals(rows: DataFrame, order: str, folds: Mapping[str, Fold]) -> Da
     rows are scanned in parallel, each starting from the total of the blocks before it. Those
     carries, at most `MAX_BLOCKS` rows, are all that one task sees or that is broadcast.
     """
-    blocks = _in_blocks(rows, order)
+    blocks = in_blocks(rows, order, min(4 * parallelism(rows.sparkSession), MAX_BLOCKS), "_block")
     earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carries = _totals(blocks, ["_block"], folds).select(
         "_block", *(fold.aggregate(name).over(earlier).alias(f"_carry_{name}") for name, fold in folds.items())
@@ -83,7 +89,7 @@ def _sweep(
         last_moment = (F.col("_at") + 1) * width - 1
         parts.append(between.withColumns({"_at": last_moment, "_role": F.lit("tail")}))
     is_row = F.col("_role") == "row"
-    in_slice = Window.partitionBy(key, "_slice")
+    in_slice = per_key(key, "_slice")
     head = in_slice.orderBy("_at").rangeBetween(Window.unboundedPreceding, 0 if include_now else -1)
     tail = in_slice.orderBy(F.desc("_at")).rangeBetween(Window.unboundedPreceding, 0)
     totals = {
@@ -133,7 +139,7 @@ def trailing_totals(
     is_crowded = crowded.is_hot()
     totals = _sweep(timed.where(~is_crowded), key, folds, span, include_now, width=span)
     if crowded.hashes:
-        crowd, ties = timed.where(is_crowded), find_hot_keys(probe.where(is_crowded), [key, "_at"])
+        crowd, ties = timed.where(is_crowded), find_hot_keys(probe.where(is_crowded), ["_at", key])
         instants = _sweep_instants(crowd, key, folds, span, include_now)
         totals = totals.unionByName(salted_join(crowd.drop(*folds), instants, ties, spread_by))
     return totals.drop("_at")

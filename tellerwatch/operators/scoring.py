@@ -8,7 +8,7 @@ members, and never needs a list of a window's ids.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerwatch.functions import named
@@ -16,7 +16,7 @@ from tellerwatch.functions.rules import failed_flag
 from tellerwatch.functions.times import SECOND, bucket_number, utc_date
 from tellerwatch.ml.model import NORMAL, ClusterModel
 from tellerwatch.operators.features import BY_SENDER, PARTS, SLIDING, feature_parts, features_from_parts, window_features
-from tellerwatch.operators.frames import first_per_key, not_null, top_per_key, unfold
+from tellerwatch.operators.frames import first_per_key, not_null, per_key, top_per_key, unfold
 from tellerwatch.operators.skew import HotKeys, find_hot_keys, salted_join
 from tellerwatch.schemas import FEATURES
 
@@ -50,11 +50,13 @@ def pane_windows(
         .groupBy(*by, "pane")
         .agg(*named(**feature_parts("own"), **(extra or {})))
     )
-    in_order = Window.partitionBy(*by).orderBy("pane")
-    frames = dict(zip(SIDES, (in_order.rangeBetween(-1, 0), in_order.rangeBetween(0, 1)), strict=True))
-    return panes.withColumns(
-        {f"{side}_{part}": F.sum(f"own_{part}").over(frame) for side, frame in frames.items() for part in PARTS}
-    )
+    in_order, sums = per_key(*by).orderBy("pane"), {}
+    for side, step in zip(SIDES, (-1, 1), strict=True):
+        is_adjacent = F.lead("pane", step).over(in_order) == F.col("pane") + step
+        for part in PARTS:
+            own = F.col(f"own_{part}")
+            sums[f"{side}_{part}"] = own + F.when(is_adjacent, F.lead(own, step).over(in_order)).otherwise(0)
+    return panes.withColumns(sums)
 
 
 def score_panes(
@@ -75,7 +77,7 @@ def is_fraud() -> Column:
 
 def busy_panes(transactions: DataFrame, by: Sequence[str] = BY_SENDER) -> HotKeys:
     """The key that joins transactions to their panes, with the panes that one task should not take alone."""
-    return find_hot_keys(with_pane(transactions), [*by, "pane"])
+    return find_hot_keys(with_pane(transactions), ["pane", *by])
 
 
 def with_predictions(
@@ -128,7 +130,8 @@ def join_predictions(transactions: DataFrame, model: ClusterModel, row_id: str)
         row_id, "transaction_id", "transaction_amount", failed_flag().alias("is_failed_transaction")
     )
     ids = find_hot_keys(details, ["transaction_id"], hot_rows=_HOT_COPIES)
-    joined = salted_join(details, predictions, ids, spread_by=row_id)
+    # A broadcast would leave all pairs of a hot id to the few tasks that read its rows.
+    joined = salted_join(details, predictions.hint("merge") if ids.hashes else predictions, ids, spread_by=row_id)
     return joined.select(row_id, "member_seq", "window_start", *details.columns[1:], "prediction")
 
 
@@ -137,6 +140,6 @@ def review_queue(transactions: DataFrame, model: ClusterModel, senders_per_day:
     windows = window_features(not_null(transactions, *BY_SENDER), SLIDING).withColumns(
         {"distance": F.round(F.sqrt(model.squared_distance(NORMAL)), 6), "event_date": utc_date("window_start")}
     )
-    worst = first_per_key(windows, ["event_date", *BY_SENDER], [F.desc("distance"), "window_start"])
+    worst = first_per_key(windows, [F.xxhash64(*BY_SENDER), *BY_SENDER, "event_date"], [F.desc("distance"), "window_start"])
     queue = top_per_key(worst, ["event_date"], [F.desc("distance"), *BY_SENDER], senders_per_day)
     return queue.select("event_date", "place", *BY_SENDER, "window_start", *FEATURES, "distance")

@@ -11,7 +11,7 @@ from tellerwatch.functions.ratios import sum_or_zero
 from tellerwatch.functions.rules import type_group
 from tellerwatch.functions.times import seconds_between, utc_date
 from tellerwatch.operators.alerts import latest_alerts
-from tellerwatch.operators.frames import not_null, with_overall
+from tellerwatch.operators.frames import OVERALL, not_null, with_overall
 
 AMOUNT_QUANTILES = {"p50": 0.5, "p90": 0.9, "p97": 0.97, "p99": 0.99}
 LATENCY_QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
@@ -82,6 +82,7 @@ def heavy_senders(transactions: DataFrame, share: float = HEAVY_SHARE) -> DataFr
         .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(sender_account, {_TRACKED_SENDERS}) AS sketch"))
     )
     top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {_TRACKED_SENDERS}), {min(candidates, _TRACKED_SENDERS)})"
-    merged = partial.agg(F.sum("rows").alias("total_rows"), F.expr(top).alias("top"))
+    # Without a grouping key, an empty partition would hand on a sketch without a type, which fails.
+    merged = partial.groupBy(F.lit(OVERALL)).agg(F.sum("rows").alias("total_rows"), F.expr(top).alias("top"))
     senders = merged.select(F.inline("top").alias("sender_account", "estimated_rows"), "total_rows")
     return senders.where(F.col("estimated_rows") >= (share - _FREQUENCY_ERROR) * F.col("total_rows"))

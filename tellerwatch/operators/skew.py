@@ -8,11 +8,11 @@ The sample only decides which way a row takes; every row is processed and result
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerwatch.functions import named
-from tellerwatch.operators.frames import join_null_safe
+from tellerwatch.operators.frames import join_null_safe, per_key
 
 HOT_ROWS = 20_000
 MAX_HOT_KEYS = 4_096
@@ -61,7 +61,7 @@ def with_group_totals(rows: DataFrame, keys: HotKeys, totals: Mapping[str, Colum
     Cold groups use a window. Hot groups are pre-aggregated and their totals, one row for each of
     at most `MAX_HOT_KEYS` keys, are broadcast back, so their rows are not shuffled at all.
     """
-    group = Window.partitionBy(*keys.columns)
+    group = per_key(*keys.columns)
     windowed = {name: total.over(group) for name, total in totals.items()}
     if not keys.hashes:
         return rows.withColumns(windowed)

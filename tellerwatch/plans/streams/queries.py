@@ -3,6 +3,7 @@
 Those that replay their table stop after every delivery and resume from the checkpoint.
 """
 
+import math
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tellerwatch.plans import all_models, newest_model
 from tellerwatch.schemas import FEED, INT, SCALES, record
 from tellerwatch.sources.replay import replay
-from tellerwatch.sources.warehouse import read_table, stream_table, table_path
+from tellerwatch.sources.warehouse import batch_budget, read_table, stream_table, table_path
 from tellerwatch.storage import files
 from tellerwatch.storage.tables import Table
 from tellerwatch.storage.workspace import new_folder, scratch_folder
@@ -19,26 +20,29 @@ from tellerwatch.streaming import dashboard, hygiene, learning, matching, watchl
 from tellerwatch.streaming.runner import Run, supervise
 
 _FEED_IN_ORDER = {"txn_feed": "feed_seq"}
-_BYTES_PER_STATE_PARTITION = 256 * 2**20
+_MIN_DELIVERIES = 3
 
 
 def _replay_through(
     spark: SparkSession, data_dir: str, orders: Mapping[str, str], start: Callable[..., StreamingQuery]
 ) -> None:
     """Replay tables, each by its ordering column, through `start(*streams, run)`."""
-    size = sum(files.size(spark, table_path(data_dir, name)) for name in orders)
-    partitions = max(spark.sparkContext.defaultParallelism, size // _BYTES_PER_STATE_PARTITION)
+    budgets = math.ceil(sum(files.size(spark, table_path(data_dir, name)) for name in orders) / batch_budget(spark))
+    # Every state partition costs files in every micro-batch, so small inputs get just one per core.
+    partitions = spark.sparkContext.defaultParallelism if budgets <= 1 else None
     with scratch_folder(spark, "replay") as scratch:
         run = Run(f"{scratch}/checkpoint", state_partitions=partitions)
-        replays = [replay(read_table(spark, data_dir, name), order, f"{scratch}/{name}") for name, order in orders.items()]
+        replays = [
+            replay(read_table(spark, data_dir, name), order, f"{scratch}/{name}", max(budgets, _MIN_DELIVERIES))
+            for name, order in orders.items()
+        ]
         for streams in zip(*replays, strict=True):
             supervise(start(*streams, run))
 
 
-def _stream_through(spark: SparkSession, data_dir: str, name: str, start: Callable[..., StreamingQuery]) -> None:
-    """Stream a table in place, in any order, through `start(stream, run)`."""
-    with scratch_folder(spark, "checkpoint") as checkpoint:
-        supervise(start(stream_table(spark, data_dir, name), Run(checkpoint)))
+def _drain(stream: DataFrame, start: Callable[[DataFrame, Run], StreamingQuery]) -> None:
+    with scratch_folder(stream.sparkSession, "checkpoint") as checkpoint:
+        supervise(start(stream, Run(checkpoint)))
 
 
 def stream_watermarked_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,14 +75,14 @@ def stream_model_rollover(spark: SparkSession, data_dir: str) -> DataFrame:
     def start(feed: DataFrame, run: Run) -> StreamingQuery:
         return windows.start_versioned_scoring(feed, lambda: all_models(spark, data_dir), verdicts, run)
 
-    _stream_through(spark, data_dir, "txn_feed", start)
+    _drain(stream_table(spark, data_dir, "txn_feed"), start)
     return windows.verdicts_by_version(verdicts.read())
 
 
 def stream_late_row_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route the feed into on-time, late and untimed tables, and total each by day."""
     tables = hygiene.route_tables(spark, new_folder(spark, "routes"))
-    _stream_through(spark, data_dir, "txn_feed", lambda feed, run: hygiene.start_routing(feed, tables, run))
+    _drain(stream_table(spark, data_dir, "txn_feed"), lambda feed, run: hygiene.start_routing(feed, tables, run))
     return hygiene.route_totals(tables)
 
 
@@ -100,7 +104,7 @@ def stream_burst_senders(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_kpi_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's summary, kept current from running sums as metrics rows arrive."""
     path = new_folder(spark, "summary")
-    _stream_through(spark, data_dir, "metrics_log", lambda rows, run: dashboard.start_summary_refresh(rows, path, run))
+    _drain(stream_table(spark, data_dir, "metrics_log"), lambda rows, run: dashboard.start_summary_refresh(rows, path, run))
     return dashboard.read_summary(spark, path)
 
 
@@ -119,5 +123,5 @@ def stream_centre_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     def start(feed: DataFrame, run: Run) -> StreamingQuery:
         return learning.start_centre_updates(feed, model, updates, f"{folder}/models", run)
 
-    _stream_through(spark, data_dir, "txn_feed", start)
+    _drain(stream_table(spark, data_dir, "txn_feed", whole_backlog=True), start)
     return updates.read().drop(*SCALES.names)

@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Beyond 2000 partitions Spark averages block sizes, which would hide skew from re-planning.
     "spark.shuffle.accurateBlockSkewedFactor": "5.0",
+    # Join by hashing rather than sorting once the measured partitions of one side are this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Unlike the INT96 default, microsecond timestamps carry statistics that filters can prune by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -18,9 +20,6 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs on one machine rather than on a cluster."""
@@ -28,12 +27,6 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or create a session; leave `master` out under spark-submit.
-
-    On a cluster, streaming state is kept off the heap unless the cluster chose a store itself.
-    """
+    """Get or create a session; leave `master` out under spark-submit."""
     builder = SparkSession.builder.appName("tellerwatch").config(map={**SETTINGS, **(settings or {})})
-    spark = (builder.master(master) if master else builder).getOrCreate()
-    if not is_local(spark) and spark.conf.get(_STATE_STORE, None) is None:
-        spark.conf.set(_STATE_STORE, _ROCKSDB)
-    return spark
+    return (builder.master(master) if master else builder).getOrCreate()

@@ -1,39 +1,28 @@
 """Replay a stored table as a stream in a given order, for backfills and recovery drills.
 
 The file source orders files by age, not by content. A job that depends on order therefore gets
-the table in deliveries: consecutive ranges of the ordering column, each written by many tasks.
+the table in deliveries: consecutive ranges of the ordering column, each made of many files.
 """
 
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tellerwatch.functions import ColumnOrName, as_column
+from tellerwatch.functions import ColumnOrName
+from tellerwatch.operators.running import in_blocks
 from tellerwatch.sources.warehouse import stream_files
+from tellerwatch.storage import files
 
-DELIVERIES = 3
 
+def replay(rows: DataFrame, order: ColumnOrName, folder: str, deliveries: int) -> Iterator[DataFrame]:
+    """Deliver the rows, unchanged, to an inbox in the new `folder`, yielding its stream after each delivery.
 
-def _ranges(rows: DataFrame, order: Column, count: int) -> list[Column]:
-    """Conditions that cut the rows into `count` ranges of about equal size; nulls come first."""
-    shares = [index / count for index in range(1, count)]
-    if not shares:
-        return [F.lit(True)]
-    # The borders stay in Spark's own types, so that the scan can skip row groups outside a range.
-    found = rows.agg(F.percentile_approx(order, shares, 1_000)).toArrow()[0][0].as_py()
-    if found is None:
-        return [F.lit(index == 0) for index in range(count)]
-    borders = [F.lit(border) for border in found]
-    inner = [(order > low) & (order <= high) for low, high in zip(borders, borders[1:], strict=False)]
-    return [order.isNull() | (order <= borders[0]), *inner, order > borders[-1]]
-
-
-def replay(rows: DataFrame, order: ColumnOrName, inbox: str, deliveries: int = DELIVERIES) -> Iterator[DataFrame]:
-    """Deliver the rows, unchanged, to the folder `inbox`, yielding its stream after each delivery.
-
-    Drain the stream before asking for the next delivery. Rows with equal `order` arrive together.
+    Drain the stream before asking for the next delivery. `order` is numeric or a timestamp; rows
+    with equal values arrive together, and nulls first. The table is copied once, without a shuffle.
     """
-    for in_range in _ranges(rows, as_column(order), deliveries):
-        rows.where(in_range).write.mode("append").parquet(inbox)
-        yield stream_files(rows.sparkSession, inbox, rows.schema)
+    spark = rows.sparkSession
+    in_blocks(rows, order, deliveries, "delivery").write.partitionBy("delivery").parquet(folder)
+    for number in range(deliveries):
+        if files.exists(spark, f"{folder}/delivery={number}"):
+            files.rename(spark, f"{folder}/delivery={number}", f"{folder}/inbox-{number}")
+        yield stream_files(spark, f"{files.escape_glob(folder)}/inbox-*", rows.schema)

@@ -17,6 +17,8 @@ TABLES = {
     "saved_models": schemas.SAVED_MODEL,
 }
 
+_BYTES_PER_CORE = 256 * 2**20
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies; it may be one Parquet file or a folder of them."""
@@ -40,6 +42,11 @@ def stream_files(spark: SparkSession, path: str, schema: StructType, max_batch_b
     return reader.parquet(path)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Stream one of `TABLES` in place, without copying it."""
-    return stream_files(spark, table_path(data_dir, name), TABLES[name])
+def batch_budget(spark: SparkSession) -> int:
+    """The bytes of input that keep every core busy for a micro-batch, and that the cluster can cache."""
+    return _BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, whole_backlog: bool = False) -> DataFrame:
+    """Stream one of `TABLES` in place, in micro-batches of `batch_budget` or with the `whole_backlog` in one."""
+    return stream_files(spark, table_path(data_dir, name), TABLES[name], None if whole_backlog else batch_budget(spark))

@@ -2,11 +2,11 @@
 
 Every write is a commit: a new sub-folder that counts once Spark has marked it `_SUCCESS`. A commit
 has a label, for a stream its query and micro-batch, and hides any earlier commit with that label,
-so a replayed micro-batch replaces its first attempt. A snapshot hides everything before it.
-Nothing is overwritten or deleted, so readers are never disturbed and an interrupted write changes
-nothing. A table takes one writer at a time.
+so a replayed micro-batch replaces its first attempt. Nothing is overwritten or deleted, so readers
+are never disturbed and an interrupted write changes nothing. A table takes one writer at a time.
 """
 
+import itertools
 import re
 import uuid
 from collections.abc import Sequence
@@ -20,31 +20,24 @@ from tellerwatch.operators.frames import first_per_key, local_frame
 from tellerwatch.schemas import BOOLEAN, LONG, record
 from tellerwatch.storage import files
 
-DELETED = "_deleted"
+# This many commits of one size are merged into one, so a row is rewritten a logarithmic number of times.
+MERGE_AFTER = 32
 
-_NUMBER = "_commit_number"
-_SNAPSHOT = "snapshot"
-_FINISHED = re.compile(r"(commit=(\d+)_([^/]+)_[0-9a-f]+)/_SUCCESS$")
+_NUMBER, _DELETED = "_commit_number", "_deleted"
+_FINISHED = re.compile(r"(commit=(\d+)_(\d+)_(\d+)_([^/]+)_[0-9a-f]+)/_SUCCESS$")
 
 
 @dataclass(frozen=True, order=True)
 class Commit:
-    """One finished write."""
+    """One finished write. It stands in for the commits numbered from `first`, merged `merges` times."""
 
     number: int
+    first: int
+    merges: int
     label: str
     folder: str
 
 
-def _current(commits: Sequence[Commit]) -> list[Commit]:
-    by_label: dict[str, Commit] = {}
-    for commit in commits:
-        if commit.label == _SNAPSHOT:
-            by_label.clear()
-        by_label[commit.label] = commit
-    return sorted(by_label.values())
-
-
 class Table:
     """A table that grows by labelled appends, or is replaced as a whole."""
 
@@ -54,104 +47,108 @@ class Table:
         self.schema = schema
         self.partition_by = tuple(partition_by)
 
-    def commits(self) -> list[Commit]:
-        """All finished writes, oldest first."""
-        markers = map(_FINISHED.search, files.glob(self.spark, self.path, "commit=*/_SUCCESS"))
-        return sorted(Commit(int(found[2]), found[3], f"{self.path}/{found[1]}") for found in markers if found)
-
-    def superseded(self) -> list[str]:
-        """The folders that no new read will use, for the storage's own retention to expire."""
-        commits = self.commits()
-        current = set(_current(commits))
-        return [commit.folder for commit in commits if commit not in current]
-
     def append(self, rows: DataFrame, label: str) -> Commit:
-        """Add rows, in place of any that were added under the same label."""
-        return self._write(rows, label, F.lit(False))
+        """Add rows, in place of any that the last attempt at the same label added."""
+        return self._add(rows.withColumn(_DELETED, F.lit(False)), label)
 
     def replace(self, rows: DataFrame) -> Commit:
         """Make `rows` the whole table. They may be computed from the table itself."""
-        return self._write(rows, _SNAPSHOT, F.lit(False))
+        return self._write(rows.withColumn(_DELETED, F.lit(False)), "snapshot", first=0)
 
     def read(self, without: str | None = None) -> DataFrame:
         """The table's rows, optionally as if nothing had been written under the label `without`."""
-        return self._rows(without).select(*self.schema.names)
-
-    def read_commit(self, commit: Commit) -> DataFrame:
-        """The rows of one write."""
-        return self._scan([commit]).select(*self.schema.names)
+        return self.read_commits(*self._current(without))
 
-    def partitions(self, commit: Commit | None = None) -> list[str]:
-        """The values of the first partition column in the table or in one write, from the folder names."""
-        commits, pattern = [commit] if commit else self._visible(None), f"{self.partition_by[0]}=*"
-        return sorted({path.rpartition("=")[2] for c in commits for path in files.glob(self.spark, c.folder, pattern)})
+    def read_commits(self, *commits: Commit) -> DataFrame:
+        """The rows of some writes only."""
+        return self._combine(commits).select(*self.schema.names)
 
-    def _visible(self, without: str | None) -> list[Commit]:
-        return _current([commit for commit in self.commits() if commit.label != without])
+    def commits(self) -> list[Commit]:
+        """All finished writes, oldest first."""
+        markers = filter(None, map(_FINISHED.search, files.glob(self.spark, self.path, "commit=*/_SUCCESS")))
+        return sorted(Commit(*map(int, found.group(2, 3, 4)), found[5], f"{self.path}/{found[1]}") for found in markers)
 
-    def _rows(self, without: str | None) -> DataFrame:
-        return self._scan(self._visible(without))
+    def superseded(self) -> list[str]:
+        """The folders that no new read will use, for the storage's own retention to expire."""
+        return sorted(commit.folder for commit in set(self.commits()) - set(self._current()))
 
-    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        stored = record(self.schema, **{_NUMBER: LONG, DELETED: BOOLEAN})
+    def partitions(self, commit: Commit | None = None) -> list[str]:
+        """The values of the first partition column in the table or in one write, from the folder names."""
+        values = set()
+        for written in [commit] if commit else self._current():
+            folders = files.glob(self.spark, written.folder, f"{self.partition_by[0]}=*")
+            values.update(folder.rpartition("=")[2] for folder in folders)
+        return sorted(values)
+
+    def _current(self, without: str | None = None) -> list[Commit]:
+        current: list[Commit] = []
+        for commit in self.commits():
+            if commit.label != without:
+                current = [old for old in current if old.number < commit.first and old.label != commit.label]
+                current.append(commit)
+        return current
+
+    def _combine(self, commits: Sequence[Commit]) -> DataFrame:
+        stored = record(self.schema, **{_NUMBER: LONG, _DELETED: BOOLEAN})
         if not commits:
             return local_frame(self.spark, [], stored)
-        return self.spark.read.schema(stored).option("basePath", self.path).parquet(*(c.folder for c in commits))
+        reader = self.spark.read.schema(stored).option("basePath", self.path)
+        return reader.parquet(*(commit.folder for commit in commits))
 
-    def _write(self, rows: DataFrame, label: str, deleted: Column) -> Commit:
+    def _add(self, rows: DataFrame, label: str) -> Commit:
         if not re.fullmatch(r"[\w.-]+", label):
             raise ValueError(f"a label must be usable in a folder name, got {label!r}")
+        for merges in itertools.count():
+            alike = [commit for commit in self._current() if commit.merges == merges and commit.first > 0]
+            # An earlier attempt at this label must stay replaceable, so it is not merged away.
+            if len(alike) < MERGE_AFTER or any(commit.label == label for commit in alike):
+                break
+            self._write(self._combine(alike), f"merged-{alike[0].first}", alike[0].first, merges + 1)
+        return self._write(rows, label)
+
+    def _write(self, rows: DataFrame, label: str, first: int | None = None, merges: int = 0) -> Commit:
         number = 1 + max((commit.number for commit in self.commits()), default=0)
-        commit = Commit(number, label, f"{self.path}/commit={number:08d}_{label}_{uuid.uuid4().hex[:8]}")
+        first = number if first is None else first
+        folder = f"{self.path}/commit={number:08d}_{first}_{merges}_{label}_{uuid.uuid4().hex[:8]}"
         (
-            rows.select(*self.schema.names, F.lit(number).cast(LONG).alias(_NUMBER), deleted.alias(DELETED))
+            rows.select(*self.schema.names, F.lit(number).cast(LONG).alias(_NUMBER), _DELETED)
             .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             .partitionBy(*self.partition_by)
-            .parquet(commit.folder)
+            .parquet(folder)
         )
-        return commit
+        return Commit(number, first, merges, label, folder)
 
 
 class KeyedTable(Table):
     """A table with one row per key, changed by upserts.
 
-    An upsert writes only its own rows; reading resolves each key to the row with the highest
-    `version` column, if there is one, and then to the latest write. Once `compact_after` commits
-    have piled up, the next upsert first folds them into a snapshot.
+    An upsert writes only its own rows. Reading resolves each key to the row with the highest
+    `version` column, if there is one, and then to the latest write.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        keys: Sequence[str],
-        version: str | None = None,
-        compact_after: int = 64,
+        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], version: str | None = None
     ):
         super().__init__(spark, path, schema)
         self.keys = tuple(keys)
         self.version = version
-        self.compact_after = compact_after
 
     def upsert(self, rows: DataFrame, label: str, delete_where: Column | None = None) -> Commit:
         """Insert or replace `rows`, one per key, and remove the keys of those that meet `delete_where`."""
-        current = self._visible(None)
-        # A first attempt at this label must stay replaceable, so it is never folded into a snapshot.
-        if len(current) >= self.compact_after and all(commit.label != label for commit in current):
-            self.replace(self.read())
-        return self._write(rows, label, F.lit(False) if delete_where is None else delete_where)
+        return self._add(rows.withColumn(_DELETED, F.lit(False) if delete_where is None else delete_where), label)
+
+    def read_commits(self, *commits: Commit) -> DataFrame:
+        """The rows that some writes leave standing."""
+        return self._combine(commits).where(f"NOT {_DELETED}").select(*self.schema.names)
 
-    def _rows(self, without: str | None) -> DataFrame:
-        commits = self._visible(without)
-        rows = self._scan(commits)
-        if len(commits) > 1:
-            newest_first = [F.desc(name) for name in (self.version, _NUMBER) if name]
-            rows = first_per_key(rows, self.keys, newest_first)
-        return rows.where(~F.col(DELETED))
+    def _combine(self, commits: Sequence[Commit]) -> DataFrame:
+        rows = super()._combine(commits)
+        if len(commits) < 2:
+            return rows
+        return first_per_key(rows, self.keys, [F.desc(name) for name in (self.version, _NUMBER) if name])
 
 
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Make `rows` the whole table at `path` and return them as stored."""
     table = Table(rows.sparkSession, path, rows.schema, partition_by)
-    return table.read_commit(table.replace(rows))
+    return table.read_commits(table.replace(rows))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tellerwatch.functions import named
-from tellerwatch.functions.times import utc_date
+from tellerwatch.functions.times import DAY, bucket_number
 from tellerwatch.jobs.training import train
 from tellerwatch.ml.model import FRAUD, NORMAL, ClusterModel
 from tellerwatch.ml.registry import load_model
@@ -76,15 +76,16 @@ def rehearse_restart(messages: DataFrame, model: ClusterModel, tables: ServiceTa
     impaired.metrics = _UnreachableTable()
     with scratch_folder(messages.sparkSession, "restart-drill") as scratch:
         run = Run(f"{scratch}/checkpoint")
-        deliveries = replay(messages, utc_date("received_at"), f"{scratch}/inbox", deliveries=2)
+        deliveries = replay(messages, bucket_number("received_at", DAY), f"{scratch}/topic", deliveries=2)
         supervise(start_daily_scoring(next(deliveries), model, tables, run))
-        stream = next(deliveries)
+        stream, crashed_batches = next(deliveries), 0
         try:
             supervise(start_daily_scoring(stream, model, impaired, run))
         except StreamingQueryException as error:
             if _PLANNED_OUTAGE not in str(error):
                 raise
-        for expected_writes in (1, 0):
+            crashed_batches = 1
+        for expected_writes in (crashed_batches, 0):
             before = len(tables.metrics.commits())
             supervise(start_daily_scoring(stream, model, tables, run))
             writes = len(tables.metrics.commits()) - before

@@ -45,4 +45,4 @@ def remember(rows: DataFrame, label: str, path: str, day: str) -> Arrival:
     table = Table(rows.sparkSession, path, rows.schema, partition_by=[day])
     commit = table.append(rows, label)
     earlier = table.read(without=label).where(F.col(day).cast("string").isin(table.partitions(commit)))
-    return Arrival(table.read_commit(commit), earlier)
+    return Arrival(table.read_commits(commit), earlier)

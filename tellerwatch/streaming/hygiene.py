@@ -12,7 +12,6 @@ from tellerwatch.functions.times import SECOND, utc_date
 from tellerwatch.operators.frames import first_per_key, union_all
 from tellerwatch.schemas import FEED
 from tellerwatch.storage.tables import Table
-from tellerwatch.storage.workspace import cached
 from tellerwatch.streaming.runner import Run
 
 ROUTES = ("on_time", "late", "untimed")
@@ -36,9 +35,8 @@ def start_routing(
     route = F.when(delay.isNull(), "untimed").when(delay > allowed_delay, "late").otherwise("on_time")
 
     def write(batch: DataFrame, label: str) -> None:
-        with cached(batch) as rows:
-            for name in ROUTES:
-                tables[name].append(rows.where(route == name), label)
+        for name in ROUTES:
+            tables[name].append(batch.where(route == name), label)
 
     return run.for_each_batch(feed, write)
 

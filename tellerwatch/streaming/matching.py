@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tellerwatch.functions.times import HOUR, SECOND, bucket_number, seconds_between, shift_time
 from tellerwatch.operators.frames import not_null
+from tellerwatch.operators.skew import parallelism
 from tellerwatch.schemas import ALERT, CENTS, LONG, STRING, record
 from tellerwatch.streaming.runner import Run
 from tellerwatch.streaming.windows import WATERMARK
@@ -26,8 +27,11 @@ def match_alerts(alerts: DataFrame, transactions: DataFrame, watermark: str = WA
     other by any amount. A row leaves the state once the slower stream has passed all that it could
     match. The alert's hour is part of the join key, which spreads an id that is alerted over and over.
     """
+    # Streaming deduplication has no map-side step, so a flood of one alert is thinned under a salt first.
     distinct_alerts = (
         alerts.withWatermark("alert_timestamp", watermark)
+        .withColumn("salt", (F.rand(1) * parallelism(alerts.sparkSession)).cast("int"))
+        .dropDuplicates([*ALERT.names, "salt"])
         .dropDuplicates(ALERT.names)
         .select(*ALERT.names, bucket_number("alert_timestamp", HOUR).alias("alert_hour"))
     )

@@ -8,22 +8,29 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tellerwatch.session import is_local
+
 # Takes a micro-batch and a label that is the same when, and only when, that batch is replayed.
 BatchHandler = Callable[[DataFrame, str], None]
 
 _POLL_SECONDS = 0.05
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @contextmanager
 def _configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in settings}
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
         for name, value in settings.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 @dataclass(frozen=True)
@@ -33,6 +40,7 @@ class Run:
     `checkpoint` is a folder on shared storage that no other query uses. With an `interval` such as
     '5 seconds' the query stands until it is stopped; without one it drains the backlog and ends.
     `state_partitions` replaces the session's shuffle partitions, and is fixed by the first run.
+    On a cluster, state is kept off the heap in RocksDB unless the session names another store.
     """
 
     checkpoint: str
@@ -58,10 +66,13 @@ class Run:
 
     def _start(self, stream: DataFrame, writer: DataStreamWriter, settings: Mapping[str, str]) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        spark, settings = stream.sparkSession, dict(settings)
         if self.state_partitions:
-            settings = {**settings, "spark.sql.shuffle.partitions": str(self.state_partitions)}
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        if not is_local(spark):
+            settings[_STATE_STORE] = spark.conf.get(_STATE_STORE, _ROCKSDB)
         # A query copies the session's settings as it starts, so the caller's can be restored at once.
-        with _configured(stream.sparkSession, settings):
+        with _configured(spark, settings):
             return writer.trigger(**trigger).option("checkpointLocation", self.state_path("progress")).start()
 
 

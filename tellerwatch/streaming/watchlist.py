@@ -40,7 +40,7 @@ def start_watchlist(messages: DataFrame, watchlist: KeyedTable, run: Run, length
         arrival = remember(batch, label, run.state_path("sightings"), "event_date")
         sightings = arrival.whole_groups(arrival.hot_keys(_MINUTE.names), spread_by="msg_offset")
         counted = sightings.groupBy(*_MINUTE.names).agg(F.count_distinct("transaction_id").alias("ids"))
-        found = bursts.read_commit(bursts.append(counted.where(F.col("ids") >= length), label))
+        found = bursts.read_commits(bursts.append(counted.where(F.col("ids") >= length), label))
         # A recounted minute is stored again with a count that can only have grown.
         concerned = bursts.read().join(found.select("sender_account").distinct(), "sender_account", "left_semi")
         senders = concerned.groupBy("sender_account").agg(

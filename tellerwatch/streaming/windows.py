@@ -19,10 +19,15 @@ from tellerwatch.streaming.runner import Run
 
 WATERMARK = "10 seconds"
 
-_WINDOW = record(sender_account=STRING, window_start=TIMESTAMP)
+_WINDOW = record(window_start=TIMESTAMP, sender_account=STRING)
 _FLAG = record(record(transaction_id=STRING), _WINDOW)
 
-CLOSED_WINDOW = record(_WINDOW, window_end=TIMESTAMP, **dict(zip(FEATURES, (LONG, DOUBLE, LONG), strict=True)))
+CLOSED_WINDOW = record(
+    sender_account=STRING,
+    window_start=TIMESTAMP,
+    window_end=TIMESTAMP,
+    **dict(zip(FEATURES, (LONG, DOUBLE, LONG), strict=True)),
+)
 
 
 def closed_windows(transactions: DataFrame, watermark: str = WATERMARK) -> DataFrame:
@@ -74,7 +79,7 @@ def start_whole_window_alerts(feed: DataFrame, model: ClusterModel, alerts: Keye
 
     def update(batch: DataFrame, label: str) -> None:
         changed = changes.append(_flag_changes(_remember_windows(batch, label, run), model), label)
-        ids, log = changes.read_commit(changed).select("transaction_id").distinct(), changes.read()
+        ids, log = changes.read_commits(changed).select("transaction_id").distinct(), changes.read()
         concerned = salted_join(log, ids, find_hot_keys(log, ["transaction_id"]), "window_start", "left_semi")
         flags = concerned.groupBy(*_FLAG.names).agg(F.sum("change").alias("flag"))
         current = flags.groupBy("transaction_id").agg(
