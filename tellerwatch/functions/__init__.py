@@ -1,4 +1,4 @@
-"""Column expressions. All are built from Spark's own functions, so no row ever reaches Python."""
+"""Column expressions. Apart from the Avro codec, all are built from Spark's own functions."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame
 from tellerwatch.operators import quality, wire
 from tellerwatch.sources.topic import append_to_topic
 from tellerwatch.storage.tables import store
-from tellerwatch.storage.workspace import cached
 
 
 def publish(records: DataFrame, topic: str, rejects_path: str) -> DataFrame:
@@ -22,6 +21,6 @@ def quarantine(messages: DataFrame, path: str) -> DataFrame:
 
 def split_by_validity(feed: DataFrame, valid_path: str, quarantine_path: str) -> tuple[DataFrame, DataFrame]:
     """Store the valid rows by event date, and all others with their faults; return the two tables."""
-    with cached(quality.with_faults(feed)) as judged:
-        valid = store(judged.where("faults = ''").drop("faults"), valid_path, partition_by=["event_date"])
-        return valid, store(judged.where("faults <> ''"), quarantine_path)
+    judged = quality.with_faults(feed)
+    valid = store(judged.where("faults = ''").drop("faults"), valid_path, partition_by=["event_date"])
+    return valid, store(judged.where("faults <> ''"), quarantine_path)

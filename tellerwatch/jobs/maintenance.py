@@ -37,6 +37,6 @@ def rescore(archived: DataFrame, alert_log: DataFrame, model: ClusterModel, aler
 def backfill_metrics(feed: DataFrame, model: ClusterModel, path: str) -> DataFrame:
     """Replace the hours that `feed` covers in an hourly metrics table, and return the whole table."""
     hours = metrics.hourly_metrics(feed, model)
-    table = KeyedTable(feed.sparkSession, path, hours.schema, ["hour_start"])
+    table = KeyedTable(feed.sparkSession, path, hours.schema, keys=["hour_start"])
     table.upsert(hours, label=f"backfill-{uuid.uuid4().hex}")
     return table.read()

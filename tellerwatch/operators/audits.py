@@ -56,8 +56,7 @@ def rule_coverage(transactions: DataFrame, model: ClusterModel, row_id: str) ->
     """The share that the model flags of bursts, of high amounts, of both and of neither."""
     judged = not_null(transactions, *BY_SENDER, "transaction_timestamp")
     patterns = with_velocity(judged.withColumn("is_high_amount", amount_band() == "high"), row_id)
-    fraud_panes = scoring.score_panes(judged, model).where(scoring.is_fraud())
-    scored = salted_join(scoring.with_pane(patterns), fraud_panes, scoring.busy_panes(judged), row_id, "left")
+    scored = scoring.with_predictions(judged, model, row_id, onto=patterns)
     counted = scored.groupBy("is_burst", "is_high_amount").agg(
         F.count("*").alias("transactions"), F.count_if(scoring.is_fraud()).alias("flagged")
     )

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tellerwatch.functions import named
+from tellerwatch.functions import ColumnOrName, named
 from tellerwatch.functions.money import join_amount, split_amount, sum_finite
 from tellerwatch.functions.rules import FAILED, failed_flag, has_status
 from tellerwatch.functions.times import SECOND, floor_time, shift_time
@@ -49,9 +49,15 @@ def feature_aggregates() -> list[Column]:
     ]
 
 
+def feature_sums(parts: Sequence[ColumnOrName]) -> list[Column]:
+    """Aggregates that add up the count, amount and failures of a group's `parts`."""
+    count, amount, failures = parts
+    return [F.sum(count), sum_finite(amount), F.sum(failures)]
+
+
 def merged_features() -> list[Column]:
     """The three features of a group, from the features of its parts."""
-    return [F.sum(COUNT).alias(COUNT), sum_finite(AMOUNT).alias(AMOUNT), F.sum(FAILURES).alias(FAILURES)]
+    return [total.alias(name) for name, total in zip(FEATURES, feature_sums(FEATURES), strict=True)]
 
 
 def feature_parts(prefix: str, where: Column | None = None) -> dict[str, Column]:

@@ -1,18 +1,17 @@
-"""Data quality of the transaction feed: broken rules, repeats, lateness and the expected mixes."""
+"""Data quality of the transaction feed: broken rules, lateness and the expected mixes."""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tellerwatch.functions import named, rules
+from tellerwatch.functions import computed_once, named, rules
 from tellerwatch.functions.money import is_finite, sum_finite
 from tellerwatch.functions.ratios import percent, sum_or_zero
 from tellerwatch.functions.times import SECOND, utc_date
 from tellerwatch.operators.frames import not_null, unfold, union_all, with_overall
+from tellerwatch.operators.repeats import is_later_copy, with_first_copy
 from tellerwatch.operators.running import MAX, running_totals
-from tellerwatch.operators.skew import find_hot_keys, with_group_totals
-from tellerwatch.schemas import TRANSACTION_FIELDS
 
 ALLOWANCE_SECONDS = (10, 60, 600, 3_600, 86_400)
 
@@ -33,33 +32,10 @@ def rule_violations(feed: DataFrame) -> DataFrame:
 
 def with_faults(feed: DataFrame) -> DataFrame:
     """Add each row's `event_date` and `faults`: the rules it breaks, joined by commas, or empty text."""
-    ids = find_hot_keys(feed, ["transaction_id"])
-    arrivals = with_group_totals(feed, ids, {"_first_seq": F.min("feed_seq")})
-    broken = rules.broken_rules(repeated_id=rules.has_id() & (F.col("feed_seq") > F.col("_first_seq")))
+    broken = rules.broken_rules(repeated_id=is_later_copy("feed_seq"))
     faults = F.concat_ws(",", *(F.when(rule, name) for name, rule in broken.items()))
-    return arrivals.select(*feed.columns, *named(event_date=utc_date("transaction_timestamp"), faults=faults))
-
-
-def repeated_ids(feed: DataFrame) -> DataFrame:
-    """The ids that arrived more than once: a 'resend' if all copies agree, else a 'conflict'."""
-    extremes = {
-        "first_seq": (F.min, "feed_seq"),
-        "last_seq": (F.max, "feed_seq"),
-        "first_received_at": (F.min, "received_at"),
-        "last_received_at": (F.max, "received_at"),
-    }
-    versions = (
-        not_null(feed, "transaction_id")
-        .groupBy(*TRANSACTION_FIELDS)
-        .agg(F.count("*").alias("copies"), *(pick(source).alias(name) for name, (pick, source) in extremes.items()))
-    )
-    ids = versions.groupBy("transaction_id").agg(
-        F.sum("copies").alias("copies"),
-        F.count("*").alias("versions"),
-        F.when(F.count("*") == 1, "resend").otherwise("conflict").alias("repeat_kind"),
-        *(pick(name).alias(name) for name, (pick, _) in extremes.items()),
-    )
-    return ids.where(F.col("copies") > 1)
+    verdict = computed_once(event_date=utc_date("transaction_timestamp"), faults=faults)
+    return with_first_copy(feed, "feed_seq").select(*feed.columns, verdict)
 
 
 def lateness_profile(feed: DataFrame, allowances: Sequence[int] = ALLOWANCE_SECONDS) -> DataFrame:
@@ -128,4 +104,6 @@ def band_totals(
         F.max(usable).alias("max_amount"),
     )
     share = percent("transactions", F.sum("transactions").over(Window.partitionBy()))
-    return bands.select(*bands.columns[:2], share.alias("share_pct"), *bands.columns[2:])
+    return bands.select(
+        "band", "transactions", share.alias("share_pct"), "failed", "total_amount", "min_amount", "max_amount"
+    )

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from tellerwatch.functions import named
 from tellerwatch.functions.rules import failed_flag
 from tellerwatch.functions.times import SECOND, bucket_number, utc_date
-from tellerwatch.ml.model import NORMAL, ClusterModel
+from tellerwatch.ml.model import FRAUD, NORMAL, ClusterModel
 from tellerwatch.operators.features import BY_SENDER, PARTS, SLIDING, feature_parts, features_from_parts, window_features
 from tellerwatch.operators.frames import first_per_key, not_null, per_key, top_per_key, unfold
+from tellerwatch.operators.repeats import with_first_copy
 from tellerwatch.operators.skew import HotKeys, find_hot_keys, salted_join
 from tellerwatch.schemas import FEATURES
 
@@ -81,15 +82,20 @@ def busy_panes(transactions: DataFrame, by: Sequence[str] = BY_SENDER) -> HotKey
 
 
 def with_predictions(
-    transactions: DataFrame, model: ClusterModel, row_id: str, by: Sequence[str] = BY_SENDER
+    transactions: DataFrame,
+    model: ClusterModel,
+    row_id: str,
+    by: Sequence[str] = BY_SENDER,
+    onto: DataFrame | None = None,
 ) -> DataFrame:
     """Add each transaction's `pane` and the predictions for its `earlier` and `later` window.
 
-    Both are 0 for a transaction without a time. Only fraud panes, a small minority, are joined back.
+    Both are 0 for a transaction without a time. Only fraud panes, a small minority, are joined back:
+    to the transactions themselves, or `onto` a frame derived from them.
     """
     fraud_panes = score_panes(transactions, model, by).where(is_fraud())
-    joined = salted_join(with_pane(transactions), fraud_panes, busy_panes(transactions, by), row_id, "left")
-    return joined.fillna(0, SIDES)
+    rows = with_pane(transactions if onto is None else onto)
+    return salted_join(rows, fraud_panes, busy_panes(transactions, by), spread_by=row_id, how="left").fillna(0, SIDES)
 
 
 def each_window() -> Column:
@@ -104,16 +110,29 @@ def score_windows(transactions: DataFrame, model: ClusterModel) -> DataFrame:
 
 
 def verdicts(transactions: DataFrame, model: ClusterModel, row_id: str) -> DataFrame:
-    """One verdict per transaction id: fraud if any window that holds a copy of it is."""
-    scored = with_predictions(not_null(transactions, "transaction_timestamp"), model, row_id)
-    windows = not_null(scored, "transaction_id").select("transaction_id", *BY_SENDER, each_window()).distinct()
-    flagged = F.col("prediction") == 1
-    return windows.groupBy("transaction_id").agg(
+    """One verdict per transaction id: fraud if any window that holds a copy of it is.
+
+    An id that was sent once has its verdict in its own row, so only the repeated ones are grouped.
+    """
+    timed = not_null(transactions, "transaction_timestamp")
+    members = with_first_copy(not_null(timed, "transaction_id"), row_id)
+    scored = with_predictions(timed, model, row_id, onto=members)
+    sent_once = scored.where(F.isnull("first_copy")).select(
+        "transaction_id",
+        F.lit(len(SIDES)).alias("windows_scored"),
+        (F.col("earlier") + F.col("later")).alias("fraud_windows"),
+        F.when(F.col("earlier") == FRAUD, pane_start(-1)).when(is_fraud(), pane_start()).alias("first_fraud_window"),
+    )
+    windows = not_null(scored, "first_copy").select("transaction_id", *BY_SENDER, each_window()).distinct()
+    flagged = F.col("prediction") == FRAUD
+    repeated = windows.groupBy("transaction_id").agg(
         F.count("*").alias("windows_scored"),
         F.count_if(flagged).alias("fraud_windows"),
-        (F.count_if(flagged) > 0).alias("is_fraud"),
         F.min(F.when(flagged, F.col("window_start"))).alias("first_fraud_window"),
     )
+    return sent_once.unionByName(repeated).selectExpr(
+        "transaction_id", "windows_scored", "fraud_windows", "fraud_windows > 0 AS is_fraud", "first_fraud_window"
+    )
 
 
 def join_predictions(transactions: DataFrame, model: ClusterModel, row_id: str) -> DataFrame:

@@ -1,5 +1,8 @@
 """Transactions on the wire: framed Avro messages, and records whose time is still text."""
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,46 +12,13 @@ from tellerwatch.functions.ratios import sum_or_zero
 from tellerwatch.functions.rules import failed_flag
 from tellerwatch.functions.times import parse_time
 from tellerwatch.operators.frames import not_null
-from tellerwatch.schemas import MESSAGE, TRANSACTION_FIELDS
+from tellerwatch.schemas import STRING, TRANSACTION_FIELDS, WIRE_RECORD
 
 # A message value opens with a magic byte and a big-endian four-byte schema id.
 MAGIC_BYTE = 0
 SCHEMA_ID = 1
 HEADER_BYTES = 5
 
-_AMOUNT = "transaction_amount"
-_TEXT_FIELDS = tuple(name for name in TRANSACTION_FIELDS if name != _AMOUNT)
-
-# The body is read with a cursor, `_at`. Each reader gives a field's `_value` and the cursor's
-# `_next` position, which is null from the first damaged field on.
-_STRING_READER = (
-    f"{avro.long_varint_hex('msg_value', '_at')} AS _varint",
-    f"if(_varint IS NULL, ascii(substring(msg_value, _at, 1)), {avro.long_varint_value('_varint')}) AS _zigzag",
-    "_at + nvl(shiftright(length(_varint), 1), 1) AS _start",
-    "_start + shiftright(_zigzag, 1) AS _end",
-    "CASE WHEN _start > _at AND _zigzag & 1 = 0 AND _end <= length(msg_value) + 1 THEN int(_end) END AS _next",
-    "string(substring(msg_value, _start, _next - _start)) AS _value",
-)
-_DOUBLE_READER = (
-    f"{avro.read_word('msg_value', '_at')} AS _word",
-    f"{avro.word_to_bits('_word')} AS _bits",
-    f"_at + {avro.DOUBLE_BYTES} AS _next",
-    f"{avro.bits_to_double('_bits')} AS _value",
-)
-
-
-def _read_body(messages: DataFrame) -> DataFrame:
-    """Add the body's fields, with the time as text, and tell whether they are all sound."""
-    rows, kept = messages.withColumn("_at", F.lit(HEADER_BYTES + 1)), [f"`{name}`" for name in messages.columns]
-    for name in TRANSACTION_FIELDS:
-        rows = rows.selectExpr("*", *(_DOUBLE_READER if name == _AMOUNT else _STRING_READER))
-        # A generator gets a Java method of its own. As plain projections the seven readers share
-        # one that is too long for the JIT compiler, and run four times slower.
-        rows = rows.selectExpr(f"inline(array(struct({', '.join(kept)}, _value AS {name}, _next AS _at)))")
-        kept.append(name)
-    is_sound = " AND ".join(["_at IS NOT NULL", *(f"is_valid_utf8({name})" for name in _TEXT_FIELDS)])
-    return rows.selectExpr("*", f"{is_sound} AS _is_sound")
-
 
 def open_messages(messages: DataFrame) -> DataFrame:
     """Add `is_decodable` and the seven typed fields to every message; the fields are null unless it is.
@@ -56,9 +26,13 @@ def open_messages(messages: DataFrame) -> DataFrame:
     A message is decodable if the bytes behind the header hold all seven fields in valid UTF-8.
     The header's values and any trailing bytes do not matter. An unreadable time is null.
     """
-    fields = {name: F.expr(f"CASE WHEN _is_sound THEN {name} END") for name in TRANSACTION_FIELDS}
+    bodies = messages.withColumn("body", avro.decode(F.substr("msg_value", F.lit(HEADER_BYTES + 1)), WIRE_RECORD))
+    values = {field.name: F.col("body")[field.name].cast(field.dataType) for field in WIRE_RECORD}
+    checks = (F.is_valid_utf8(values[field.name]) for field in WIRE_RECORD if field.dataType == STRING)
+    judged = bodies.withColumn("is_decodable", reduce(operator.and_, checks, F.isnotnull("body")))
+    fields = {name: F.when(F.col("is_decodable"), value) for name, value in values.items()}
     fields["transaction_timestamp"] = parse_time(fields["transaction_timestamp"])
-    return _read_body(messages).select(*messages.columns, computed_once(is_decodable=F.col("_is_sound"), **fields))
+    return judged.select(*messages.columns, computed_once(is_decodable=F.col("is_decodable"), **fields))
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -75,14 +49,14 @@ def message_fault() -> Column:
         .when(~F.col("is_decodable"), "undecodable")
         .when(F.col("transaction_id") == "", "empty_id")
         .when(F.isnull("transaction_timestamp"), "unreadable_time")
-        .when(~is_finite(_AMOUNT), "non_finite_amount")
+        .when(~is_finite("transaction_amount"), "non_finite_amount")
     )
 
 
 def faulty_messages(messages: DataFrame) -> DataFrame:
     """The messages that have a fault, byte for byte, with the `reason`."""
     judged = open_messages(messages).withColumn("reason", message_fault())
-    return not_null(judged, "reason").select(*MESSAGE.names[:2], "reason", *MESSAGE.names[2:])
+    return not_null(judged, "reason").select("msg_offset", "received_at", "reason", "msg_key", "msg_value")
 
 
 def audit_headers(messages: DataFrame) -> DataFrame:
@@ -93,7 +67,8 @@ def audit_headers(messages: DataFrame) -> DataFrame:
         return F.when(F.length("msg_value") >= HEADER_BYTES, digits)
 
     header = named(magic_byte=header_number(1, 1).cast("int"), schema_id=header_number(2, 4).cast("long"))
-    return open_messages(messages).groupBy(*header).agg(
+    by_header = open_messages(messages).groupBy(*header)
+    return by_header.agg(
         F.count("*").alias("messages"),
         F.count_if(F.isnull("msg_value")).alias("tombstones"),
         F.count_if("is_decodable").alias("decodable"),
@@ -115,12 +90,9 @@ def incomplete_records(records: DataFrame) -> DataFrame:
 def encode_messages(records: DataFrame, schema_id: int = SCHEMA_ID) -> DataFrame:
     """Frame every wire record that has all seven fields as a message keyed by its id."""
     header = bytes([MAGIC_BYTE]) + schema_id.to_bytes(HEADER_BYTES - 1, "big")
-    body = [avro.bits_to_bytes("_bits") if name == _AMOUNT else avro.encode_string(name) for name in TRANSACTION_FIELDS]
-    return (
-        not_null(records, *TRANSACTION_FIELDS)
-        .selectExpr(*TRANSACTION_FIELDS, f"{avro.binary_exponent(_AMOUNT)} AS _exponent")
-        .selectExpr(*_TEXT_FIELDS, f"{avro.double_to_bits(_AMOUNT, '_exponent')} AS _bits")
-        .selectExpr("binary(transaction_id) AS msg_key", f"concat(X'{header.hex()}', {', '.join(body)}) AS msg_value")
+    return not_null(records, *TRANSACTION_FIELDS).select(
+        F.col("transaction_id").cast("binary").alias("msg_key"),
+        F.concat(F.lit(header), avro.encode(WIRE_RECORD)).alias("msg_value"),
     )
 
 

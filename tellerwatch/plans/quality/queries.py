@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerwatch.jobs import intake
-from tellerwatch.operators import quality, sketches
+from tellerwatch.operators import quality, repeats, sketches
 from tellerwatch.plans import feed
 from tellerwatch.storage.workspace import new_folder
 
@@ -25,7 +25,7 @@ def split_valid_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_transaction_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that arrived more than once, as harmless resends or conflicting versions."""
-    return quality.repeated_ids(feed(spark, data_dir))
+    return repeats.describe_repeats(feed(spark, data_dir))
 
 
 def arrival_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from tellerwatch.streaming.runner import Run, has_caught_up, supervise
 
 
 def _new_tables(spark: SparkSession) -> ServiceTables:
-    return ServiceTables(spark, new_folder(spark, "service"))
+    return ServiceTables.at(spark, new_folder(spark, "service"))
 
 
 def _topic(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,13 +4,15 @@ Those that replay their table stop after every delivery and resume from the chec
 """
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Sequence
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tellerwatch.plans import all_models, newest_model
-from tellerwatch.schemas import FEED, INT, SCALES, record
+from tellerwatch.schemas import FEED, INT, SCALES, SCORED_FIELDS, TRANSACTION_FIELDS, WINDOWED_FIELDS, record
 from tellerwatch.sources.replay import replay
 from tellerwatch.sources.warehouse import batch_budget, read_table, stream_table, table_path
 from tellerwatch.storage import files
@@ -19,62 +21,70 @@ from tellerwatch.storage.workspace import new_folder, scratch_folder
 from tellerwatch.streaming import dashboard, hygiene, learning, matching, watchlist, windows
 from tellerwatch.streaming.runner import Run, supervise
 
-_FEED_IN_ORDER = {"txn_feed": "feed_seq"}
 _MIN_DELIVERIES = 3
 
 
-def _replay_through(
-    spark: SparkSession, data_dir: str, orders: Mapping[str, str], start: Callable[..., StreamingQuery]
-) -> None:
-    """Replay tables, each by its ordering column, through `start(*streams, run)`."""
-    budgets = math.ceil(sum(files.size(spark, table_path(data_dir, name)) for name in orders) / batch_budget(spark))
+class _Source(NamedTuple):
+    """A table to replay, the column that orders it, and the other columns that the stream needs."""
+
+    table: str
+    order: str
+    columns: Sequence[str]
+
+
+def _replay(spark: SparkSession, data_dir: str, sources: Sequence[_Source], start: Callable[..., StreamingQuery]) -> None:
+    """Replay tables side by side through `start(*streams, run=run)`."""
+    size = sum(files.size(spark, table_path(data_dir, source.table)) for source in sources)
+    full_batches = math.ceil(size / batch_budget(spark))
+    deliveries = max(full_batches, _MIN_DELIVERIES)
     # Every state partition costs files in every micro-batch, so small inputs get just one per core.
-    partitions = spark.sparkContext.defaultParallelism if budgets <= 1 else None
+    partitions = spark.sparkContext.defaultParallelism if full_batches <= 1 else None
     with scratch_folder(spark, "replay") as scratch:
         run = Run(f"{scratch}/checkpoint", state_partitions=partitions)
         replays = [
-            replay(read_table(spark, data_dir, name), order, f"{scratch}/{name}", max(budgets, _MIN_DELIVERIES))
-            for name, order in orders.items()
+            replay(read_table(spark, data_dir, table).select(order, *columns), order, f"{scratch}/{table}", deliveries)
+            for table, order, columns in sources
         ]
         for streams in zip(*replays, strict=True):
-            supervise(start(*streams, run))
+            supervise(start(*streams, run=run))
 
 
-def _drain(stream: DataFrame, start: Callable[[DataFrame, Run], StreamingQuery]) -> None:
+def _drain(stream: DataFrame, start: Callable[..., StreamingQuery]) -> None:
+    """Run `start(stream, run=run)` over all that the stream holds."""
     with scratch_folder(stream.sparkSession, "checkpoint") as checkpoint:
-        supervise(start(stream, Run(checkpoint)))
+        supervise(start(stream, run=Run(checkpoint)))
 
 
 def stream_watermarked_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sliding sender windows that close under a ten-second watermark, each emitted once."""
     path = new_folder(spark, "closed-windows")
-    _replay_through(spark, data_dir, _FEED_IN_ORDER, lambda feed, run: windows.start_closed_windows(feed, path, run))
+    feed = _Source("txn_feed", "feed_seq", WINDOWED_FIELDS)
+    _replay(spark, data_dir, [feed], partial(windows.start_closed_windows, path=path))
     return spark.read.schema(windows.CLOSED_WINDOW).parquet(path)
 
 
 def stream_closed_window_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same windows, each scored as it closes: whole-window verdicts from bounded state."""
+    """Each sliding sender window scored as it closes: whole-window verdicts from bounded state."""
     model, path = newest_model(spark, data_dir), new_folder(spark, "scored-windows")
-    _replay_through(spark, data_dir, _FEED_IN_ORDER, lambda feed, run: windows.start_closed_windows(feed, path, run, model))
+    feed = _Source("txn_feed", "feed_seq", WINDOWED_FIELDS)
+    _replay(spark, data_dir, [feed], partial(windows.start_closed_windows, path=path, model=model))
     return spark.read.schema(record(windows.CLOSED_WINDOW, prediction=INT)).parquet(path)
 
 
 def stream_whole_window_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts from whole windows, which neither micro-batch borders nor late rows can hide."""
-    model, alerts = newest_model(spark, data_dir), windows.window_alerts_table(spark, new_folder(spark, "alerts"))
-    _replay_through(
-        spark, data_dir, _FEED_IN_ORDER, lambda feed, run: windows.start_whole_window_alerts(feed, model, alerts, run)
-    )
+    model = newest_model(spark, data_dir)
+    alerts = windows.window_alerts_table(spark, new_folder(spark, "alerts"))
+    feed = _Source("txn_feed", "feed_seq", SCORED_FIELDS)
+    _replay(spark, data_dir, [feed], partial(windows.start_whole_window_alerts, model=model, alerts=alerts))
     return alerts.read()
 
 
 def stream_model_rollover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each window with the model then in service, and account for each version's verdicts."""
     verdicts = windows.window_verdicts_table(spark, new_folder(spark, "verdicts"))
-
-    def start(feed: DataFrame, run: Run) -> StreamingQuery:
-        return windows.start_versioned_scoring(feed, lambda: all_models(spark, data_dir), verdicts, run)
-
+    models = partial(all_models, spark, data_dir)
+    start = partial(windows.start_versioned_scoring, load_models=models, verdicts=verdicts)
     _drain(stream_table(spark, data_dir, "txn_feed"), start)
     return windows.verdicts_by_version(verdicts.read())
 
@@ -82,36 +92,39 @@ def stream_model_rollover(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_late_row_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route the feed into on-time, late and untimed tables, and total each by day."""
     tables = hygiene.route_tables(spark, new_folder(spark, "routes"))
-    _drain(stream_table(spark, data_dir, "txn_feed"), lambda feed, run: hygiene.start_routing(feed, tables, run))
+    _drain(stream_table(spark, data_dir, "txn_feed"), partial(hygiene.start_routing, tables=tables))
     return hygiene.route_totals(tables)
 
 
 def stream_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed with each id passed on once, so that resends do not inflate features and metrics."""
     passed = Table(spark, new_folder(spark, "deduplicated"), FEED)
-    _replay_through(spark, data_dir, _FEED_IN_ORDER, lambda feed, run: hygiene.start_deduplication(feed, passed, run))
+    feed = _Source("txn_feed", "feed_seq", ["received_at", *TRANSACTION_FIELDS])
+    _replay(spark, data_dir, [feed], partial(hygiene.start_deduplication, passed=passed))
     return passed.read()
 
 
 def stream_burst_senders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The watch list of senders with three or more different transactions in a minute."""
     senders = watchlist.watchlist_table(spark, new_folder(spark, "watchlist"))
-    orders = {"topic_messages": "msg_offset"}
-    _replay_through(spark, data_dir, orders, lambda messages, run: watchlist.start_watchlist(messages, senders, run))
+    topic = _Source("topic_messages", "msg_offset", ["msg_value"])
+    _replay(spark, data_dir, [topic], partial(watchlist.start_watchlist, watchlist=senders))
     return senders.read()
 
 
 def stream_kpi_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's summary, kept current from running sums as metrics rows arrive."""
     path = new_folder(spark, "summary")
-    _drain(stream_table(spark, data_dir, "metrics_log"), lambda rows, run: dashboard.start_summary_refresh(rows, path, run))
+    _drain(stream_table(spark, data_dir, "metrics_log"), partial(dashboard.start_summary_refresh, path=path))
     return dashboard.read_summary(spark, path)
 
 
 def stream_alert_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that came within ten minutes of their transaction, by a join of the two streams."""
-    path, orders = new_folder(spark, "matches"), {"alert_log": "alert_timestamp", "txn_archive": "transaction_timestamp"}
-    _replay_through(spark, data_dir, orders, lambda alerts, paid, run: matching.start_matching(alerts, paid, path, run))
+    path = new_folder(spark, "matches")
+    alerts = _Source("alert_log", "alert_timestamp", ["transaction_id"])
+    paid = _Source("txn_archive", "transaction_timestamp", ["transaction_id", "sender_account", "transaction_amount"])
+    _replay(spark, data_dir, [alerts, paid], partial(matching.start_matching, path=path))
     return spark.read.schema(matching.MATCH).parquet(path)
 
 
@@ -119,9 +132,6 @@ def stream_centre_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move the newest model's centres after each day of the feed, and return their history."""
     model, folder = newest_model(spark, data_dir), new_folder(spark, "centres")
     updates = learning.centre_updates_table(spark, f"{folder}/updates")
-
-    def start(feed: DataFrame, run: Run) -> StreamingQuery:
-        return learning.start_centre_updates(feed, model, updates, f"{folder}/models", run)
-
+    start = partial(learning.start_centre_updates, model=model, updates=updates, models_path=f"{folder}/models")
     _drain(stream_table(spark, data_dir, "txn_feed", whole_backlog=True), start)
     return updates.read().drop(*SCALES.names)

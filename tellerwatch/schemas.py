@@ -51,7 +51,8 @@ ARCHIVED_TRANSACTION = _transaction(TIMESTAMP, CENTS)
 
 TRANSACTION_FIELDS = tuple(TRANSACTION.names)
 DETAIL_FIELDS = TRANSACTION_FIELDS[1:]
-SCORED_FIELDS = tuple(name for name in TRANSACTION_FIELDS if name not in ("receiver_account", "transaction_type"))
+WINDOWED_FIELDS = ("transaction_timestamp", "transaction_amount", "sender_account", "transaction_status")
+SCORED_FIELDS = ("transaction_id", *WINDOWED_FIELDS)
 
 # What the model sees of a sender's window, and the short names used for scales and centres.
 FEATURES = ("window_transactions_count", "window_total_amount", "window_failed_transactions")

@@ -1,23 +1,33 @@
 """The tables of one deployment, which its batch jobs and streams share."""
 
+from dataclasses import dataclass
+from typing import Self
+
 from pyspark.sql import SparkSession
 
-from tellerwatch import schemas
+from tellerwatch.schemas import ALERT, ARCHIVED_TRANSACTION, BATCH_METRICS, LONG, MESSAGE, STRING, record
 from tellerwatch.storage.tables import KeyedTable, Table
 
 # An archived row remembers the offset that wrote it, so an older message can never replace it.
-ARCHIVE = schemas.record(schemas.ARCHIVED_TRANSACTION, msg_offset=schemas.LONG)
-REJECTED_MESSAGE = schemas.record(schemas.MESSAGE, reason=schemas.STRING)
+ARCHIVE = record(ARCHIVED_TRANSACTION, msg_offset=LONG)
+REJECTED_MESSAGE = record(MESSAGE, reason=STRING)
 
 
+@dataclass(frozen=True)
 class ServiceTables:
-    """The archive, its rejected messages, the alerts and the metrics below one folder.
+    """The archive, the messages that it rejected, the alerts and the metrics."""
 
-    A table that has not been written yet reads as empty, so there is nothing to set up.
-    """
+    archive: KeyedTable
+    rejected_messages: Table
+    alerts: KeyedTable
+    metrics: KeyedTable
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.archive = KeyedTable(spark, f"{root}/archive", ARCHIVE, ["transaction_id"], version="msg_offset")
-        self.rejected_messages = Table(spark, f"{root}/rejected_messages", REJECTED_MESSAGE)
-        self.alerts = KeyedTable(spark, f"{root}/alerts", schemas.ALERT, ["transaction_id"], version="alert_timestamp")
-        self.metrics = KeyedTable(spark, f"{root}/metrics", schemas.BATCH_METRICS, ["updated_at"])
+    @classmethod
+    def at(cls, spark: SparkSession, root: str) -> Self:
+        """The tables below one folder. Each is created by its first write and reads as empty until then."""
+        return cls(
+            archive=KeyedTable(spark, f"{root}/archive", ARCHIVE, keys=["transaction_id"], version="msg_offset"),
+            rejected_messages=Table(spark, f"{root}/rejected_messages", REJECTED_MESSAGE),
+            alerts=KeyedTable(spark, f"{root}/alerts", ALERT, keys=["transaction_id"], version="alert_timestamp"),
+            metrics=KeyedTable(spark, f"{root}/metrics", BATCH_METRICS, keys=["updated_at"]),
+        )

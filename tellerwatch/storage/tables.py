@@ -1,4 +1,4 @@
-"""Parquet tables whose writes are atomic and safe to repeat.
+"""Parquet sinks whose writes are atomic and safe to repeat.
 
 Every write is a commit: a new sub-folder that counts once Spark has marked it `_SUCCESS`. A commit
 has a label, for a stream its query and micro-batch, and hides any earlier commit with that label,
@@ -6,71 +6,77 @@ so a replayed micro-batch replaces its first attempt. Nothing is overwritten or
 are never disturbed and an interrupted write changes nothing. A table takes one writer at a time.
 """
 
-import itertools
 import re
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import KW_ONLY, dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tellerwatch.operators.frames import first_per_key, local_frame
-from tellerwatch.schemas import BOOLEAN, LONG, record
+from tellerwatch.schemas import LONG, record
 from tellerwatch.storage import files
 
-# This many commits of one size are merged into one, so a row is rewritten a logarithmic number of times.
-MERGE_AFTER = 32
+# The label of a commit that holds the whole table, and so hides all before it.
+SNAPSHOT = "snapshot"
 
-_NUMBER, _DELETED = "_commit_number", "_deleted"
-_FINISHED = re.compile(r"(commit=(\d+)_(\d+)_(\d+)_([^/]+)_[0-9a-f]+)/_SUCCESS$")
+_FINISHED = re.compile(r"(?P<folder>commit=(?P<number>\d+)_(?P<label>[^/]+)_[0-9a-f]+)/_SUCCESS$")
 
 
-@dataclass(frozen=True, order=True)
+@dataclass(frozen=True)
 class Commit:
-    """One finished write. It stands in for the commits numbered from `first`, merged `merges` times."""
+    """One finished write."""
 
     number: int
-    first: int
-    merges: int
     label: str
     folder: str
 
 
+@dataclass(frozen=True)
 class Table:
     """A table that grows by labelled appends, or is replaced as a whole."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = schema
-        self.partition_by = tuple(partition_by)
+    spark: SparkSession
+    path: str
+    schema: StructType
+    _: KW_ONLY
+    partition_by: Sequence[str] = ()
 
     def append(self, rows: DataFrame, label: str) -> Commit:
-        """Add rows, in place of any that the last attempt at the same label added."""
-        return self._add(rows.withColumn(_DELETED, F.lit(False)), label)
+        """Add rows, in place of any that an earlier attempt at the same label added."""
+        if label == SNAPSHOT or not re.fullmatch(r"[\w.-]+", label):
+            raise ValueError(f"a label must be usable in a folder name and must not be {SNAPSHOT!r}, got {label!r}")
+        return self._write(rows, label, self._next_number())
 
     def replace(self, rows: DataFrame) -> Commit:
         """Make `rows` the whole table. They may be computed from the table itself."""
-        return self._write(rows.withColumn(_DELETED, F.lit(False)), "snapshot", first=0)
+        return self._write(rows, SNAPSHOT, self._next_number())
 
     def read(self, without: str | None = None) -> DataFrame:
         """The table's rows, optionally as if nothing had been written under the label `without`."""
-        return self.read_commits(*self._current(without))
+        return self.read_commits(*(commit for commit in self._current() if commit.label != without))
 
     def read_commits(self, *commits: Commit) -> DataFrame:
         """The rows of some writes only."""
-        return self._combine(commits).select(*self.schema.names)
+        return self._scan(commits).select(*self.schema.names)
+
+    def compact(self) -> list[str]:
+        """Merge the commits so far, and return the folders that no new read will use, which may be expired.
+
+        This is safe beside a running stream: the last commit, which might yet be replayed, is left as it is.
+        """
+        settled = self._current()[:-1]
+        if len(settled) > 1:
+            self._write(self.read_commits(*settled), SNAPSHOT, settled[-1].number)
+        return sorted(commit.folder for commit in set(self.commits()) - set(self._current()))
 
     def commits(self) -> list[Commit]:
         """All finished writes, oldest first."""
         markers = filter(None, map(_FINISHED.search, files.glob(self.spark, self.path, "commit=*/_SUCCESS")))
-        return sorted(Commit(*map(int, found.group(2, 3, 4)), found[5], f"{self.path}/{found[1]}") for found in markers)
-
-    def superseded(self) -> list[str]:
-        """The folders that no new read will use, for the storage's own retention to expire."""
-        return sorted(commit.folder for commit in set(self.commits()) - set(self._current()))
+        found = (Commit(int(name["number"]), name["label"], f"{self.path}/{name['folder']}") for name in markers)
+        return sorted(found, key=lambda commit: (commit.number, commit.label == SNAPSHOT))
 
     def partitions(self, commit: Commit | None = None) -> list[str]:
         """The values of the first partition column in the table or in one write, from the folder names."""
@@ -80,75 +86,61 @@ class Table:
             values.update(folder.rpartition("=")[2] for folder in folders)
         return sorted(values)
 
-    def _current(self, without: str | None = None) -> list[Commit]:
-        current: list[Commit] = []
+    def _current(self) -> list[Commit]:
+        by_label: dict[str, Commit] = {}
         for commit in self.commits():
-            if commit.label != without:
-                current = [old for old in current if old.number < commit.first and old.label != commit.label]
-                current.append(commit)
-        return current
+            if commit.label == SNAPSHOT:
+                by_label.clear()
+            by_label[commit.label] = commit
+        return sorted(by_label.values(), key=lambda commit: commit.number)
+
+    def _next_number(self) -> int:
+        return 1 + max((commit.number for commit in self.commits()), default=0)
 
-    def _combine(self, commits: Sequence[Commit]) -> DataFrame:
-        stored = record(self.schema, **{_NUMBER: LONG, _DELETED: BOOLEAN})
+    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
+        stored = record(self.schema, commit_number=LONG)
         if not commits:
             return local_frame(self.spark, [], stored)
         reader = self.spark.read.schema(stored).option("basePath", self.path)
         return reader.parquet(*(commit.folder for commit in commits))
 
-    def _add(self, rows: DataFrame, label: str) -> Commit:
-        if not re.fullmatch(r"[\w.-]+", label):
-            raise ValueError(f"a label must be usable in a folder name, got {label!r}")
-        for merges in itertools.count():
-            alike = [commit for commit in self._current() if commit.merges == merges and commit.first > 0]
-            # An earlier attempt at this label must stay replaceable, so it is not merged away.
-            if len(alike) < MERGE_AFTER or any(commit.label == label for commit in alike):
-                break
-            self._write(self._combine(alike), f"merged-{alike[0].first}", alike[0].first, merges + 1)
-        return self._write(rows, label)
-
-    def _write(self, rows: DataFrame, label: str, first: int | None = None, merges: int = 0) -> Commit:
-        number = 1 + max((commit.number for commit in self.commits()), default=0)
-        first = number if first is None else first
-        folder = f"{self.path}/commit={number:08d}_{first}_{merges}_{label}_{uuid.uuid4().hex[:8]}"
+    def _write(self, rows: DataFrame, label: str, number: int) -> Commit:
+        folder = f"{self.path}/commit={number:08d}_{label}_{uuid.uuid4().hex[:8]}"
         (
-            rows.select(*self.schema.names, F.lit(number).cast(LONG).alias(_NUMBER), _DELETED)
+            rows.select(*self.schema.names, F.lit(number).cast(LONG).alias("commit_number"))
             .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             .partitionBy(*self.partition_by)
             .parquet(folder)
         )
-        return Commit(number, first, merges, label, folder)
+        return Commit(number, label, folder)
 
 
+@dataclass(frozen=True, kw_only=True)
 class KeyedTable(Table):
-    """A table with one row per key, changed by upserts.
+    """A table with one row per value of `keys`, changed by upserts.
 
     An upsert writes only its own rows. Reading resolves each key to the row with the highest
-    `version` column, if there is one, and then to the latest write.
+    `version` column, if there is one, and then to the latest write. A key whose row then fails the
+    SQL condition `keep` counts as removed.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], version: str | None = None
-    ):
-        super().__init__(spark, path, schema)
-        self.keys = tuple(keys)
-        self.version = version
+    keys: Sequence[str]
+    version: str | None = None
+    keep: str = "true"
 
-    def upsert(self, rows: DataFrame, label: str, delete_where: Column | None = None) -> Commit:
-        """Insert or replace `rows`, one per key, and remove the keys of those that meet `delete_where`."""
-        return self._add(rows.withColumn(_DELETED, F.lit(False) if delete_where is None else delete_where), label)
+    def upsert(self, rows: DataFrame, label: str) -> Commit:
+        """Insert or replace `rows`. They may repeat a key only if the table has a `version` to choose by."""
+        return self.append(rows, label)
 
     def read_commits(self, *commits: Commit) -> DataFrame:
         """The rows that some writes leave standing."""
-        return self._combine(commits).where(f"NOT {_DELETED}").select(*self.schema.names)
-
-    def _combine(self, commits: Sequence[Commit]) -> DataFrame:
-        rows = super()._combine(commits)
-        if len(commits) < 2:
-            return rows
-        return first_per_key(rows, self.keys, [F.desc(name) for name in (self.version, _NUMBER) if name])
+        rows = self._scan(commits)
+        if len(commits) > 1 or any(self.version and commit.label != SNAPSHOT for commit in commits):
+            rows = first_per_key(rows, self.keys, [F.desc(name) for name in (self.version, "commit_number") if name])
+        return rows.where(self.keep).select(*self.schema.names)
 
 
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Make `rows` the whole table at `path` and return them as stored."""
-    table = Table(rows.sparkSession, path, rows.schema, partition_by)
+    table = Table(rows.sparkSession, path, rows.schema, partition_by=partition_by)
     return table.read_commits(table.replace(rows))

@@ -50,6 +50,13 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Materialize `rows` for the length of a `with` block only."""
+    with scratch_folder(rows.sparkSession, "rows") as folder:
+        yield materialize(rows, folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` for the several actions of a `with` block; lost blocks are computed again."""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tellerwatch.operators.archive import latest_accepted, screen_messages
+from tellerwatch.operators.archive import screen_messages
 from tellerwatch.storage.layout import ServiceTables
 from tellerwatch.storage.workspace import cached
 from tellerwatch.streaming.runner import Run
@@ -19,12 +19,13 @@ def seed_archive(tables: ServiceTables, transactions: DataFrame) -> None:
 def start_archiving(messages: DataFrame, tables: ServiceTables, run: Run) -> StreamingQuery:
     """Archive each id's accepted message with the highest offset, in whichever order messages arrive.
 
+    The table chooses by offset when it is read or compacted, so archiving itself needs no shuffle.
     Rejected messages are kept with their offset and reason. Tombstones are skipped and delete nothing.
     """
 
     def archive(batch: DataFrame, label: str) -> None:
         with cached(batch) as screened:
-            tables.archive.upsert(latest_accepted(screened), label)
+            tables.archive.upsert(screened.where("reason IS NULL"), label)
             tables.rejected_messages.append(screened.where("reason <> 'tombstone'"), label)
 
     # Only rejected messages need their raw bytes while the batch is cached.

@@ -1,8 +1,8 @@
 """Run the consumers together, and rehearse their recovery."""
 
-import copy
 from collections.abc import Callable
 from contextlib import ExitStack
+from dataclasses import replace
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
@@ -72,8 +72,7 @@ def rehearse_restart(messages: DataFrame, model: ClusterModel, tables: ServiceTa
     The earlier half of the days goes through, the later half crashes and is restarted from the
     checkpoint, and a last run finds nothing to do. Raises if recovery writes more than it should.
     """
-    impaired = copy.copy(tables)
-    impaired.metrics = _UnreachableTable()
+    impaired = replace(tables, metrics=_UnreachableTable())
     with scratch_folder(messages.sparkSession, "restart-drill") as scratch:
         run = Run(f"{scratch}/checkpoint")
         deliveries = replay(messages, bucket_number("received_at", DAY), f"{scratch}/topic", deliveries=2)

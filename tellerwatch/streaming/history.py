@@ -17,7 +17,7 @@ from tellerwatch.storage.tables import Table
 
 @dataclass(frozen=True)
 class Arrival:
-    """A micro-batch's `new` rows as stored, and the `earlier` rows of the same days."""
+    """A micro-batch's `new` rows as stored and the `earlier` rows of the same days, told apart by `is_new`."""
 
     new: DataFrame
     earlier: DataFrame
@@ -31,10 +31,9 @@ class Arrival:
         return find_hot_keys(self.whole_days(), columns)
 
     def whole_groups(self, keys: HotKeys, spread_by: str) -> DataFrame:
-        """All rows so far of the groups that the batch touches, with `is_new`. No group may span two days."""
+        """All rows so far of the groups that the batch touches. No group may span two days."""
         touched = self.new.select(*keys.columns).distinct()
-        earlier = salted_join(self.earlier, touched, keys, spread_by, "left_semi")
-        return self.new.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
+        return self.new.unionByName(salted_join(self.earlier, touched, keys, spread_by, how="left_semi"))
 
 
 def remember(rows: DataFrame, label: str, path: str, day: str) -> Arrival:
@@ -45,4 +44,5 @@ def remember(rows: DataFrame, label: str, path: str, day: str) -> Arrival:
     table = Table(rows.sparkSession, path, rows.schema, partition_by=[day])
     commit = table.append(rows, label)
     earlier = table.read(without=label).where(F.col(day).cast("string").isin(table.partitions(commit)))
-    return Arrival(table.read_commits(commit), earlier)
+    new = table.read_commits(commit)
+    return Arrival(new.withColumn("is_new", F.lit(True)), earlier.withColumn("is_new", F.lit(False)))

@@ -7,16 +7,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tellerwatch.functions.money import sum_finite
-from tellerwatch.functions.rules import has_id
 from tellerwatch.functions.times import SECOND, utc_date
-from tellerwatch.operators.frames import first_per_key, union_all
+from tellerwatch.operators.frames import union_all
+from tellerwatch.operators.repeats import find_repeats, is_later_copy, with_first_copy
 from tellerwatch.schemas import FEED
 from tellerwatch.storage.tables import Table
+from tellerwatch.storage.workspace import staged
 from tellerwatch.streaming.runner import Run
 
 ROUTES = ("on_time", "late", "untimed")
 ALLOWED_DELAY = 10 * SECOND
 
+_BEFORE_ANY_ROW = -(2**63)
+
 
 def _delay() -> Column:
     return F.unix_micros("received_at") - F.unix_micros("transaction_timestamp")
@@ -52,18 +55,17 @@ def route_totals(tables: Mapping[str, Table]) -> DataFrame:
 
 
 def start_deduplication(feed: DataFrame, passed: Table, run: Run) -> StreamingQuery:
-    """Append the first row of each id to `passed`; rows without an id all pass. The feed must arrive in order.
+    """Append the first row of each id to `passed`; rows without an id all pass.
 
     The table's own id column is the memory, so a resend is recognised after any length of time, and
     within a micro-batch the lowest `feed_seq` wins. Spark's streaming deduplication promises neither
-    without keeping every id on the executors.
+    without keeping every id on the executors. Each micro-batch reads that column, so make them large.
     """
-    # A row without an id is given a key of its own, which spreads such rows and matches no other.
-    keys = {"id_key": F.coalesce("transaction_id", F.lit("")), "own_key": F.when(has_id(), 0).otherwise(F.col("feed_seq"))}
 
     def append(batch: DataFrame, label: str) -> None:
-        firsts = first_per_key(batch.withColumns(keys), list(keys), ["feed_seq"])
-        seen = passed.read(without=label).where(has_id()).withColumns(keys)
-        passed.append(firsts.join(seen, list(keys), "left_anti"), label)
+        seen = passed.read(without=label).select("transaction_id", F.lit(_BEFORE_ANY_ROW).alias("feed_seq"))
+        ids = batch.select("transaction_id", "feed_seq").unionByName(seen)
+        with staged(find_repeats(ids, "feed_seq")) as repeats:
+            passed.append(with_first_copy(batch, "feed_seq", repeats).where(~is_later_copy("feed_seq")), label)
 
     return run.for_each_batch(feed, append)

@@ -14,7 +14,7 @@ from tellerwatch.ml.points import with_scaled
 from tellerwatch.ml.registry import save_model
 from tellerwatch.operators.features import BY_SENDER, TUMBLING, feature_aggregates, merged_features
 from tellerwatch.operators.frames import local_frame
-from tellerwatch.schemas import CENTRE, DATE, INT, LONG, SCALES, record
+from tellerwatch.schemas import CENTRE, DATE, INT, LONG, SCALES, SCORED_FIELDS, record
 from tellerwatch.storage.tables import KeyedTable, Table
 from tellerwatch.streaming.runner import Run
 
@@ -26,7 +26,7 @@ _Standing = tuple[int, Vector]
 
 def centre_updates_table(spark: SparkSession, path: str) -> KeyedTable:
     """The whole model, scales and centres, as it stood after each day."""
-    return KeyedTable(spark, path, CENTRE_UPDATE, ["batch_date", "cluster"])
+    return KeyedTable(spark, path, CENTRE_UPDATE, keys=["batch_date", "cluster"])
 
 
 def _standing_before(day: date, updates: DataFrame, model: ClusterModel) -> list[_Standing]:
@@ -80,4 +80,4 @@ def start_centre_updates(
             updates.upsert(local_frame(spark, rows, CENTRE_UPDATE).coalesce(1), label=day.isoformat())
         save_model(spark, models_path, replace(model, centres=tuple(centre for _, centre in standings)))
 
-    return run.for_each_batch(feed, update)
+    return run.for_each_batch(feed.select("received_at", *SCORED_FIELDS), update)

@@ -26,7 +26,7 @@ def watchlist_table(spark: SparkSession, path: str) -> KeyedTable:
         first_burst_minute=TIMESTAMP,
         last_burst_minute=TIMESTAMP,
     )
-    return KeyedTable(spark, path, schema, ["sender_account"])
+    return KeyedTable(spark, path, schema, keys=["sender_account"])
 
 
 def start_watchlist(messages: DataFrame, watchlist: KeyedTable, run: Run, length: int = BURST_LENGTH) -> StreamingQuery:

@@ -8,19 +8,30 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tellerwatch.functions import named
 from tellerwatch.functions.times import utc_date
-from tellerwatch.ml.model import FRAUD, ClusterModel
+from tellerwatch.ml.model import ClusterModel
 from tellerwatch.operators import features
 from tellerwatch.operators.frames import not_null
-from tellerwatch.operators.skew import HotKeys, find_hot_keys, salted_join, with_group_totals
-from tellerwatch.schemas import BOOLEAN, DOUBLE, FEATURES, LONG, SCORED_FIELDS, STRING, TIMESTAMP, record
+from tellerwatch.operators.skew import HotKeys, find_hot_keys, salted_join
+from tellerwatch.schemas import (
+    BOOLEAN,
+    DOUBLE,
+    FEATURES,
+    LONG,
+    SCORED_FIELDS,
+    STRING,
+    TIMESTAMP,
+    WINDOWED_FIELDS,
+    record,
+)
 from tellerwatch.storage.tables import KeyedTable, Table
+from tellerwatch.storage.workspace import staged
 from tellerwatch.streaming.history import Arrival, remember
 from tellerwatch.streaming.runner import Run
 
 WATERMARK = "10 seconds"
 
 _WINDOW = record(window_start=TIMESTAMP, sender_account=STRING)
-_FLAG = record(record(transaction_id=STRING), _WINDOW)
+_MEMBER = record(_WINDOW, transaction_id=STRING, feed_seq=LONG)
 
 CLOSED_WINDOW = record(
     sender_account=STRING,
@@ -46,27 +57,44 @@ def start_closed_windows(transactions: DataFrame, path: str, run: Run, model: Cl
     return run.append_files(windows.withColumn("prediction", model.predict()) if model else windows, path)
 
 
-def _remember_windows(rows: DataFrame, label: str, run: Run) -> Arrival:
-    return remember(rows.withColumn("window_date", utc_date("window_start")), label, run.state_path("windows"), "window_date")
+def _remember_windows(rows: DataFrame, label: str, path: str) -> Arrival:
+    return remember(rows.withColumn("window_date", utc_date("window_start")), label, path, "window_date")
+
+
+def _touched_windows(batch: DataFrame, label: str, run: Run) -> DataFrame:
+    """The features that each micro-batch so far gave the windows that this one touches; its own are `is_new`."""
+    parts = _remember_windows(features.window_features(batch, features.SLIDING), label, run.state_path("windows"))
+    # A window has one part per micro-batch however busy it is, so none is hot.
+    return parts.whole_groups(HotKeys(tuple(_WINDOW.names)), spread_by=features.COUNT)
 
 
 def window_alerts_table(spark: SparkSession, path: str) -> KeyedTable:
     """Per alerted id, the number of its fraud windows and the start of the first."""
     schema = record(transaction_id=STRING, fraud_windows=LONG, first_fraud_window=TIMESTAMP)
-    return KeyedTable(spark, path, schema, ["transaction_id"])
+    return KeyedTable(spark, path, schema, keys=["transaction_id"], keep="fraud_windows > 0")
+
 
+def _fraud_now_or_before(parts: DataFrame, model: ClusterModel) -> DataFrame:
+    """The touched windows that are fraud `now` or were `before` this micro-batch, both as 1 or 0."""
+    earlier = [F.when(~F.col("is_new"), F.col(name)) for name in FEATURES]
+    now, before = (F.zeroifnull(model.predict(features.feature_sums(some))) for some in (FEATURES, earlier))
+    return parts.groupBy(*_WINDOW.names).agg(*named(now=now, before=before)).where("now + before > 0")
 
-def _flag_changes(arrival: Arrival, model: ClusterModel) -> DataFrame:
-    """The memberships of ids in windows that this batch flags (`change` 1) or clears (`change` -1)."""
-    windows = arrival.hot_keys(_WINDOW.names)
-    was_seen = ~F.col("is_new")
-    totals = {**features.feature_parts("all"), **features.feature_parts("seen", where=was_seen)}
-    members = with_group_totals(arrival.whole_groups(windows, spread_by="feed_seq"), windows, totals)
-    is_flagged = model.predict(features.features_from_parts("all")) == FRAUD
-    was_flagged = was_seen & (model.predict(features.features_from_parts("seen")) == FRAUD)
-    verdicts = not_null(members, "transaction_id").select(*_FLAG.names, *named(now=is_flagged, before=was_flagged))
-    change = F.bool_or("now").cast("long") - F.bool_or("before").cast("long")
-    return verdicts.where("now OR before").groupBy(*_FLAG.names).agg(change.alias("change")).where("change <> 0")
+
+def _flag_changes(members: Arrival, verdicts: DataFrame) -> DataFrame:
+    """The members of windows that this micro-batch flags (`change` 1) or clears (`change` -1)."""
+    judged = salted_join(members.whole_days(), verdicts, members.hot_keys(_WINDOW.names), spread_by="feed_seq")
+    return judged.withColumn("change", F.expr("bigint(now - if(is_new, 0, before))")).where("change <> 0")
+
+
+def _standing_alerts(flags: DataFrame, ids: DataFrame) -> DataFrame:
+    """The alert rows of some `ids`, from the log of all flag changes."""
+    concerned = salted_join(flags, ids, find_hot_keys(flags, ["transaction_id"]), spread_by="feed_seq", how="left_semi")
+    windows = concerned.groupBy("transaction_id", *_WINDOW.names).agg((F.sum("change") > 0).alias("is_flagged"))
+    return windows.groupBy("transaction_id").agg(
+        F.count_if("is_flagged").alias("fraud_windows"),
+        F.min(F.when(F.col("is_flagged"), F.col("window_start"))).alias("first_fraud_window"),
+    )
 
 
 def start_whole_window_alerts(feed: DataFrame, model: ClusterModel, alerts: KeyedTable, run: Run) -> StreamingQuery:
@@ -75,24 +103,21 @@ def start_whole_window_alerts(feed: DataFrame, model: ClusterModel, alerts: Keye
     A batch rescores only the windows that it touches, and rewrites only the ids whose flags
     changed. A late row can thus raise or withdraw the alerts of earlier members.
     """
-    changes = Table(feed.sparkSession, run.state_path("flags"), record(_FLAG, change=LONG))
+    flags = Table(feed.sparkSession, run.state_path("flags"), record(_MEMBER, change=LONG))
 
     def update(batch: DataFrame, label: str) -> None:
-        changed = changes.append(_flag_changes(_remember_windows(batch, label, run), model), label)
-        ids, log = changes.read_commits(changed).select("transaction_id").distinct(), changes.read()
-        concerned = salted_join(log, ids, find_hot_keys(log, ["transaction_id"]), "window_start", "left_semi")
-        flags = concerned.groupBy(*_FLAG.names).agg(F.sum("change").alias("flag"))
-        current = flags.groupBy("transaction_id").agg(
-            F.sum("flag").alias("fraud_windows"), F.expr("min(if(flag = 1, window_start, NULL)) AS first_fraud_window")
-        )
-        alerts.upsert(current, label, delete_where=F.col("fraud_windows") == 0)
+        joining = features.assign_windows(not_null(batch, "transaction_id"), features.SLIDING)
+        members = _remember_windows(joining.select(*_MEMBER.names), label, run.state_path("members"))
+        with staged(_fraud_now_or_before(_touched_windows(batch, label, run), model)) as verdicts:
+            changes = flags.read_commits(flags.append(_flag_changes(members, verdicts), label))
+        alerts.upsert(_standing_alerts(flags.read(), changes.select("transaction_id").distinct()), label)
 
-    return run.for_each_batch(features.assign_windows(feed.select("feed_seq", *SCORED_FIELDS), features.SLIDING), update)
+    return run.for_each_batch(feed.select("feed_seq", *SCORED_FIELDS), update)
 
 
 def window_verdicts_table(spark: SparkSession, path: str) -> KeyedTable:
     """Per sender and window, the model version that judged it and its verdict."""
-    return KeyedTable(spark, path, record(_WINDOW, model_version=LONG, is_fraud=BOOLEAN), _WINDOW.names)
+    return KeyedTable(spark, path, record(_WINDOW, model_version=LONG, is_fraud=BOOLEAN), keys=_WINDOW.names)
 
 
 def with_model_in_service(windows: DataFrame, models: Sequence[ClusterModel]) -> DataFrame:
@@ -113,13 +138,10 @@ def start_versioned_scoring(
     """
 
     def update(batch: DataFrame, label: str) -> None:
-        # A window has one part per micro-batch however busy it is, so none is hot.
-        arrival = _remember_windows(features.window_features(batch, features.SLIDING), label, run)
-        parts = arrival.whole_groups(HotKeys(tuple(_WINDOW.names)), spread_by=features.COUNT)
-        windows = parts.groupBy(*_WINDOW.names).agg(*features.merged_features())
+        windows = _touched_windows(batch, label, run).groupBy(*_WINDOW.names).agg(*features.merged_features())
         verdicts.upsert(with_model_in_service(windows, load_models()), label)
 
-    return run.for_each_batch(transactions, update)
+    return run.for_each_batch(transactions.select(*WINDOWED_FIELDS), update)
 
 
 def verdicts_by_version(verdicts: DataFrame) -> DataFrame:
