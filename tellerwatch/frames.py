@@ -21,6 +21,11 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def computed_now(summary: DataFrame) -> DataFrame:
+    """Evaluate a result that has a fixed, small number of rows, so that it no longer depends on its input."""
+    return summary.sparkSession.createDataFrame(summary.toArrow(), summary.schema)
+
+
 def union_all(*frames: DataFrame) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
@@ -43,12 +48,17 @@ def with_overall(groups: DataFrame, label: str, merged: Mapping[str, Column]) ->
     return union_all(twice, even_if_empty).groupBy(label).agg(*named(**merged))
 
 
-def per_key(*keys: str) -> WindowSpec:
-    """A window over each group of `keys`, led by their hash.
+def led_by_hash(*keys: str) -> list[ColumnOrName]:
+    """Keys that form the same groups but sort faster.
 
     Spark's sort is fast only where the first eight bytes differ, and all accounts share those.
     """
-    return Window.partitionBy(F.xxhash64(*keys), *keys)
+    return [F.xxhash64(*keys), *keys]
+
+
+def per_key(*keys: str) -> WindowSpec:
+    """A window over each group of `keys`."""
+    return Window.partitionBy(*led_by_hash(*keys))
 
 
 def top_per_key(rows: DataFrame, keys: Sequence[ColumnOrName], order: Sequence[ColumnOrName], count: int) -> DataFrame:

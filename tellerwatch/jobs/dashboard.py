@@ -4,6 +4,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
+from tellerwatch.frames import computed_now
 from tellerwatch.operators import kpi
 from tellerwatch.storage import files
 
@@ -13,9 +14,7 @@ def export_summary(metrics: DataFrame, folder: str) -> DataFrame:
 
     Each run adds a file named for its time, so the last by name is the current one.
     """
-    spark = metrics.sparkSession
-    summary = kpi.summary(metrics).drop("batches")
-    figures = spark.createDataFrame(summary.toArrow(), summary.schema)
+    figures = computed_now(kpi.summary(metrics).drop("batches"))
     path = f"{folder}/summary-{datetime.now(UTC):%Y%m%dT%H%M%S%f}.json"
-    files.write_text(spark, path, kpi.summary_json(figures).first().value + "\n")
+    files.write_text(metrics.sparkSession, path, kpi.summary_json(figures).first().value + "\n")
     return figures

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tellerwatch.functions.rules import has_id
-from tellerwatch.ml.model import ClusterModel
+from tellerwatch.model import ClusterModel
 from tellerwatch.operators import alerts, archive, metrics
 from tellerwatch.storage.tables import KeyedTable, store
 from tellerwatch.storage.workspace import materialize

@@ -1,49 +1,84 @@
-"""Jobs that add a version to a table of saved models, and report on its clusters."""
+"""Jobs that fit and save a model, and report on its clusters. Without any point there is no report row."""
 
-from pyspark.sql import DataFrame
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tellerwatch.frames import local_frame
 from tellerwatch.functions.ratios import percent
-from tellerwatch.ml.model import ClusterModel
+from tellerwatch.ml import spark_ml
 from tellerwatch.ml.monitoring import labelled_points
 from tellerwatch.ml.points import window_points
 from tellerwatch.ml.registry import save_model
-from tellerwatch.ml.training import Fit, TrainingSet
-from tellerwatch.operators.features import TUMBLING, Windows
-from tellerwatch.operators.frames import local_frame
-from tellerwatch.schemas import CENTRE, DOUBLE, FEATURES, INT, LONG, SCALES, record
+from tellerwatch.ml.training import Fit, training_set
+from tellerwatch.model import ClusterModel
+from tellerwatch.operators.features import TUMBLING, Windows, member_features
+from tellerwatch.schemas import CENTRE, DOUBLE, FEATURES, INT, LONG, SCALES, SCORED_FIELDS, record
 from tellerwatch.storage.tables import store
+from tellerwatch.storage.workspace import materialize, staged
 
-_REPORT = record(record(cluster=INT, points=LONG, total_points=LONG, cost=DOUBLE), CENTRE, SCALES)
+_REPORT = record(record(cluster=INT, points=LONG, total_points=LONG, cost=DOUBLE), CENTRE, SCALES, silhouette=DOUBLE)
 
 
-def _report(transactions: DataFrame, fit: Fit) -> DataFrame:
+def _report(spark: SparkSession, fit: Fit, silhouette: float | None) -> DataFrame:
     rows = [
-        (number, cluster.points, fit.points, cluster.cost, *cluster.centre, *fit.model.scales)
+        (number, cluster.points, fit.points, cluster.cost, *cluster.centre, *fit.model.scales, silhouette)
         for number, cluster in enumerate(fit.clusters)
     ]
-    report = local_frame(transactions.sparkSession, rows, _REPORT)
-    return report.withColumn("percentage", F.round(percent("points", "total_points"), 2))
+    return local_frame(spark, rows, _REPORT).withColumn("percentage", F.round(percent("points", "total_points"), 2))
 
 
-def train(transactions: DataFrame, models_path: str, windows: Windows = TUMBLING, plot_path: str | None = None) -> DataFrame:
-    """Fit and save a model; return one row per cluster with its size, centre, scales and the `silhouette`.
+def _fit_and_save(transactions: DataFrame, models_path: str, windows: Windows) -> tuple[Fit, float | None]:
+    with training_set(window_points(transactions, windows)) as training:
+        fit = training.fit()
+        if fit.clusters:
+            save_model(transactions.sparkSession, models_path, fit.model)
+        return fit, training.silhouette(fit)
 
-    With `plot_path`, every point is also stored with its features and cluster. Without any point
-    there is no row, and nothing is saved.
+
+def train(
+    transactions: DataFrame, models_path: str, windows: Windows = TUMBLING, plot_path: str | None = None
+) -> DataFrame:
+    """Add a newly fitted version to the saved models; return each cluster's size and centre, and the `silhouette`.
+
+    With `plot_path`, every point is also stored with its features and cluster.
     """
-    training = TrainingSet(window_points(transactions, windows))
-    fit = training.fit()
-    if fit.clusters:
-        save_model(transactions.sparkSession, models_path, fit.model)
-        if plot_path is not None:
-            points = labelled_points(transactions, fit.model, windows)
-            store(points.select("transaction_id", *FEATURES, "prediction"), plot_path)
-    return _report(transactions, fit).withColumn("silhouette", F.lit(training.silhouette(fit)).cast("double"))
+    if plot_path is None:
+        return _report(transactions.sparkSession, *_fit_and_save(transactions, models_path, windows))
+    # The plot data takes further passes, and Parquet is far cheaper to read again than CSV.
+    with staged(transactions.select(*SCORED_FIELDS)) as typed:
+        fit, silhouette = _fit_and_save(typed, models_path, windows)
+        store(labelled_points(typed, fit.model, windows).select("transaction_id", *FEATURES, "prediction"), plot_path)
+    return _report(transactions.sparkSession, fit, silhouette)
+
+
+def fit_and_label(transactions: DataFrame, row_id: str) -> DataFrame:
+    """Fit a model without saving it, and return every point with its `row_id`, features and `prediction`."""
+    typed = materialize(transactions.select(row_id, *SCORED_FIELDS))
+    with training_set(window_points(typed)) as training:
+        model = training.fit().model
+    return labelled_points(typed, model).select(row_id, "transaction_id", *FEATURES, "prediction")
 
 
 def refine(transactions: DataFrame, model: ClusterModel, models_path: str) -> DataFrame:
     """Continue from a model's centres and save the result as a later version; return one row per cluster."""
-    fit, passes = TrainingSet(window_points(transactions)).refine(model)
+    with training_set(window_points(transactions)) as training:
+        fit, passes = training.refine(model)
     save_model(transactions.sparkSession, models_path, fit.model)
-    return _report(transactions, fit).withColumn("rounds", F.lit(passes))
+    return _report(transactions.sparkSession, fit, None).drop("silhouette").withColumn("rounds", F.lit(passes))
+
+
+def train_for_spark_ml(transactions: DataFrame, path: str) -> DataFrame:
+    """Fit a model and save it in the new folder `path`, for jobs that use `PipelineModel.load`.
+
+    Reports on the model as loaded again, with the `stored_cluster` number that it gives each cluster.
+    """
+    with staged(member_features(transactions, TUMBLING).select(*FEATURES, F.lit(1).alias("weight"))) as points:
+        with training_set(points) as training:
+            fit, numbers = Fit(ClusterModel(training.scales, ()), ()), []
+            if training.distinct:
+                spark_ml.fit_spark_ml(points).save(path)
+                loaded = PipelineModel.load(path)
+                fit, numbers = training.measure(spark_ml.from_spark_ml(loaded)), spark_ml.stored_numbers(loaded)
+            report = _report(points.sparkSession, fit, training.silhouette(fit))
+    return report.withColumn("stored_cluster", F.get(F.lit(numbers).cast("array<int>"), "cluster"))

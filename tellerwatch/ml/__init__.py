@@ -1 +1 @@
-"""The fraud model: scaled k-means over window features. Fitting, storing, checking and monitoring it."""
+"""Fit, store, study and monitor the fraud model: k-means over scaled window features."""

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerwatch.functions import vectors
-from tellerwatch.ml.model import Centres, Vector
 from tellerwatch.ml.points import SCALED
+from tellerwatch.model import Centres, Vector
 
 MAX_ITERATIONS = 20
 TOLERANCE = 1e-4
@@ -34,6 +34,11 @@ class Cluster:
         """How much the cost would fall if the centre moved to the mean."""
         return self.points * math.dist(self.centre, self.mean) ** 2
 
+    @property
+    def spread(self) -> float:
+        """The points' mean squared distance to their own mean."""
+        return max(self.cost - self.gain, 0.0) / self.points
+
 
 class PointGroups:
     """Weighted points with the columns `SCALED`, in groups that the column `group` numbers from 0."""

@@ -6,14 +6,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tellerwatch.frames import computed_now, top_per_key, unfold
 from tellerwatch.functions import named
 from tellerwatch.functions.ratios import percent, sum_or_zero
 from tellerwatch.functions.times import utc_date
-from tellerwatch.ml.model import ClusterModel
 from tellerwatch.ml.points import feature_moments, window_points
-from tellerwatch.ml.training import SEED, TrainingSet
+from tellerwatch.ml.silhouette import with_silhouette
+from tellerwatch.ml.training import SEED, training_set
+from tellerwatch.model import ClusterModel
 from tellerwatch.operators.features import AMOUNT, COUNT, FAILURES, TUMBLING, Windows, member_features
-from tellerwatch.operators.frames import top_per_key, unfold
 from tellerwatch.schemas import AXES, FEATURES
 
 # Totals beyond this size share one bin of the plot, the null one.
@@ -32,30 +33,23 @@ def _over_clusters(total: Column) -> Column:
 
 def cluster_profiles(transactions: DataFrame, model: ClusterModel) -> DataFrame:
     """Each non-empty cluster's points, share, mean features and different senders."""
+    means = {f"mean_{axis}": _weighted_mean(name) for name, axis in zip(FEATURES, AXES, strict=True)}
     clusters = (
         window_points(transactions)
         .groupBy(model.predict().alias("cluster"))
-        .agg(
-            F.sum("weight").alias("transactions"),
-            *(_weighted_mean(name).alias(f"mean_{axis}") for name, axis in zip(FEATURES, AXES, strict=True)),
-            F.count_distinct("sender_account").alias("senders"),
-        )
+        .agg(*named(transactions=F.sum("weight"), **means, senders=F.count_distinct("sender_account")))
     )
     share = F.round(percent("transactions", _over_clusters(F.sum("transactions"))), 2)
-    return clusters.select(*clusters.columns[:2], share.alias("percentage"), *clusters.columns[2:])
+    return clusters.select("cluster", "transactions", share.alias("percentage"), *means, "senders")
 
 
 def cluster_silhouettes(transactions: DataFrame, model: ClusterModel) -> DataFrame:
     """The mean silhouette of each non-empty cluster and of all points, none left out."""
-    current = TrainingSet(window_points(transactions))
-    clusters = (
-        current.measure(model)
-        .with_silhouette(current.points)
-        .groupBy("cluster")
-        .agg(F.sum("weight").alias("points"), _weighted_mean("silhouette").alias("mean_silhouette"))
-    )
-    overall = _over_clusters(F.expr("sum(points * mean_silhouette)")) / _over_clusters(F.sum("points"))
-    return clusters.withColumn("overall_silhouette", overall)
+    with training_set(window_points(transactions)) as current:
+        scored = with_silhouette(current.points, model, current.measure(model).clusters)
+        totals = named(points=F.sum("weight"), mean_silhouette=_weighted_mean("silhouette"))
+        overall = _over_clusters(F.expr("sum(points * mean_silhouette)")) / _over_clusters(F.sum("points"))
+        return computed_now(scored.groupBy("cluster").agg(*totals).withColumn("overall_silhouette", overall))
 
 
 def check_fraud_clusters(transactions: DataFrame, models: Sequence[ClusterModel]) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tellerwatch.functions import named
-from tellerwatch.ml.model import Vector, scale_features
+from tellerwatch.model import Vector, scale_features
 from tellerwatch.operators.features import BY_SENDER, TUMBLING, Windows, member_features, window_features
 from tellerwatch.schemas import AXES, FEATURES
 

@@ -3,15 +3,12 @@
 from dataclasses import replace
 from datetime import UTC, datetime
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import KMeansModel
-from pyspark.ml.feature import StandardScalerModel, VectorAssembler
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from tellerwatch.ml.model import ClusterModel, outward
-from tellerwatch.operators.frames import local_frame
-from tellerwatch.schemas import AXES, FEATURES, SAVED_MODEL
+from tellerwatch.frames import local_frame
+from tellerwatch.model import ClusterModel
+from tellerwatch.schemas import AXES, SAVED_MODEL
 from tellerwatch.storage import files
 
 MAX_VERSIONS = 256
@@ -60,21 +57,8 @@ def save_model(spark: SparkSession, path: str, model: ClusterModel) -> ClusterMo
     if len(model.centres) not in (1, 2):
         raise ValueError(f"a saved model has two clusters, got {len(model.centres)}")
     version = 1 + max(earlier.version or 0 for earlier in (model, *_newest(spark, path, 1)))
-    saved = replace(model, centres=(model.centres[0], model.centres[-1]), version=version, deployed_at=datetime.now(UTC))
+    centres = (model.centres[0], model.centres[-1])
+    saved = replace(model, centres=centres, version=version, deployed_at=datetime.now(UTC))
     row = (saved.version, saved.deployed_at, *saved.scales, *saved.centres[0], *saved.centres[1])
     local_frame(spark, [row], SAVED_MODEL).write.mode("append").parquet(path)
     return saved
-
-
-def from_spark_ml(fitted: PipelineModel) -> ClusterModel:
-    """Take over a model that Spark ML fitted as assembler, scaler and k-means, with fraud as cluster 1."""
-    kinds = tuple(type(stage) for stage in fitted.stages)
-    if kinds != (VectorAssembler, StandardScalerModel, KMeansModel):
-        raise ValueError(f"expected an assembler, a scaler and k-means, got {[kind.__name__ for kind in kinds]}")
-    assembler, scaler, kmeans = fitted.stages
-    if tuple(assembler.getInputCols()) != FEATURES:
-        raise ValueError(f"expected the features {FEATURES}, got {assembler.getInputCols()}")
-    if scaler.getWithMean() or not scaler.getWithStd() or kmeans.getDistanceMeasure() != "euclidean":
-        raise ValueError("expected scaling without centring, and Euclidean distance")
-    centres = outward([tuple(centre.tolist()) for centre in kmeans.clusterCenters()])
-    return ClusterModel(tuple(scaler.std.toArray().tolist()), centres)

@@ -7,16 +7,15 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tellerwatch.functions import named
+from tellerwatch.frames import computed_now, local_frame
 from tellerwatch.functions.ratios import percent
 from tellerwatch.functions.times import utc_date
 from tellerwatch.ml.lloyd import PointGroups
-from tellerwatch.ml.model import FRAUD, NORMAL, outward
 from tellerwatch.ml.points import SCALED, distinct_points, feature_moments, scales_of, window_points
-from tellerwatch.ml.training import SEED, TrainingSet
-from tellerwatch.operators.frames import local_frame
-from tellerwatch.schemas import AXES, BOOLEAN, CENTRE, DATE, DOUBLE, FEATURES, INT, LONG, SCALES, STRING, record
-from tellerwatch.storage.workspace import materialize, scratch_folder
+from tellerwatch.ml.training import SEED, training_set
+from tellerwatch.model import FRAUD, NORMAL, ClusterModel, outward
+from tellerwatch.schemas import BOOLEAN, CENTRE, DATE, DOUBLE, FEATURES, INT, LONG, SCALES, STRING, record
+from tellerwatch.storage.workspace import staged
 
 CLUSTER_COUNTS = (2, 3, 4, 5, 6)
 SEEDS = (1, 2, 3, 4, 5)
@@ -29,18 +28,19 @@ _BY_COUNT = record(
     record(k=INT, cluster=INT), CENTRE, points=LONG, total_points=LONG, cost=DOUBLE, silhouette=DOUBLE, is_best=BOOLEAN
 )
 _BY_SEED = record(record(seed=INT, points=LONG), _BOTH_CENTRES, fraud_points=LONG, cost=DOUBLE, agreement_pct=DOUBLE)
+_BY_SPLIT = record(record(data_split=STRING, points=LONG), _BOTH_CENTRES, fraud_pct=DOUBLE, mean_cost=DOUBLE)
 _BY_DAY = record(record(event_date=DATE, cluster=INT, points=LONG, day_points=LONG), CENTRE, SCALES)
 
 
 def compare_cluster_counts(transactions: DataFrame, counts: Sequence[int] = CLUSTER_COUNTS) -> DataFrame:
     """One row per number of clusters and cluster; the number with the highest silhouette `is_best`."""
-    training = TrainingSet(window_points(transactions))
-    fits = training.fit_each((k, SEED) for k in sorted(counts) if k <= training.distinct)
-    silhouettes = [training.silhouette(fit) for fit in fits]
-    best = silhouettes.index(max(silhouettes)) if fits else None
+    with training_set(window_points(transactions)) as training:
+        fits = training.fit_each((k, SEED) for k in sorted(counts) if k <= training.distinct)
+        silhouettes = {fit: training.silhouette(fit) for fit in fits}
+    best = max(fits, key=silhouettes.get, default=None)
     rows = [
-        (len(fit.clusters), number, *cluster.centre, cluster.points, fit.points, fit.cost, silhouettes[index], index == best)
-        for index, fit in enumerate(fits)
+        (len(fit.clusters), number, *cluster.centre, cluster.points, fit.points, fit.cost, silhouette, fit is best)
+        for fit, silhouette in silhouettes.items()
         for number, cluster in enumerate(fit.clusters)
     ]
     return local_frame(transactions.sparkSession, rows, _BY_COUNT)
@@ -48,16 +48,17 @@ def compare_cluster_counts(transactions: DataFrame, counts: Sequence[int] = CLUS
 
 def compare_seeds(transactions: DataFrame, seeds: Sequence[int] = SEEDS) -> DataFrame:
     """One fit per seed, with the share of points that get the same verdict as under the first."""
-    training, rows = TrainingSet(window_points(transactions)), []
-    if training.distinct > 1:
+    with training_set(window_points(transactions)) as training:
+        if training.distinct < 2:
+            return local_frame(transactions.sparkSession, [], _BY_SEED)
         fits = training.fit_each((2, seed) for seed in seeds)
         verdicts = [fit.model.predict() for fit in fits]
         agreeing = (F.sum(F.col("weight") * (verdict == verdicts[0]).cast("int")) for verdict in verdicts)
         agreements = training.points.agg(*(percent(same, F.sum("weight")) for same in agreeing)).first()
-        rows = [
-            (seed, fit.points, *fit.model.centres, fit.clusters[FRAUD].points, fit.cost, agreement)
-            for seed, fit, agreement in zip(seeds, fits, agreements, strict=True)
-        ]
+    rows = [
+        (seed, fit.points, *fit.model.centres, fit.clusters[FRAUD].points, fit.cost, agreement)
+        for seed, fit, agreement in zip(seeds, fits, agreements, strict=True)
+    ]
     return local_frame(transactions.sparkSession, rows, _BY_SEED)
 
 
@@ -66,40 +67,44 @@ def _daily_points(transactions: DataFrame) -> DataFrame:
     return distinct_points(dated, by=["event_date"])
 
 
-def check_holdout(transactions: DataFrame) -> DataFrame:
-    """Fit on all days but the last, then give the fraud share and mean cost of 'train' and of 'holdout'."""
-    points = materialize(_daily_points(transactions))
-    is_holdout = F.col("event_date") == F.lit(points.agg(F.max("event_date")).first()[0])
-    model = TrainingSet(points.where(~is_holdout)).fit().model
-    if len(model.centres) < 2:
-        schema = record(record(data_split=STRING, points=LONG), _BOTH_CENTRES, fraud_pct=DOUBLE, mean_cost=DOUBLE)
-        return local_frame(transactions.sparkSession, [], schema)
+def _fit_by_split(points: DataFrame, model: ClusterModel) -> DataFrame:
     weight, cost = F.col("weight"), F.least(model.squared_distance(NORMAL), model.squared_distance(FRAUD))
-    return points.groupBy(F.when(is_holdout, "holdout").otherwise("train").alias("data_split")).agg(
-        *named(
-            points=F.sum(weight),
-            normal_centre=F.lit(list(model.centres[NORMAL])),
-            fraud_centre=F.lit(list(model.centres[FRAUD])),
-            fraud_pct=percent(F.sum(weight * model.predict()), F.sum(weight)),
-            mean_cost=F.sum(weight * cost) / F.sum(weight),
-        )
+    return points.groupBy("data_split").agg(
+        F.sum(weight).alias("points"),
+        F.lit(list(model.centres[NORMAL])).alias("normal_centre"),
+        F.lit(list(model.centres[FRAUD])).alias("fraud_centre"),
+        percent(F.sum(weight * model.predict()), F.sum(weight)).alias("fraud_pct"),
+        (F.sum(weight * cost) / F.sum(weight)).alias("mean_cost"),
     )
 
 
-def _fit_days(points: DataFrame, days: Sequence[Row], seed: int, folder: str) -> list[tuple]:
+def check_holdout(transactions: DataFrame) -> DataFrame:
+    """Fit on all days but the last, then give the fraud share and mean cost of 'train' and of 'holdout'."""
+    with staged(_daily_points(transactions)) as points:
+        is_holdout = F.col("event_date") == F.lit(points.agg(F.max("event_date")).first()[0])
+        with training_set(points.where(~is_holdout)) as training:
+            if training.distinct < 2:
+                return local_frame(transactions.sparkSession, [], _BY_SPLIT)
+            model = training.fit().model
+        split = points.withColumn("data_split", F.when(is_holdout, "holdout").otherwise("train"))
+        return computed_now(_fit_by_split(split, model))
+
+
+def _fit_days(points: DataFrame, days: Sequence[Row], seed: int) -> list[tuple]:
     """Fit two clusters to each of `days`, rows of `feature_moments`, all in the same passes."""
     numbered = [(day.event_date, group, *scales_of(day)) for group, day in enumerate(days)]
     scales = local_frame(points.sparkSession, numbered, record(record(event_date=DATE, group=INT), SCALES))
     scaled = (
-        f"nvl(try_divide({feature}, scale_{axis}), 0D) AS {name}"
-        for feature, axis, name in zip(FEATURES, AXES, SCALED, strict=True)
+        F.zeroifnull(F.try_divide(feature, scale)).alias(name)
+        for feature, scale, name in zip(FEATURES, SCALES.names, SCALED, strict=True)
     )
-    rows = points.join(F.broadcast(scales), "event_date").selectExpr("`group`", "weight", *scaled)
-    groups = PointGroups(materialize(rows, folder))
-    centres, _ = groups.iterate(groups.draw_centre(groups.draw_centre([()] * len(days), seed), seed))
+    with staged(points.join(F.broadcast(scales), "event_date").select("group", "weight", *scaled)) as rows:
+        groups = PointGroups(rows)
+        centres, _ = groups.iterate(groups.draw_centre(groups.draw_centre([()] * len(days), seed), seed))
+        fitted = groups.assign([outward(own) for own in centres])
     return [
         (day.event_date, number, cluster.points, day.points, *cluster.centre, *scales_of(day))
-        for day, clusters in zip(days, groups.assign([outward(own) for own in centres]), strict=True)
+        for day, clusters in zip(days, fitted, strict=True)
         for number, cluster in enumerate(clusters)
     ]
 
@@ -109,10 +114,7 @@ def fit_each_day(transactions: DataFrame, seed: int = SEED) -> DataFrame:
 
     A day is never gathered in one task: all days share each pass, however large one of them is.
     """
-    spark, rows = transactions.sparkSession, []
-    with scratch_folder(spark, "daily-fits") as scratch:
-        points = materialize(_daily_points(transactions), f"{scratch}/points")
+    with staged(_daily_points(transactions)) as points:
         days = feature_moments(points, by=["event_date"]).where("rows > 1").collect()
-        for turn, some_days in enumerate(itertools.batched(days, DAYS_AT_ONCE)):
-            rows += _fit_days(points, some_days, seed, f"{scratch}/scaled-{turn}")
-    return local_frame(spark, rows, _BY_DAY)
+        rows = [row for some in itertools.batched(days, DAYS_AT_ONCE) for row in _fit_days(points, some, seed)]
+    return local_frame(transactions.sparkSession, rows, _BY_DAY)

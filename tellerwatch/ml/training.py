@@ -1,21 +1,21 @@
 """Fit and judge models on one set of training points."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from functools import cached_property
 
 from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tellerwatch.functions import vectors
 from tellerwatch.ml.lloyd import MAX_ITERATIONS, TOLERANCE, Cluster, PointGroups
-from tellerwatch.ml.model import Centres, ClusterModel, Vector, outward
 from tellerwatch.ml.points import SCALED, distinct_points, feature_moments, scales_of, with_scaled
-from tellerwatch.storage.workspace import materialize
+from tellerwatch.ml.silhouette import with_silhouette
+from tellerwatch.model import Centres, ClusterModel, Vector, outward
+from tellerwatch.storage.workspace import staged
 
 SEED = 1
 
@@ -41,57 +41,21 @@ class Fit:
         """The total squared distance from the points to their nearest centres."""
         return sum(cluster.cost for cluster in self.clusters)
 
-    def with_silhouette(self, points: DataFrame) -> DataFrame:
-        """Add each point's `cluster` and its `silhouette` by squared distance; null if only one cluster has points.
-
-        The mean squared distance to a cluster's points is the squared distance to their mean plus
-        their own spread, so every point counts without any pair of points being formed.
-        """
-        rows = with_scaled(points, self.model.scales)
-        point = [F.col(name) for name in SCALED]
-        rows = rows.withColumn("cluster", vectors.nearest_centre(point, self.model.centres))
-        filled = {number: cluster for number, cluster in enumerate(self.clusters) if cluster.points}
-        if len(filled) < 2:
-            return rows.withColumn("silhouette", F.lit(None).cast("double"))
-
-        def mean_distance(cluster: Cluster) -> Column:
-            return vectors.squared_distance(point, cluster.mean) + max(cluster.cost - cluster.gain, 0.0) / cluster.points
-
-        # A point is not its own neighbour, and one that is alone in its cluster has none.
-        inside = ", ".join(
-            f"if(cluster = {number}, _to_{number} * try_divide({cluster.points}D, {cluster.points - 1}), NULL)"
-            for number, cluster in filled.items()
-        )
-        outside = ", ".join(f"if(cluster = {number}, NULL, _to_{number})" for number in filled)
-        return (
-            rows.withColumns({f"_to_{number}": mean_distance(cluster) for number, cluster in filled.items()})
-            .selectExpr("*", f"coalesce({inside}) AS _inside", f"least({outside}) AS _outside")
-            .selectExpr(*rows.columns, "nvl(try_divide(_outside - _inside, greatest(_outside, _inside)), 0D) AS silhouette")
-        )
-
 
 class TrainingSet:
-    """Weighted window points, merged and written to shared storage once for the many passes of a fit."""
+    """Weighted points, all different, that are cheap to read for the many passes of a fit; see `training_set`.
 
-    def __init__(self, points: DataFrame):
-        self.points = materialize(distinct_points(points).withColumn("group", F.lit(0)))
-
-    @cached_property
-    def _moments(self) -> Row:
-        return feature_moments(self.points).first()
+    `distinct` counts them, and so the most clusters they can fill. `scales` are the features' sample deviations.
+    """
 
-    @property
-    def distinct(self) -> int:
-        """The number of different points, and so the most clusters that they can fill."""
-        return self._moments.rows
-
-    @property
-    def scales(self) -> Vector:
-        """The features' sample deviations."""
-        return scales_of(self._moments)
+    def __init__(self, points: DataFrame):
+        moments = feature_moments(points).first()
+        self.points = points
+        self.distinct: int = moments.rows
+        self.scales = scales_of(moments)
 
     def _scaled(self, scales: Vector) -> PointGroups:
-        return PointGroups(with_scaled(self.points, scales))
+        return PointGroups(with_scaled(self.points, scales).withColumn("group", F.lit(0)))
 
     def measure(self, model: ClusterModel) -> Fit:
         """Assign the points to a model's clusters, leaving the model as it is."""
@@ -101,7 +65,8 @@ class TrainingSet:
         """The mean silhouette over all points."""
         if len(fit.clusters) < 2:
             return None
-        return fit.with_silhouette(self.points).selectExpr("sum(weight * silhouette) / sum(weight)").first()[0]
+        scored = with_silhouette(self.points, fit.model, fit.clusters)
+        return scored.selectExpr("sum(weight * silhouette) / sum(weight)").first()[0]
 
     def fit(self, k: int = 2, seed: int = SEED) -> Fit:
         """Scale to unit deviation and fit Spark ML's k-means. Clusters are numbered outward, and none is empty.
@@ -121,8 +86,6 @@ class TrainingSet:
 
     def fit_each(self, settings: Iterable[tuple[int, int]]) -> list[Fit]:
         """One fit for each (k, seed). They run side by side, as a single fit's short passes leave a cluster idle."""
-        if not self.distinct:
-            return [self.fit(k, seed) for k, seed in settings]
         fit = inheritable_thread_target(self.points.sparkSession)(lambda setting: self.fit(*setting))
         with ThreadPoolExecutor() as pool:
             return list(pool.map(fit, settings))
@@ -134,6 +97,13 @@ class TrainingSet:
         return Fit(replace(model, centres=centres[0]), scaled.assign(centres)[0]), passes
 
 
+@contextmanager
+def training_set(points: DataFrame) -> Iterator[TrainingSet]:
+    """Merge equal weighted points and keep them on shared storage for the length of a `with` block."""
+    with staged(distinct_points(points)) as merged:
+        yield TrainingSet(merged)
+
+
 def _settle(points: PointGroups, centres: Centres, k: int, seed: int) -> tuple[Cluster, ...]:
     """Measure fitted centres, and go on in the rare case that a cluster is empty or the cost still falls fast."""
     for _ in range(_MAX_REPAIRS):

@@ -7,15 +7,15 @@ these joins can be skewed.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tellerwatch.frames import OVERALL, not_null, per_key, top_per_key, union_all
 from tellerwatch.functions import named
 from tellerwatch.functions.labels import hour_label
 from tellerwatch.functions.money import sum_exact
 from tellerwatch.functions.ratios import percent, ratio, sum_or_zero
 from tellerwatch.functions.rules import COMPLETED, FAILED, failed_flag, has_status, type_group
 from tellerwatch.functions.times import DAY, MINUTE, bucket_number, floor_time, seconds_between, shift_time, utc_date
-from tellerwatch.ml.model import ClusterModel
+from tellerwatch.model import ClusterModel
 from tellerwatch.operators import scoring
-from tellerwatch.operators.frames import OVERALL, not_null, per_key, top_per_key, union_all
 from tellerwatch.operators.running import MAX, SUM, trailing_totals
 from tellerwatch.schemas import TRANSACTION_FIELDS
 
@@ -63,7 +63,10 @@ def rescoring_outcomes(archive: DataFrame, alert_log: DataFrame, model: ClusterM
     earlier = latest_alerts(alert_log).withColumnRenamed("alert_timestamp", "previous_alert")
     is_fraud, was_alerted = F.col("is_fraud"), F.isnotnull("previous_alert")
     outcome = (
-        F.when(is_fraud.isNull(), "unscored").when(~is_fraud, "cleared").when(was_alerted, "confirmed").otherwise("raised")
+        F.when(is_fraud.isNull(), "unscored")
+        .when(~is_fraud, "cleared")
+        .when(was_alerted, "confirmed")
+        .otherwise("raised")
     )
     concerned = verdicts.join(earlier, _ID, "full").where(is_fraud | was_alerted)
     return concerned.select(_ID, outcome.alias("outcome"), "previous_alert")
@@ -83,7 +86,11 @@ def _memories(history: DataFrame, span: int) -> DataFrame:
 def prior_activity(archive: DataFrame, alert_log: DataFrame, span: int = DAY) -> DataFrame:
     """For each alerted transaction, what its sender did in the `span` before, and when it last paid."""
     history = not_null(archive, _SENDER, _TIME)
-    counts = {"prior_transactions": F.lit(1), "prior_failed": failed_flag(), "prior_alerted": F.col("is_alerted").cast("int")}
+    counts = {
+        "prior_transactions": F.lit(1),
+        "prior_failed": failed_flag(),
+        "prior_alerted": F.col("is_alerted").cast("int"),
+    }
     measures = named(**counts, prior_amount=F.col(_AMOUNT), previous_timestamp=F.col(_TIME))
     rows = with_alerted(history, alert_log).select(_ID, _SENDER, _TIME, "is_alerted", *measures)
     folds = {**dict.fromkeys([*counts, "prior_amount"], SUM), "previous_timestamp": MAX}
@@ -135,7 +142,8 @@ def top_senders(archive: DataFrame, alert_log: DataFrame, senders_per_day: int =
     )
     days = senders.groupBy("event_date").agg(sum_exact("alerted_amount").alias("day_alerted_amount"))
     top = top_per_key(senders, ["event_date"], [F.desc("alerted_amount"), F.desc("alerted"), _SENDER], senders_per_day)
-    return top.join(days, "event_date").select("event_date", "place", *senders.columns[1:], "day_alerted_amount")
+    ranking = top.select("event_date", "place", _SENDER, "alerted", "alerted_amount")
+    return ranking.join(days, "event_date")
 
 
 def exposure(archive: DataFrame, alert_log: DataFrame) -> DataFrame:

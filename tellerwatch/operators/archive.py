@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tellerwatch.frames import first_per_key
 from tellerwatch.functions.money import to_cents
 from tellerwatch.functions.rules import has_id
 from tellerwatch.functions.times import MILLISECOND, floor_time, utc_date
-from tellerwatch.operators.frames import first_per_key
 from tellerwatch.operators.wire import message_fault, open_messages
 from tellerwatch.schemas import DETAIL_FIELDS, TRANSACTION_FIELDS
 

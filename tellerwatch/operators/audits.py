@@ -1,19 +1,19 @@
 """How far the way of scoring, rather than the traffic, decides what is reported."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tellerwatch.frames import not_null, unfold
 from tellerwatch.functions import named
 from tellerwatch.functions.ratios import percent, ratio, sum_or_zero
 from tellerwatch.functions.rules import amount_band
 from tellerwatch.functions.times import DAY, MINUTE, bucket_number, floor_time, utc_date
-from tellerwatch.ml.model import FRAUD, ClusterModel
+from tellerwatch.model import FRAUD, ClusterModel
 from tellerwatch.operators import scoring
 from tellerwatch.operators.bursts import with_velocity
-from tellerwatch.operators.features import BY_SENDER, COUNT, SLIDING, features_from_parts, merged_features, window_features
-from tellerwatch.operators.frames import not_null, unfold
+from tellerwatch.operators.features import BY_SENDER, COUNT, SLIDING, merged_features, window_features
 from tellerwatch.operators.metrics import Grain, batch_metrics, id_outcomes
 from tellerwatch.operators.skew import salted_join
 
@@ -33,7 +33,8 @@ def window_shape_effect(transactions: DataFrame, model: ClusterModel) -> DataFra
             F.sum(members * F.abs(earlier - later)).alias("split_verdicts"),
         )
     )
-    return days.withColumn("extra_alert_pct", percent(F.col("fraud_sliding") - F.col("fraud_tumbling"), "fraud_tumbling"))
+    extra_alerts = F.col("fraud_sliding") - F.col("fraud_tumbling")
+    return days.withColumn("extra_alert_pct", percent(extra_alerts, "fraud_tumbling"))
 
 
 def border_effect(feed: DataFrame, model: ClusterModel, batch_length: int = MINUTE) -> DataFrame:
@@ -79,38 +80,33 @@ def overcount(feed: DataFrame, model: ClusterModel) -> DataFrame:
     )
 
 
-def _flags_pane(model: ClusterModel) -> Column:
-    earlier, later = (model.flags(features_from_parts(side)) for side in scoring.SIDES)
-    return earlier | later
+def _flags_by_id(transactions: DataFrame, models: Mapping[str, ClusterModel], row_id: str) -> DataFrame:
+    """One row per scored id, with a column for each of `models` that is true if the model flags the id."""
+    timed = not_null(transactions, "transaction_timestamp")
+    earlier, later = (scoring.side_features(side) for side in scoring.SIDES)
+    flags = {name: model.flags(earlier) | model.flags(later) for name, model in models.items()}
+    panes = scoring.pane_windows(timed).select(*BY_SENDER, "pane", *named(**flags)).where(" OR ".join(models))
+    members = scoring.with_pane(not_null(timed, "transaction_id"))
+    joined = salted_join(members, panes, scoring.busy_panes(timed), spread_by=row_id, how="left")
+    return joined.groupBy("transaction_id").agg(*(F.bool_or(name).alias(name) for name in models))
 
 
 def compare_versions(transactions: DataFrame, models: Sequence[ClusterModel], row_id: str) -> DataFrame:
     """For each older model, how its verdicts per id agree with those of the newest, all in one pass."""
-    flags = {f"flag_{index}": model for index, model in enumerate(sorted(models, key=lambda model: model.version))}
-    newest = list(flags)[-1]
-    timed = not_null(transactions, "transaction_timestamp")
-    panes = scoring.pane_windows(timed).select(
-        *BY_SENDER, "pane", *(_flags_pane(model).alias(flag) for flag, model in flags.items())
-    )
-    members = scoring.with_pane(not_null(timed, "transaction_id"))
-    joined = salted_join(members, panes.where(" OR ".join(flags)), scoring.busy_panes(timed), row_id, "left")
-    ids = joined.groupBy("transaction_id").agg(*(F.bool_or(flag).alias(flag) for flag in flags))
-    counted = ids.agg(
-        F.count("*").alias("ids"),
-        *(F.count_if(flag).alias(flag) for flag in flags),
-        *(F.count_if(F.col(flag) & F.col(newest)).alias(f"shared_{flag}") for flag in flags),
-    )
+    oldest_first = sorted(models, key=lambda model: model.version)
+    by_column = {f"model_{index}": model for index, model in enumerate(oldest_first)}
+    flags = [F.col(name).eqNullSafe(True) for name in by_column]
+    by_newest = flags[-1]
     lines = (
-        {"model_version": F.lit(model.version).cast("long"), "older": F.col(flag), "both_flag": F.col(f"shared_{flag}")}
-        for flag, model in flags.items()
-    )
-    versions = counted.select("ids", newest, unfold(lines)).where(F.col("model_version") != flags[newest].version)
-    both = F.col("both_flag")
-    only_older, only_newest = F.col("older") - both, F.col(newest) - both
-    agreeing = F.col("ids") - only_older - only_newest
-    return versions.select(
-        "model_version",
-        "both_flag",
-        *named(only_older=only_older, only_newest=only_newest, neither=agreeing - both),
-        percent(agreeing, "ids").alias("agreement_pct"),
+        {
+            "model_version": F.lit(model.version).cast("long"),
+            "both_flag": F.count_if(by_this & by_newest),
+            "only_older": F.count_if(by_this & ~by_newest),
+            "only_newest": F.count_if(~by_this & by_newest),
+            "neither": F.count_if(~by_this & ~by_newest),
+            "agreement_pct": percent(F.count_if(by_this == by_newest), F.count("*")),
+        }
+        for model, by_this in zip(oldest_first, flags, strict=True)
     )
+    versions = _flags_by_id(transactions, by_column, row_id).select(unfold(lines))
+    return versions.where(F.col("model_version") < oldest_first[-1].version)

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tellerwatch.frames import not_null
 from tellerwatch.functions.money import join_amount, split_amount, sum_finite
 from tellerwatch.functions.rules import BURST_LENGTH, FAILED, has_status
 from tellerwatch.functions.times import MINUTE, bucket_number
-from tellerwatch.operators.frames import not_null
 from tellerwatch.operators.running import SUM, trailing_totals
 from tellerwatch.operators.skew import find_hot_keys, salted_join
 
@@ -21,7 +21,8 @@ def with_velocity(transactions: DataFrame, row_id: str, span: int = MINUTE, leng
     ticks, rest = split_amount("transaction_amount")
     measures = {"trailing_count": F.lit(1), "_ticks": ticks, "_rest": rest}
     rows = not_null(transactions, _SENDER, _TIME).withColumns(measures)
-    totals = trailing_totals(rows, _SENDER, _TIME, span, dict.fromkeys(measures, SUM), include_now=True, spread_by=row_id)
+    folds = dict.fromkeys(measures, SUM)
+    totals = trailing_totals(rows, _SENDER, _TIME, span, folds, include_now=True, spread_by=row_id)
     derived = {"trailing_amount": join_amount("_ticks", "_rest"), "is_burst": F.col("trailing_count") >= length}
     return totals.withColumns(derived).drop("_ticks", "_rest")
 

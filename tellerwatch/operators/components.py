@@ -10,9 +10,9 @@ import itertools
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tellerwatch.frames import unfold
 from tellerwatch.functions import named
 from tellerwatch.operators import skew
-from tellerwatch.operators.frames import unfold
 from tellerwatch.storage.workspace import materialize
 
 
@@ -21,15 +21,21 @@ def _both_ways(links: DataFrame) -> DataFrame:
     return links.select(unfold([{"node": node, "other": other}, {"node": other, "other": node}]))
 
 
-def _contract(links: DataFrame, hubs: skew.HotKeys) -> DataFrame:
-    """Point every node's higher neighbours, then its lower ones, at its lowest; tell which links `moved`."""
-    node, other, lowest = F.col("node"), F.col("other"), F.col("lowest")
+def _large_star(links: DataFrame, hubs: skew.HotKeys) -> DataFrame:
+    """Link each node's higher neighbours to the lowest of its neighbourhood; tell which links `moved`."""
     around = skew.with_group_totals(_both_ways(links), hubs, {"lowest": F.min("other")})
-    raised = around.where(other > node).select(*named(node=other, other=F.least(node, lowest), moved=lowest < node))
-    below = skew.with_group_totals(raised, hubs, {"lowest": F.min("other")})
-    stays = other == lowest
-    lowered = below.select(*named(node=F.when(stays, node).otherwise(other), other=lowest, moved=F.col("moved") | ~stays))
-    return lowered.groupBy("node", "other").agg(F.bool_or("moved").alias("moved"))
+    return around.where("other > node").selectExpr(
+        "other AS node", "least(node, lowest) AS other", "lowest < node AS moved"
+    )
+
+
+def _small_star(links: DataFrame, hubs: skew.HotKeys) -> DataFrame:
+    """Link each node, and its other lower neighbours, to the lowest of them."""
+    below = skew.with_group_totals(links, hubs, {"lowest": F.min("other")})
+    relinked = below.selectExpr(
+        "if(other = lowest, node, other) AS node", "lowest AS other", "moved OR other <> lowest AS moved"
+    )
+    return relinked.groupBy("node", "other").agg(F.bool_or("moved").alias("moved"))
 
 
 def component_roots(links: DataFrame, folder: str) -> DataFrame:
@@ -42,9 +48,9 @@ def component_roots(links: DataFrame, folder: str) -> DataFrame:
     for number in itertools.count():
         is_small = count is not None and count < skew.HOT_ROWS
         hubs = skew.HotKeys(("node",)) if is_small else skew.find_hot_keys(_both_ways(links), ["node"])
-        progress = Observation()
-        contracted = _contract(links, hubs).observe(progress, *named(links=F.count("*"), moved=F.count_if("moved")))
-        links = materialize(contracted.drop("moved"), f"{folder}/pass-{number}")
+        contracted, progress = _small_star(_large_star(links, hubs), hubs), Observation()
+        observed = contracted.observe(progress, *named(links=F.count("*"), moved=F.count_if("moved")))
+        links = materialize(observed.drop("moved"), f"{folder}/pass-{number}")
         count = progress.get["links"]
         if not progress.get["moved"]:
             return links.withColumnRenamed("other", "root")

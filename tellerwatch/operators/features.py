@@ -10,11 +10,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tellerwatch.frames import not_null, unfold
 from tellerwatch.functions import ColumnOrName, named
 from tellerwatch.functions.money import join_amount, split_amount, sum_finite
 from tellerwatch.functions.rules import FAILED, failed_flag, has_status
 from tellerwatch.functions.times import SECOND, floor_time, shift_time
-from tellerwatch.operators.frames import not_null, unfold
 from tellerwatch.operators.skew import find_hot_keys, with_group_totals
 from tellerwatch.schemas import FEATURES
 
@@ -112,7 +112,9 @@ def window_member_lists(transactions: DataFrame, windows: Windows = SLIDING) ->
     return listed.select("sender_account", "window_start", window_end, *FEATURES, "transactions_ids")
 
 
-def window_member_pages(transactions: DataFrame, row_id: str, windows: Windows = SLIDING, page_rows: int = 100) -> DataFrame:
+def window_member_pages(
+    transactions: DataFrame, row_id: str, windows: Windows = SLIDING, page_rows: int = 100
+) -> DataFrame:
     """The members of each sender's windows in pages of about `page_rows` ids, built by many tasks.
 
     A member's page is a hash of the unique column `row_id`, so the pages hold every id exactly once.
@@ -140,7 +142,8 @@ def horizon_features(transactions: DataFrame, horizons: Sequence[int] = HORIZONS
     for seconds in horizons:
         half = seconds * SECOND // 2
         latest = floor_time("pane_start", half)
-        memberships += [{"window_seconds": F.lit(seconds), "window_start": at} for at in (latest, shift_time(latest, -half))]
+        for start in (latest, shift_time(latest, -half)):
+            memberships.append({"window_seconds": F.lit(seconds), "window_start": start})
     assigned = panes.repartition(*BY_SENDER).select(*BY_SENDER, *FEATURES, unfold(memberships))
     return assigned.groupBy("window_seconds", *BY_SENDER, "window_start").agg(*merged_features())
 

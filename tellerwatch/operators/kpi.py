@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tellerwatch.frames import unfold
 from tellerwatch.functions import labels, named
 from tellerwatch.functions.ratios import percent, ratio, sum_or_zero
 from tellerwatch.functions.times import HOUR, floor_time
-from tellerwatch.operators.frames import unfold
 from tellerwatch.operators.running import SUM, running_totals
 from tellerwatch.schemas import METRIC_TOTALS
 

@@ -4,27 +4,27 @@ A batch is a set of rows that share `updated_at`, the batch's clock. It is windo
 its alerts and detection times all use that one clock.
 """
 
-from enum import Enum
+from enum import StrEnum
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tellerwatch.frames import first_per_key, not_null
 from tellerwatch.functions import named
 from tellerwatch.functions.money import sum_finite, to_cents
 from tellerwatch.functions.ratios import sum_or_zero
 from tellerwatch.functions.rules import FAILED, failed_flag, has_status
 from tellerwatch.functions.times import HOUR, floor_time, seconds_between
-from tellerwatch.ml.model import ClusterModel
+from tellerwatch.model import ClusterModel
 from tellerwatch.operators import scoring
 from tellerwatch.operators.features import BY_SENDER
-from tellerwatch.operators.frames import first_per_key, not_null
 from tellerwatch.schemas import LONG
 
 # Larger amounts are corrupt, and would swamp the dashboard's averages.
 LARGEST_COUNTED_AMOUNT = 1e12
 
 
-class Grain(Enum):
+class Grain(StrEnum):
     """What the metrics count."""
 
     PREDICTIONS = "predictions"
@@ -62,9 +62,8 @@ def id_outcomes(rows: DataFrame, model: ClusterModel, row_id: str, grain: Grain)
 
 
 def batch_alerts(outcomes: DataFrame) -> DataFrame:
-    """One alert per id in a fraud window, at the clock of the last batch that found it."""
-    flagged = outcomes.where(F.col("fraud_weight") > 0)
-    return flagged.groupBy("transaction_id").agg(F.max("updated_at").alias("alert_timestamp"))
+    """One alert per batch and id in a fraud window, at that batch's clock."""
+    return outcomes.where("fraud_weight > 0").select("transaction_id", F.col("updated_at").alias("alert_timestamp"))
 
 
 def batch_metrics(outcomes: DataFrame) -> DataFrame:

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tellerwatch.frames import not_null, unfold
 from tellerwatch.functions import named
 from tellerwatch.functions.rules import COMPLETED, has_status
 from tellerwatch.functions.times import HOUR, floor_div
 from tellerwatch.operators.alerts import alerted
 from tellerwatch.operators.components import component_roots
-from tellerwatch.operators.frames import not_null, unfold
 from tellerwatch.operators.skew import find_hot_keys, salted_join, with_group_totals
 from tellerwatch.schemas import TRANSACTION_FIELDS
 from tellerwatch.storage.workspace import materialize, scratch_folder
@@ -51,9 +51,10 @@ def _openings(arrivals: DataFrame, within: int) -> DataFrame:
     never pair their incoming with their outgoing payments.
     """
     at, period, never = F.col("at"), F.col("period"), F.lit(None).cast("long")
-    spans = unfold([{"period": period, "after": at, "until": never}, {"period": period + 1, "after": never, "until": at + within}])
+    in_own_period = {"period": period, "after": at, "until": never}
+    in_next_period = {"period": period + 1, "after": never, "until": at + within}
     return (
-        arrivals.select(F.col(_RECEIVER).alias(_SENDER), spans)
+        arrivals.select(F.col(_RECEIVER).alias(_SENDER), unfold([in_own_period, in_next_period]))
         .groupBy(_SENDER, "period")
         .agg(F.min("after").alias("after"), F.max("until").alias("until"))
     )

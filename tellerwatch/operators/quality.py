@@ -5,11 +5,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tellerwatch.frames import not_null, unfold, union_all, with_overall
 from tellerwatch.functions import computed_once, named, rules
 from tellerwatch.functions.money import is_finite, sum_finite
 from tellerwatch.functions.ratios import percent, sum_or_zero
 from tellerwatch.functions.times import SECOND, utc_date
-from tellerwatch.operators.frames import not_null, unfold, union_all, with_overall
 from tellerwatch.operators.repeats import is_later_copy, with_first_copy
 from tellerwatch.operators.running import MAX, running_totals
 

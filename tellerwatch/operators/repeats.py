@@ -8,9 +8,9 @@ session's threshold, and joined by a shuffle, with hot ids salted, once it is no
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tellerwatch.frames import not_null
 from tellerwatch.functions import named
 from tellerwatch.functions.rules import has_id
-from tellerwatch.operators.frames import not_null
 from tellerwatch.operators.skew import find_hot_keys, salted_join
 from tellerwatch.schemas import TRANSACTION_FIELDS
 from tellerwatch.storage.workspace import materialize

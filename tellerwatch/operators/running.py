@@ -7,9 +7,9 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tellerwatch.frames import per_key, union_all
 from tellerwatch.functions import ColumnOrName, as_column
 from tellerwatch.functions.times import floor_div
-from tellerwatch.operators.frames import per_key, union_all
 from tellerwatch.operators.skew import find_hot_keys, parallelism, salted_join
 
 MAX_BLOCKS = 20_000

@@ -11,12 +11,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tellerwatch.frames import first_per_key, led_by_hash, not_null, per_key, top_per_key, unfold
 from tellerwatch.functions import named
 from tellerwatch.functions.rules import failed_flag
 from tellerwatch.functions.times import SECOND, bucket_number, utc_date
-from tellerwatch.ml.model import FRAUD, NORMAL, ClusterModel
-from tellerwatch.operators.features import BY_SENDER, PARTS, SLIDING, feature_parts, features_from_parts, window_features
-from tellerwatch.operators.frames import first_per_key, not_null, per_key, top_per_key, unfold
+from tellerwatch.model import FRAUD, NORMAL, ClusterModel
+from tellerwatch.operators import features
+from tellerwatch.operators.features import BY_SENDER, SLIDING, window_features
 from tellerwatch.operators.repeats import with_first_copy
 from tellerwatch.operators.skew import HotKeys, find_hot_keys, salted_join
 from tellerwatch.schemas import FEATURES
@@ -49,17 +50,22 @@ def pane_windows(
     panes = (
         with_pane(not_null(transactions, "transaction_timestamp"))
         .groupBy(*by, "pane")
-        .agg(*named(**feature_parts("own"), **(extra or {})))
+        .agg(*named(**features.feature_parts("own"), **(extra or {})))
     )
     in_order, sums = per_key(*by).orderBy("pane"), {}
     for side, step in zip(SIDES, (-1, 1), strict=True):
         is_adjacent = F.lead("pane", step).over(in_order) == F.col("pane") + step
-        for part in PARTS:
+        for part in features.PARTS:
             own = F.col(f"own_{part}")
             sums[f"{side}_{part}"] = own + F.when(is_adjacent, F.lead(own, step).over(in_order)).otherwise(0)
     return panes.withColumns(sums)
 
 
+def side_features(side: str) -> list[Column]:
+    """For a row of `pane_windows`, the three features of its 'earlier' or 'later' window."""
+    return features.features_from_parts(side)
+
+
 def score_panes(
     transactions: DataFrame,
     model: ClusterModel,
@@ -67,7 +73,7 @@ def score_panes(
     extra: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """One row per pane with the predictions for its `earlier` and `later` window, and its `extra` aggregates."""
-    predictions = {side: model.predict(features_from_parts(side)) for side in SIDES}
+    predictions = {side: model.predict(side_features(side)) for side in SIDES}
     return pane_windows(transactions, by, extra).select(*by, "pane", *(extra or {}), *named(**predictions))
 
 
@@ -100,7 +106,9 @@ def with_predictions(
 
 def each_window() -> Column:
     """Select the two windows of a row of `with_predictions` as rows of `window_start` and `prediction`."""
-    return unfold({"window_start": pane_start(at), "prediction": F.col(side)} for side, at in zip(SIDES, (-1, 0), strict=True))
+    earlier = {"window_start": pane_start(-1), "prediction": F.col("earlier")}
+    later = {"window_start": pane_start(), "prediction": F.col("later")}
+    return unfold([earlier, later])
 
 
 def score_windows(transactions: DataFrame, model: ClusterModel) -> DataFrame:
@@ -159,6 +167,6 @@ def review_queue(transactions: DataFrame, model: ClusterModel, senders_per_day:
     windows = window_features(not_null(transactions, *BY_SENDER), SLIDING).withColumns(
         {"distance": F.round(F.sqrt(model.squared_distance(NORMAL)), 6), "event_date": utc_date("window_start")}
     )
-    worst = first_per_key(windows, [F.xxhash64(*BY_SENDER), *BY_SENDER, "event_date"], [F.desc("distance"), "window_start"])
+    worst = first_per_key(windows, led_by_hash(*BY_SENDER, "event_date"), [F.desc("distance"), "window_start"])
     queue = top_per_key(worst, ["event_date"], [F.desc("distance"), *BY_SENDER], senders_per_day)
     return queue.select("event_date", "place", *BY_SENDER, "window_start", *FEATURES, "distance")

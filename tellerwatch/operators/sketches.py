@@ -5,13 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tellerwatch.frames import OVERALL, not_null, with_overall
 from tellerwatch.functions import named
 from tellerwatch.functions.money import is_finite
 from tellerwatch.functions.ratios import sum_or_zero
 from tellerwatch.functions.rules import type_group
 from tellerwatch.functions.times import seconds_between, utc_date
 from tellerwatch.operators.alerts import latest_alerts
-from tellerwatch.operators.frames import OVERALL, not_null, with_overall
 
 AMOUNT_QUANTILES = {"p50": 0.5, "p90": 0.9, "p97": 0.97, "p99": 0.99}
 LATENCY_QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
@@ -74,14 +74,15 @@ def heavy_senders(transactions: DataFrame, share: float = HEAVY_SHARE) -> DataFr
     """
     if share <= 2 * _FREQUENCY_ERROR:
         raise ValueError(f"share must be above {2 * _FREQUENCY_ERROR}, twice the sketch's error")
-    candidates = int(1 / (share - 2 * _FREQUENCY_ERROR)) + 1
+    candidates = min(int(1 / (share - 2 * _FREQUENCY_ERROR)) + 1, _TRACKED_SENDERS)
+    sketch = F.expr(f"approx_top_k_accumulate(sender_account, {_TRACKED_SENDERS})")
     partial = (
         not_null(transactions, "sender_account")
         .select("sender_account", (F.spark_partition_id() % _MERGE_FAN_IN).alias("shard"))
         .groupBy("shard")
-        .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(sender_account, {_TRACKED_SENDERS}) AS sketch"))
+        .agg(*named(rows=F.count("*"), sketch=sketch))
     )
-    top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {_TRACKED_SENDERS}), {min(candidates, _TRACKED_SENDERS)})"
+    top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {_TRACKED_SENDERS}), {candidates})"
     # Without a grouping key, an empty partition would hand on a sketch without a type, which fails.
     merged = partial.groupBy(F.lit(OVERALL)).agg(F.sum("rows").alias("total_rows"), F.expr(top).alias("top"))
     senders = merged.select(F.inline("top").alias("sender_account", "estimated_rows"), "total_rows")

@@ -11,8 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tellerwatch.frames import join_null_safe, per_key
 from tellerwatch.functions import named
-from tellerwatch.operators.frames import join_null_safe, per_key
 
 HOT_ROWS = 20_000
 MAX_HOT_KEYS = 4_096

@@ -6,12 +6,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tellerwatch.frames import not_null
 from tellerwatch.functions import avro, computed_once, named
 from tellerwatch.functions.money import is_finite
 from tellerwatch.functions.ratios import sum_or_zero
 from tellerwatch.functions.rules import failed_flag
 from tellerwatch.functions.times import parse_time
-from tellerwatch.operators.frames import not_null
 from tellerwatch.schemas import STRING, TRANSACTION_FIELDS, WIRE_RECORD
 
 # A message value opens with a magic byte and a big-endian four-byte schema id.

@@ -7,8 +7,8 @@ Where SQL can state a query's result, a `.sql` file of the same name lies beside
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tellerwatch.ml.model import ClusterModel
 from tellerwatch.ml.registry import load_model, load_models
+from tellerwatch.model import ClusterModel
 from tellerwatch.sources.training_csv import parse_csv_lines
 from tellerwatch.sources.warehouse import read_table, table_path
 

@@ -13,6 +13,11 @@ def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_summary(read_table(spark, data_dir, "metrics_log"), new_folder(spark, "summary"))
 
 
+def kpi_summary_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The all-time figures as the JSON object that a dashboard page fetches."""
+    return kpi.summary_json(kpi.summary(read_table(spark, data_dir, "metrics_log")))
+
+
 def kpi_dashboard_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's eight formatted cards."""
     return kpi.dashboard_cards(read_table(spark, data_dir, "metrics_log"))

@@ -4,11 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tellerwatch.jobs import training
 from tellerwatch.ml import monitoring, studies
-from tellerwatch.ml.points import window_points
-from tellerwatch.ml.training import TrainingSet
 from tellerwatch.operators.features import SLIDING
 from tellerwatch.plans import all_models, feed, newest_model, training_records
-from tellerwatch.schemas import CENTRE, FEATURES, SCALES
+from tellerwatch.schemas import CENTRE, SCALES
 from tellerwatch.sources.warehouse import read_table
 from tellerwatch.storage.workspace import new_folder
 
@@ -23,9 +21,13 @@ def train_fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_training_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the model and label every training transaction with its features and cluster."""
-    records = training_records(spark, data_dir)
-    model = TrainingSet(window_points(records)).fit().model
-    return monitoring.labelled_points(records, model).select("line_id", "transaction_id", *FEATURES, "prediction")
+    return training.fit_and_label(training_records(spark, data_dir), row_id="line_id")
+
+
+def train_spark_ml_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save the model in Spark ML's own format, and tell which of its clusters is fraud."""
+    report = training.train_for_spark_ml(training_records(spark, data_dir), new_folder(spark, "spark-ml"))
+    return report.select("cluster", "stored_cluster", "points", *CENTRE.names, *SCALES.names, "silhouette")
 
 
 def refine_saved_centres(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,14 @@
 """Queries that run the archive and scoring consumers over the topic and return what they stored."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tellerwatch.operators.metrics import Grain
 from tellerwatch.plans import newest_model, training_records
 from tellerwatch.schemas import METRICS, TRANSACTION_FIELDS
 from tellerwatch.sources.warehouse import read_table, stream_table
 from tellerwatch.storage.layout import ServiceTables
 from tellerwatch.storage.workspace import new_folder, scratch_folder
-from tellerwatch.streaming import archiver, deployment, scorer
+from tellerwatch.streaming import archiver, deployment, drill, scorer
 from tellerwatch.streaming.runner import Run, has_caught_up, supervise
 
 
@@ -25,10 +25,10 @@ def _backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "topic_messages", whole_backlog=True)
 
 
-def _score_backlog(spark: SparkSession, data_dir: str) -> ServiceTables:
+def _score_backlog(spark: SparkSession, data_dir: str, grain: Grain = Grain.PREDICTIONS) -> ServiceTables:
     model, tables = newest_model(spark, data_dir), _new_tables(spark)
     with scratch_folder(spark, "checkpoint") as checkpoint:
-        supervise(scorer.start_daily_scoring(_backlog(spark, data_dir), model, tables, Run(checkpoint)))
+        supervise(scorer.start_daily_scoring(_backlog(spark, data_dir), model, tables, Run(checkpoint), grain))
     return tables
 
 
@@ -47,18 +47,20 @@ def score_stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_stream_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the topic in daily batches, and return each batch's metrics row."""
+    """Score the topic in daily batches, and return each batch's metrics row, counted over predictions."""
     return _score_backlog(spark, data_dir).metrics.read().select(*METRICS.names)
 
 
+def score_stream_transaction_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the topic in daily batches, and return metrics that count each transaction once."""
+    return _score_backlog(spark, data_dir, Grain.TRANSACTIONS).metrics.read().select(*METRICS.names)
+
+
 def score_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crash scoring between its two writes and recover; return each batch's counts and surviving alerts."""
     model, tables = newest_model(spark, data_dir), _new_tables(spark)
-    deployment.rehearse_restart(read_table(spark, data_dir, "topic_messages"), model, tables)
-    stored = tables.alerts.read().groupBy(F.col("alert_timestamp").alias("updated_at")).count()
-    batches = tables.metrics.read().join(stored, "updated_at", "left")
-    alerts_stored = F.zeroifnull("count").alias("alerts_stored")
-    return batches.select("updated_at", "messages", "scored_ids", "fraud_ids", alerts_stored)
+    drill.rehearse_restart(read_table(spark, data_dir, "topic_messages").drop("msg_key"), model, tables)
+    return drill.stored_counts(tables)
 
 
 def stream_live_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

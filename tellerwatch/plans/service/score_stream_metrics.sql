@@ -1,19 +1,6 @@
 WITH RECURSIVE
 $topic_by_day,
 $scored_members,
-pairs AS (
-    SELECT batch AS alert_timestamp, prediction, source.transaction_timestamp, source.transaction_status,
-        CASE WHEN abs(source.transaction_amount) <= 1e12 THEN try_cast(source.transaction_amount::VARCHAR AS DECIMAL(18, 2)) END
-            AS cents
-    FROM source LEFT JOIN scored USING (batch, transaction_id)
-)
-SELECT alert_timestamp AS updated_at,
-    count(prediction) AS total_transactions_count,
-    count(*) FILTER (prediction = 1) AS fraud_transactions_count,
-    coalesce(sum($detection_seconds) FILTER (prediction = 1), 0)::BIGINT AS total_detection_time,
-    trunc(coalesce(sum(cents) FILTER (prediction = 0), 0))::BIGINT AS total_normal_amount,
-    trunc(coalesce(sum(cents) FILTER (prediction = 1), 0))::BIGINT AS total_fraud_amount,
-    count(*) FILTER (prediction = 0 AND transaction_status = 'failed') AS normal_failed_count,
-    count(*) FILTER (prediction = 1 AND transaction_status = 'failed') AS fraud_failed_count
-FROM pairs
-GROUP BY ALL
+-- Each message once for every prediction of its id.
+counted AS (SELECT source.*, prediction FROM source LEFT JOIN scored USING (batch, transaction_id))
+$batch_totals

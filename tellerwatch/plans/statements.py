@@ -8,10 +8,11 @@ from pathlib import Path
 
 _ROOT = Path(__file__).parent
 _SHARED = _ROOT / "shared"
+_FRAGMENT = re.compile(r"\$([a-z_]{4,})")
 
 
 def _expand(path: Path) -> str:
-    return re.sub(r"\$([a-z_]{4,})", lambda found: _expand(_SHARED / f"{found[1]}.sql"), path.read_text("utf-8").strip())
+    return _FRAGMENT.sub(lambda found: _expand(_SHARED / f"{found[1]}.sql"), path.read_text("utf-8").strip())
 
 
 def statements() -> dict[str, str]:

@@ -22,6 +22,9 @@ from tellerwatch.streaming import dashboard, hygiene, learning, matching, watchl
 from tellerwatch.streaming.runner import Run, supervise
 
 _MIN_DELIVERIES = 3
+_MEGABYTE = 2**20
+
+_Start = Callable[..., StreamingQuery]
 
 
 class _Source(NamedTuple):
@@ -32,13 +35,13 @@ class _Source(NamedTuple):
     columns: Sequence[str]
 
 
-def _replay(spark: SparkSession, data_dir: str, sources: Sequence[_Source], start: Callable[..., StreamingQuery]) -> None:
+def _replay(spark: SparkSession, data_dir: str, sources: Sequence[_Source], start: _Start) -> None:
     """Replay tables side by side through `start(*streams, run=run)`."""
     size = sum(files.size(spark, table_path(data_dir, source.table)) for source in sources)
-    full_batches = math.ceil(size / batch_budget(spark))
-    deliveries = max(full_batches, _MIN_DELIVERIES)
-    # Every state partition costs files in every micro-batch, so small inputs get just one per core.
-    partitions = spark.sparkContext.defaultParallelism if full_batches <= 1 else None
+    deliveries = max(math.ceil(size / batch_budget(spark)), _MIN_DELIVERIES)
+    # Every state partition costs files in every micro-batch, so small inputs get one per core at most.
+    few_partitions = min(2 + size // _MEGABYTE, spark.sparkContext.defaultParallelism)
+    partitions = few_partitions if size <= batch_budget(spark) else None
     with scratch_folder(spark, "replay") as scratch:
         run = Run(f"{scratch}/checkpoint", state_partitions=partitions)
         replays = [
@@ -49,7 +52,7 @@ def _replay(spark: SparkSession, data_dir: str, sources: Sequence[_Source], star
             supervise(start(*streams, run=run))
 
 
-def _drain(stream: DataFrame, start: Callable[..., StreamingQuery]) -> None:
+def _drain(stream: DataFrame, start: _Start) -> None:
     """Run `start(stream, run=run)` over all that the stream holds."""
     with scratch_folder(stream.sparkSession, "checkpoint") as checkpoint:
         supervise(start(stream, run=Run(checkpoint)))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tellerwatch.operators.frames import first_per_key, local_frame
+from tellerwatch.frames import first_per_key, local_frame
 from tellerwatch.schemas import LONG, record
 from tellerwatch.storage import files
 

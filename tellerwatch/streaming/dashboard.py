@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tellerwatch.frames import local_frame
 from tellerwatch.operators import kpi
-from tellerwatch.operators.frames import local_frame
 from tellerwatch.schemas import METRICS
 from tellerwatch.storage.tables import Table, store
 from tellerwatch.streaming.runner import Run

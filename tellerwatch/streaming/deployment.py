@@ -1,28 +1,30 @@
-"""Run the consumers together, and rehearse their recovery."""
+"""Run the service's jobs together."""
 
 from collections.abc import Callable
 from contextlib import ExitStack
-from dataclasses import replace
 
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tellerwatch.functions import named
-from tellerwatch.functions.times import DAY, bucket_number
 from tellerwatch.jobs.training import train
-from tellerwatch.ml.model import FRAUD, NORMAL, ClusterModel
 from tellerwatch.ml.registry import load_model
+from tellerwatch.model import FRAUD, NORMAL, ClusterModel
 from tellerwatch.operators import kpi
 from tellerwatch.operators.metrics import Grain
-from tellerwatch.sources.replay import replay
 from tellerwatch.storage.layout import ServiceTables
-from tellerwatch.storage.workspace import scratch_folder
 from tellerwatch.streaming.archiver import start_archiving
 from tellerwatch.streaming.runner import Run, supervise
-from tellerwatch.streaming.scorer import start_daily_scoring, start_live_scoring
+from tellerwatch.streaming.scorer import start_daily_scoring, start_scoring
 
-_PLANNED_OUTAGE = "planned outage of the metrics table"
+
+def archive_run(checkpoints: str, interval: str | None = None) -> Run:
+    """How the archive consumer runs, alone or beside scoring: its progress is its own."""
+    return Run(f"{checkpoints}/archive", interval)
+
+
+def scoring_run(checkpoints: str, interval: str | None = None) -> Run:
+    """How the scoring consumer runs, alone or beside archiving."""
+    return Run(f"{checkpoints}/scoring", interval)
 
 
 def run_consumers(
@@ -31,62 +33,31 @@ def run_consumers(
     tables: ServiceTables,
     checkpoints: str,
     interval: str | None = None,
+    grain: Grain = Grain.PREDICTIONS,
     until: Callable[[], bool] = lambda: False,
 ) -> None:
     """Archive and score one topic side by side; if either consumer fails, both stop and the error is raised.
 
-    Each keeps its own progress, in `archive` and `scoring` below `checkpoints`, and can also be
-    restarted alone. With an `interval` they stand, and score live, until `until()` holds.
+    With an `interval` they stand, and score live, until `until()` holds.
     """
-    start_scoring = start_live_scoring if interval else start_daily_scoring
     with ExitStack() as started:
-        archiving = start_archiving(messages, tables, Run(f"{checkpoints}/archive", interval))
+        archiving = start_archiving(messages, tables, archive_run(checkpoints, interval))
         started.callback(archiving.stop)
-        scoring = start_scoring(messages, model, tables, Run(f"{checkpoints}/scoring", interval))
+        scoring = start_scoring(messages, model, tables, scoring_run(checkpoints, interval), grain)
         supervise(archiving, scoring, until=until)
 
 
-def train_and_score(training: DataFrame, messages: DataFrame, models_path: str, tables: ServiceTables, run: Run) -> DataFrame:
+def train_and_score(
+    training: DataFrame, messages: DataFrame, models_path: str, tables: ServiceTables, run: Run
+) -> DataFrame:
     """Train and save a model, load it, score the backlog, and return the model with the dashboard's figures."""
     train(training, models_path)
     model = load_model(training.sparkSession, models_path)
     supervise(start_daily_scoring(messages, model, tables, run, Grain.TRANSACTIONS))
-    vectors = {"scales": model.scales, "normal_centre": model.centres[NORMAL], "fraud_centre": model.centres[FRAUD]}
     return kpi.summary(tables.metrics.read()).select(
-        *named(**{name: F.lit(list(vector)) for name, vector in vectors.items()}),
+        F.lit(list(model.scales)).alias("scales"),
+        F.lit(list(model.centres[NORMAL])).alias("normal_centre"),
+        F.lit(list(model.centres[FRAUD])).alias("fraud_centre"),
         "*",
         tables.alerts.read().groupBy().count().scalar().alias("alerts"),
     )
-
-
-class _UnreachableTable:
-    """Stands in for a table during a planned outage."""
-
-    def upsert(self, rows: DataFrame, label: str) -> None:
-        raise OSError(_PLANNED_OUTAGE)
-
-
-def rehearse_restart(messages: DataFrame, model: ClusterModel, tables: ServiceTables) -> None:
-    """Score stored messages into `tables`, crashing once between a batch's alerts and its metrics.
-
-    The earlier half of the days goes through, the later half crashes and is restarted from the
-    checkpoint, and a last run finds nothing to do. Raises if recovery writes more than it should.
-    """
-    impaired = replace(tables, metrics=_UnreachableTable())
-    with scratch_folder(messages.sparkSession, "restart-drill") as scratch:
-        run = Run(f"{scratch}/checkpoint")
-        deliveries = replay(messages, bucket_number("received_at", DAY), f"{scratch}/topic", deliveries=2)
-        supervise(start_daily_scoring(next(deliveries), model, tables, run))
-        stream, crashed_batches = next(deliveries), 0
-        try:
-            supervise(start_daily_scoring(stream, model, impaired, run))
-        except StreamingQueryException as error:
-            if _PLANNED_OUTAGE not in str(error):
-                raise
-            crashed_batches = 1
-        for expected_writes in (crashed_batches, 0):
-            before = len(tables.metrics.commits())
-            supervise(start_daily_scoring(stream, model, tables, run))
-            writes = len(tables.metrics.commits()) - before
-            if writes != expected_writes:
-                raise RuntimeError(f"the restarted job wrote {writes} micro-batches instead of {expected_writes}")

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tellerwatch.frames import union_all
 from tellerwatch.functions.money import sum_finite
 from tellerwatch.functions.times import SECOND, utc_date
-from tellerwatch.operators.frames import union_all
 from tellerwatch.operators.repeats import find_repeats, is_later_copy, with_first_copy
 from tellerwatch.schemas import FEED
 from tellerwatch.storage.tables import Table

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tellerwatch.frames import local_frame
 from tellerwatch.functions.times import SECOND, floor_time, utc_date
 from tellerwatch.ml.lloyd import Cluster, PointGroups
-from tellerwatch.ml.model import ClusterModel, Vector
 from tellerwatch.ml.points import with_scaled
 from tellerwatch.ml.registry import save_model
+from tellerwatch.model import ClusterModel, Vector
 from tellerwatch.operators.features import BY_SENDER, TUMBLING, feature_aggregates, merged_features
-from tellerwatch.operators.frames import local_frame
 from tellerwatch.schemas import CENTRE, DATE, INT, LONG, SCALES, SCORED_FIELDS, record
 from tellerwatch.storage.tables import KeyedTable, Table
 from tellerwatch.streaming.runner import Run
@@ -40,7 +40,8 @@ def _absorb(standing: _Standing, cluster: Cluster) -> _Standing:
     if not cluster.points:
         return standing
     total = seen + cluster.points
-    return total, tuple((old * seen + new * cluster.points) / total for old, new in zip(centre, cluster.mean, strict=True))
+    sums = (old * seen + new * cluster.points for old, new in zip(centre, cluster.mean, strict=True))
+    return total, tuple(value / total for value in sums)
 
 
 def start_centre_updates(

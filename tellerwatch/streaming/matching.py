@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tellerwatch.frames import not_null
 from tellerwatch.functions.times import HOUR, SECOND, bucket_number, seconds_between, shift_time
-from tellerwatch.operators.frames import not_null
 from tellerwatch.operators.skew import parallelism
 from tellerwatch.schemas import ALERT, CENTS, LONG, STRING, record
 from tellerwatch.streaming.runner import Run

@@ -14,8 +14,14 @@ from tellerwatch.session import is_local
 BatchHandler = Callable[[DataFrame, str], None]
 
 _POLL_SECONDS = 0.05
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_PACKAGE = "org.apache.spark.sql.execution.streaming"
+
+# Defaults for settings that the session leaves unset. A cluster keeps state off the heap. On a local
+# disk, Spark's usual way to commit a checkpoint file starts several processes, and this one none.
+_ON_A_CLUSTER = {"spark.sql.streaming.stateStore.providerClass": f"{_PACKAGE}.state.RocksDBStateStoreProvider"}
+_ON_ONE_MACHINE = {
+    "spark.sql.streaming.checkpointFileManagerClass": f"{_PACKAGE}.checkpointing.FileSystemBasedCheckpointFileManager"
+}
 
 
 @contextmanager
@@ -40,7 +46,6 @@ class Run:
     `checkpoint` is a folder on shared storage that no other query uses. With an `interval` such as
     '5 seconds' the query stands until it is stopped; without one it drains the backlog and ends.
     `state_partitions` replaces the session's shuffle partitions, and is fixed by the first run.
-    On a cluster, state is kept off the heap in RocksDB unless the session names another store.
     """
 
     checkpoint: str
@@ -69,8 +74,8 @@ class Run:
         spark, settings = stream.sparkSession, dict(settings)
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
-        if not is_local(spark):
-            settings[_STATE_STORE] = spark.conf.get(_STATE_STORE, _ROCKSDB)
+        for name, default in (_ON_ONE_MACHINE if is_local(spark) else _ON_A_CLUSTER).items():
+            settings[name] = spark.conf.get(name, default)
         # A query copies the session's settings as it starts, so the caller's can be restored at once.
         with _configured(spark, settings):
             return writer.trigger(**trigger).option("checkpointLocation", self.state_path("progress")).start()

@@ -5,12 +5,12 @@ No row is dropped for lateness. Tombstones and undecodable messages are counted
 
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tellerwatch.functions.times import end_of_day, utc_date
-from tellerwatch.ml.model import ClusterModel
+from tellerwatch.model import ClusterModel
 from tellerwatch.operators.metrics import Grain, batch_alerts, batch_metrics, id_outcomes
 from tellerwatch.operators.wire import open_messages
 from tellerwatch.schemas import SCORED_FIELDS
@@ -20,9 +20,9 @@ from tellerwatch.streaming.history import remember
 from tellerwatch.streaming.runner import Run
 
 
-def _score(rows: DataFrame, clock: Column, model: ClusterModel, grain: Grain, tables: ServiceTables, label: str) -> None:
-    """Score once, and write alerts and metrics from the same predictions and clock."""
-    with cached(id_outcomes(rows.withColumn("updated_at", clock), model, "msg_offset", grain)) as outcomes:
+def _score(rows: DataFrame, model: ClusterModel, grain: Grain, tables: ServiceTables, label: str) -> None:
+    """Score once, and write alerts and metrics from the same predictions and the same clock, `updated_at`."""
+    with cached(id_outcomes(rows, model, "msg_offset", grain)) as outcomes:
         tables.alerts.upsert(batch_alerts(outcomes), label)
         tables.metrics.upsert(batch_metrics(outcomes), label)
 
@@ -39,7 +39,7 @@ def start_daily_scoring(
 
     def score(batch: DataFrame, label: str) -> None:
         days = remember(batch, label, run.state_path("messages"), "batch_date").whole_days()
-        _score(days, end_of_day("batch_date"), model, grain, tables, label)
+        _score(days.withColumn("updated_at", end_of_day("batch_date")), model, grain, tables, label)
 
     rows = open_messages(messages).select("msg_offset", *SCORED_FIELDS, utc_date("received_at").alias("batch_date"))
     return run.for_each_batch(rows, score)
@@ -52,6 +52,14 @@ def start_live_scoring(
 
     def score(batch: DataFrame, label: str) -> None:
         with cached(batch) as rows:
-            _score(rows, F.lit(datetime.now(UTC)), model, grain, tables, label)
+            _score(rows.withColumn("updated_at", F.lit(datetime.now(UTC))), model, grain, tables, label)
 
     return run.for_each_batch(open_messages(messages).select("msg_offset", *SCORED_FIELDS), score)
+
+
+def start_scoring(
+    messages: DataFrame, model: ClusterModel, tables: ServiceTables, run: Run, grain: Grain
+) -> StreamingQuery:
+    """Score live if the run stands, and by day if it only drains the backlog."""
+    start = start_live_scoring if run.interval else start_daily_scoring
+    return start(messages, model, tables, run, grain)

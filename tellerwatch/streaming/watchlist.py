@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tellerwatch.frames import not_null
 from tellerwatch.functions import named
 from tellerwatch.functions.rules import BURST_LENGTH
 from tellerwatch.functions.times import MINUTE, floor_time, utc_date
-from tellerwatch.operators.frames import not_null
 from tellerwatch.operators.wire import decode_messages
 from tellerwatch.schemas import LONG, STRING, TIMESTAMP, record
 from tellerwatch.storage.tables import KeyedTable, Table

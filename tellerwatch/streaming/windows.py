@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tellerwatch.frames import not_null
 from tellerwatch.functions import named
 from tellerwatch.functions.times import utc_date
-from tellerwatch.ml.model import ClusterModel
+from tellerwatch.model import ClusterModel
 from tellerwatch.operators import features
-from tellerwatch.operators.frames import not_null
 from tellerwatch.operators.skew import HotKeys, find_hot_keys, salted_join
 from tellerwatch.schemas import (
     BOOLEAN,
@@ -51,7 +51,9 @@ def closed_windows(transactions: DataFrame, watermark: str = WATERMARK) -> DataF
     return windows.select("sender_account", "window.start", "window.end", *FEATURES).toDF(*CLOSED_WINDOW.names)
 
 
-def start_closed_windows(transactions: DataFrame, path: str, run: Run, model: ClusterModel | None = None) -> StreamingQuery:
+def start_closed_windows(
+    transactions: DataFrame, path: str, run: Run, model: ClusterModel | None = None
+) -> StreamingQuery:
     """Append each window to the folder `path` when it closes; given a `model`, with its `prediction`."""
     windows = closed_windows(transactions)
     return run.append_files(windows.withColumn("prediction", model.predict()) if model else windows, path)
