@@ -128,17 +128,20 @@ def _messages(rng):
 
 
 def _outbox(rng):
-    return [_with_nulls(rng, [txn, _time_text(rng, seconds), *rest]) for txn, seconds, *rest in _transactions(rng, 200)] * 2
+    made = _transactions(rng, 200)
+    return [_with_nulls(rng, [txn, _time_text(rng, seconds), *rest]) for txn, seconds, *rest in made] * 2
 
 
 def _csv_lines(rng):
     lines = [CSV_HEADER]
     for txn, seconds, amount, *rest in _transactions(rng, 400):
         amount = _sometimes(rng, repr(amount), ["12,50", "$12.5", "1e3", "+.5", "7.", " 7", "1e999", "5d", "0x10"])
-        fields = [(field or "").strip("\n") for field in _with_nulls(rng, [txn, _time_text(rng, seconds), amount, *rest])]
+        fields = _with_nulls(rng, [txn, _time_text(rng, seconds), amount, *rest])
+        fields = [(field or "").strip("\n") for field in fields]
         fields = [f'"{field}"' if "," in field or rng.random() < 0.05 else field for field in fields]
         line = ",".join(fields)
-        lines.append(_sometimes(rng, line, ["", " ", CSV_HEADER, ",".join(fields[:3]), line + ",spare", line + "," * 21_000]))
+        malformed = ["", " ", CSV_HEADER, ",".join(fields[:3]), line + ",spare", line + "," * 21_000]
+        lines.append(_sometimes(rng, line, malformed))
     return [(number, f"export-{number % 2}.csv", line) for number, line in enumerate(lines)]
 
 
@@ -149,7 +152,8 @@ def _archive(rng, feed):
         rows[txn] = (txn, *_with_nulls(rng, [at(round(seconds, 3)), cents, *rest]))
     for _, _, txn, time, amount, *rest in feed[:60]:
         if txn and time and amount and math.isfinite(amount):
-            rows[txn] = (txn, time.replace(microsecond=time.microsecond // 1000 * 1000), Decimal(f"{amount:.2f}"), *rest)
+            floored = time.replace(microsecond=time.microsecond // 1000 * 1000)
+            rows[txn] = (txn, floored, Decimal(f"{amount:.2f}"), *rest)
     return list(rows.values())
 
 

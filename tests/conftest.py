@@ -5,6 +5,7 @@ import pytest
 
 from tellerwatch.operators import skew
 from tellerwatch.session import build_session
+from tellerwatch.streaming.runner import Run
 from tests import awkward
 from tests.support import write_tables
 
@@ -40,6 +41,11 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), saved_models=awkward.MODELS)
 
 
+@pytest.fixture
+def run(tmp_path):
+    return Run(str(tmp_path / "checkpoint"), state_partitions=2)
+
+
 @pytest.fixture
 def everything_hot(monkeypatch):
     """Make a handful of rows a hot key, so that small inputs take the paths meant for skew."""

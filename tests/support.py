@@ -1,22 +1,29 @@
 """Build small inputs, run SQL on them, and compare results."""
 
+import io
 import math
 import struct
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tellerwatch.operators.frames import local_frame
+from tellerwatch.frames import local_frame
+from tellerwatch.model import ClusterModel
 from tellerwatch.schemas import FEED
-from tellerwatch.sources.warehouse import TABLES, table_path
+from tellerwatch.sources.warehouse import TABLES, stream_files, table_path
 
 START = datetime(2025, 3, 8, tzinfo=UTC)
 HEADER = b"\x00\x00\x00\x00\x01"
 DAY = 86_400
 
+# An unscaled model by which a window is fraud from a total of just over 3,025.
+MODEL = ClusterModel(scales=(1.0, 1.0, 1.0), centres=((1.0, 50.0, 0.0), (3.0, 6_000.0, 1.0)))
+
 
 def at(seconds):
     return None if seconds is None else START + timedelta(seconds=seconds)
@@ -68,6 +75,37 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
+class Inbox:
+    """A folder that a stream reads, to which a test delivers rows one file at a time."""
+
+    def __init__(self, spark, folder, schema):
+        self.spark, self.folder, self.schema, self.files = spark, folder, schema, 0
+        folder.mkdir()
+
+    def deliver(self, rows):
+        # A running query must not see a file before it is complete.
+        write_rows(self.folder / "_unfinished", rows, self.schema)
+        (self.folder / "_unfinished").rename(self.folder / f"{self.files}.parquet")
+        self.files += 1
+
+    def stream(self):
+        return stream_files(self.spark, str(self.folder), self.schema)
+
+
+def forget_last_commit(run):
+    """Leave a checkpoint as a crash does that comes after a batch's writes, so that the batch is replayed."""
+    commits = Path(run.state_path("progress")) / "commits"
+    last = max(int(file.name) for file in commits.iterdir() if file.name.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        (commits / name).unlink()
+
+
+def plan_of(rows):
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(statement, data_dir):
     with duckdb.connect() as database:
         database.sql("SET TimeZone = 'UTC'")
@@ -81,12 +119,21 @@ def rows_of(result):
     if isinstance(result, list):
         return [tuple(row) for row in result]
     table = result if isinstance(result, pa.Table) else result.toArrow()
-    columns = (
-        column.cast(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(column.type) else column for column in table.columns
-    )
+    in_utc = pa.timestamp("us", "UTC")
+    columns = (column.cast(in_utc) if pa.types.is_timestamp(column.type) else column for column in table.columns)
     return list(zip(*(column.to_pylist() for column in columns), strict=True))
 
 
+def records_of(frame):
+    """The rows of a DataFrame as dictionaries."""
+    names = frame.columns
+    return [dict(zip(names, row, strict=True)) for row in rows_of(frame)]
+
+
+def values(record, names):
+    return tuple(record[name] for name in names)
+
+
 def _close(left, right):
     if isinstance(left, float) and isinstance(right, float | int):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(left) and math.isnan(right))
@@ -96,8 +143,9 @@ def _close(left, right):
 
 
 def _order(row):
-    exact = [str(value.timestamp() if isinstance(value, datetime) else value) for value in row if not isinstance(value, float)]
-    return exact, [f"{value:.6e}" for value in row if isinstance(value, float)]
+    exact = (value for value in row if not isinstance(value, float))
+    texts = [str(value.timestamp() if isinstance(value, datetime) else value) for value in exact]
+    return texts, [f"{value:.6e}" for value in row if isinstance(value, float)]
 
 
 def assert_same_rows(actual, expected):

@@ -1,40 +1,33 @@
 """Every query that has a SQL statement returns what that statement does, on ordinary, awkward and empty tables."""
 
-import importlib
-import pkgutil
-
 import pytest
 
-from tellerwatch import plans
+from tellerwatch.plans.catalog import named_queries
 from tellerwatch.plans.statements import statements
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, plan_of, run_sql
 
+QUERIES = named_queries()
 STATEMENTS = statements()
-AREAS = [
-    importlib.import_module(f"{plans.__name__}.{area.name}.queries")
-    for area in pkgutil.iter_modules(plans.__path__)
-    if area.ispkg
-]
 
 
 def check(spark, name, data_dir):
-    (query,) = (getattr(area, name) for area in AREAS if hasattr(area, name))
-    actual, expected = query(spark, data_dir), run_sql(STATEMENTS[name], data_dir)
+    actual, expected = QUERIES[name](spark, data_dir), run_sql(STATEMENTS[name], data_dir)
+    plan = plan_of(actual)
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
     assert actual.columns == expected.column_names
     assert_same_rows(actual, expected)
     return expected
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_sample_tables(spark, name, sample_dir):
-    assert check(spark, name, sample_dir).num_rows > 0
-
+@pytest.mark.parametrize("name", STATEMENTS, scope="class")
+class TestQuery:
+    """The three cases of a query run together, so that they share its generated code."""
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_awkward_tables_with_hot_keys(spark, name, awkward_dir, everything_hot):
-    assert check(spark, name, awkward_dir).num_rows > 0
+    def test_sample_tables(self, spark, name, sample_dir):
+        assert check(spark, name, sample_dir).num_rows > 0
 
+    def test_awkward_tables_with_hot_keys(self, spark, name, awkward_dir, everything_hot):
+        assert check(spark, name, awkward_dir).num_rows > 0
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_empty_tables(spark, name, empty_dir):
-    check(spark, name, empty_dir)
+    def test_empty_tables(self, spark, name, empty_dir):
+        check(spark, name, empty_dir)
