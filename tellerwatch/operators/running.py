@@ -41,9 +41,7 @@ def in_blocks(rows: DataFrame, order: ColumnOrName, count: int, name: str) -> Da
     lowest, highest = float("-inf"), float("inf")
     placed = rows.withColumn("_position", as_column(order).cast("double"))
     borders = placed.approxQuantile("_position", [index / count for index in range(1, count)], 0.1 / count)
-    if not borders:
-        return rows.withColumn(name, F.lit(0))
-    ranges = Bucketizer(splits=[lowest, *sorted(set(borders)), highest], inputCol="_position", outputCol=name)
+    ranges = Bucketizer(splits=[lowest, *sorted(set(borders or [0.0])), highest], inputCol="_position", outputCol=name)
     return ranges.transform(placed.fillna(lowest, ["_position"])).select(*rows.columns, F.col(name).cast("int"))
 
 

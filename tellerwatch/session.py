@@ -4,18 +4,23 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
+# How queries are planned and written. No result depends on these.
+QUERY_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Beyond 2000 partitions Spark averages block sizes, which would hide skew from re-planning.
-    "spark.shuffle.accurateBlockSkewedFactor": "5.0",
     # Join by hashing rather than sorting once the measured partitions of one side are this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Unlike the INT96 default, microsecond timestamps carry statistics that filters can prune by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
+SETTINGS = {
+    **QUERY_SETTINGS,
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Beyond 2000 partitions Spark averages block sizes, which would hide skew from re-planning.
+    "spark.shuffle.accurateBlockSkewedFactor": "5.0",
     # Recording a call site for every column expression doubles the time a micro-batch takes to plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tellerwatch.session import is_local
+from tellerwatch.session import QUERY_SETTINGS, is_local
 
 # Takes a micro-batch and a label that is the same when, and only when, that batch is replayed.
 BatchHandler = Callable[[DataFrame, str], None]
@@ -74,7 +74,7 @@ class Run:
         spark, settings = stream.sparkSession, dict(settings)
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
-        for name, default in (_ON_ONE_MACHINE if is_local(spark) else _ON_A_CLUSTER).items():
+        for name, default in (QUERY_SETTINGS | (_ON_ONE_MACHINE if is_local(spark) else _ON_A_CLUSTER)).items():
             settings[name] = spark.conf.get(name, default)
         # A query copies the session's settings as it starts, so the caller's can be restored at once.
         with _configured(spark, settings):
