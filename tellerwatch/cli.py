@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import signal
 import threading
 from collections.abc import Callable, Iterator, Sequence
@@ -64,8 +65,7 @@ def train(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def import_model(spark: SparkSession, args: argparse.Namespace) -> None:
     """Save a model that Spark ML fitted as the newest version."""
-    saved = save_model(spark, args.models, from_spark_ml(PipelineModel.load(args.spark_ml)))
-    print(f"saved as version {saved.version}")
+    save_model(spark, args.models, from_spark_ml(PipelineModel.load(args.spark_ml)))
 
 
 def archive(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -203,6 +203,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, by default the process's own and on a session of its own."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         args.run(spark or build_session(), args)
     except NoModelError as error:

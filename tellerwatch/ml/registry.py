@@ -1,5 +1,6 @@
 """Saved two-cluster models: a Parquet table with one row per version, to which rows are only added."""
 
+import logging
 from dataclasses import replace
 from datetime import UTC, datetime
 
@@ -13,6 +14,8 @@ from tellerwatch.storage import files
 
 MAX_VERSIONS = 256
 
+_log = logging.getLogger(__name__)
+
 
 class NoModelError(LookupError):
     """There is no saved model to score with."""
@@ -38,7 +41,9 @@ def _at_least_one(spark: SparkSession, path: str, count: int) -> list[ClusterMod
 
 def load_model(spark: SparkSession, path: str) -> ClusterModel:
     """The model with the highest version."""
-    return _at_least_one(spark, path, 1)[0]
+    (model,) = _at_least_one(spark, path, 1)
+    _log.info("loaded model version %d from %s", model.version, path)
+    return model
 
 
 def load_models(spark: SparkSession, path: str) -> list[ClusterModel]:
@@ -61,4 +66,5 @@ def save_model(spark: SparkSession, path: str, model: ClusterModel) -> ClusterMo
     saved = replace(model, centres=centres, version=version, deployed_at=datetime.now(UTC))
     row = (saved.version, saved.deployed_at, *saved.scales, *saved.centres[0], *saved.centres[1])
     local_frame(spark, [row], SAVED_MODEL).write.mode("append").parquet(path)
+    _log.info("saved model version %d to %s", version, path)
     return saved

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tellerwatch.frames import not_null, unfold
-from tellerwatch.functions import named
+from tellerwatch.functions import computed_once, named
 from tellerwatch.functions.ratios import percent, ratio, sum_or_zero
 from tellerwatch.functions.rules import amount_band
 from tellerwatch.functions.times import DAY, MINUTE, bucket_number, floor_time, utc_date
@@ -85,7 +85,7 @@ def _flags_by_id(transactions: DataFrame, models: Mapping[str, ClusterModel], ro
     timed = not_null(transactions, "transaction_timestamp")
     earlier, later = (scoring.side_features(side) for side in scoring.SIDES)
     flags = {name: model.flags(earlier) | model.flags(later) for name, model in models.items()}
-    panes = scoring.pane_windows(timed).select(*BY_SENDER, "pane", *named(**flags)).where(" OR ".join(models))
+    panes = scoring.pane_windows(timed).select(*BY_SENDER, "pane", computed_once(**flags)).where(" OR ".join(models))
     members = scoring.with_pane(not_null(timed, "transaction_id"))
     joined = salted_join(members, panes, scoring.busy_panes(timed), spread_by=row_id, how="left")
     return joined.groupBy("transaction_id").agg(*(F.bool_or(name).alias(name) for name in models))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerwatch.frames import first_per_key, led_by_hash, not_null, per_key, top_per_key, unfold
-from tellerwatch.functions import named
+from tellerwatch.functions import computed_once, named
 from tellerwatch.functions.rules import failed_flag
 from tellerwatch.functions.times import SECOND, bucket_number, utc_date
 from tellerwatch.model import FRAUD, NORMAL, ClusterModel
@@ -74,7 +74,7 @@ def score_panes(
 ) -> DataFrame:
     """One row per pane with the predictions for its `earlier` and `later` window, and its `extra` aggregates."""
     predictions = {side: model.predict(side_features(side)) for side in SIDES}
-    return pane_windows(transactions, by, extra).select(*by, "pane", *(extra or {}), *named(**predictions))
+    return pane_windows(transactions, by, extra).select(*by, "pane", *(extra or {}), computed_once(**predictions))
 
 
 def is_fraud() -> Column:

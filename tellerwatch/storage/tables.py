@@ -6,6 +6,7 @@ so a replayed micro-batch replaces its first attempt. Nothing is overwritten or
 are never disturbed and an interrupted write changes nothing. A table takes one writer at a time.
 """
 
+import logging
 import re
 import uuid
 from collections.abc import Sequence
@@ -24,6 +25,8 @@ SNAPSHOT = "snapshot"
 
 _FINISHED = re.compile(r"(?P<folder>commit=(?P<number>\d+)_(?P<label>[^/]+)_[0-9a-f]+)/_SUCCESS$")
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -112,6 +115,7 @@ class Table:
             .partitionBy(*self.partition_by)
             .parquet(folder)
         )
+        _log.info("wrote %s", folder)
         return Commit(number, label, folder)
 
 

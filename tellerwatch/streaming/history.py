@@ -2,7 +2,8 @@
 
 Without a watermark, a state store would have to keep every key on the executors for ever. These
 jobs keep what they have seen as Parquet on shared storage instead, partitioned by day, and a
-micro-batch reads back only the days that it touches.
+micro-batch reads back only the days that it touches. That suits micro-batches of minutes or hours,
+not of seconds.
 """
 
 from collections.abc import Sequence

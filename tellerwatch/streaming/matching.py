@@ -1,11 +1,11 @@
 """Match the alert stream with the transaction stream."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tellerwatch.frames import not_null
-from tellerwatch.functions.times import HOUR, SECOND, bucket_number, seconds_between, shift_time
+from tellerwatch.functions.times import DAY, HOUR, SECOND, bucket_number, seconds_between, shift_time
 from tellerwatch.operators.skew import parallelism
 from tellerwatch.schemas import ALERT, CENTS, LONG, STRING, record
 from tellerwatch.streaming.runner import Run
@@ -20,6 +20,18 @@ MATCH = record(ALERT, sender_account=STRING, transaction_amount=CENTS, detection
 _TIME = "transaction_timestamp"
 
 
+def _with_clock(rows: DataFrame, clock: str, time: str, watermark: str) -> DataFrame:
+    """Watermark a copy of `time` that is held just above 1970, before which Spark takes every row for late."""
+    return rows.withColumn(clock, F.greatest(time, F.timestamp_micros(F.lit(DAY)))).withWatermark(clock, watermark)
+
+
+def _in_time(alerted: str, paid: str) -> Column:
+    return F.expr(
+        f"{alerted} >= {paid} - INTERVAL {SECONDS_BEFORE} SECONDS "
+        f"AND {alerted} <= {paid} + INTERVAL {SECONDS_AFTER} SECONDS"
+    )
+
+
 def match_alerts(alerts: DataFrame, transactions: DataFrame, watermark: str = WATERMARK) -> DataFrame:
     """One row per different alert that came in time for its transaction.
 
@@ -29,25 +41,19 @@ def match_alerts(alerts: DataFrame, transactions: DataFrame, watermark: str = WA
     """
     # Streaming deduplication has no map-side step, so a flood of one alert is thinned under a salt first.
     distinct_alerts = (
-        alerts.withWatermark("alert_timestamp", watermark)
+        _with_clock(alerts, "alert_clock", "alert_timestamp", watermark)
         .withColumn("salt", (F.rand(1) * parallelism(alerts.sparkSession)).cast("int"))
-        .dropDuplicates([*ALERT.names, "salt"])
-        .dropDuplicates(ALERT.names)
-        .select(*ALERT.names, bucket_number("alert_timestamp", HOUR).alias("alert_hour"))
+        .dropDuplicates([*ALERT.names, "alert_clock", "salt"])
+        .dropDuplicates([*ALERT.names, "alert_clock"])
+        .select(*ALERT.names, "alert_clock", bucket_number("alert_timestamp", HOUR).alias("hour"))
     )
     reach = (bucket_number(shift_time(_TIME, seconds * SECOND), HOUR) for seconds in (-SECONDS_BEFORE, SECONDS_AFTER))
-    waiting = (
-        not_null(transactions, _TIME)
-        .select(F.col("transaction_id").alias("paid_id"), _TIME, "sender_account", "transaction_amount")
-        .withColumn("hour", F.explode(F.sequence(*reach)))
-        .withWatermark(_TIME, watermark)
+    waiting = _with_clock(not_null(transactions, _TIME), "paid_clock", _TIME, watermark).withColumn(
+        "hour", F.explode(F.sequence(*reach))
     )
-    in_time = F.expr(
-        f"""transaction_id = paid_id AND alert_hour = hour
-        AND alert_timestamp >= {_TIME} - INTERVAL {SECONDS_BEFORE} SECONDS
-        AND alert_timestamp <= {_TIME} + INTERVAL {SECONDS_AFTER} SECONDS"""
+    matched = distinct_alerts.join(waiting, ["transaction_id", "hour"]).where(
+        _in_time("alert_clock", "paid_clock") & _in_time("alert_timestamp", _TIME)
     )
-    matched = distinct_alerts.join(waiting, in_time)
     return matched.withColumn("detection_seconds", seconds_between(_TIME, "alert_timestamp")).select(*MATCH.names)
 
 

@@ -44,7 +44,8 @@ CLOSED_WINDOW = record(
 def closed_windows(transactions: DataFrame, watermark: str = WATERMARK) -> DataFrame:
     """A stream of sliding sender windows, each emitted once, when the watermark passes its end.
 
-    A closed window's state is released, so rows that come later still are left out of it.
+    A closed window's state is released, so rows that come later still are left out of it. The
+    watermark starts in 1970, so any older row is late from the outset.
     """
     timed = not_null(transactions, "transaction_timestamp").withWatermark("transaction_timestamp", watermark)
     windows = timed.groupBy("sender_account", features.SLIDING.of()).agg(*features.feature_aggregates())

@@ -9,6 +9,8 @@ from tellerwatch.streaming.runner import Run
 from tests import awkward
 from tests.support import write_tables
 
+_ATTEMPTS_PER_TASK = 2
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -20,7 +22,7 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
     }
-    session = build_session("local[*]", settings)
+    session = build_session(f"local[*,{_ATTEMPTS_PER_TASK}]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

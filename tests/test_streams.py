@@ -155,11 +155,12 @@ def test_matching_waits_for_the_slower_stream_and_then_releases_its_state(spark,
         supervise(query)
         return sum(operator["numRowsTotal"] for operator in query.lastProgress["stateOperators"])
 
-    deliver([("t1", 5)], [("t1", 0), ("t2", 3_590), *((f"never alerted {n}", 50_000) for n in range(20))])
+    in_1961, never_alerted = ("t0", -2e9), [(f"quiet {number}", 50_000) for number in range(20)]
+    deliver([in_1961, ("t1", 5)], [in_1961, ("t1", 0), ("t2", 3_590), *never_alerted])
     rows_held = deliver([("t1", 5), ("t2", 4_190), ("t2", 4_191), ("t3", 90_000)], [("t4", 90_000)])
     assert deliver([], [("t3", 90_010)]) < 10 < rows_held
     matches = spark.read.parquet(path).select("transaction_id", "detection_seconds")
-    assert_same_rows(matches, [("t1", 5), ("t2", 600), ("t3", -10)])
+    assert_same_rows(matches, [("t0", 0), ("t1", 5), ("t2", 600), ("t3", -10)])
 
 
 def allowed_features(rows):

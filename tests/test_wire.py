@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
 from tellerwatch.frames import local_frame, not_null
 from tellerwatch.functions import avro
@@ -92,6 +93,18 @@ def test_publishing_reports_incomplete_records_and_continues_the_offsets(spark,
     assert [keys[offset] for offset in sorted(keys)] == [b"t1", b"t1", b"t2"]
 
 
+def test_tasks_that_fail_and_are_retried_publish_nothing_twice(spark, tmp_path):
+    def fail_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    outbox = local_frame(spark, [(f"t{number}", *RECORD[1:]) for number in range(50)], WIRE_RECORD).coalesce(2)
+    publish(outbox.mapInArrow(fail_first_attempt, WIRE_RECORD), str(tmp_path / "topic"), str(tmp_path / "rejects"))
+    offsets, keys = zip(*rows_of(spark.read.parquet(str(tmp_path / "topic")).select("msg_offset", "msg_key")))
+    assert len(keys) == len(set(keys)) == len(set(offsets)) == 50
+
+
 def test_a_topic_is_a_kafka_address_or_a_folder():
     assert topic.kafka_address("kafka://one:9092,two:9092/payments") == ("one:9092,two:9092", "payments")
     assert topic.kafka_address("hdfs://cluster/topics/payments") is None
