@@ -7,10 +7,11 @@ members costs no more than any other.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tellerwatch.functions import named
+from tellerwatch.functions.ratios import sum_or_zero
 from tellerwatch.model import Vector, scale_features
 from tellerwatch.operators.features import BY_SENDER, TUMBLING, Windows, member_features, window_features
 from tellerwatch.schemas import AXES, FEATURES
@@ -29,6 +30,13 @@ def distinct_points(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return points.groupBy(*by, *FEATURES).agg(F.sum("weight").alias("weight"))
 
 
+def _pooled_deviation(summary: Column, size: Column, overall_mean: Column) -> Column:
+    """Aggregate: the sample deviation of several classes of points together, from each one's summary and size."""
+    squares = F.sum(size * (summary["variance"] + (summary["mean"] - overall_mean) ** 2))
+    is_constant = F.min(summary["low"]) == F.max(summary["high"])
+    return F.when(F.sum(size) < 2, None).when(is_constant, 0.0).otherwise(F.sqrt(squares / (F.sum(size) - 1)))
+
+
 def feature_moments(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per group, its `rows`, its `points`, and each feature's `mean_*` and sample deviation `std_*`.
 
@@ -36,21 +44,18 @@ def feature_moments(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     stable variance takes no weights, so it is taken per weight, of which n points can have at most
     √(2n), and those few results are pooled.
     """
-    of_weight = ["count(*) AS rows"]
-    pooled = ["nvl(sum(rows), 0) AS rows", "nvl(sum(size), 0) AS points"]
-    for axis, name in zip(AXES, FEATURES, strict=True):
-        of_weight += [f"{function}({name}) AS {function}_{axis}" for function in ("avg", "var_pop", "min", "max")]
-        squares = f"sum(size * (var_pop_{axis} + pow(avg_{axis} - overall_{axis}, 2)))"
-        pooled += [
-            f"max(overall_{axis}) AS mean_{axis}",
-            f"""CASE WHEN sum(size) < 2 THEN NULL WHEN min(min_{axis}) = max(max_{axis}) THEN 0D
-                ELSE sqrt({squares} / (sum(size) - 1)) END AS std_{axis}""",
-        ]
-    classes = points.groupBy(*by, "weight").agg(*map(F.expr, of_weight)).withColumn("size", F.expr("rows * weight"))
-    group = Window.partitionBy(*by)
-    size = F.sum("size").over(group)
-    means = {f"overall_{axis}": F.expr(f"sum(size * avg_{axis})").over(group) / size for axis in AXES}
-    return classes.withColumns(means).groupBy(*by).agg(*map(F.expr, pooled))
+    summaries = {
+        axis: F.struct(*named(mean=F.avg(name), variance=F.var_pop(name), low=F.min(name), high=F.max(name)))
+        for axis, name in zip(AXES, FEATURES, strict=True)
+    }
+    classes = points.groupBy(*by, "weight").agg(*named(rows=F.count("*"), size=F.sum("weight"), **summaries))
+    size, group = F.col("size"), Window.partitionBy(*by)
+    means, pooled = {}, {"rows": sum_or_zero("rows"), "points": sum_or_zero(size)}
+    for axis in AXES:
+        means[f"overall_{axis}"] = F.sum(size * F.col(axis)["mean"]).over(group) / F.sum(size).over(group)
+        pooled[f"mean_{axis}"] = F.max(f"overall_{axis}")
+        pooled[f"std_{axis}"] = _pooled_deviation(F.col(axis), size, F.col(f"overall_{axis}"))
+    return classes.withColumns(means).groupBy(*by).agg(*named(**pooled))
 
 
 def scales_of(moments: Row) -> Vector:

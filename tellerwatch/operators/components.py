@@ -46,7 +46,7 @@ def component_roots(links: DataFrame, folder: str) -> DataFrame:
     """
     links, count = links.toDF("node", "other"), None
     for number in itertools.count():
-        is_small = count is not None and count < skew.HOT_ROWS
+        is_small = count is not None and count < skew.hot_key_rows(links.sparkSession)
         hubs = skew.HotKeys(("node",)) if is_small else skew.find_hot_keys(_both_ways(links), ["node"])
         contracted, progress = _small_star(_large_star(links, hubs), hubs), Observation()
         observed = contracted.observe(progress, *named(links=F.count("*"), moved=F.count_if("moved")))

@@ -14,12 +14,18 @@ from pyspark.sql import functions as F
 from tellerwatch.frames import join_null_safe, per_key
 from tellerwatch.functions import named
 
-HOT_ROWS = 20_000
+HOT_ROWS_SETTING = "spark.tellerwatch.hotKeyRows"
 MAX_HOT_KEYS = 4_096
 
+_DEFAULT_HOT_ROWS = 20_000
 _SAMPLES_OF_A_HOT_KEY = 20
 
 
+def hot_key_rows(spark: SparkSession) -> int:
+    """From how many rows a key counts as hot; the session can set it as `HOT_ROWS_SETTING`."""
+    return int(spark.conf.get(HOT_ROWS_SETTING, None) or _DEFAULT_HOT_ROWS)
+
+
 def parallelism(spark: SparkSession) -> int:
     """How many tasks a shuffle is meant to spread over."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
@@ -47,7 +53,7 @@ def find_hot_keys(
 
     Only the `MAX_HOT_KEYS` largest are returned, so no other key holds more than that fraction of the rows.
     """
-    hot_rows = hot_rows or HOT_ROWS
+    hot_rows = hot_rows or hot_key_rows(rows.sparkSession)
     fraction = min(1.0, _SAMPLES_OF_A_HOT_KEY / hot_rows)
     groups = [F.xxhash64(*keys).alias("key_hash"), *([] if within is None else [within])]
     sizes = rows.sample(fraction, seed=1).groupBy(*groups).count()

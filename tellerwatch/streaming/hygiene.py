@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tellerwatch.frames import union_all
 from tellerwatch.functions.money import sum_finite
+from tellerwatch.functions.rules import has_id
 from tellerwatch.functions.times import SECOND, utc_date
 from tellerwatch.operators.repeats import find_repeats, is_later_copy, with_first_copy
 from tellerwatch.schemas import FEED
@@ -63,9 +64,11 @@ def start_deduplication(feed: DataFrame, passed: Table, run: Run) -> StreamingQu
     """
 
     def append(batch: DataFrame, label: str) -> None:
-        seen = passed.read(without=label).select("transaction_id", F.lit(_BEFORE_ANY_ROW).alias("feed_seq"))
-        ids = batch.select("transaction_id", "feed_seq").unionByName(seen)
-        with staged(find_repeats(ids, "feed_seq")) as repeats:
+        arrived = batch.select("transaction_id", "feed_seq")
+        known = passed.read(without=label).where(has_id()).select("transaction_id")
+        seen = known.join(arrived.select("transaction_id").distinct(), "transaction_id", "left_semi")
+        copies = arrived.unionByName(seen.withColumn("feed_seq", F.lit(_BEFORE_ANY_ROW)))
+        with staged(find_repeats(copies, "feed_seq")) as repeats:
             passed.append(with_first_copy(batch, "feed_seq", repeats).where(~is_later_copy("feed_seq")), label)
 
     return run.for_each_batch(feed, append)

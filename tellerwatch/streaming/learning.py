@@ -1,7 +1,9 @@
 """Let a model follow the stream: after each day, every centre is the mean of all points ever assigned to it."""
 
-from dataclasses import replace
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 from datetime import date
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,18 +12,33 @@ from pyspark.sql.streaming import StreamingQuery
 from tellerwatch.frames import local_frame
 from tellerwatch.functions.times import SECOND, floor_time, utc_date
 from tellerwatch.ml.lloyd import Cluster, PointGroups
-from tellerwatch.ml.points import with_scaled
+from tellerwatch.ml.points import distinct_points, with_scaled
 from tellerwatch.ml.registry import save_model
 from tellerwatch.model import ClusterModel, Vector
 from tellerwatch.operators.features import BY_SENDER, TUMBLING, feature_aggregates, merged_features
 from tellerwatch.schemas import CENTRE, DATE, INT, LONG, SCALES, SCORED_FIELDS, record
 from tellerwatch.storage.tables import KeyedTable, Table
+from tellerwatch.storage.workspace import staged
 from tellerwatch.streaming.runner import Run
 
 CENTRE_UPDATE = record(record(batch_date=DATE, cluster=INT, batch_points=LONG, total_points=LONG), CENTRE, SCALES)
 
-# A cluster's points so far, and its centre.
-_Standing = tuple[int, Vector]
+
+@dataclass(frozen=True)
+class _Standing:
+    """A cluster after a day: its centre, its points so far, and how many of them that day brought."""
+
+    centre: Vector
+    total_points: int = 0
+    batch_points: int = 0
+
+    def absorb(self, assigned: Cluster) -> Self:
+        if not assigned.points:
+            return replace(self, batch_points=0)
+        total = self.total_points + assigned.points
+        axes = zip(self.centre, assigned.mean, strict=True)
+        centre = tuple((old * self.total_points + new * assigned.points) / total for old, new in axes)
+        return replace(self, centre=centre, total_points=total, batch_points=assigned.points)
 
 
 def centre_updates_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -29,56 +46,60 @@ def centre_updates_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, CENTRE_UPDATE, keys=["batch_date", "cluster"])
 
 
-def _standing_before(day: date, updates: DataFrame, model: ClusterModel) -> list[_Standing]:
+def _window_parts(batch: DataFrame) -> DataFrame:
+    """Rows without a time stay, in a null window, because a day that has nothing else is a batch too."""
+    window_start = floor_time("transaction_timestamp", TUMBLING.size * SECOND).alias("window_start")
+    windows = batch.groupBy(*BY_SENDER, window_start, utc_date("received_at").alias("batch_date"))
+    return windows.agg(*feature_aggregates(), F.count("transaction_id").alias("weight"))
+
+
+def _daily_points(parts: DataFrame, scales: Vector) -> DataFrame:
+    windows = parts.where("window_start IS NOT NULL").groupBy("batch_date", *BY_SENDER, "window_start")
+    points = windows.agg(*merged_features(), F.sum("weight").alias("weight")).where("weight > 0")
+    return with_scaled(distinct_points(points, by=["batch_date"]), scales).withColumn("group", F.lit(0))
+
+
+def _standings_before(day: date, updates: DataFrame, model: ClusterModel) -> list[_Standing]:
     last = updates.where(F.col("batch_date") < day).orderBy(F.desc("batch_date"), "cluster").take(len(model.centres))
-    stored = [(row.total_points, tuple(row[name] for name in CENTRE.names)) for row in last]
-    return stored or [(0, centre) for centre in model.centres]
+    stored = [_Standing(tuple(row[name] for name in CENTRE.names), row.total_points) for row in last]
+    return stored or [_Standing(centre) for centre in model.centres]
 
 
-def _absorb(standing: _Standing, cluster: Cluster) -> _Standing:
-    seen, centre = standing
-    if not cluster.points:
-        return standing
-    total = seen + cluster.points
-    sums = (old * seen + new * cluster.points for old, new in zip(centre, cluster.mean, strict=True))
-    return total, tuple(value / total for value in sums)
+def _follow(points: DataFrame, days: Sequence[date], standings: list[_Standing]) -> Iterator[list[_Standing]]:
+    """The standings after each of `days`. A day is one pass, since it starts from the centres of the day before."""
+    for day in days:
+        centres = tuple(standing.centre for standing in standings)
+        (assigned,) = PointGroups(points.where(F.col("batch_date") == day)).assign([centres])
+        standings = [standing.absorb(own) for standing, own in zip(standings, assigned, strict=True)]
+        yield standings
 
 
 def start_centre_updates(
     feed: DataFrame, model: ClusterModel, updates: KeyedTable, models_path: str, run: Run
 ) -> StreamingQuery:
-    """Apply each UTC day of arrival, windowed alone, to the centres, and save the model after each day.
+    """Apply each UTC day of arrival, windowed alone, to the centres, and store each day's model in `updates`.
 
     A micro-batch goes back to the stored model of the day before its earliest row and applies the
     days from there. A day that arrives in pieces, out of order or a second time thus counts once.
     The latest model is also added to `models_path`, where scoring picks it up.
     """
     spark = feed.sparkSession
-    window_start = floor_time("transaction_timestamp", TUMBLING.size * SECOND).alias("window_start")
 
     def update(batch: DataFrame, label: str) -> None:
-        # Rows without a time stay, in a null window, because a day that has nothing else is a batch too.
-        parts = batch.groupBy(*BY_SENDER, window_start, utc_date("received_at").alias("batch_date")).agg(
-            *feature_aggregates(), F.count("transaction_id").alias("weight")
-        )
-        history = Table(spark, run.state_path("windows"), parts.schema, partition_by=["batch_date"])
+        parts = _window_parts(batch)
+        history = Table(batch.sparkSession, run.state_path("windows"), parts.schema, partition_by=["batch_date"])
         touched = history.partitions(history.append(parts, label))
         if not touched:
             return
-        days = sorted(date.fromisoformat(day) for day in history.partitions() if day >= touched[0])
-        windows = history.read().where("window_start IS NOT NULL").groupBy("batch_date", *BY_SENDER, "window_start")
-        points = windows.agg(*merged_features(), F.sum("weight").alias("weight"), F.lit(0).alias("group"))
-        points = with_scaled(points.where("weight > 0"), model.scales)
-        standings = _standing_before(days[0], updates.read(), model)
-        for day in days:
-            centres = tuple(centre for _, centre in standings)
-            clusters = PointGroups(points.where(F.col("batch_date") == day)).assign([centres])[0]
-            standings = [_absorb(*pair) for pair in zip(standings, clusters, strict=True)]
-            rows = [
-                (day, number, clusters[number].points, total, *centre, *model.scales)
-                for number, (total, centre) in enumerate(standings)
-            ]
-            updates.upsert(local_frame(spark, rows, CENTRE_UPDATE).coalesce(1), label=day.isoformat())
-        save_model(spark, models_path, replace(model, centres=tuple(centre for _, centre in standings)))
+        days = [date.fromisoformat(day) for day in history.partitions() if day >= touched[0]]
+        with staged(_daily_points(history.read().where(F.col("batch_date") >= days[0]), model.scales)) as points:
+            daily = list(_follow(points, days, _standings_before(days[0], updates.read(), model)))
+        rows = [
+            (day, cluster, standing.batch_points, standing.total_points, *standing.centre, *model.scales)
+            for day, standings in zip(days, daily, strict=True)
+            for cluster, standing in enumerate(standings)
+        ]
+        updates.upsert(local_frame(spark, rows, CENTRE_UPDATE).coalesce(1), label)
+        save_model(spark, models_path, replace(model, centres=tuple(standing.centre for standing in daily[-1])))
 
     return run.for_each_batch(feed.select("received_at", *SCORED_FIELDS), update)

@@ -3,11 +3,11 @@ from pathlib import Path
 
 import pytest
 
-from tellerwatch.operators import skew
+from tellerwatch.operators.skew import HOT_ROWS_SETTING
 from tellerwatch.session import build_session
 from tellerwatch.streaming.runner import Run
 from tests import awkward
-from tests.support import write_tables
+from tests.support import A_HANDFUL, write_tables
 
 _ATTEMPTS_PER_TASK = 2
 
@@ -49,6 +49,8 @@ def run(tmp_path):
 
 
 @pytest.fixture
-def everything_hot(monkeypatch):
+def everything_hot(spark):
     """Make a handful of rows a hot key, so that small inputs take the paths meant for skew."""
-    monkeypatch.setattr(skew, "HOT_ROWS", 6)
+    spark.conf.set(HOT_ROWS_SETTING, A_HANDFUL)
+    yield
+    spark.conf.unset(HOT_ROWS_SETTING)

@@ -20,6 +20,7 @@ from tellerwatch.sources.warehouse import TABLES, stream_files, table_path
 START = datetime(2025, 3, 8, tzinfo=UTC)
 HEADER = b"\x00\x00\x00\x00\x01"
 DAY = 86_400
+A_HANDFUL = 6
 
 # An unscaled model by which a window is fraud from a total of just over 3,025.
 MODEL = ClusterModel(scales=(1.0, 1.0, 1.0), centres=((1.0, 50.0, 0.0), (3.0, 6_000.0, 1.0)))

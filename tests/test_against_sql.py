@@ -1,33 +1,51 @@
-"""Every query that has a SQL statement returns what that statement does, on ordinary, awkward and empty tables."""
+"""Every query that has a SQL statement returns what that statement does, on sample, awkward and empty tables.
+
+On the awkward tables a handful of rows make a hot key, so that they also take the paths meant for skew.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from tellerwatch.operators.skew import HOT_ROWS_SETTING
 from tellerwatch.plans.catalog import named_queries
 from tellerwatch.plans.statements import statements
-from tests.support import assert_same_rows, plan_of, run_sql
+from tests.support import A_HANDFUL, assert_same_rows, plan_of, run_sql
 
 QUERIES = named_queries()
 STATEMENTS = statements()
 
 
-def check(spark, name, data_dir):
-    actual, expected = QUERIES[name](spark, data_dir), run_sql(STATEMENTS[name], data_dir)
-    plan = plan_of(actual)
-    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
-    assert actual.columns == expected.column_names
-    assert_same_rows(actual, expected)
-    return expected
+@pytest.fixture(scope="module")
+def folders(sample_dir, awkward_dir, empty_dir):
+    return {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
 
 
-@pytest.mark.parametrize("name", STATEMENTS, scope="class")
-class TestQuery:
-    """The three cases of a query run together, so that they share its generated code."""
+@pytest.fixture(scope="module")
+def runs(request, spark, folders):
+    """The selected cases, running side by side in sessions of their own: one small query leaves most cores idle."""
 
-    def test_sample_tables(self, spark, name, sample_dir):
-        assert check(spark, name, sample_dir).num_rows > 0
+    def run(name, tables):
+        session = spark.newSession()
+        if tables == "awkward":
+            session.conf.set(HOT_ROWS_SETTING, A_HANDFUL)
+        result = QUERIES[name](session, folders[tables])
+        return result, result.toArrow()
 
-    def test_awkward_tables_with_hot_keys(self, spark, name, awkward_dir, everything_hot):
-        assert check(spark, name, awkward_dir).num_rows > 0
+    selected = (item.callspec.params for item in request.session.items if item.module is request.module)
+    cases = [(case["name"], case["tables"]) for case in selected]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
-    def test_empty_tables(self, spark, name, empty_dir):
-        check(spark, name, empty_dir)
+
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_agrees_with_its_statement(name, tables, runs, folders):
+    expected = run_sql(STATEMENTS[name], folders[tables])
+    result, actual = runs[name, tables].result()
+    assert expected.num_rows > 0 or tables == "empty"
+    assert actual.column_names == expected.column_names
+    assert_same_rows(actual, expected)
+    plan = plan_of(result)
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
