@@ -33,6 +33,12 @@ def join_amount(ticks: ColumnOrName, rest: ColumnOrName) -> Column:
     return as_column(ticks) / _TICKS_PER_UNIT + as_column(rest)
 
 
+def add_amounts(first: ColumnOrName, second: ColumnOrName) -> Column:
+    """The sum of two amounts, exactly as `sum_finite` would give it."""
+    (ticks, rest), (more_ticks, more_rest) = split_amount(first), split_amount(second)
+    return join_amount(ticks + more_ticks, rest + more_rest)
+
+
 def sum_finite(amount: ColumnOrName) -> Column:
     """Aggregate: the sum of the finite amounts as a double, 0 if there are none."""
     ticks, rest = split_amount(amount)

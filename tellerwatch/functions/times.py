@@ -55,11 +55,6 @@ def utc_date(instant: ColumnOrName) -> Column:
     return F.date_from_unix_date(bucket_number(instant, DAY).cast("int"))
 
 
-def end_of_day(date: ColumnOrName) -> Column:
-    """The UTC midnight that ends a date."""
-    return F.timestamp_micros((F.unix_date(date) + 1) * DAY)
-
-
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Whole seconds from `start` to `end`, each floored to its second first."""
     return F.unix_seconds(end) - F.unix_seconds(start)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerwatch.frames import not_null, unfold
-from tellerwatch.functions import ColumnOrName, named
+from tellerwatch.functions import named
 from tellerwatch.functions.money import join_amount, split_amount, sum_finite
 from tellerwatch.functions.rules import FAILED, failed_flag, has_status
 from tellerwatch.functions.times import SECOND, floor_time, shift_time
@@ -49,25 +49,18 @@ def feature_aggregates() -> list[Column]:
     ]
 
 
-def feature_sums(parts: Sequence[ColumnOrName]) -> list[Column]:
-    """Aggregates that add up the count, amount and failures of a group's `parts`."""
-    count, amount, failures = parts
-    return [F.sum(count), sum_finite(amount), F.sum(failures)]
-
-
 def merged_features() -> list[Column]:
     """The three features of a group, from the features of its parts."""
-    return [total.alias(name) for name, total in zip(FEATURES, feature_sums(FEATURES), strict=True)]
+    return [F.sum(COUNT).alias(COUNT), sum_finite(AMOUNT).alias(AMOUNT), F.sum(FAILURES).alias(FAILURES)]
 
 
-def feature_parts(prefix: str, where: Column | None = None) -> dict[str, Column]:
-    """Four plain sums, over the rows that meet `where`, that make up the features.
+def feature_parts(prefix: str) -> dict[str, Column]:
+    """Four plain sums that make up the features, named `<prefix>_<part>`.
 
     Unlike the features, each is a single aggregate, so it works over a window and adds up exactly.
     """
     terms = (F.lit(1), *split_amount("transaction_amount"), failed_flag())
-    sums = (F.sum(term if where is None else F.when(where, term)) for term in terms)
-    return {f"{prefix}_{part}": total for part, total in zip(PARTS, sums, strict=True)}
+    return {f"{prefix}_{part}": F.sum(term) for part, term in zip(PARTS, terms, strict=True)}
 
 
 def features_from_parts(prefix: str) -> list[Column]:

@@ -18,7 +18,7 @@ from tellerwatch.sources.warehouse import batch_budget, read_table, stream_table
 from tellerwatch.storage import files
 from tellerwatch.storage.tables import Table
 from tellerwatch.storage.workspace import new_folder, scratch_folder
-from tellerwatch.streaming import dashboard, hygiene, learning, matching, watchlist, windows
+from tellerwatch.streaming import alerting, dashboard, hygiene, learning, matching, rollover, watchlist, windows
 from tellerwatch.streaming.runner import Run, supervise
 
 _MIN_DELIVERIES = 3
@@ -77,19 +77,19 @@ def stream_closed_window_scores(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_whole_window_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts from whole windows, which neither micro-batch borders nor late rows can hide."""
     model = newest_model(spark, data_dir)
-    alerts = windows.window_alerts_table(spark, new_folder(spark, "alerts"))
+    alerts = alerting.window_alerts_table(spark, new_folder(spark, "alerts"))
     feed = _Source("txn_feed", "feed_seq", SCORED_FIELDS)
-    _replay(spark, data_dir, [feed], partial(windows.start_whole_window_alerts, model=model, alerts=alerts))
+    _replay(spark, data_dir, [feed], partial(alerting.start_whole_window_alerts, model=model, alerts=alerts))
     return alerts.read()
 
 
 def stream_model_rollover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each window with the model then in service, and account for each version's verdicts."""
-    verdicts = windows.window_verdicts_table(spark, new_folder(spark, "verdicts"))
+    verdicts = rollover.window_verdicts_table(spark, new_folder(spark, "verdicts"))
     models = partial(all_models, spark, data_dir)
-    start = partial(windows.start_versioned_scoring, load_models=models, verdicts=verdicts)
+    start = partial(rollover.start_versioned_scoring, load_models=models, verdicts=verdicts)
     _drain(stream_table(spark, data_dir, "txn_feed"), start)
-    return windows.verdicts_by_version(verdicts.read())
+    return rollover.verdicts_by_version(verdicts.read())
 
 
 def stream_late_row_routing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,11 +51,11 @@ class Table:
         """Add rows, in place of any that an earlier attempt at the same label added."""
         if label == SNAPSHOT or not re.fullmatch(r"[\w.-]+", label):
             raise ValueError(f"a label must be usable in a folder name and must not be {SNAPSHOT!r}, got {label!r}")
-        return self._write(rows, label, self._next_number())
+        return self._write(rows, label, self.writes() + 1)
 
     def replace(self, rows: DataFrame) -> Commit:
         """Make `rows` the whole table. They may be computed from the table itself."""
-        return self._write(rows, SNAPSHOT, self._next_number())
+        return self._write(rows, SNAPSHOT, self.writes() + 1)
 
     def read(self, without: str | None = None) -> DataFrame:
         """The table's rows, optionally as if nothing had been written under the label `without`."""
@@ -81,6 +81,10 @@ class Table:
         found = (Commit(int(name["number"]), name["label"], f"{self.path}/{name['folder']}") for name in markers)
         return sorted(found, key=lambda commit: (commit.number, commit.label == SNAPSHOT))
 
+    def writes(self) -> int:
+        """How many appends and replacements there have been, including those compacted since."""
+        return max((commit.number for commit in self.commits()), default=0)
+
     def partitions(self, commit: Commit | None = None) -> list[str]:
         """The values of the first partition column in the table or in one write, from the folder names."""
         values = set()
@@ -97,9 +101,6 @@ class Table:
             by_label[commit.label] = commit
         return sorted(by_label.values(), key=lambda commit: commit.number)
 
-    def _next_number(self) -> int:
-        return 1 + max((commit.number for commit in self.commits()), default=0)
-
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         stored = record(self.schema, commit_number=LONG)
         if not commits:

@@ -12,7 +12,7 @@ from tellerwatch.streaming.runner import Run
 
 def seed_archive(tables: ServiceTables, transactions: DataFrame) -> None:
     """Create the archive from already archived transactions, unless it exists. Any message outranks them."""
-    if not tables.archive.commits():
+    if not tables.archive.writes():
         tables.archive.replace(transactions.withColumn("msg_offset", F.lit(None).cast("long")))
 
 

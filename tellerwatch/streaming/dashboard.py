@@ -26,4 +26,4 @@ def read_summary(spark: SparkSession, path: str) -> DataFrame:
     """The stored summary; all zeros until the first metrics row has arrived."""
     blank = kpi.summary(local_frame(spark, [], METRICS))
     table = Table(spark, path, blank.schema)
-    return table.read() if table.commits() else blank
+    return table.read() if table.writes() else blank

@@ -43,9 +43,9 @@ def rehearse_restart(messages: DataFrame, model: ClusterModel, tables: ServiceTa
                 raise
             crashed_batches = 1
         for expected_writes in (crashed_batches, 0):
-            before = len(tables.metrics.commits())
+            before = tables.metrics.writes()
             supervise(start_daily_scoring(stream, model, tables, run))
-            writes = len(tables.metrics.commits()) - before
+            writes = tables.metrics.writes() - before
             if writes != expected_writes:
                 raise RuntimeError(f"the restarted job wrote {writes} micro-batches instead of {expected_writes}")
 

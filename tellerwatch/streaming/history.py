@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tellerwatch.functions.times import utc_date
 from tellerwatch.operators.skew import HotKeys, find_hot_keys, salted_join
 from tellerwatch.storage.tables import Table
 
@@ -31,19 +32,21 @@ class Arrival:
         """The hot values of a key within those days."""
         return find_hot_keys(self.whole_days(), columns)
 
-    def whole_groups(self, keys: HotKeys, spread_by: str) -> DataFrame:
-        """All rows so far of the groups that the batch touches. No group may span two days."""
-        touched = self.new.select(*keys.columns).distinct()
-        return self.new.unionByName(salted_join(self.earlier, touched, keys, spread_by, how="left_semi"))
+    def whole_groups(self, columns: Sequence[str], spread_by: str) -> DataFrame:
+        """All rows so far of the groups of `columns` that the batch touches. No group may span two days."""
+        touched = self.new.select(*columns).distinct()
+        earlier = salted_join(self.earlier, touched, find_hot_keys(self.earlier, columns), spread_by, how="left_semi")
+        return self.new.unionByName(earlier)
 
 
-def remember(rows: DataFrame, label: str, path: str, day: str) -> Arrival:
-    """Add a micro-batch's rows to the history at `path`, by their date column `day`, which is never null.
+def remember(rows: DataFrame, label: str, path: str, time: str) -> Arrival:
+    """Add a micro-batch's rows to the history at `path`, with the UTC `day` of their `time`, which is never null.
 
     The write also cuts the lineage, so the batch is decoded once however often it is used.
     """
-    table = Table(rows.sparkSession, path, rows.schema, partition_by=[day])
-    commit = table.append(rows, label)
-    earlier = table.read(without=label).where(F.col(day).cast("string").isin(table.partitions(commit)))
+    dated = rows.withColumn("day", utc_date(time))
+    table = Table(rows.sparkSession, path, dated.schema, partition_by=["day"])
+    commit = table.append(dated, label)
     new = table.read_commits(commit)
+    earlier = table.read(without=label).where(F.col("day").cast("string").isin(table.partitions(commit)))
     return Arrival(new.withColumn("is_new", F.lit(True)), earlier.withColumn("is_new", F.lit(False)))

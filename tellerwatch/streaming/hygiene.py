@@ -19,6 +19,9 @@ from tellerwatch.streaming.runner import Run
 ROUTES = ("on_time", "late", "untimed")
 ALLOWED_DELAY = 10 * SECOND
 
+# After this many micro-batches it pays to look up a batch's ids among the earlier ones, not to shuffle them all.
+LONG_HISTORY = 8
+
 _BEFORE_ANY_ROW = -(2**63)
 
 
@@ -65,8 +68,9 @@ def start_deduplication(feed: DataFrame, passed: Table, run: Run) -> StreamingQu
 
     def append(batch: DataFrame, label: str) -> None:
         arrived = batch.select("transaction_id", "feed_seq")
-        known = passed.read(without=label).where(has_id()).select("transaction_id")
-        seen = known.join(arrived.select("transaction_id").distinct(), "transaction_id", "left_semi")
+        seen = passed.read(without=label).where(has_id()).select("transaction_id")
+        if passed.writes() >= LONG_HISTORY:
+            seen = seen.join(arrived.select("transaction_id").distinct(), "transaction_id", "left_semi")
         copies = arrived.unionByName(seen.withColumn("feed_seq", F.lit(_BEFORE_ANY_ROW)))
         with staged(find_repeats(copies, "feed_seq")) as repeats:
             passed.append(with_first_copy(batch, "feed_seq", repeats).where(~is_later_copy("feed_seq")), label)

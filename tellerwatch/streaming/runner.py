@@ -1,5 +1,6 @@
 """Start, await and stop streaming queries."""
 
+import hashlib
 import time
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tellerwatch.session import QUERY_SETTINGS, is_local
+from tellerwatch.storage import files
 
 # Takes a micro-batch and a label that is the same when, and only when, that batch is replayed.
 BatchHandler = Callable[[DataFrame, str], None]
@@ -56,6 +58,14 @@ class Run:
         """Where the query keeps a table that is part of its progress rather than of its output."""
         return f"{self.checkpoint}/{name}"
 
+    def pin(self, spark: SparkSession, name: str, value: object) -> None:
+        """Record a value that the query's state depends on, and refuse to resume with any other."""
+        folder, fingerprint = self.state_path(f"pinned-{name}"), hashlib.sha256(repr(value).encode()).hexdigest()
+        if not files.glob(spark, folder, "*"):
+            files.write_text(spark, f"{folder}/{fingerprint}", repr(value))
+        elif not files.exists(spark, f"{folder}/{fingerprint}"):
+            raise ValueError(f"this checkpoint was started with another {name}, which is recorded in {folder}")
+
     def for_each_batch(self, stream: DataFrame, handle: BatchHandler, output_mode: str = "append") -> StreamingQuery:
         """Start a query that passes each micro-batch to `handle`."""
         context = stream.sparkSession.sparkContext

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tellerwatch.functions.times import end_of_day, utc_date
+from tellerwatch.functions.times import DAY, floor_time, shift_time
 from tellerwatch.model import ClusterModel
 from tellerwatch.operators.metrics import Grain, batch_alerts, batch_metrics, id_outcomes
 from tellerwatch.operators.wire import open_messages
@@ -38,11 +38,11 @@ def start_daily_scoring(
     """
 
     def score(batch: DataFrame, label: str) -> None:
-        days = remember(batch, label, run.state_path("messages"), "batch_date").whole_days()
-        _score(days.withColumn("updated_at", end_of_day("batch_date")), model, grain, tables, label)
+        days = remember(batch, label, run.state_path("messages"), "day_start").whole_days()
+        _score(days.withColumn("updated_at", shift_time("day_start", DAY)), model, grain, tables, label)
 
-    rows = open_messages(messages).select("msg_offset", *SCORED_FIELDS, utc_date("received_at").alias("batch_date"))
-    return run.for_each_batch(rows, score)
+    day_start = floor_time("received_at", DAY).alias("day_start")
+    return run.for_each_batch(open_messages(messages).select("msg_offset", day_start, *SCORED_FIELDS), score)
 
 
 def start_live_scoring(

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tellerwatch.frames import not_null
-from tellerwatch.functions import named
 from tellerwatch.functions.rules import BURST_LENGTH
-from tellerwatch.functions.times import MINUTE, floor_time, utc_date
+from tellerwatch.functions.times import MINUTE, floor_time
 from tellerwatch.operators.wire import decode_messages
 from tellerwatch.schemas import LONG, STRING, TIMESTAMP, record
 from tellerwatch.storage.tables import KeyedTable, Table
@@ -37,8 +36,8 @@ def start_watchlist(messages: DataFrame, watchlist: KeyedTable, run: Run, length
     bursts = Table(messages.sparkSession, run.state_path("bursts"), record(_MINUTE, ids=LONG))
 
     def update(batch: DataFrame, label: str) -> None:
-        arrival = remember(batch, label, run.state_path("sightings"), "event_date")
-        sightings = arrival.whole_groups(arrival.hot_keys(_MINUTE.names), spread_by="msg_offset")
+        arrival = remember(batch, label, run.state_path("sightings"), "minute")
+        sightings = arrival.whole_groups(_MINUTE.names, spread_by="msg_offset")
         counted = sightings.groupBy(*_MINUTE.names).agg(F.count_distinct("transaction_id").alias("ids"))
         found = bursts.read_commits(bursts.append(counted.where(F.col("ids") >= length), label))
         # A recounted minute is stored again with a count that can only have grown.
@@ -51,6 +50,6 @@ def start_watchlist(messages: DataFrame, watchlist: KeyedTable, run: Run, length
         )
         watchlist.upsert(senders, label)
 
-    times = named(minute=floor_time("transaction_timestamp", MINUTE), event_date=utc_date("transaction_timestamp"))
+    minute = floor_time("transaction_timestamp", MINUTE).alias("minute")
     timed = not_null(decode_messages(messages), "transaction_timestamp")
-    return run.for_each_batch(timed.select("msg_offset", "transaction_id", "sender_account", *times), update)
+    return run.for_each_batch(timed.select("msg_offset", "transaction_id", "sender_account", minute), update)

@@ -1,38 +1,25 @@
-"""Sender windows that reach across micro-batches."""
+"""Sliding sender windows that reach across micro-batches, in two ways.
 
-from collections.abc import Callable, Sequence
+`closed_windows` keeps open windows in Spark's state store and gives up on late rows.
+`touched_windows` keeps all windows on shared storage and takes a row however late it comes.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tellerwatch.frames import not_null
-from tellerwatch.functions import named
-from tellerwatch.functions.times import utc_date
+from tellerwatch.frames import join_null_safe, not_null
+from tellerwatch.functions.money import add_amounts
 from tellerwatch.model import ClusterModel
 from tellerwatch.operators import features
-from tellerwatch.operators.skew import HotKeys, find_hot_keys, salted_join
-from tellerwatch.schemas import (
-    BOOLEAN,
-    DOUBLE,
-    FEATURES,
-    LONG,
-    SCORED_FIELDS,
-    STRING,
-    TIMESTAMP,
-    WINDOWED_FIELDS,
-    record,
-)
-from tellerwatch.storage.tables import KeyedTable, Table
-from tellerwatch.storage.workspace import staged
-from tellerwatch.streaming.history import Arrival, remember
+from tellerwatch.schemas import DOUBLE, FEATURES, LONG, STRING, TIMESTAMP, record
+from tellerwatch.streaming.history import remember
 from tellerwatch.streaming.runner import Run
 
 WATERMARK = "10 seconds"
 
-_WINDOW = record(window_start=TIMESTAMP, sender_account=STRING)
-_MEMBER = record(_WINDOW, transaction_id=STRING, feed_seq=LONG)
-
+WINDOW = record(window_start=TIMESTAMP, sender_account=STRING)
+FEATURES_BEFORE = tuple(f"{name}_before" for name in FEATURES)
 CLOSED_WINDOW = record(
     sender_account=STRING,
     window_start=TIMESTAMP,
@@ -60,97 +47,21 @@ def start_closed_windows(
     return run.append_files(windows.withColumn("prediction", model.predict()) if model else windows, path)
 
 
-def _remember_windows(rows: DataFrame, label: str, path: str) -> Arrival:
-    return remember(rows.withColumn("window_date", utc_date("window_start")), label, path, "window_date")
-
-
-def _touched_windows(batch: DataFrame, label: str, run: Run) -> DataFrame:
-    """The features that each micro-batch so far gave the windows that this one touches; its own are `is_new`."""
-    parts = _remember_windows(features.window_features(batch, features.SLIDING), label, run.state_path("windows"))
-    # A window has one part per micro-batch however busy it is, so none is hot.
-    return parts.whole_groups(HotKeys(tuple(_WINDOW.names)), spread_by=features.COUNT)
-
-
-def window_alerts_table(spark: SparkSession, path: str) -> KeyedTable:
-    """Per alerted id, the number of its fraud windows and the start of the first."""
-    schema = record(transaction_id=STRING, fraud_windows=LONG, first_fraud_window=TIMESTAMP)
-    return KeyedTable(spark, path, schema, keys=["transaction_id"], keep="fraud_windows > 0")
-
-
-def _fraud_now_or_before(parts: DataFrame, model: ClusterModel) -> DataFrame:
-    """The touched windows that are fraud `now` or were `before` this micro-batch, both as 1 or 0."""
-    earlier = [F.when(~F.col("is_new"), F.col(name)) for name in FEATURES]
-    now, before = (F.zeroifnull(model.predict(features.feature_sums(some))) for some in (FEATURES, earlier))
-    return parts.groupBy(*_WINDOW.names).agg(*named(now=now, before=before)).where("now + before > 0")
-
-
-def _flag_changes(members: Arrival, verdicts: DataFrame) -> DataFrame:
-    """The members of windows that this micro-batch flags (`change` 1) or clears (`change` -1)."""
-    judged = salted_join(members.whole_days(), verdicts, members.hot_keys(_WINDOW.names), spread_by="feed_seq")
-    return judged.withColumn("change", F.expr("bigint(now - if(is_new, 0, before))")).where("change <> 0")
-
-
-def _standing_alerts(flags: DataFrame, ids: DataFrame) -> DataFrame:
-    """The alert rows of some `ids`, from the log of all flag changes."""
-    concerned = salted_join(flags, ids, find_hot_keys(flags, ["transaction_id"]), spread_by="feed_seq", how="left_semi")
-    windows = concerned.groupBy("transaction_id", *_WINDOW.names).agg((F.sum("change") > 0).alias("is_flagged"))
-    return windows.groupBy("transaction_id").agg(
-        F.count_if("is_flagged").alias("fraud_windows"),
-        F.min(F.when(F.col("is_flagged"), F.col("window_start"))).alias("first_fraud_window"),
-    )
-
-
-def start_whole_window_alerts(feed: DataFrame, model: ClusterModel, alerts: KeyedTable, run: Run) -> StreamingQuery:
-    """Keep `alerts` equal to what scoring all rows so far would give, wherever the batch borders fall.
+def touched_windows(batch: DataFrame, label: str, run: Run) -> DataFrame:
+    """Remember a micro-batch, and return the windows that it touches with their features over all rows so far.
 
-    A batch rescores only the windows that it touches, and rewrites only the ids whose flags
-    changed. A late row can thus raise or withdraw the alerts of earlier members.
+    `FEATURES_BEFORE` are those without this micro-batch, and null for a window that it opens.
     """
-    flags = Table(feed.sparkSession, run.state_path("flags"), record(_MEMBER, change=LONG))
-
-    def update(batch: DataFrame, label: str) -> None:
-        joining = features.assign_windows(not_null(batch, "transaction_id"), features.SLIDING)
-        members = _remember_windows(joining.select(*_MEMBER.names), label, run.state_path("members"))
-        with staged(_fraud_now_or_before(_touched_windows(batch, label, run), model)) as verdicts:
-            changes = flags.read_commits(flags.append(_flag_changes(members, verdicts), label))
-        alerts.upsert(_standing_alerts(flags.read(), changes.select("transaction_id").distinct()), label)
-
-    return run.for_each_batch(feed.select("feed_seq", *SCORED_FIELDS), update)
-
-
-def window_verdicts_table(spark: SparkSession, path: str) -> KeyedTable:
-    """Per sender and window, the model version that judged it and its verdict."""
-    return KeyedTable(spark, path, record(_WINDOW, model_version=LONG, is_fraud=BOOLEAN), keys=_WINDOW.names)
-
-
-def with_model_in_service(windows: DataFrame, models: Sequence[ClusterModel]) -> DataFrame:
-    """Add the `model_version` last deployed when each window started, and whether by it the window `is_fraud`."""
-    version, is_fraud = F.when(F.lit(False), F.lit(None).cast("long")), F.when(F.lit(False), False)
-    for model in sorted(models, key=lambda model: (model.deployed_at, model.version), reverse=True):
-        in_service = F.col("window_start") >= F.lit(model.deployed_at)
-        version, is_fraud = version.when(in_service, model.version), is_fraud.when(in_service, model.flags())
-    return windows.withColumns({"model_version": version, "is_fraud": is_fraud.otherwise(False)})
-
-
-def start_versioned_scoring(
-    transactions: DataFrame, load_models: Callable[[], Sequence[ClusterModel]], verdicts: KeyedTable, run: Run
-) -> StreamingQuery:
-    """Keep a verdict for every whole window, by the model that was in service when the window started.
-
-    Models are loaded again for each micro-batch, so a new version takes over without a restart.
-    """
-
-    def update(batch: DataFrame, label: str) -> None:
-        windows = _touched_windows(batch, label, run).groupBy(*_WINDOW.names).agg(*features.merged_features())
-        verdicts.upsert(with_model_in_service(windows, load_models()), label)
-
-    return run.for_each_batch(transactions.select(*WINDOWED_FIELDS), update)
-
-
-def verdicts_by_version(verdicts: DataFrame) -> DataFrame:
-    """Per model version, the windows it judged, those it found to be fraud, and their different senders."""
-    return verdicts.groupBy("model_version").agg(
-        F.count("*").alias("windows_seen"),
-        F.count_if("is_fraud").alias("fraud_windows"),
-        F.count_distinct(F.when(F.col("is_fraud"), F.col("sender_account"))).alias("fraud_senders"),
+    own_parts = features.window_features(batch, features.SLIDING)
+    parts = remember(own_parts, label, run.state_path("windows"), "window_start")
+    # A window has one part per micro-batch however busy it is, so these joins have no hot keys.
+    continued = join_null_safe(parts.earlier, parts.new.select(*WINDOW.names), WINDOW.names, "left_semi")
+    before = continued.groupBy(*WINDOW.names).agg(*features.merged_features()).toDF(*WINDOW.names, *FEATURES_BEFORE)
+    count, amount, failures = map(F.zeroifnull, FEATURES_BEFORE)
+    return join_null_safe(parts.new.select(*WINDOW.names, *FEATURES), before, WINDOW.names, "left").withColumns(
+        {
+            features.COUNT: F.col(features.COUNT) + count,
+            features.AMOUNT: add_amounts(features.AMOUNT, amount),
+            features.FAILURES: F.col(features.FAILURES) + failures,
+        }
     )

@@ -78,7 +78,7 @@ def test_a_day_that_arrives_in_pieces_is_still_one_batch(topic, tables, run):
     assert_same_rows(tables.alerts.read(), [("t1", at(DAY)), ("t3", at(DAY)), ("t2", at(2 * DAY))])
     counts = tables.metrics.read().select("updated_at", "messages", "fraud_ids")
     assert_same_rows(counts, [(at(DAY), 2, 2), (at(2 * DAY), 1, 1), (at(3 * DAY), 1, 0)])
-    assert len(tables.metrics.commits()) == 2
+    assert tables.metrics.writes() == 2
 
 
 def test_a_standing_query_scores_what_arrives_and_a_replay_replaces_its_batch(topic, tables, run):
@@ -87,8 +87,8 @@ def test_a_standing_query_scores_what_arrives_and_a_replay_replaces_its_batch(to
     query = scorer.start_live_scoring(topic.stream(), MODEL, tables, standing)
     query.processAllAvailable()
     topic.deliver(messages(payment(2, 500, 7_000.0), payment(3, 900)))
-    supervise(query, until=lambda: len(tables.alerts.commits()) == 2)
-    assert len(tables.metrics.commits()) == 2
+    supervise(query, until=lambda: tables.alerts.writes() == 2)
+    assert tables.metrics.writes() == 2
     forget_last_commit(standing)
     query = scorer.start_live_scoring(topic.stream(), MODEL, tables, standing)
     supervise(query, until=lambda: has_caught_up(query))
@@ -96,7 +96,7 @@ def test_a_standing_query_scores_what_arrives_and_a_replay_replaces_its_batch(to
     assert started < first["updated_at"] < second["updated_at"] < datetime.now(UTC)
     assert dict(rows_of(tables.alerts.read())) == {"t1": first["updated_at"], "t2": second["updated_at"]}
     assert second["total_detection_time"] == int((second["updated_at"] - at(500)).total_seconds())
-    assert (second["total_transactions_count"], len(tables.metrics.commits())) == (2, 3)
+    assert (second["total_transactions_count"], tables.metrics.writes()) == (2, 3)
 
 
 def test_both_consumers_stop_when_one_fails_and_each_can_resume_alone(spark, topic, tables, tmp_path):

@@ -17,7 +17,7 @@ from tellerwatch.schemas import CENTRE, FEATURES, FEED, LONG, SCALES, record
 from tellerwatch.sources.replay import replay
 from tellerwatch.sources.warehouse import TABLES, read_table
 from tellerwatch.storage.tables import Table
-from tellerwatch.streaming import dashboard, hygiene, learning, matching, watchlist, windows
+from tellerwatch.streaming import alerting, dashboard, hygiene, learning, matching, rollover, runner, watchlist, windows
 from tellerwatch.streaming.runner import supervise
 from tests import brute_force
 from tests.support import (
@@ -77,7 +77,9 @@ def test_routing(spark, tmp_path, run, run_with_a_crash, expected):
     assert_same_rows(hygiene.route_totals(tables), expected("stream_late_row_routing"))
 
 
-def test_deduplication(spark, tmp_path, run, run_with_a_crash, expected):
+@pytest.mark.parametrize("long_history", [1, hygiene.LONG_HISTORY])
+def test_deduplication(spark, tmp_path, run, run_with_a_crash, expected, monkeypatch, long_history):
+    monkeypatch.setattr(hygiene, "LONG_HISTORY", long_history)
     passed = Table(spark, str(tmp_path / "passed"), FEED)
     run_with_a_crash("txn_feed", lambda stream: hygiene.start_deduplication(stream, passed, run), in_order=True)
     assert_same_rows(passed.read(), expected("stream_deduplicate"))
@@ -96,43 +98,57 @@ def test_watch_list(spark, tmp_path, run, run_with_a_crash, expected):
 
 
 def test_whole_window_alerts(spark, awkward_dir, tmp_path, run, run_with_a_crash, expected):
-    model, alerts = newest_model(spark, awkward_dir), windows.window_alerts_table(spark, str(tmp_path / "alerts"))
-    run_with_a_crash("txn_feed", lambda stream: windows.start_whole_window_alerts(stream, model, alerts, run))
+    model, alerts = newest_model(spark, awkward_dir), alerting.window_alerts_table(spark, str(tmp_path / "alerts"))
+    run_with_a_crash("txn_feed", lambda stream: alerting.start_whole_window_alerts(stream, model, alerts, run))
     assert_same_rows(alerts.read(), expected("stream_whole_window_alerts"))
 
 
 def test_versioned_scoring(spark, awkward_dir, tmp_path, run, run_with_a_crash, expected):
-    models, verdicts = all_models(spark, awkward_dir), windows.window_verdicts_table(spark, str(tmp_path / "verdicts"))
-    run_with_a_crash("txn_feed", lambda stream: windows.start_versioned_scoring(stream, lambda: models, verdicts, run))
-    assert_same_rows(windows.verdicts_by_version(verdicts.read()), expected("stream_model_rollover"))
+    models, verdicts = all_models(spark, awkward_dir), rollover.window_verdicts_table(spark, str(tmp_path / "verdicts"))
+    run_with_a_crash("txn_feed", lambda stream: rollover.start_versioned_scoring(stream, lambda: models, verdicts, run))
+    assert_same_rows(rollover.verdicts_by_version(verdicts.read()), expected("stream_model_rollover"))
 
 
 def test_a_late_row_raises_or_withdraws_the_alerts_of_earlier_members(spark, tmp_path, inbox, run):
-    alerts = windows.window_alerts_table(spark, str(tmp_path / "alerts"))
+    alerts = alerting.window_alerts_table(spark, str(tmp_path / "alerts"))
     inbox.deliver([payment(1, 1, 2_000.0, "rising"), payment(2, 1, 6_000.0, "refunded")])
-    supervise(windows.start_whole_window_alerts(inbox.stream(), MODEL, alerts, run))
+    supervise(alerting.start_whole_window_alerts(inbox.stream(), MODEL, alerts, run))
     assert rows_of(alerts.read()) == [("t2", 2, at(-30))]
     inbox.deliver([payment(3, 40, 2_000.0, "rising", txn=None), payment(4, 2, -6_000.0, "refunded")])
-    supervise(windows.start_whole_window_alerts(inbox.stream(), MODEL, alerts, run))
+    supervise(alerting.start_whole_window_alerts(inbox.stream(), MODEL, alerts, run))
     assert rows_of(alerts.read()) == [("t1", 1, at(0))]
 
 
+def test_alerts_from_one_model_cannot_be_continued_with_another(spark, tmp_path, inbox, run):
+    alerts = alerting.window_alerts_table(spark, str(tmp_path / "alerts"))
+    supervise(alerting.start_whole_window_alerts(inbox.stream(), MODEL, alerts, run))
+    with pytest.raises(ValueError, match="another model"):
+        alerting.start_whole_window_alerts(inbox.stream(), replace(MODEL, scales=(1.0, 2.0, 1.0)), alerts, run)
+
+
 def test_a_new_model_takes_over_while_the_query_runs(spark, tmp_path, inbox, run):
     models = [replace(MODEL, version=1, deployed_at=at(0))]
-    verdicts = windows.window_verdicts_table(spark, str(tmp_path / "verdicts"))
+    verdicts = rollover.window_verdicts_table(spark, str(tmp_path / "verdicts"))
     inbox.deliver([payment(1, 1, 6_000.0)])
-    query = windows.start_versioned_scoring(inbox.stream(), lambda: models, verdicts, replace(run, interval="1 second"))
+    standing = replace(run, interval="1 second")
+    query = rollover.start_versioned_scoring(inbox.stream(), lambda: models, verdicts, standing)
     try:
         query.processAllAvailable()
         models.append(replace(MODEL, scales=(1.0, 100.0, 1.0), version=2, deployed_at=at(600)))
         inbox.deliver([payment(2, 601, 6_000.0)])
     finally:
-        supervise(query, until=lambda: len(verdicts.commits()) == len(models))
+        supervise(query, until=lambda: verdicts.writes() == len(models))
     judged = [(at(-30), None, False), (at(0), 1, True), (at(570), 1, True), (at(600), 2, False)]
     assert_same_rows(verdicts.read().drop("sender_account"), judged)
 
 
-def test_a_window_is_emitted_once_when_it_closes_and_then_forgotten(spark, tmp_path, inbox, run):
+@pytest.fixture(params=["one machine", "cluster"])
+def uses_rocksdb(request, monkeypatch):
+    monkeypatch.setattr(runner, "is_local", lambda session: request.param == "one machine")
+    return request.param == "cluster"
+
+
+def test_a_window_is_emitted_once_when_it_closes_and_then_forgotten(spark, tmp_path, inbox, run, uses_rocksdb):
     path = str(tmp_path / "closed")
     within_allowance, too_late = payment(3, 25, 2.0), payment(5, 26, 4.0)
     for delivery in ([payment(1, 20, 1.0), payment(2, 34, 8.0, "b")], [within_allowance, payment(4, 500)], [too_late]):
@@ -141,10 +157,12 @@ def test_a_window_is_emitted_once_when_it_closes_and_then_forgotten(spark, tmp_p
         supervise(query)
     closed = spark.read.parquet(path).select("sender_account", "window_start", "window_total_amount")
     assert_same_rows(closed, [("a", at(-30), 3.0), ("a", at(0), 3.0), ("b", at(0), 8.0), ("b", at(30), 8.0)])
-    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 2
+    (state,) = query.lastProgress["stateOperators"]
+    assert state["numRowsTotal"] == 2
+    assert ("rocksdbPutCount" in state["customMetrics"]) == uses_rocksdb
 
 
-def test_matching_waits_for_the_slower_stream_and_then_releases_its_state(spark, tmp_path, run):
+def test_matching_waits_for_the_slower_stream_and_then_releases_its_state(spark, tmp_path, run, uses_rocksdb):
     alerts, paid = (Inbox(spark, tmp_path / name, TABLES[name]) for name in ("alert_log", "txn_archive"))
     path = str(tmp_path / "matches")
 
