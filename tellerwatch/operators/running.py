@@ -14,6 +14,7 @@ from tellerwatch.operators.skew import find_hot_keys, parallelism, salted_join
 
 MAX_BLOCKS = 20_000
 
+_SAMPLES_PER_BLOCK = 200
 _SLICES_PER_SPAN = 1_000
 
 
@@ -37,10 +38,12 @@ def in_blocks(rows: DataFrame, order: ColumnOrName, count: int, name: str) -> Da
     """Add the column `name`, which numbers up to `count` ranges of `order` of about equal size; nulls go first.
 
     Unlike those of a range partitioning, the borders are fixed here, so every use of the result agrees.
+    They come from a sample of bounded size, since one task merges the quantile summaries of all others.
     """
     lowest, highest = float("-inf"), float("inf")
     placed = rows.withColumn("_position", as_column(order).cast("double"))
-    borders = placed.approxQuantile("_position", [index / count for index in range(1, count)], 0.1 / count)
+    sample = placed.sample(min(1.0, _SAMPLES_PER_BLOCK * count / max(rows.count(), 1)), seed=1)
+    borders = sample.approxQuantile("_position", [index / count for index in range(1, count)], 0.1 / count)
     ranges = Bucketizer(splits=[lowest, *sorted(set(borders or [0.0])), highest], inputCol="_position", outputCol=name)
     return ranges.transform(placed.fillna(lowest, ["_position"])).select(*rows.columns, F.col(name).cast("int"))
 
@@ -136,7 +139,7 @@ def trailing_totals(
     crowded = find_hot_keys(probe, [key], within=floor_div("_at", span))
     is_crowded = crowded.is_hot()
     totals = _sweep(timed.where(~is_crowded), key, folds, span, include_now, width=span)
-    if crowded.hashes:
+    if crowded:
         crowd, ties = timed.where(is_crowded), find_hot_keys(probe.where(is_crowded), ["_at", key])
         instants = _sweep_instants(crowd, key, folds, span, include_now)
         totals = totals.unionByName(salted_join(crowd.drop(*folds), instants, ties, spread_by))

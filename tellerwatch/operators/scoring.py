@@ -153,13 +153,13 @@ def join_predictions(transactions: DataFrame, model: ClusterModel, row_id: str)
     predictions = not_null(scored, "transaction_id").select(
         "transaction_id", F.col(row_id).alias("member_seq"), each_window()
     )
-    details = not_null(transactions, "transaction_id").select(
-        row_id, "transaction_id", "transaction_amount", failed_flag().alias("is_failed_transaction")
-    )
+    shown = ("transaction_id", "transaction_amount", "is_failed_transaction")
+    flagged = not_null(transactions, "transaction_id").withColumn("is_failed_transaction", failed_flag())
+    details = flagged.select(row_id, *shown)
     ids = find_hot_keys(details, ["transaction_id"], hot_rows=_HOT_COPIES)
     # A broadcast would leave all pairs of a hot id to the few tasks that read its rows.
-    joined = salted_join(details, predictions.hint("merge") if ids.hashes else predictions, ids, spread_by=row_id)
-    return joined.select(row_id, "member_seq", "window_start", *details.columns[1:], "prediction")
+    joined = salted_join(details, predictions.hint("merge") if ids else predictions, ids, spread_by=row_id)
+    return joined.select(row_id, "member_seq", "window_start", *shown, "prediction")
 
 
 def review_queue(transactions: DataFrame, model: ClusterModel, senders_per_day: int = 100) -> DataFrame:

@@ -12,6 +12,7 @@ from tellerwatch.functions.ratios import sum_or_zero
 from tellerwatch.functions.rules import type_group
 from tellerwatch.functions.times import seconds_between, utc_date
 from tellerwatch.operators.alerts import latest_alerts
+from tellerwatch.operators.skew import parallelism
 
 AMOUNT_QUANTILES = {"p50": 0.5, "p90": 0.9, "p97": 0.97, "p99": 0.99}
 LATENCY_QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
@@ -27,6 +28,11 @@ _FREQUENCY_ERROR = 0.00022
 _MERGE_FAN_IN = 256
 
 
+def _in_few_parts(rows: DataFrame) -> DataFrame:
+    """Every partition hands on sketches of its own, so a huge table is read in no more parts than there are tasks."""
+    return rows.coalesce(parallelism(rows.sparkSession))
+
+
 def active_accounts(transactions: DataFrame) -> DataFrame:
     """Estimated distinct senders, receivers and ids per event date and, from the same sketches, over 'all'."""
     sources = {"senders": "sender_account", "receivers": "receiver_account", "transaction_ids": "transaction_id"}
@@ -36,7 +42,7 @@ def active_accounts(transactions: DataFrame) -> DataFrame:
         for name, source in sources.items()
     }
     days = (
-        not_null(transactions, "transaction_timestamp")
+        _in_few_parts(not_null(transactions, "transaction_timestamp"))
         .groupBy(utc_date("transaction_timestamp").alias("date"))
         .agg(*named(row_count=F.count("*"), **sketches))
         .withColumn("period_label", F.col("date").cast("string"))
@@ -52,7 +58,8 @@ def _quantiles(value: str, shares: Mapping[str, float]) -> list[Column]:
 
 def amount_quantiles(transactions: DataFrame, shares: Mapping[str, float] = AMOUNT_QUANTILES) -> DataFrame:
     """Estimated percentiles of the finite amounts of each type."""
-    types = transactions.where(is_finite("transaction_amount")).groupBy(type_group().alias("type_group"))
+    finite = _in_few_parts(transactions.where(is_finite("transaction_amount")))
+    types = finite.groupBy(type_group().alias("type_group"))
     exact = named(amounts=F.count("*"), max_amount=F.max("transaction_amount"))
     return types.agg(*exact, *_quantiles("transaction_amount", shares))
 

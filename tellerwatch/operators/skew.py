@@ -5,8 +5,10 @@ aggregate or that feeds one. These operators therefore find the hot keys themsel
 The sample only decides which way a row takes; every row is processed and results are exact.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+import math
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,7 @@ MAX_HOT_KEYS = 4_096
 
 _DEFAULT_HOT_ROWS = 20_000
 _SAMPLES_OF_A_HOT_KEY = 20
+_SALTS_PER_TASK = 4
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -33,17 +36,33 @@ def parallelism(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Key columns with the hashes of their hot values. A cold value that shares a hash is merely treated as hot."""
+    """Key columns, and for the hash of each hot value its share of all hot rows; false if there are none.
+
+    A cold value that happens to have such a hash is merely treated as hot.
+    """
 
     columns: tuple[str, ...]
-    hashes: tuple[int, ...] = ()
+    shares: Mapping[int, float] = field(default_factory=dict)
+
+    def __bool__(self) -> bool:
+        return bool(self.shares)
 
     def is_hot(self) -> Column:
         """Whether a row's key is one of the hot ones."""
-        if not self.hashes:
-            return F.lit(False)
+        return self._is_among(self.shares) if self else F.lit(False)
+
+    def salts(self, total: int) -> Column:
+        """How many of about `total` salts a row's key gets: its share, rounded up to a power of two; 1 if cold."""
+        hashes_by_salts = defaultdict(list)
+        for key_hash, share in self.shares.items():
+            hashes_by_salts[2 ** math.ceil(math.log2(max(share * total, 1)))].append(key_hash)
+        choices = (F.when(self._is_among(hashes), salts) for salts, hashes in hashes_by_salts.items())
+        return F.when(self.is_hot(), F.coalesce(*choices)).otherwise(1)
+
+    def _is_among(self, hashes: Iterable[int]) -> Column:
+        # As SQL text, thousands of literals reach Spark in one call instead of one each.
         key = ", ".join(f"`{name}`" for name in self.columns)
-        return F.expr(f"xxhash64({key}) IN ({', '.join(f'{value}L' for value in self.hashes)})")
+        return F.expr(f"xxhash64({key}) IN ({', '.join(f'{value}L' for value in hashes)})")
 
 
 def find_hot_keys(
@@ -58,7 +77,11 @@ def find_hot_keys(
     groups = [F.xxhash64(*keys).alias("key_hash"), *([] if within is None else [within])]
     sizes = rows.sample(fraction, seed=1).groupBy(*groups).count()
     largest = sizes.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-    return HotKeys(tuple(keys), tuple(sorted({row.key_hash for row in largest.collect()})))
+    sampled = Counter()
+    for row in largest.collect():
+        sampled[row["key_hash"]] += row["count"]
+    total = sampled.total()
+    return HotKeys(tuple(keys), {key_hash: count / total for key_hash, count in sampled.items()})
 
 
 def with_group_totals(rows: DataFrame, keys: HotKeys, totals: Mapping[str, Column]) -> DataFrame:
@@ -69,7 +92,7 @@ def with_group_totals(rows: DataFrame, keys: HotKeys, totals: Mapping[str, Colum
     """
     group = per_key(*keys.columns)
     windowed = {name: total.over(group) for name, total in totals.items()}
-    if not keys.hashes:
+    if not keys:
         return rows.withColumns(windowed)
     is_hot = keys.is_hot()
     hot = rows.where(is_hot)
@@ -77,15 +100,18 @@ def with_group_totals(rows: DataFrame, keys: HotKeys, totals: Mapping[str, Colum
     return rows.where(~is_hot).withColumns(windowed).unionByName(join_null_safe(hot, hot_totals, keys.columns))
 
 
-def salted_join(rows: DataFrame, other: DataFrame, keys: HotKeys, spread_by: str, how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, other: DataFrame, keys: HotKeys, spread_by: str, how: str = "inner", total_salts: int | None = None
+) -> DataFrame:
     """An inner, left or semi join, null matching null, that spreads the hot keys of `rows` over all tasks.
 
     A hot row's salt is a hash of `spread_by`, a column that varies within a key, so a retried task
-    salts as before. Only the hot keys' rows of `other` are repeated, once for each salt.
+    salts as before. Only the hot keys' rows of `other` are repeated, once for each salt. All hot keys
+    share `total_salts`, by default a few per task, so `other` does not grow with their number.
     """
-    if not keys.hashes:
+    if not keys:
         return join_null_safe(rows, other, keys.columns, how)
-    salts = F.when(keys.is_hot(), 4 * parallelism(rows.sparkSession)).otherwise(1)
+    salts = keys.salts(total_salts or _SALTS_PER_TASK * parallelism(rows.sparkSession))
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     repeated = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_null_safe(salted, repeated, [*keys.columns, "_salt"], how).drop("_salt")

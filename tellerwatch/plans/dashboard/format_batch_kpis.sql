@@ -1,7 +1,8 @@
 WITH quotients AS (
     SELECT updated_at,
         unnest(['count', 'percent', 'currency', 'duration']) AS kind,
-        unnest([total_transactions_count, fraud_transactions_count, total_fraud_amount, total_detection_time]) AS numerator,
+        unnest([total_transactions_count, fraud_transactions_count, total_fraud_amount, total_detection_time])
+            AS numerator,
         unnest([1, total_transactions_count, fraud_transactions_count, fraud_transactions_count]) AS denominator
     FROM metrics_log
 ),

@@ -8,7 +8,8 @@ quotients AS (
         (4, 'AVG Detection Time', 'between event and alert', 'duration', n_seconds, n_fraud),
         (5, 'Normal Transactions AVG Amount', 'mean normal payment', 'currency', n_normal_amount, n_all - n_fraud),
         (6, 'Fraudulent Transactions AVG Amount', 'mean flagged payment', 'currency', n_fraud_amount, n_fraud),
-        (7, 'Normal Transactions Failure PCT', 'normal payments that failed', 'percent', n_normal_failed, n_all - n_fraud),
+        (7, 'Normal Transactions Failure PCT', 'normal payments that failed',
+            'percent', n_normal_failed, n_all - n_fraud),
         (8, 'Fraudulent Transactions Failure PCT', 'flagged payments that failed', 'percent', n_fraud_failed, n_fraud)
     ) AS cards(card_no, card_title, card_unit, kind, numerator, denominator)
 ),

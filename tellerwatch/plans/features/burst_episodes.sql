@@ -6,7 +6,8 @@ WITH gaps AS (
     WHERE sender_account IS NOT NULL AND transaction_timestamp IS NOT NULL
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (gap > 60000000) OVER (PARTITION BY sender_account ORDER BY transaction_timestamp) AS episode
+    SELECT *,
+        count(*) FILTER (gap > 60000000) OVER (PARTITION BY sender_account ORDER BY transaction_timestamp) AS episode
     FROM gaps
 )
 SELECT sender_account, min(transaction_timestamp) AS started_at, max(transaction_timestamp) AS ended_at,

@@ -1,6 +1,7 @@
 WITH $marked_archive,
 counted AS (
-    SELECT *, count(transaction_timestamp) OVER (PARTITION BY sender_account, floor(epoch_us(transaction_timestamp) / 60e6))
+    SELECT *, count(transaction_timestamp)
+        OVER (PARTITION BY sender_account, floor(epoch_us(transaction_timestamp) / 60e6))
         AS in_minute
     FROM marked
     WHERE sender_account IS NOT NULL

@@ -7,7 +7,8 @@ senders AS (
     GROUP BY ALL
 )
 SELECT event_date,
-    (row_number() OVER (PARTITION BY event_date ORDER BY alerted_amount DESC, alerted DESC, sender_account))::INTEGER AS place,
+    (row_number() OVER (PARTITION BY event_date ORDER BY alerted_amount DESC, alerted DESC, sender_account))::INTEGER
+        AS place,
     sender_account, alerted, alerted_amount, sum(alerted_amount) OVER (PARTITION BY event_date) AS day_alerted_amount
 FROM senders
 QUALIFY place <= 20

@@ -14,7 +14,8 @@ live AS (
     GROUP BY ALL
 ),
 train AS (
-    SELECT feature, avg(value) AS train_mean, stddev_samp(value) AS train_std FROM measures WHERE batch = 'train' GROUP BY ALL
+    SELECT feature, avg(value) AS train_mean, stddev_samp(value) AS train_std
+    FROM measures WHERE batch = 'train' GROUP BY ALL
 )
 SELECT live.*, train_mean, train_std, (live_mean - train_mean) / nullif(train_std, 0) AS mean_shift
 FROM live LEFT JOIN train USING (feature)

@@ -8,8 +8,9 @@ by_model AS (
         sqrt((x - c0_count) ^ 2 + (y - c0_amount) ^ 2 + (z - c0_failed) ^ 2) AS distance_0,
         sqrt((x - c1_count) ^ 2 + (y - c1_amount) ^ 2 + (z - c1_failed) ^ 2) AS distance_1,
         (distance_1 < distance_0)::INTEGER AS prediction,
-        prediction = (c1_count ^ 2 + c1_amount ^ 2 + c1_failed ^ 2 >= c0_count ^ 2 + c0_amount ^ 2 + c0_failed ^ 2)::INTEGER
-            AS in_heavy_cluster
+        prediction = (
+            c1_count ^ 2 + c1_amount ^ 2 + c1_failed ^ 2 >= c0_count ^ 2 + c0_amount ^ 2 + c0_failed ^ 2
+        )::INTEGER AS in_heavy_cluster
     FROM featured, saved_models
 ),
 scored AS (SELECT * FROM by_model WHERE model_version = (SELECT max(model_version) FROM saved_models))

@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tellerwatch.operators.skew import find_hot_keys
 from tellerwatch.plans import all_models, newest_model
 from tellerwatch.schemas import FEED, INT, SCALES, SCORED_FIELDS, TRANSACTION_FIELDS, WINDOWED_FIELDS, record
 from tellerwatch.sources.replay import replay
@@ -127,7 +128,8 @@ def stream_alert_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_folder(spark, "matches")
     alerts = _Source("alert_log", "alert_timestamp", ["transaction_id"])
     paid = _Source("txn_archive", "transaction_timestamp", ["transaction_id", "sender_account", "transaction_amount"])
-    _replay(spark, data_dir, [alerts, paid], partial(matching.start_matching, path=path))
+    hot_ids = find_hot_keys(read_table(spark, data_dir, "alert_log"), ["transaction_id"])
+    _replay(spark, data_dir, [alerts, paid], partial(matching.start_matching, path=path, hot_ids=hot_ids))
     return spark.read.schema(matching.MATCH).parquet(path)
 
 

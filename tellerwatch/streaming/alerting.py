@@ -12,7 +12,7 @@ from tellerwatch.operators.skew import find_hot_keys, salted_join
 from tellerwatch.schemas import LONG, SCORED_FIELDS, STRING, TIMESTAMP, record
 from tellerwatch.storage.tables import KeyedTable, Table
 from tellerwatch.storage.workspace import staged
-from tellerwatch.streaming.history import Arrival, remember
+from tellerwatch.streaming.history import remember
 from tellerwatch.streaming.runner import Run
 from tellerwatch.streaming.windows import FEATURES_BEFORE, WINDOW, touched_windows
 
@@ -31,9 +31,9 @@ def _fraud_now_or_before(windows: DataFrame, model: ClusterModel) -> DataFrame:
     return windows.select(*WINDOW.names, *named(now=model.predict(), before=before)).where("now + before > 0")
 
 
-def _flag_changes(members: Arrival, verdicts: DataFrame) -> DataFrame:
+def _flag_changes(members: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The members of windows that this micro-batch flags (`change` 1) or clears (`change` -1)."""
-    judged = salted_join(members.whole_days(), verdicts, members.hot_keys(WINDOW.names), spread_by="feed_seq")
+    judged = salted_join(members, verdicts, find_hot_keys(members, WINDOW.names), spread_by="feed_seq")
     return judged.withColumn("change", F.expr("bigint(now - if(is_new, 0, before))")).where("change <> 0")
 
 
@@ -59,7 +59,7 @@ def start_whole_window_alerts(feed: DataFrame, model: ClusterModel, alerts: Keye
 
     def update(batch: DataFrame, label: str) -> None:
         joining = assign_windows(not_null(batch, "transaction_id"), SLIDING).select(*_MEMBER.names)
-        members = remember(joining, label, run.state_path("members"), "window_start")
+        members = remember(joining, label, run.state_path("members"), "window_start").whole_days()
         with staged(_fraud_now_or_before(touched_windows(batch, label, run), model)) as verdicts:
             changes = flags.read_commits(flags.append(_flag_changes(members, verdicts), label))
         alerts.upsert(_standing_alerts(flags.read(), changes.select("transaction_id").distinct()), label)

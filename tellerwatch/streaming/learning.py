@@ -84,7 +84,7 @@ def start_centre_updates(
     The latest model is also added to `models_path`, where scoring picks it up.
     """
     spark = feed.sparkSession
-    run.pin(spark, "scaling", model.scales)
+    run.pin(spark, "scales", model.scales)
 
     def update(batch: DataFrame, label: str) -> None:
         parts = _window_parts(batch)

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tellerwatch.frames import not_null
-from tellerwatch.functions.times import DAY, HOUR, SECOND, bucket_number, seconds_between, shift_time
-from tellerwatch.operators.skew import parallelism
+from tellerwatch.functions.times import DAY, seconds_between
+from tellerwatch.operators.skew import HotKeys, salted_join
 from tellerwatch.schemas import ALERT, CENTS, LONG, STRING, record
 from tellerwatch.streaming.runner import Run
 from tellerwatch.streaming.windows import WATERMARK
@@ -16,7 +16,10 @@ SECONDS_BEFORE = 10
 SECONDS_AFTER = 600
 
 MATCH = record(ALERT, sender_account=STRING, transaction_amount=CENTS, detection_seconds=LONG)
+NO_HOT_IDS = HotKeys(("transaction_id",))
 
+# Salts are part of the stored state, so their number must not follow the size of the cluster.
+_SALTS = 1_024
 _TIME = "transaction_timestamp"
 
 
@@ -32,33 +35,31 @@ def _in_time(alerted: str, paid: str) -> Column:
     )
 
 
-def match_alerts(alerts: DataFrame, transactions: DataFrame, watermark: str = WATERMARK) -> DataFrame:
+def match_alerts(
+    alerts: DataFrame, transactions: DataFrame, hot_ids: HotKeys = NO_HOT_IDS, watermark: str = WATERMARK
+) -> DataFrame:
     """One row per different alert that came in time for its transaction.
 
     Each stream may be out of its own time order by `watermark`, and either may run ahead of the
     other by any amount. A row leaves the state once the slower stream has passed all that it could
-    match. The alert's hour is part of the join key, which spreads an id that is alerted over and over.
+    match. The alerts of `hot_ids`, which are alerted over and over, are spread over all tasks.
     """
-    # Streaming deduplication has no map-side step, so a flood of one alert is thinned under a salt first.
-    distinct_alerts = (
-        _with_clock(alerts, "alert_clock", "alert_timestamp", watermark)
-        .withColumn("salt", (F.rand(1) * parallelism(alerts.sparkSession)).cast("int"))
-        .dropDuplicates([*ALERT.names, "alert_clock", "salt"])
-        .dropDuplicates([*ALERT.names, "alert_clock"])
-        .select(*ALERT.names, "alert_clock", bucket_number("alert_timestamp", HOUR).alias("hour"))
-    )
-    reach = (bucket_number(shift_time(_TIME, seconds * SECOND), HOUR) for seconds in (-SECONDS_BEFORE, SECONDS_AFTER))
-    waiting = _with_clock(not_null(transactions, _TIME), "paid_clock", _TIME, watermark).withColumn(
-        "hour", F.explode(F.sequence(*reach))
-    )
-    matched = distinct_alerts.join(waiting, ["transaction_id", "hour"]).where(
-        _in_time("alert_clock", "paid_clock") & _in_time("alert_timestamp", _TIME)
-    )
+    alerts = _with_clock(alerts.select(*ALERT.names), "alert_clock", "alert_timestamp", watermark)
+    if hot_ids:
+        # Streaming deduplication has no map-side step, so a flood of one alert is thinned in random lots first.
+        lot = (F.rand(1) * hot_ids.salts(_SALTS)).cast("int")
+        alerts = alerts.withColumn("lot", lot).dropDuplicates().drop("lot")
+    waiting = _with_clock(not_null(transactions, "transaction_id", _TIME), "paid_clock", _TIME, watermark)
+    joined = salted_join(alerts.dropDuplicates(), waiting, hot_ids, spread_by="alert_timestamp", total_salts=_SALTS)
+    matched = joined.where(_in_time("alert_clock", "paid_clock") & _in_time("alert_timestamp", _TIME))
     return matched.withColumn("detection_seconds", seconds_between(_TIME, "alert_timestamp")).select(*MATCH.names)
 
 
-def start_matching(alerts: DataFrame, transactions: DataFrame, path: str, run: Run) -> StreamingQuery:
-    """Append every match once to the folder `path`."""
+def start_matching(
+    alerts: DataFrame, transactions: DataFrame, path: str, run: Run, hot_ids: HotKeys = NO_HOT_IDS
+) -> StreamingQuery:
+    """Append every match once to the folder `path`. `hot_ids` decide where state lies, so a restart must keep them."""
+    run.pin(alerts.sparkSession, "hot-ids", sorted(hot_ids.shares.items()))
     # An inner join emits nothing when the watermark moves, so eviction can wait for the next rows.
     settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-    return run.append_files(match_alerts(alerts, transactions), path, settings)
+    return run.append_files(match_alerts(alerts, transactions, hot_ids), path, settings)

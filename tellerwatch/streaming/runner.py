@@ -64,7 +64,7 @@ class Run:
         if not files.glob(spark, folder, "*"):
             files.write_text(spark, f"{folder}/{fingerprint}", repr(value))
         elif not files.exists(spark, f"{folder}/{fingerprint}"):
-            raise ValueError(f"this checkpoint was started with another {name}, which is recorded in {folder}")
+            raise ValueError(f"cannot resume: {name} must stay as recorded in {folder}")
 
     def for_each_batch(self, stream: DataFrame, handle: BatchHandler, output_mode: str = "append") -> StreamingQuery:
         """Start a query that passes each micro-batch to `handle`."""

@@ -34,7 +34,7 @@ def largest_share(rows):
 def test_group_totals_do_not_gather_a_hot_key(lopsided):
     keys = skew.find_hot_keys(lopsided, ["key"])
     totals = skew.with_group_totals(lopsided, keys, {"total": F.count("*")})
-    assert len(keys.hashes) == 1
+    assert list(keys.shares.values()) == [1.0]
     assert sorted(rows_of(totals.groupBy("total").count())) == [(ROWS // 3000, ROWS * 2 // 3), (ROWS // 3, ROWS // 3)]
     assert largest_share(totals) < 0.2
 
@@ -49,6 +49,12 @@ def test_a_salted_join_spreads_a_hot_key_that_a_plain_join_gathers(lopsided):
     assert largest_share(plain) > 1 / 3
 
 
+def test_hot_keys_share_the_salts_by_their_size(spark, everything_hot):
+    rows = spark.range(2_000).selectExpr("if(id < 1000, -1, id div 10) AS key").union(spark.sql("SELECT -2"))
+    salts = dict(rows_of(rows.select("key", skew.find_hot_keys(rows, ["key"]).salts(1_000))))
+    assert salts == {-2: 1, -1: 512, **dict.fromkeys(range(100, 200), 8)}
+
+
 def test_running_totals_carry_over_from_block_to_block(spark):
     rng = random.Random(2)
     values = [rng.randrange(-50, 100) for _ in range(500)]

@@ -122,7 +122,7 @@ def test_a_late_row_raises_or_withdraws_the_alerts_of_earlier_members(spark, tmp
 def test_alerts_from_one_model_cannot_be_continued_with_another(spark, tmp_path, inbox, run):
     alerts = alerting.window_alerts_table(spark, str(tmp_path / "alerts"))
     supervise(alerting.start_whole_window_alerts(inbox.stream(), MODEL, alerts, run))
-    with pytest.raises(ValueError, match="another model"):
+    with pytest.raises(ValueError, match="model must stay as recorded"):
         alerting.start_whole_window_alerts(inbox.stream(), replace(MODEL, scales=(1.0, 2.0, 1.0)), alerts, run)
 
 
