@@ -82,14 +82,14 @@ def _sweep(
     slices `between`, given per slice. A copy of each row, moved on by `span`, brings the tail into
     the row's own slice: a backward scan there sums the copies and a forward scan the originals.
     """
-    parts = [
-        rows.withColumn("_role", F.lit("row")),
-        rows.select(key, (F.col("_at") + span).alias("_at"), *folds, F.lit("tail").alias("_role")),
-    ]
+    is_row = F.col("_is_row")
+    carried = {name: F.when(is_row, F.col(name)) for name in rows.columns if name not in (key, "_at", *folds)}
+    swept = rows.withColumn("_is_row", F.explode(F.lit([True, False]))).withColumns(
+        {**carried, "_at": F.col("_at") + F.when(is_row, 0).otherwise(span)}
+    )
     if between is not None:
         last_moment = (F.col("_at") + 1) * width - 1
-        parts.append(between.withColumns({"_at": last_moment, "_role": F.lit("tail")}))
-    is_row = F.col("_role") == "row"
+        swept = union_all(swept, between.withColumns({"_at": last_moment, "_is_row": F.lit(False)}))
     in_slice = per_key(key, "_slice")
     head = in_slice.orderBy("_at").rangeBetween(Window.unboundedPreceding, 0 if include_now else -1)
     tail = in_slice.orderBy(F.desc("_at")).rangeBetween(Window.unboundedPreceding, 0)
@@ -100,8 +100,7 @@ def _sweep(
         )
         for name, fold in folds.items()
     }
-    sliced = union_all(*parts).withColumn("_slice", floor_div("_at", width))
-    return sliced.withColumns(totals).where(is_row).select(*rows.columns)
+    return swept.withColumn("_slice", floor_div("_at", width)).withColumns(totals).where(is_row).select(*rows.columns)
 
 
 def _sweep_instants(rows: DataFrame, key: str, folds: Mapping[str, Fold], span: int, include_now: bool) -> DataFrame:

@@ -25,7 +25,7 @@ def _backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "topic_messages", whole_backlog=True)
 
 
-def _score_backlog(spark: SparkSession, data_dir: str, grain: Grain = Grain.PREDICTIONS) -> ServiceTables:
+def _score_backlog(spark: SparkSession, data_dir: str, grain: Grain) -> ServiceTables:
     model, tables = newest_model(spark, data_dir), _new_tables(spark)
     with scratch_folder(spark, "checkpoint") as checkpoint:
         supervise(scorer.start_daily_scoring(_backlog(spark, data_dir), model, tables, Run(checkpoint), grain))
@@ -43,12 +43,12 @@ def archive_topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the topic in daily batches, and return the alerts table."""
-    return _score_backlog(spark, data_dir).alerts.read()
+    return _score_backlog(spark, data_dir, Grain.PREDICTIONS).alerts.read()
 
 
 def score_stream_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the topic in daily batches, and return each batch's metrics row, counted over predictions."""
-    return _score_backlog(spark, data_dir).metrics.read().select(*METRICS.names)
+    return _score_backlog(spark, data_dir, Grain.PREDICTIONS).metrics.read().select(*METRICS.names)
 
 
 def score_stream_transaction_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

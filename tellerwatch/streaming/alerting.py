@@ -10,13 +10,13 @@ from tellerwatch.model import ClusterModel
 from tellerwatch.operators.features import SLIDING, assign_windows
 from tellerwatch.operators.skew import find_hot_keys, salted_join
 from tellerwatch.schemas import LONG, SCORED_FIELDS, STRING, TIMESTAMP, record
-from tellerwatch.storage.tables import KeyedTable, Table
+from tellerwatch.storage.tables import KeyedTable
 from tellerwatch.storage.workspace import staged
-from tellerwatch.streaming.history import remember
+from tellerwatch.streaming.history import remember, remember_by_day
 from tellerwatch.streaming.runner import Run
 from tellerwatch.streaming.windows import FEATURES_BEFORE, WINDOW, touched_windows
 
-_MEMBER = record(WINDOW, transaction_id=STRING, feed_seq=LONG)
+_MEMBER = (*WINDOW.names, "transaction_id", "feed_seq")
 
 
 def window_alerts_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -34,13 +34,12 @@ def _fraud_now_or_before(windows: DataFrame, model: ClusterModel) -> DataFrame:
 def _flag_changes(members: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The members of windows that this micro-batch flags (`change` 1) or clears (`change` -1)."""
     judged = salted_join(members, verdicts, find_hot_keys(members, WINDOW.names), spread_by="feed_seq")
-    return judged.withColumn("change", F.expr("bigint(now - if(is_new, 0, before))")).where("change <> 0")
+    return judged.selectExpr(*_MEMBER, "now - if(is_new, 0, before) AS change").where("change <> 0")
 
 
-def _standing_alerts(flags: DataFrame, ids: DataFrame) -> DataFrame:
-    """The alert rows of some `ids`, from the log of all flag changes."""
-    concerned = salted_join(flags, ids, find_hot_keys(flags, ["transaction_id"]), spread_by="feed_seq", how="left_semi")
-    windows = concerned.groupBy("transaction_id", *WINDOW.names).agg((F.sum("change") > 0).alias("is_flagged"))
+def _standing_alerts(changes: DataFrame) -> DataFrame:
+    """The alert row of each id, from all the flag changes that it has had."""
+    windows = changes.groupBy("transaction_id", *WINDOW.names).agg((F.sum("change") > 0).alias("is_flagged"))
     return windows.groupBy("transaction_id").agg(
         F.count_if("is_flagged").alias("fraud_windows"),
         F.min(F.when(F.col("is_flagged"), F.col("window_start"))).alias("first_fraud_window"),
@@ -55,13 +54,12 @@ def start_whole_window_alerts(feed: DataFrame, model: ClusterModel, alerts: Keye
     from one model, so another model needs a new checkpoint and table.
     """
     run.pin(feed.sparkSession, "model", (model.scales, model.centres))
-    flags = Table(feed.sparkSession, run.state_path("flags"), record(_MEMBER, change=LONG))
 
     def update(batch: DataFrame, label: str) -> None:
-        joining = assign_windows(not_null(batch, "transaction_id"), SLIDING).select(*_MEMBER.names)
-        members = remember(joining, label, run.state_path("members"), "window_start").whole_days()
+        joining = assign_windows(not_null(batch, "transaction_id"), SLIDING).select(*_MEMBER)
+        members = remember_by_day(joining, label, run.state_path("members"), "window_start").all_rows()
         with staged(_fraud_now_or_before(touched_windows(batch, label, run), model)) as verdicts:
-            changes = flags.read_commits(flags.append(_flag_changes(members, verdicts), label))
-        alerts.upsert(_standing_alerts(flags.read(), changes.select("transaction_id").distinct()), label)
+            changes = remember(_flag_changes(members, verdicts), label, run.state_path("flags"))
+        alerts.upsert(_standing_alerts(changes.whole_groups(["transaction_id"], spread_by="feed_seq")), label)
 
     return run.for_each_batch(feed.select("feed_seq", *SCORED_FIELDS), update)

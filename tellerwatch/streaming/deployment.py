@@ -33,7 +33,7 @@ def run_consumers(
     tables: ServiceTables,
     checkpoints: str,
     interval: str | None = None,
-    grain: Grain = Grain.PREDICTIONS,
+    grain: Grain = Grain.TRANSACTIONS,
     until: Callable[[], bool] = lambda: False,
 ) -> None:
     """Archive and score one topic side by side; if either consumer fails, both stop and the error is raised.
@@ -53,7 +53,7 @@ def train_and_score(
     """Train and save a model, load it, score the backlog, and return the model with the dashboard's figures."""
     train(training, models_path)
     model = load_model(training.sparkSession, models_path)
-    supervise(start_daily_scoring(messages, model, tables, run, Grain.TRANSACTIONS))
+    supervise(start_daily_scoring(messages, model, tables, run))
     return kpi.summary(tables.metrics.read()).select(
         F.lit(list(model.scales)).alias("scales"),
         F.lit(list(model.centres[NORMAL])).alias("normal_centre"),

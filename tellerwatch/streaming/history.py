@@ -1,9 +1,8 @@
 """State for jobs that must take rows into account however late they come.
 
 Without a watermark, a state store would have to keep every key on the executors for ever. These
-jobs keep what they have seen as Parquet on shared storage instead, partitioned by day, and a
-micro-batch reads back only the days that it touches. That suits micro-batches of minutes or hours,
-not of seconds.
+jobs keep what they have seen as Parquet on shared storage instead, and a micro-batch reads back
+what it touches. That suits micro-batches of minutes or hours, not of seconds.
 """
 
 from collections.abc import Sequence
@@ -19,30 +18,35 @@ from tellerwatch.storage.tables import Table
 
 @dataclass(frozen=True)
 class Arrival:
-    """A micro-batch's `new` rows as stored and the `earlier` rows of the same days, told apart by `is_new`."""
+    """A micro-batch's `new` rows as stored, and the `earlier` rows that they may belong with."""
 
     new: DataFrame
     earlier: DataFrame
 
-    def whole_days(self) -> DataFrame:
-        """All rows so far of the days that the batch touches."""
-        return self.new.unionByName(self.earlier)
+    def all_rows(self) -> DataFrame:
+        """New and earlier rows together, told apart by `is_new`."""
+        return self.new.withColumn("is_new", F.lit(True)).unionByName(self.earlier.withColumn("is_new", F.lit(False)))
 
     def whole_groups(self, columns: Sequence[str], spread_by: str) -> DataFrame:
-        """All rows so far of the groups of `columns` that the batch touches. No group may span two days."""
+        """The new rows, and the earlier ones that share their values of `columns`."""
         touched = self.new.select(*columns).distinct()
         earlier = salted_join(self.earlier, touched, find_hot_keys(self.earlier, columns), spread_by, how="left_semi")
         return self.new.unionByName(earlier)
 
 
-def remember(rows: DataFrame, label: str, path: str, time: str) -> Arrival:
-    """Add a micro-batch's rows to the history at `path`, with the UTC `day` of their `time`, which is never null.
+def remember(rows: DataFrame, label: str, path: str) -> Arrival:
+    """Add a micro-batch's rows to the history at `path`.
 
-    The write also cuts the lineage, so the batch is decoded once however often it is used.
+    The write also cuts the lineage, so the rows are computed once however often they are used.
     """
+    table = Table(rows.sparkSession, path, rows.schema)
+    return Arrival(table.read_commits(table.append(rows, label)), table.read(without=label))
+
+
+def remember_by_day(rows: DataFrame, label: str, path: str, time: str) -> Arrival:
+    """Like `remember`, but read back only the UTC days on which the new rows' `time`, never null, falls."""
     dated = rows.withColumn("day", utc_date(time))
     table = Table(rows.sparkSession, path, dated.schema, partition_by=["day"])
     commit = table.append(dated, label)
-    new = table.read_commits(commit)
-    earlier = table.read(without=label).where(F.col("day").cast("string").isin(table.partitions(commit)))
-    return Arrival(new.withColumn("is_new", F.lit(True)), earlier.withColumn("is_new", F.lit(False)))
+    is_touched = F.col("day").cast("string").isin(table.partitions(commit))
+    return Arrival(table.read_commits(commit), table.read(without=label).where(is_touched))

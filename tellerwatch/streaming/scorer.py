@@ -16,7 +16,7 @@ from tellerwatch.operators.wire import open_messages
 from tellerwatch.schemas import SCORED_FIELDS
 from tellerwatch.storage.layout import ServiceTables
 from tellerwatch.storage.workspace import cached
-from tellerwatch.streaming.history import remember
+from tellerwatch.streaming.history import remember_by_day
 from tellerwatch.streaming.runner import Run
 
 
@@ -28,7 +28,7 @@ def _score(rows: DataFrame, model: ClusterModel, grain: Grain, tables: ServiceTa
 
 
 def start_daily_scoring(
-    messages: DataFrame, model: ClusterModel, tables: ServiceTables, run: Run, grain: Grain = Grain.PREDICTIONS
+    messages: DataFrame, model: ClusterModel, tables: ServiceTables, run: Run, grain: Grain = Grain.TRANSACTIONS
 ) -> StreamingQuery:
     """Score each UTC day of arrival as one batch, whose clock is the midnight that ends it.
 
@@ -38,7 +38,7 @@ def start_daily_scoring(
     """
 
     def score(batch: DataFrame, label: str) -> None:
-        days = remember(batch, label, run.state_path("messages"), "day_start").whole_days()
+        days = remember_by_day(batch, label, run.state_path("messages"), "day_start").all_rows()
         _score(days.withColumn("updated_at", shift_time("day_start", DAY)), model, grain, tables, label)
 
     day_start = floor_time("received_at", DAY).alias("day_start")

@@ -9,11 +9,11 @@ from tellerwatch.functions.rules import BURST_LENGTH
 from tellerwatch.functions.times import MINUTE, floor_time
 from tellerwatch.operators.wire import decode_messages
 from tellerwatch.schemas import LONG, STRING, TIMESTAMP, record
-from tellerwatch.storage.tables import KeyedTable, Table
-from tellerwatch.streaming.history import remember
+from tellerwatch.storage.tables import KeyedTable
+from tellerwatch.streaming.history import remember, remember_by_day
 from tellerwatch.streaming.runner import Run
 
-_MINUTE = record(sender_account=STRING, minute=TIMESTAMP)
+_SENDER_MINUTE = ("sender_account", "minute")
 
 
 def watchlist_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -33,15 +33,14 @@ def start_watchlist(messages: DataFrame, watchlist: KeyedTable, run: Run, length
 
     A micro-batch recounts only the minutes that it touches and upserts only their senders.
     """
-    bursts = Table(messages.sparkSession, run.state_path("bursts"), record(_MINUTE, ids=LONG))
 
     def update(batch: DataFrame, label: str) -> None:
-        arrival = remember(batch, label, run.state_path("sightings"), "minute")
-        sightings = arrival.whole_groups(_MINUTE.names, spread_by="msg_offset")
-        counted = sightings.groupBy(*_MINUTE.names).agg(F.count_distinct("transaction_id").alias("ids"))
-        found = bursts.read_commits(bursts.append(counted.where(F.col("ids") >= length), label))
+        sightings = remember_by_day(batch, label, run.state_path("sightings"), "minute")
+        minutes = sightings.whole_groups(_SENDER_MINUTE, spread_by="msg_offset").groupBy(*_SENDER_MINUTE)
+        counted = minutes.agg(F.count_distinct("transaction_id").alias("ids"))
         # A recounted minute is stored again with a count that can only have grown.
-        concerned = bursts.read().join(found.select("sender_account").distinct(), "sender_account", "left_semi")
+        bursts = remember(counted.where(F.col("ids") >= length), label, run.state_path("bursts"))
+        concerned = bursts.whole_groups(["sender_account"], spread_by="minute")
         senders = concerned.groupBy("sender_account").agg(
             F.count_distinct("minute").alias("burst_minutes"),
             F.max("ids").alias("peak_transactions"),

@@ -13,7 +13,7 @@ from tellerwatch.functions.money import add_amounts
 from tellerwatch.model import ClusterModel
 from tellerwatch.operators import features
 from tellerwatch.schemas import DOUBLE, FEATURES, LONG, STRING, TIMESTAMP, record
-from tellerwatch.streaming.history import remember
+from tellerwatch.streaming.history import remember_by_day
 from tellerwatch.streaming.runner import Run
 
 WATERMARK = "10 seconds"
@@ -53,7 +53,7 @@ def touched_windows(batch: DataFrame, label: str, run: Run) -> DataFrame:
     `FEATURES_BEFORE` are those without this micro-batch, and null for a window that it opens.
     """
     own_parts = features.window_features(batch, features.SLIDING)
-    parts = remember(own_parts, label, run.state_path("windows"), "window_start")
+    parts = remember_by_day(own_parts, label, run.state_path("windows"), "window_start")
     # A window has one part per micro-batch however busy it is, so these joins have no hot keys.
     continued = join_null_safe(parts.earlier, parts.new.select(*WINDOW.names), WINDOW.names, "left_semi")
     before = continued.groupBy(*WINDOW.names).agg(*features.merged_features()).toDF(*WINDOW.names, *FEATURES_BEFORE)
