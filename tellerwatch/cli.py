@@ -60,7 +60,8 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> None:
 def train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fit a model to CSV files and save it as the newest version."""
     windows = SLIDING if args.sliding else TUMBLING
-    _show(training.train(read_training_csv(spark, args.csv), args.models, windows, args.plot_data))
+    report = training.train(read_training_csv(spark, args.csv), args.models, windows, args.plot_data)
+    _show(training.require_model(report))
 
 
 def import_model(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -9,7 +9,7 @@ from tellerwatch.functions.ratios import percent
 from tellerwatch.ml import spark_ml
 from tellerwatch.ml.monitoring import labelled_points
 from tellerwatch.ml.points import window_points
-from tellerwatch.ml.registry import save_model
+from tellerwatch.ml.registry import NoModelError, save_model
 from tellerwatch.ml.training import Fit, training_set
 from tellerwatch.model import ClusterModel
 from tellerwatch.operators.features import TUMBLING, Windows, member_features
@@ -52,6 +52,13 @@ def train(
     return _report(transactions.sparkSession, fit, silhouette)
 
 
+def require_model(report: DataFrame) -> DataFrame:
+    """Pass on a report of `train`, or raise if nothing was saved, so that no older model is taken for the new one."""
+    if report.isEmpty():
+        raise NoModelError("no training record has an id and a readable time, so no model was saved")
+    return report
+
+
 def fit_and_label(transactions: DataFrame, row_id: str) -> DataFrame:
     """Fit a model without saving it, and return every point with its `row_id`, features and `prediction`."""
     typed = materialize(transactions.select(row_id, *SCORED_FIELDS))

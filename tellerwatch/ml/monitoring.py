@@ -117,5 +117,5 @@ def plot_sample(
     enough = per_cluster + 12 * math.sqrt(per_cluster) + 150
     candidates = labelled_points(transactions, model).where(lot * size <= enough)
     sample = top_per_key(candidates, ["prediction"], [lot, row_id], per_cluster)
-    weight = size / F.least(size, F.lit(per_cluster))
+    weight = F.greatest(size / per_cluster, F.lit(1.0))
     return sample.select(row_id, *FEATURES, "prediction", weight.alias("sample_weight"))

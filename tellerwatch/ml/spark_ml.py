@@ -1,12 +1,11 @@
 """Exchange models with jobs that keep them as a Spark ML `PipelineModel`: assembler, scaler and k-means."""
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeansModel
 from pyspark.ml.feature import StandardScaler, StandardScalerModel, VectorAssembler
 from pyspark.sql import DataFrame
 
-from tellerwatch.ml.lloyd import MAX_ITERATIONS, TOLERANCE
-from tellerwatch.ml.training import SEED
+from tellerwatch.ml.training import SEED, k_means
 from tellerwatch.model import ClusterModel, outward
 from tellerwatch.schemas import FEATURES
 
@@ -20,7 +19,7 @@ def fit_spark_ml(points: DataFrame, seed: int = SEED) -> PipelineModel:
     stages = [
         VectorAssembler(inputCols=list(FEATURES), outputCol="point"),
         StandardScaler(inputCol="point", outputCol="scaled_point", withMean=False, withStd=True),
-        KMeans(featuresCol="scaled_point", k=2, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE),
+        k_means(2, seed).setFeaturesCol("scaled_point"),
     ]
     return Pipeline(stages=stages).fit(points)
 

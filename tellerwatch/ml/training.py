@@ -24,6 +24,11 @@ _SETTLED_GAIN = 0.01
 _MAX_REPAIRS = 100
 
 
+def k_means(k: int, seed: int) -> KMeans:
+    """Spark ML's estimator, kept from its block solver, which fails if the start finds fewer than `k` centres."""
+    return KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE, solver="row")
+
+
 @dataclass(frozen=True)
 class Fit:
     """A model with what each of its clusters holds of the points that it was measured on."""
@@ -79,7 +84,7 @@ class TrainingSet:
         centres: Centres = ((0.0,) * len(SCALED),)
         if k > 1:
             assembled = VectorAssembler(inputCols=list(SCALED), outputCol="features").transform(scaled.rows)
-            kmeans = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE, weightCol="weight")
+            kmeans = k_means(k, seed).setWeightCol("weight")
             centres = outward([tuple(centre.tolist()) for centre in kmeans.fit(assembled).clusterCenters()])
         clusters = _settle(scaled, centres, k, seed)
         return Fit(ClusterModel(self.scales, tuple(cluster.centre for cluster in clusters)), clusters)

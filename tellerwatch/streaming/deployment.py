@@ -6,7 +6,7 @@ from contextlib import ExitStack
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tellerwatch.jobs.training import train
+from tellerwatch.jobs.training import require_model, train
 from tellerwatch.ml.registry import load_model
 from tellerwatch.model import FRAUD, NORMAL, ClusterModel
 from tellerwatch.operators import kpi
@@ -51,7 +51,7 @@ def train_and_score(
     training: DataFrame, messages: DataFrame, models_path: str, tables: ServiceTables, run: Run
 ) -> DataFrame:
     """Train and save a model, load it, score the backlog, and return the model with the dashboard's figures."""
-    train(training, models_path)
+    require_model(train(training, models_path))
     model = load_model(training.sparkSession, models_path)
     supervise(start_daily_scoring(messages, model, tables, run))
     return kpi.summary(tables.metrics.read()).select(

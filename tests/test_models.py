@@ -11,6 +11,8 @@ from pyspark.ml.feature import VectorAssembler
 
 from tellerwatch.jobs import training
 from tellerwatch.ml import monitoring, registry, spark_ml
+from tellerwatch.ml.points import window_points
+from tellerwatch.ml.training import training_set
 from tellerwatch.model import ClusterModel
 from tellerwatch.operators.features import TUMBLING, member_features
 from tellerwatch.plans import feed, newest_model, training_records
@@ -132,6 +134,12 @@ def test_cluster_counts_are_compared_by_silhouette(spark, awkward_dir, records):
             assert values(row, ["total_points", "cost", "silhouette", "is_best"]) == pytest.approx(expected, rel=1e-9)
 
 
+def test_every_cluster_is_filled_although_outliers_starve_the_random_start(spark):
+    lopsided = feed_frame(spark, [payment(seq, 60 * seq, 30.0**seq) for seq in range(6)])
+    with training_set(window_points(lopsided)) as points:
+        assert [cluster.points for cluster in points.fit(k=6).clusters] == [1] * 6
+
+
 def test_seeds_are_compared_with_the_first(spark, awkward_dir, records):
     report = records_of(queries.cluster_seed_stability(spark, awkward_dir))
     points = standardised(brute_force.points(records))
@@ -181,6 +189,11 @@ def test_a_spark_ml_model_scores_as_the_model_taken_from_it(spark, awkward_dir,
     assert report[0]["silhouette"] == pytest.approx(ClusteringEvaluator(featuresCol="scaled_point").evaluate(scored))
 
 
+def test_a_spark_ml_model_of_a_single_point_has_one_cluster(spark, tmp_path):
+    report = training.train_for_spark_ml(feed_frame(spark, [payment(1, 0)]), str(tmp_path / "model"))
+    assert rows_of(report.select("cluster", "points", "silhouette")) == [(0, 1, None)]
+
+
 def test_other_spark_ml_models_are_refused(spark):
     with pytest.raises(ValueError, match="expected an assembler, a scaler and k-means"):
         spark_ml.from_spark_ml(PipelineModel([VectorAssembler()]))
@@ -211,6 +224,11 @@ def test_the_plot_sample_is_uniform_and_does_not_depend_on_partitioning(spark, s
                 assert shares[0] == pytest.approx(shares[1], abs=0.08)
 
 
+def test_a_sample_of_no_points_under_a_constant_model_is_empty(spark, empty_dir):
+    constant = ClusterModel((0.0, 0.0, 0.0), SOME_MODEL.centres)
+    assert rows_of(monitoring.plot_sample(feed(spark, empty_dir), constant, "feed_seq")) == []
+
+
 @pytest.mark.parametrize(
     "query",
     [
