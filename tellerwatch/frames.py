@@ -71,8 +71,10 @@ def top_per_key(rows: DataFrame, keys: Sequence[ColumnOrName], order: Sequence[C
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[ColumnOrName], order: Sequence[ColumnOrName]) -> DataFrame:
-    """Each key's first row."""
-    return top_per_key(rows, keys, order, 1).drop("place")
+    """Each key's first row, with the same columns whatever their names."""
+    place = "_" * max(map(len, rows.columns)) + "place"
+    numbered = rows.withColumn(place, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    return numbered.where(F.col(place) == 1).drop(place)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tellerwatch.frames import unfold
-from tellerwatch.functions import named
-from tellerwatch.operators import skew
+from tellerwatch.operators.skew import totals_to_join
 from tellerwatch.storage.workspace import materialize
 
 
@@ -21,18 +20,21 @@ def _both_ways(links: DataFrame) -> DataFrame:
     return links.select(unfold([{"node": node, "other": other}, {"node": other, "other": node}]))
 
 
-def _large_star(links: DataFrame, hubs: skew.HotKeys) -> DataFrame:
+def _with_lowest(links: DataFrame) -> DataFrame:
+    return links.join(totals_to_join(links, ["node"], {"lowest": F.min("other")}), "node")
+
+
+def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's higher neighbours to the lowest of its neighbourhood; tell which links `moved`."""
-    around = skew.with_group_totals(_both_ways(links), hubs, {"lowest": F.min("other")})
+    around = _with_lowest(_both_ways(links))
     return around.where("other > node").selectExpr(
         "other AS node", "least(node, lowest) AS other", "lowest < node AS moved"
     )
 
 
-def _small_star(links: DataFrame, hubs: skew.HotKeys) -> DataFrame:
+def _small_star(links: DataFrame) -> DataFrame:
     """Link each node, and its other lower neighbours, to the lowest of them."""
-    below = skew.with_group_totals(links, hubs, {"lowest": F.min("other")})
-    relinked = below.selectExpr(
+    relinked = _with_lowest(links).selectExpr(
         "if(other = lowest, node, other) AS node", "lowest AS other", "moved OR other <> lowest AS moved"
     )
     return relinked.groupBy("node", "other").agg(F.bool_or("moved").alias("moved"))
@@ -44,13 +46,10 @@ def component_roots(links: DataFrame, folder: str) -> DataFrame:
     Roots themselves get no row. Every pass is written below the new `folder` on shared storage,
     so losing an executor costs one pass at most; the result is read from there.
     """
-    links, count = links.toDF("node", "other"), None
+    links = links.toDF("node", "other")
     for number in itertools.count():
-        is_small = count is not None and count < skew.hot_key_rows(links.sparkSession)
-        hubs = skew.HotKeys(("node",)) if is_small else skew.find_hot_keys(_both_ways(links), ["node"])
-        contracted, progress = _small_star(_large_star(links, hubs), hubs), Observation()
-        observed = contracted.observe(progress, *named(links=F.count("*"), moved=F.count_if("moved")))
+        contracted, progress = _small_star(_large_star(links)), Observation()
+        observed = contracted.observe(progress, F.count_if("moved").alias("moved"))
         links = materialize(observed.drop("moved"), f"{folder}/pass-{number}")
-        count = progress.get["links"]
         if not progress.get["moved"]:
             return links.withColumnRenamed("other", "root")

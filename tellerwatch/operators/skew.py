@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tellerwatch.frames import join_null_safe, per_key
+from tellerwatch.frames import join_null_safe, led_by_hash, per_key
 from tellerwatch.functions import named
 
 HOT_ROWS_SETTING = "spark.tellerwatch.hotKeyRows"
@@ -100,6 +100,14 @@ def with_group_totals(rows: DataFrame, keys: HotKeys, totals: Mapping[str, Colum
     return rows.where(~is_hot).withColumns(windowed).unionByName(join_null_safe(hot, hot_totals, keys.columns))
 
 
+def totals_to_join(rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Column]) -> DataFrame:
+    """Each key's aggregates, in a form that lets adaptive execution split a skewed join with them.
+
+    Grouping by the keys' hash as well puts a shuffle of these few rows between the aggregate and the join.
+    """
+    return rows.groupBy(*led_by_hash(*keys)).agg(*named(**totals)).select(*keys, *totals)
+
+
 def salted_join(
     rows: DataFrame, other: DataFrame, keys: HotKeys, spread_by: str, how: str = "inner", total_salts: int | None = None
 ) -> DataFrame:
