@@ -15,11 +15,16 @@ from pyspark.sql import functions as F
 
 from tellerwatch.frames import join_null_safe, led_by_hash, per_key
 from tellerwatch.functions import named
+from tellerwatch.storage.workspace import materialize
 
 HOT_ROWS_SETTING = "spark.tellerwatch.hotKeyRows"
-MAX_HOT_KEYS = 4_096
+BROADCAST_ROWS_SETTING = "spark.tellerwatch.broadcastRows"
+
+# Keys are known by the slot they hash to, so the list of hot ones is bounded without leaving any out.
+SLOTS = 2**18
 
 _DEFAULT_HOT_ROWS = 20_000
+_DEFAULT_BROADCAST_ROWS = 500_000
 _SAMPLES_OF_A_HOT_KEY = 20
 _SALTS_PER_TASK = 4
 
@@ -34,11 +39,24 @@ def parallelism(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def broadcast_if_small(table: DataFrame, entries: int | None = None) -> DataFrame:
+    """Broadcast a table of short entries if there are at most `BROADCAST_ROWS_SETTING`; else the join shuffles.
+
+    The entries are its rows, which are counted here unless the caller knows their number.
+    """
+    limit = int(table.sparkSession.conf.get(BROADCAST_ROWS_SETTING, None) or _DEFAULT_BROADCAST_ROWS)
+    return F.broadcast(table) if (table.count() if entries is None else entries) <= limit else table
+
+
+def _slot(columns: Sequence[str]) -> str:
+    return f"pmod(xxhash64({', '.join(f'`{name}`' for name in columns)}), {SLOTS})"
+
+
 @dataclass(frozen=True)
 class HotKeys:
-    """Key columns, and for the hash of each hot value its share of all hot rows; false if there are none.
+    """Key columns, and for the slot of each hot value its share of all hot rows; false if there are none.
 
-    A cold value that happens to have such a hash is merely treated as hot.
+    A cold value that happens to share such a slot is merely treated as hot.
     """
 
     columns: tuple[str, ...]
@@ -53,42 +71,35 @@ class HotKeys:
 
     def salts(self, total: int) -> Column:
         """How many of about `total` salts a row's key gets: its share, rounded up to a power of two; 1 if cold."""
-        hashes_by_salts = defaultdict(list)
-        for key_hash, share in self.shares.items():
-            hashes_by_salts[2 ** math.ceil(math.log2(max(share * total, 1)))].append(key_hash)
-        choices = (F.when(self._is_among(hashes), salts) for salts, hashes in hashes_by_salts.items())
+        slots_by_salts = defaultdict(list)
+        for slot, share in self.shares.items():
+            slots_by_salts[2 ** math.ceil(math.log2(max(share * total, 1)))].append(slot)
+        choices = (F.when(self._is_among(slots), salts) for salts, slots in slots_by_salts.items())
         return F.when(self.is_hot(), F.coalesce(*choices)).otherwise(1)
 
-    def _is_among(self, hashes: Iterable[int]) -> Column:
+    def _is_among(self, slots: Iterable[int]) -> Column:
         # As SQL text, thousands of literals reach Spark in one call instead of one each.
-        key = ", ".join(f"`{name}`" for name in self.columns)
-        return F.expr(f"xxhash64({key}) IN ({', '.join(f'{value}L' for value in hashes)})")
+        return F.expr(f"{_slot(self.columns)} IN ({', '.join(f'{slot}L' for slot in slots)})")
 
 
 def find_hot_keys(
     rows: DataFrame, keys: Sequence[str], within: Column | None = None, hot_rows: int | None = None
 ) -> HotKeys:
-    """Find the keys with about `hot_rows` rows or more, optionally within one value of `within`.
-
-    Only the `MAX_HOT_KEYS` largest are returned, so no other key holds more than that fraction of the rows.
-    """
+    """Find all keys with about `hot_rows` rows or more, optionally within one value of `within`."""
     hot_rows = hot_rows or hot_key_rows(rows.sparkSession)
     fraction = min(1.0, _SAMPLES_OF_A_HOT_KEY / hot_rows)
-    groups = [F.xxhash64(*keys).alias("key_hash"), *([] if within is None else [within])]
+    groups = [F.expr(_slot(keys)).alias("slot"), F.xxhash64(*keys), *([] if within is None else [within])]
     sizes = rows.sample(fraction, seed=1).groupBy(*groups).count()
-    largest = sizes.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-    sampled = Counter()
-    for row in largest.collect():
-        sampled[row["key_hash"]] += row["count"]
-    total = sampled.total()
-    return HotKeys(tuple(keys), {key_hash: count / total for key_hash, count in sampled.items()})
+    sampled = dict(sizes.where(F.col("count") >= hot_rows * fraction).groupBy("slot").sum("count").collect())
+    total = sum(sampled.values())
+    return HotKeys(tuple(keys), {slot: count / total for slot, count in sampled.items()})
 
 
 def with_group_totals(rows: DataFrame, keys: HotKeys, totals: Mapping[str, Column]) -> DataFrame:
     """Give every row the aggregates `totals` of its group, in one shuffle; null is a key like any other.
 
-    Cold groups use a window. Hot groups are pre-aggregated and their totals, one row for each of
-    at most `MAX_HOT_KEYS` keys, are broadcast back, so their rows are not shuffled at all.
+    Cold groups use a window. Hot groups are pre-aggregated and their totals are broadcast back, so
+    their rows are not shuffled at all; beyond the size of a broadcast, adaptive execution splits that join.
     """
     group = per_key(*keys.columns)
     windowed = {name: total.over(group) for name, total in totals.items()}
@@ -96,7 +107,7 @@ def with_group_totals(rows: DataFrame, keys: HotKeys, totals: Mapping[str, Colum
         return rows.withColumns(windowed)
     is_hot = keys.is_hot()
     hot = rows.where(is_hot)
-    hot_totals = F.broadcast(hot.groupBy(*keys.columns).agg(*named(**totals)))
+    hot_totals = broadcast_if_small(materialize(hot.groupBy(*keys.columns).agg(*named(**totals))))
     return rows.where(~is_hot).withColumns(windowed).unionByName(join_null_safe(hot, hot_totals, keys.columns))
 
 

@@ -55,6 +55,14 @@ def test_hot_keys_share_the_salts_by_their_size(spark, everything_hot):
     assert salts == {-2: 1, -1: 512, **dict.fromkeys(range(100, 200), 8)}
 
 
+def test_no_hot_key_is_left_out_however_many_there_are(spark, everything_hot):
+    rows = spark.range(60_000).selectExpr("id % 6000 AS key")
+    keys = skew.find_hot_keys(rows, ["key"])
+    assert rows.where(~keys.is_hot()).isEmpty()
+    totals = skew.with_group_totals(rows, keys, {"total": F.count("*")})
+    assert rows_of(totals.groupBy("total").count()) == [(10, 60_000)]
+
+
 def test_running_totals_carry_over_from_block_to_block(spark):
     rng = random.Random(2)
     values = [rng.randrange(-50, 100) for _ in range(500)]
