@@ -46,7 +46,6 @@ def _transaction(time: DataType, amount: DataType) -> StructType:
 
 TRANSACTION = _transaction(TIMESTAMP, DOUBLE)
 WIRE_RECORD = _transaction(STRING, DOUBLE)
-CSV_RECORD = _transaction(STRING, STRING)
 ARCHIVED_TRANSACTION = _transaction(TIMESTAMP, CENTS)
 
 TRANSACTION_FIELDS = tuple(TRANSACTION.names)

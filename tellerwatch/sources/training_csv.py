@@ -11,21 +11,29 @@ from tellerwatch.functions import computed_once
 from tellerwatch.functions.money import is_finite
 from tellerwatch.functions.rules import failed_flag
 from tellerwatch.functions.times import parse_time
-from tellerwatch.schemas import CSV_RECORD, TRANSACTION_FIELDS
+from tellerwatch.schemas import TRANSACTION_FIELDS
 
 HEADER = ",".join(TRANSACTION_FIELDS)
 
 _DECIMAL_NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 
-# The CSV parser fails on more than 20,480 fields, so surplus ones are dropped before it sees them.
-_FIELD = r'(?:"[^"]*+")*+[^,]*+'
-_DECLARED_FIELDS = rf"\A{_FIELD}(?:,{_FIELD}){{0,{len(TRANSACTION_FIELDS) - 1}}}"
+# A field is quoted as a whole, with any quote inside it doubled, or else runs to the next comma.
+_QUOTED = r'(?:"[^"]*+")++'
+_FIELD = rf"({_QUOTED}(?=,)|[^,]*+),"
+
+
+def _unquoted(field: Column) -> Column:
+    inside = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.rlike(rf"\A{_QUOTED}\z"), inside).otherwise(field)
 
 
 def _fields(line: Column) -> Column:
-    """A line as an array of text fields. Only lines with quotes need more than a split."""
-    parsed = F.from_csv(F.regexp_extract(line, _DECLARED_FIELDS, 0), CSV_RECORD.simpleString(), {"escape": '"'})
-    unquoted = F.array(*(parsed[name] for name in TRANSACTION_FIELDS))
+    """A line as an array of text fields. Only lines with quotes need more than a split.
+
+    `from_csv` will not do: it ends a record at U+FFFF, and carries what is left over into the next row.
+    """
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD))
+    unquoted = F.transform(F.slice(fields, 1, len(TRANSACTION_FIELDS)), _unquoted)
     return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ",", len(TRANSACTION_FIELDS) + 1))
 
 
