@@ -34,6 +34,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+# Eight digits are beyond Unicode already, and Python refuses to read a number with thousands.
+_LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _SERIAL_NUMBER = re.compile(r"\d{3,}|(?<=[-_])\d+")
 
 
@@ -69,7 +71,7 @@ class _Builder:
 
     def text(self, raw: str) -> None:
         if not self._hidden:
-            self._parts.append(unescape(raw))
+            self._parts.append(unescape(_LONG_REFERENCE.sub(r"&#\1", raw) if "&#" in raw else raw))
             self._linked += len(self._parts[-1]) if self._in_link else 0
 
     def end_block(self) -> None:
