@@ -20,8 +20,9 @@ from tellerwatch.functions import named
 from tellerwatch.llm.batches import append_columns, map_tiles
 from tellerwatch.llm.cross_polytope import CrossPolytopes, padded_width
 from tellerwatch.llm.groups import distinct_nodes, membership, with_component_ids
-from tellerwatch.llm.staging import broadcast_if_small, staging_folder
+from tellerwatch.llm.staging import staging_folder
 from tellerwatch.operators.components import component_roots
+from tellerwatch.operators.skew import broadcast_if_small
 from tellerwatch.storage.workspace import materialize
 
 _COMPONENTS_PER_PIECE = 2**17

@@ -15,8 +15,8 @@ from tellerwatch.functions import named
 from tellerwatch.llm import dom, style_tree
 from tellerwatch.llm.batches import piece_ranges
 from tellerwatch.llm.columns import url_host, utf8
-from tellerwatch.llm.staging import broadcast_if_small, staging_folder
-from tellerwatch.operators.skew import totals_to_join
+from tellerwatch.llm.staging import staging_folder
+from tellerwatch.operators.skew import broadcast_if_small, totals_to_join
 from tellerwatch.storage.workspace import materialize
 
 _PARSED = "dom string, features array<struct<node: long, is_style: boolean, feature: long, chars: long>>"

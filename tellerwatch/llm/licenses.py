@@ -18,7 +18,7 @@ from tellerwatch.frames import join_null_safe, local_frame
 from tellerwatch.functions import computed_once, named
 from tellerwatch.llm.columns import or_empty, word_count
 from tellerwatch.llm.license_templates import TEMPLATES, Template
-from tellerwatch.llm.staging import broadcast_if_small
+from tellerwatch.operators.skew import broadcast_if_small
 
 # A run of anything but ASCII punctuation, white space and control characters.
 WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"

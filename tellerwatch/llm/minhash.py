@@ -21,9 +21,9 @@ from tellerwatch.llm.batches import append_columns, map_tiles
 from tellerwatch.llm.columns import WORD, or_empty, unused_name, utf8
 from tellerwatch.llm.groups import distinct_nodes, membership, with_component_ids, with_roots
 from tellerwatch.llm.signatures import HASH_TYPE, MinHash
-from tellerwatch.llm.staging import broadcast_if_small, staging_folder
+from tellerwatch.llm.staging import staging_folder
 from tellerwatch.operators.components import component_roots
-from tellerwatch.operators.skew import totals_to_join
+from tellerwatch.operators.skew import broadcast_if_small, totals_to_join
 from tellerwatch.storage.workspace import materialize
 
 SIGNATURES_PER_SIDE = 256
@@ -209,7 +209,7 @@ def drop_near_duplicates(
     firsts = first_per_key(grouped, ["root"], [F.asc_nulls_last("first_id"), "digest"])
     firsts = firsts.select(_row_key("digest", "first_id").alias(key), F.lit(True).alias(is_first))
 
-    others = F.struct(*(docs[index] for index, name in enumerate(docs.columns) if name != text_column))
+    others = F.struct(*(f"`{name.replace('`', '``')}`" for name in docs.columns if name != text_column))
     keyed = docs.withColumn(key, _row_key(_digest(text_column), id_column))
     unique = first_per_key(keyed, [key], [others.cast("string")])
     stays = F.col(is_first).isNotNull() | ~or_empty(text_column).rlike(WORD)

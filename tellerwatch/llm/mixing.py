@@ -20,8 +20,9 @@ from tellerwatch.frames import join_null_safe, local_frame
 from tellerwatch.functions import named
 from tellerwatch.llm import shard_tree
 from tellerwatch.llm.columns import fields_of, or_empty, unused_name, word_count
-from tellerwatch.llm.staging import broadcast_if_small, staging_folder
+from tellerwatch.llm.staging import staging_folder
 from tellerwatch.llm.words import ranges
+from tellerwatch.operators.skew import broadcast_if_small
 from tellerwatch.storage.workspace import materialize
 
 Source = str | None

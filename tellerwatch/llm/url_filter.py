@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 
 from tellerwatch.functions import named
 from tellerwatch.llm.columns import fields_of, unused_name, url_host, url_path
-from tellerwatch.llm.staging import broadcast_if_small
-from tellerwatch.operators.skew import totals_to_join
+from tellerwatch.operators.skew import broadcast_if_small, totals_to_join
 
 # Words that, standing alone in a URL, mark gambling, pill and adult sites.
 SPAM_WORDS = ("bets", "betting", "casino", "cialis", "jackpot", "pills", "poker", "porn", "viagra", "xxx")
