@@ -6,6 +6,8 @@ A task splits its texts into words and encodes each distinct word once. Nothing
 import base64
 import heapq
 import itertools
+from array import array
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass
@@ -20,7 +22,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tellerwatch.llm.batches import append_columns
+from tellerwatch.llm.batches import append_columns, piece_ranges
 from tellerwatch.llm.columns import utf8
 from tellerwatch.llm.words import bounds_of
 
@@ -30,7 +32,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # One contraction per step costs the square of a word's length, so longer words follow the same rule on a heap.
 LONGEST_WORD_IN_SQL = 512
 
-_REMEMBERED_WORDS = 400_000
+_PIECE_BYTES = 2**22
+_IDS_PER_QUERY = 2**19
+_REMEMBERED_WORDS = 500_000
 _ID = np.dtype("<i4")
 
 # A row is a token that covers the bytes from `start` up to `stop`, and knows the token that follows it. In each
@@ -101,9 +105,9 @@ class _Codec:
     """One task's database, and the ids of the words it has met."""
 
     def __init__(self, vocabulary: Vocabulary, merges: pa.Table):
-        self._ranks, self._split = vocabulary.ranks, regex.compile(vocabulary.pattern).findall
+        self._ranks, self._pattern = vocabulary.ranks, regex.compile(vocabulary.pattern)
         self._byte_tokens = np.array([self._ranks[bytes([byte])] for byte in range(256)], _ID)
-        self._known: dict[str, bytes] = {}
+        self._forget()
         self._database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
         spellings = {"token": pa.array(self._ranks.values(), pa.int32()), "spelling": list(map(bytes.hex, self._ranks))}
         self._database.from_arrow(pa.table(spellings)).create("spellings")
@@ -112,16 +116,28 @@ class _Codec:
     def close(self) -> None:
         self._database.close()
 
+    def _forget(self) -> None:
+        self._numbers: dict[str, int] = defaultdict(itertools.count().__next__)
+        self._encodings = pa.array([], pa.list_(pa.int32()))
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        split = [self._split(text.decode("utf-8", "surrogateescape")) for text in texts.to_pylist()]
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        self._learn({word for word in itertools.chain.from_iterable(split) if word not in self._known})
-        packed = [b"".join(map(self._known.__getitem__, words)) for words in split]
-        bounds = bounds_of([len(ids) // _ID.itemsize for ids in packed])
-        return pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(packed), _ID))
+        if len(self._numbers) > _REMEMBERED_WORDS:
+            self._forget()
+        numbers, bounds = array("i"), [0]
+        for text in texts.to_pylist():
+            words = self._pattern.findall(text.decode("utf-8", "surrogateescape"), concurrent=False)
+            numbers.fromlist(list(map(self._numbers.__getitem__, words)))
+            bounds.append(len(numbers))
+        new_words = itertools.islice(reversed(self._numbers), len(self._numbers) - len(self._encodings))
+        learned = self._encode_words([word.encode("utf-8", "surrogateescape") for word in new_words][::-1])
+        self._encodings = pa.concat_arrays([self._encodings, learned])
+        by_word = self._encodings.take(np.asarray(numbers))
+        return pa.ListArray.from_arrays(by_word.offsets.take(bounds), by_word.values)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
+        return pa.concat_arrays([self._spell(ids[piece]) for piece in piece_ranges(ids, _IDS_PER_QUERY)])
+
+    def _spell(self, ids: pa.ListArray) -> pa.Array:
         lengths, tokens = pc.list_value_length(ids).fill_null(0).to_numpy(), ids.flatten()
         placed = {"text": np.repeat(np.arange(len(ids), dtype=_ID), lengths), "token": tokens}
         self._database.register("placed", pa.table({**placed, "place": np.arange(len(tokens), dtype=_ID)}))
@@ -130,20 +146,21 @@ class _Codec:
             decoded[text] = spelled if known == lengths[text] else None
         return pa.array(decoded, pa.binary())
 
-    def _learn(self, words: set[str]) -> None:
-        pending = {}
-        for word in words:
-            spelled = word.encode("utf-8", "surrogateescape")
-            if spelled in self._ranks:
-                self._known[word] = self._ranks[spelled].to_bytes(_ID.itemsize, "little")
-            elif len(spelled) > LONGEST_WORD_IN_SQL:
-                self._known[word] = np.array(_contract_on_heap(spelled, self._ranks), _ID).tobytes()
+    def _encode_words(self, words: Sequence[bytes]) -> pa.ListArray:
+        """A word that is a token itself needs no contraction."""
+        in_sql, others = [], {}
+        for place, word in enumerate(words):
+            if word in self._ranks:
+                others[place] = [self._ranks[word]]
+            elif len(word) > LONGEST_WORD_IN_SQL:
+                others[place] = _contract_on_heap(word, self._ranks)
             else:
-                pending[word] = spelled
-        if pending:
-            self._known.update(zip(pending, self._contract(list(pending.values()))))
+                in_sql.append(place)
+        contracted = self._contract([words[place] for place in in_sql])
+        encodings = pa.concat_arrays([contracted, pa.array(others.values(), contracted.type)])
+        return encodings.take(np.argsort([*in_sql, *others]))
 
-    def _contract(self, words: Sequence[bytes]) -> list[bytes]:
+    def _contract(self, words: Sequence[bytes]) -> pa.ListArray:
         lengths = np.array([len(word) for word in words])
         tokens = self._byte_tokens[np.frombuffer(b"".join(words), np.uint8)]
         owners, following = np.repeat(np.arange(len(words), dtype=_ID), lengths), np.roll(tokens, -1)
@@ -152,9 +169,8 @@ class _Codec:
         self._database.register("single_bytes", pa.table(rows))
         settled = self._database.execute(_ENCODE).fetchnumpy()
         order = np.argsort(settled["start"])
-        packed = settled["token"][order].astype(_ID).tobytes()
-        borders = np.searchsorted(settled["start"][order], bounds_of(lengths)) * _ID.itemsize
-        return [packed[start:stop] for start, stop in itertools.pairwise(borders.tolist())]
+        borders = np.searchsorted(settled["start"][order], bounds_of(lengths))
+        return pa.ListArray.from_arrays(borders, settled["token"][order])
 
 
 def _contract_on_heap(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
@@ -192,7 +208,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text", a
                 yield [ids, codec.decode(ids)] if and_decode else [ids]
 
     added = "token_ids array<int>, decoded binary" if and_decode else "token_ids array<int>"
-    return append_columns(docs, utf8(text_column), added, per_task)
+    return append_columns(docs, utf8(text_column), added, per_task, _PIECE_BYTES)
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary, ids_column: str = "token_ids") -> DataFrame:
@@ -206,4 +222,4 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids_column: str = "token_ids
         with closing(_Codec(vocabulary, merges)) as codec:
             yield from ([codec.decode(ids)] for ids in pieces)
 
-    return append_columns(rows, F.col(ids_column), "decoded binary", per_task, piece_length=2**18)
+    return append_columns(rows, F.col(ids_column), "decoded binary", per_task)
