@@ -1,7 +1,9 @@
 """Near-duplicate vectors: candidates from multiprobe cross-polytope buckets, verified in double precision.
 
-Equal vectors are searched once. A crowded bucket is cut into tiles of bounded size, and a tile returns a count
-and one link for each vector rather than its pairs, so rows stay few even where a third of the vectors are alike.
+Equal vectors are searched once. In a crowded bucket, those within half the threshold's angle of its leader are
+a clique: the triangle inequality links them all, so their pairs are counted without being formed. The remaining
+pairs are compared in tiles of bounded size, which return a count and one link for each vector rather than pairs.
+Work and rows thus stay linear even where a third of all vectors are near copies of one.
 """
 
 import math
@@ -19,13 +21,14 @@ from pyspark.sql import functions as F
 from tellerwatch.functions import named
 from tellerwatch.llm.batches import append_columns, map_tiles
 from tellerwatch.llm.cross_polytope import CrossPolytopes, padded_width
-from tellerwatch.llm.groups import distinct_nodes, membership, with_component_ids
+from tellerwatch.llm.groups import distinct_nodes, membership, seats_across_groups, with_component_ids, with_roots
 from tellerwatch.llm.staging import staging_folder
 from tellerwatch.operators.components import component_roots
-from tellerwatch.operators.skew import broadcast_if_small
+from tellerwatch.operators.skew import broadcast_if_small, totals_to_join
 from tellerwatch.storage.workspace import materialize
 
 _COMPONENTS_PER_PIECE = 2**17
+_ROUNDING_MARGIN = 1e-9
 
 
 @dataclass(frozen=True)
@@ -64,6 +67,11 @@ def _has_direction(vector: str) -> Column:
     return is_finite & F.exists(vector, lambda value: value != 0)
 
 
+def _by_dimension(vectors: pa.ListArray) -> list[np.ndarray]:
+    dimensions = pc.list_value_length(vectors).to_numpy()
+    return [np.flatnonzero(dimensions == dimension) for dimension in np.unique(dimensions)]
+
+
 def _matrix(vectors: pa.ListArray) -> np.ndarray:
     """Vectors of one dimension as doubles, each scaled by a power of two so that its squares cannot overflow."""
     matrix = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
@@ -74,25 +82,43 @@ def _matrix(vectors: pa.ListArray) -> np.ndarray:
 def _with_buckets(nodes: DataFrame, hashers: Mapping[int, CrossPolytopes]) -> DataFrame:
     def hash_all(pieces: Iterator[pa.ListArray]) -> Iterator[list[pa.Array]]:
         for vectors in pieces:
-            dimensions, buckets = pc.list_value_length(vectors).to_numpy(), [None] * len(vectors)
-            for dimension in np.unique(dimensions).tolist():
-                rows = np.flatnonzero(dimensions == dimension)
-                for row, keys in zip(rows, hashers[padded_width(dimension)].buckets(_matrix(vectors.take(rows)))):
+            buckets = [None] * len(vectors)
+            for rows in _by_dimension(vectors):
+                matrix = _matrix(vectors.take(rows))
+                for row, keys in zip(rows, hashers[padded_width(matrix.shape[1])].buckets(matrix)):
                     buckets[row] = keys.ravel()
             yield [pa.array(buckets, pa.list_(pa.int64()))]
 
     return append_columns(nodes, F.col("vector"), "buckets array<long>", hash_all, _COMPONENTS_PER_PIECE)
 
 
-def _seats(visits: DataFrame, crowded: DataFrame) -> DataFrame:
-    """Cut each bucket into `parts` and give every two parts, and each part by itself, a tile."""
-    parts = F.coalesce("parts", F.lit(1))
-    seats = visits.join(broadcast_if_small(crowded), "bucket", "left").select(
-        "*", F.pmod(F.xxhash64("node"), parts).alias("own"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("other")
-    )
-    tile = F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other"))
-    side = F.signum(F.col("own") - F.col("other")).cast("byte")
-    return seats.select("bucket", "node", "copies", "vector", *named(tile=tile, side=side))
+def _cliques(hashed: DataFrame, crowded: DataFrame, threshold: float) -> DataFrame:
+    """Each `node` that lies within half the threshold's angle of the `leader` of its most crowded bucket."""
+    visits = hashed.select("node", F.explode("buckets").alias("bucket")).join(crowded, "bucket")
+    followers = visits.groupBy("node").agg(F.max(F.struct("rows", "leader"))["leader"].alias("leader"))
+    leaders = hashed.selectExpr("node AS leader", "vector AS other").join(crowded, "leader", "semi")
+    pairs = hashed.join(followers, "node").join(leaders, "leader")
+
+    @F.arrow_udf("double")
+    def cosine(vectors: pa.Array, others: pa.Array) -> pa.Array:
+        cosines = np.empty(len(vectors))
+        for rows in _by_dimension(vectors):
+            one, other = _matrix(vectors.take(rows)), _matrix(others.take(rows))
+            cosines[rows] = np.vecdot(one, other) / np.linalg.norm(one, axis=1) / np.linalg.norm(other, axis=1)
+        return pa.array(cosines)
+
+    half_angle = math.sqrt((1 + threshold) / 2) + _ROUNDING_MARGIN
+    return pairs.where(cosine("vector", "other") >= half_angle).select("node", "leader", "copies")
+
+
+def _seats(hashed: DataFrame, crowded: DataFrame, cliques: DataFrame, tile_rows: int) -> DataFrame:
+    """An ordinary bucket is one tile with everyone on both sides. A vector's `root` names its clique, or itself."""
+    rooted = with_roots(hashed, cliques.selectExpr("node", "-1 - leader AS root"))
+    visits = rooted.select("node", "root", "copies", "vector", F.explode("buckets").alias("bucket"))
+    everyone = {"tile": F.col("bucket"), "rank": F.col("root"), "is_left": F.lit(True), "is_right": F.lit(True)}
+    ordinary = visits.join(crowded, "bucket", "anti").withColumns(everyone)
+    split = seats_across_groups(visits.join(crowded, "bucket", "semi"), tile_rows)
+    return ordinary.unionByName(split.withColumn("is_right", ~F.col("is_left"))).drop("root")
 
 
 def _meet_first_in(bucket: int, keys: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -117,10 +143,11 @@ def _lowest_reachable(count: int, left: np.ndarray, right: np.ndarray) -> np.nda
 
 def _verify(threshold: float, hashers: Mapping[int, CrossPolytopes], tile: pa.RecordBatch) -> Iterator[tuple]:
     """For each vector with links that no other tile counts: its node, the lowest they reach, and their rows."""
-    vectors, nodes, side = _matrix(tile["vector"]), tile["node"].to_numpy(), tile["side"].to_numpy()
-    lefts, rights, norms = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0), np.linalg.norm(vectors, axis=1)
+    vectors, nodes, ranks = _matrix(tile["vector"]), tile["node"].to_numpy(), tile["rank"].to_numpy()
+    lefts, rights = np.flatnonzero(tile["is_left"]), np.flatnonzero(tile["is_right"])
+    norms = np.linalg.norm(vectors, axis=1)
     is_close = vectors[lefts] @ vectors[rights].T / np.outer(norms[lefts], norms[rights]) >= threshold
-    row, column = np.nonzero(is_close if side.any() else np.triu(is_close, 1))
+    row, column = np.nonzero(is_close & (ranks[lefts, None] < ranks[rights]))
     if not len(row):
         return
     keys = hashers[padded_width(vectors.shape[1])].buckets(vectors)
@@ -128,8 +155,8 @@ def _verify(threshold: float, hashers: Mapping[int, CrossPolytopes], tile: pa.Re
     copies = tile["copies"].to_numpy()
     links = np.bincount(left, copies[right], len(tile)) + np.bincount(right, copies[left], len(tile))
     ordered = np.sort(nodes)
-    rank = np.searchsorted(ordered, nodes)
-    lowest = ordered[_lowest_reachable(len(tile), rank[left], rank[right])[rank]]
+    places = np.searchsorted(ordered, nodes)
+    lowest = ordered[_lowest_reachable(len(tile), places[left], places[right])[places]]
     for seat in np.flatnonzero(links):
         yield int(nodes[seat]), int(lowest[seat]), int(links[seat])
 
@@ -154,17 +181,19 @@ def near_duplicate_groups(
         nodes = materialize(distinct_nodes(rows.where(_has_direction("vector")), ["vector"]), f"{folder}/nodes")
         hashers = search.hashers(dict(nodes.groupBy(F.size("vector")).count().collect()))
         hashed = materialize(_with_buckets(nodes, hashers), f"{folder}/hashed")
-        visits = hashed.select("node", "copies", "vector", F.explode("buckets").alias("bucket"))
-        sizes = visits.groupBy("bucket").agg(F.ceil(F.count("*") / search.tile_rows).alias("parts"))
-        seats = _seats(visits, materialize(sizes.where("parts > 1"), f"{folder}/crowded"))
-
-        found = map_tiles(seats, partial(_verify, search.threshold, hashers), "node long, lowest long, links long")
-        found = materialize(found.groupBy("node", "lowest").agg(F.sum("links").alias("links")), f"{folder}/links")
-        roots = component_roots(found.where("node <> lowest").select("node", "lowest"), f"{folder}/groups")
-        counts = found.groupBy("node").agg(F.sum("links").alias("links"))
-        grouped = materialize(
-            with_component_ids(nodes.join(counts, "node", "left"), roots).selectExpr(
-                "vector", "component_id", "copies - 1 + coalesce(links, 0) AS n_links"
-            )
-        )
+        visits = hashed.select("node", F.explode("buckets").alias("bucket"))
+        sizes = visits.groupBy("bucket").agg(*named(rows=F.count("*"), leader=F.min("node")))
+        crowded = broadcast_if_small(materialize(sizes.where(F.col("rows") > search.tile_rows), f"{folder}/crowded"))
+        cliques = materialize(_cliques(hashed, crowded, search.threshold), f"{folder}/cliques")
+
+        seats = _seats(hashed, crowded, cliques, search.tile_rows)
+        across = map_tiles(seats, partial(_verify, search.threshold, hashers), "node long, other long, links long")
+        sized = cliques.join(totals_to_join(cliques, ["leader"], {"everyone": F.sum("copies")}), "leader")
+        links = across.unionByName(sized.selectExpr("node", "leader AS other", "everyone - copies AS links"))
+        links = materialize(links.groupBy("node", "other").agg(F.sum("links").alias("links")), f"{folder}/links")
+
+        roots = component_roots(links.where("node <> other").select("node", "other"), f"{folder}/groups")
+        counted = nodes.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+        n_links = "copies - 1 + coalesce(links, 0) AS n_links"
+        grouped = materialize(with_component_ids(counted, roots).selectExpr("vector", "component_id", n_links))
     return membership(rows.join(grouped, "vector", "left"), id_column, "n_links")

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from tellerwatch.functions import named
 from tellerwatch.operators.skew import totals_to_join
 
+_LAST_RANK = 2**63 - 1
+
 
 def distinct_nodes(rows: DataFrame, content: list[str]) -> DataFrame:
     """One row for each value of the `content` columns, with its number of `copies` and its smallest `id`.
@@ -21,6 +23,29 @@ def with_roots(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     return nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
+def seats_across_groups(members: DataFrame, side_rows: int) -> DataFrame:
+    """Lay out the pairs that share a `bucket` but not a `root` in tiles of about `side_rows` by `side_rows`.
+
+    Each row is repeated for every `tile` that needs it. Those outside a bucket's largest group sit on the left
+    (`is_left`) and all sit on the right, so the work grows with the outsiders and not with the square of the
+    group. Taking a tile's pairs only where the left `rank` is the lower gives every pair once.
+    """
+    sizes = members.groupBy("bucket", "root").count()
+    totals = {"everyone": F.sum("count"), "largest": F.max(F.struct("count", "root"))}
+    mixed = members.join(totals_to_join(sizes, ["bucket"], totals).where("everyone > largest.count"), "bucket")
+
+    is_outsider = F.col("root") != F.col("largest.root")
+    rows = F.ceil((F.col("everyone") - F.col("largest.count")) / side_rows)
+    columns = F.ceil(F.col("everyone") / side_rows)
+    is_left, across, own = F.col("is_left"), F.col("across"), F.xxhash64("node")
+    seats = mixed.withColumn("is_left", F.explode(F.lit([True, False]))).where(is_outsider | ~is_left)
+    seats = seats.withColumn("across", F.explode(F.sequence(F.lit(0), F.when(is_left, columns).otherwise(rows) - 1)))
+    row = F.when(is_left, F.pmod(own, rows)).otherwise(across)
+    column = F.when(is_left, across).otherwise(F.pmod(own, columns))
+    rank = F.when(is_outsider, F.col("root")).otherwise(_LAST_RANK)
+    return seats.select(*members.columns, "is_left", *named(tile=F.xxhash64("bucket", row, column), rank=rank))
+
+
 def with_component_ids(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     """Add each node's `root` and `component_id`, the smallest id in its group; null if no row there has an id."""
     rooted = with_roots(nodes, roots)

@@ -19,7 +19,7 @@ from tellerwatch.frames import first_per_key, unfold
 from tellerwatch.functions import ColumnOrName, as_column, named
 from tellerwatch.llm.batches import append_columns, map_tiles
 from tellerwatch.llm.columns import WORD, or_empty, unused_name, utf8
-from tellerwatch.llm.groups import distinct_nodes, membership, with_component_ids, with_roots
+from tellerwatch.llm.groups import distinct_nodes, membership, seats_across_groups, with_component_ids, with_roots
 from tellerwatch.llm.signatures import HASH_TYPE, MinHash
 from tellerwatch.llm.staging import staging_folder
 from tellerwatch.operators.components import component_roots
@@ -29,7 +29,6 @@ from tellerwatch.storage.workspace import materialize
 SIGNATURES_PER_SIDE = 256
 SHINGLES_PER_BLOCK = 100_000
 
-_LAST_ROOT = 2**63 - 1
 _BOOKING = "node long, root long, blocks array<long>, partners array<long>"
 
 
@@ -87,24 +86,6 @@ def _seats_opposite_leaders(candidates: DataFrame) -> DataFrame:
     return seats.withColumns({"root": F.col("node"), "rank": F.col("node"), "band": F.lit(0)})
 
 
-def _seats_across_groups(members: DataFrame) -> DataFrame:
-    """Tiles that have, for each bucket, the texts outside its largest group on the left and all on the right."""
-    sizes = members.groupBy("bucket", "root").count()
-    totals = {"everyone": F.sum("count"), "largest": F.max(F.struct("count", "root"))}
-    mixed = members.join(totals_to_join(sizes, ["bucket"], totals).where("everyone > largest.count"), "bucket")
-
-    is_outsider = F.col("root") != F.col("largest.root")
-    rows = F.ceil((F.col("everyone") - F.col("largest.count")) / SIGNATURES_PER_SIDE)
-    columns = F.ceil(F.col("everyone") / SIGNATURES_PER_SIDE)
-    is_left, across, own = F.col("is_left"), F.col("across"), F.xxhash64("node")
-    seats = mixed.withColumn("is_left", F.explode(F.lit([True, False]))).where(is_outsider | ~is_left)
-    seats = seats.withColumn("across", F.explode(F.sequence(F.lit(0), F.when(is_left, columns).otherwise(rows) - 1)))
-    row = F.when(is_left, F.pmod(own, rows)).otherwise(across)
-    column = F.when(is_left, across).otherwise(F.pmod(own, columns))
-    rank = F.when(is_outsider, F.col("root")).otherwise(_LAST_ROOT)
-    return seats.select("node", "is_left", "root", "band", *named(tile=F.xxhash64("bucket", row, column), rank=rank))
-
-
 def _screen(method: MinHash, tile: pa.RecordBatch) -> Iterator[tuple]:
     """Prune a tile's pairs by their signatures, and book both texts of each survivor for its pair of blocks.
 
@@ -172,8 +153,8 @@ def _grouped_texts(docs: DataFrame, method: MinHash) -> DataFrame:
 
         links = _links(_seats_opposite_leaders(candidates), candidates, texts, method)
         roots = component_roots(materialize(links, f"{folder}/leader-links"), f"{folder}/leader-groups")
-        links = _links(_seats_across_groups(with_roots(members, roots)), candidates, texts, method)
-        links = materialize(links, f"{folder}/other-links")
+        seats = seats_across_groups(with_roots(members.select("node", "bucket", "band"), roots), SIGNATURES_PER_SIDE)
+        links = materialize(_links(seats.drop("bucket"), candidates, texts, method), f"{folder}/other-links")
         if not links.isEmpty():
             roots = component_roots(links.unionByName(roots), f"{folder}/groups")
         return materialize(with_component_ids(nodes.drop("signature"), roots))

@@ -16,7 +16,6 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tellerwatch.functions import named
 from tellerwatch.llm.columns import fields_of, unused_name, url_host, url_path
 from tellerwatch.operators.skew import broadcast_if_small, totals_to_join
 

@@ -39,7 +39,8 @@ def test_pairs_just_above_the_threshold_are_found_and_none_below(spark):
 
 def test_crowded_buckets_count_every_link_once(spark, tmp_path, either_join):
     chance = np.random.default_rng(4)
-    cloud = chance.standard_normal(64) + 0.33 * chance.standard_normal((150, 64))
+    tight_and_loose = np.repeat([0.05, 0.2, 0.33], [200, 40, 110])[:, None]
+    cloud = chance.standard_normal(64) + tight_and_loose * chance.standard_normal((350, 64))
     arc = [[math.cos(step * 0.4), math.sin(step * 0.4), *[0.0] * 62] for step in range(12)]
     vectors = chance.permutation(np.vstack([cloud, cloud[:20], *[cloud[:1]] * 60, arc, chance.normal(size=(99, 64))]))
     folder = write_corpus(tmp_path, embeddings=enumerate(vectors.tolist()))
@@ -48,6 +49,13 @@ def test_crowded_buckets_count_every_link_once(spark, tmp_path, either_join):
     assert_same_rows(found, run_statement(queries.embedding_near_duplicates, folder))
 
 
+def test_a_crowd_of_near_copies_is_counted_without_forming_its_pairs(spark):
+    chance = np.random.default_rng(5)
+    crowd = chance.standard_normal(8) + 0.001 * chance.standard_normal((50_000, 8))
+    found = near_duplicate_groups(frame(spark, "embeddings", enumerate(crowd.tolist())))
+    assert rows_of(found.groupBy("n_links", "component_id").count()) == [(49_999, 0, 50_000)]
+
+
 def test_the_sample_tables_agree_with_brute_force(spark, sample_dir):
     query = queries.embedding_near_duplicates
     assert_same_rows(query(spark, sample_dir), run_statement(query, sample_dir))

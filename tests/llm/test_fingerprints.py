@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tellerwatch.llm.fingerprints import BottomK, from_text, to_text
 from tests.llm.corpus import documents, frame, prose, with_clashes, words
-from tests.support import assert_same_rows, plan_of, rows_of
+from tests.support import plan_of, rows_of
 
 METHOD = BottomK()
 

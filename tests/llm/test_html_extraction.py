@@ -34,7 +34,7 @@ MARKED = """<!DOCTYPE html><html><head><title>{title}</title><style>p {{}}</styl
 
 def site(host, layout, n_pages):
     for number in range(n_pages):
-        parts = {name: prose(length, f"{name}{number}") for name, length in (("title", 4), ("first", 40), ("second", 9))}
+        parts = {name: prose(size, f"{name}{number}") for name, size in (("title", 4), ("first", 40), ("second", 9))}
         page = layout.format(**parts, remark=prose(12, number), small_print=prose(200, host), number=1_000 + number)
         yield (number, f"https://{host}.test/{number}", page), "\n\n".join(parts.values())
 
