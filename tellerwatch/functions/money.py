@@ -33,18 +33,18 @@ def join_amount(ticks: ColumnOrName, rest: ColumnOrName) -> Column:
     return as_column(ticks) / _TICKS_PER_UNIT + as_column(rest)
 
 
-def add_amounts(first: ColumnOrName, second: ColumnOrName) -> Column:
-    """The sum of two amounts, exactly as `sum_finite` would give it."""
-    (ticks, rest), (more_ticks, more_rest) = split_amount(first), split_amount(second)
-    return join_amount(ticks + more_ticks, rest + more_rest)
-
-
 def sum_finite(amount: ColumnOrName) -> Column:
     """Aggregate: the sum of the finite amounts as a double, 0 if there are none."""
     ticks, rest = split_amount(amount)
     return F.coalesce(join_amount(F.sum(ticks), F.sum(rest)), F.lit(0.0))
 
 
+def sum_subtotals(subtotal: ColumnOrName) -> Column:
+    """Aggregate: the sum of results of `sum_finite`, among which one that has overflowed stays infinite."""
+    ticks, _ = split_amount(subtotal)
+    return F.coalesce(join_amount(F.sum(ticks), F.sum(as_column(subtotal) - ticks / _TICKS_PER_UNIT)), F.lit(0.0))
+
+
 def sum_exact(amount: ColumnOrName) -> Column:
     """Aggregate: the exact sum of decimal amounts, 0 if there are none."""
     return F.coalesce(F.sum(amount), F.lit(0)).cast("decimal(38,2)")

@@ -1,5 +1,6 @@
 """Euclidean geometry over points held as one column per coordinate."""
 
+import math
 import operator
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -9,6 +10,10 @@ from pyspark.sql import functions as F
 
 Centre = Sequence[float] | Sequence[Column]
 
+# Beyond the first size, sums of squares may overflow. In the second as a unit no double's square does, and
+# dividing by a power of two loses no digit.
+HUGE, HUGE_UNIT = 2.0**400, 2.0**600
+
 
 def total(terms: Iterable[Column]) -> Column:
     """The sum of several columns."""
@@ -21,6 +26,18 @@ def squared_distance(point: Sequence[Column], centre: Centre) -> Column:
     return total(gap * gap for gap in gaps)
 
 
+def in_huge_units(point: Centre) -> Centre:
+    """The same point, in a unit so large that its squares cannot overflow."""
+    return [coordinate / HUGE_UNIT for coordinate in point]
+
+
+def distance(point: Sequence[Column], centre: Centre) -> Column:
+    """The distance from a point to a centre, also where its square overflows."""
+    squared = squared_distance(point, centre)
+    slow = reduce(F.hypot, (coordinate - middle for coordinate, middle in zip(point, centre, strict=True)))
+    return F.when(squared < math.inf, F.sqrt(squared)).otherwise(slow)
+
+
 def nearest_centre(point: Sequence[Column], centres: Sequence[Centre]) -> Column:
     """The index of the nearest centre, the lowest on ties.
 

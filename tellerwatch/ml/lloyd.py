@@ -5,6 +5,7 @@ Each pass assigns all points on the executors and brings back a few sums per gro
 """
 
 import json
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -14,30 +15,53 @@ from pyspark.sql import functions as F
 
 from tellerwatch.functions import vectors
 from tellerwatch.ml.points import SCALED
-from tellerwatch.model import Centres, Vector
+from tellerwatch.model import Centres, Vector, outward
 
 MAX_ITERATIONS = 20
 TOLERANCE = 1e-4
+MAX_STARTS = 10
+
+# A fit is finished once another step would lower its cost by no more than this share.
+_SETTLED_GAIN = 0.01
+
+_log = logging.getLogger(__name__)
+
+
+class UnsettledFitError(RuntimeError):
+    """No start led to a finished fit within `MAX_ITERATIONS` steps."""
 
 
 @dataclass(frozen=True)
 class Cluster:
-    """A centre with the number of points nearest to it, their mean, and their total squared distance to it."""
+    """A centre with the number of points nearest to it, their mean, and their root mean square distance to it."""
 
     centre: Vector
     points: int
     mean: Vector
-    cost: float
+    radius: float
+
+    @property
+    def cost(self) -> float:
+        """The points' total squared distance to the centre."""
+        return self.points * self.radius * self.radius
 
     @property
     def gain(self) -> float:
         """How much the cost would fall if the centre moved to the mean."""
-        return self.points * math.dist(self.centre, self.mean) ** 2
+        shift = math.dist(self.centre, self.mean)
+        return self.points * shift * shift
 
     @property
     def spread(self) -> float:
-        """The points' mean squared distance to their own mean."""
-        return max(self.cost - self.gain, 0.0) / self.points
+        """The points' root mean square distance to their own mean."""
+        shift = math.dist(self.centre, self.mean)
+        return math.sqrt(max(self.radius - shift, 0.0)) * math.sqrt(self.radius + shift)
+
+
+def is_settled(clusters: Sequence[Cluster], k: int) -> bool:
+    """Whether a fit is finished: it has `k` clusters with points, and another step would hardly lower its cost."""
+    gain, cost = sum(cluster.gain for cluster in clusters), sum(cluster.cost for cluster in clusters)
+    return sum(cluster.points > 0 for cluster in clusters) == k and gain <= max(_SETTLED_GAIN * cost, TOLERANCE**2)
 
 
 class PointGroups:
@@ -59,7 +83,9 @@ class PointGroups:
     def _assignment(self, k: int) -> tuple[Column, list[Column]]:
         if k not in self._assignments:
             nearest = vectors.nearest_centre(self._point, [self._centre(cluster) for cluster in range(k)])
-            terms = [*self._point, vectors.squared_distance(self._point, self._centre("cluster"))]
+            ends = self._point, self._centre("cluster")
+            squares = vectors.squared_distance(*ends), vectors.squared_distance(*map(vectors.in_huge_units, ends))
+            terms = [*self._point, *squares]
             self._assignments[k] = nearest, [F.sum("weight"), *(F.sum(F.col("weight") * term) for term in terms)]
         return self._assignments[k]
 
@@ -68,9 +94,10 @@ class PointGroups:
         nearest, sums = self._assignment(len(centres[0]))
         assigned = self._with_centres(centres).withColumn("cluster", nearest).groupBy("group", "cluster")
         clusters = [[Cluster(centre, 0, centre, 0.0) for centre in own] for own in centres]
-        for group, cluster, points, *totals, cost in assigned.agg(*sums).collect():
+        for group, cluster, points, *totals, cost, huge_cost in assigned.agg(*sums).collect():
             mean = tuple(total / points for total in totals)
-            clusters[group][cluster] = Cluster(centres[group][cluster], points, mean, cost)
+            radius = math.sqrt(cost / points) if cost < math.inf else math.sqrt(huge_cost / points) * vectors.HUGE_UNIT
+            clusters[group][cluster] = Cluster(centres[group][cluster], points, mean, radius)
         return [tuple(own) for own in clusters]
 
     def iterate(
@@ -89,6 +116,24 @@ class PointGroups:
                     moving.remove(group)
         return centres, passes
 
+    def fit(self, n_groups: int, k: int, seed: int) -> list[tuple[Cluster, ...]]:
+        """Fit `k` clusters, numbered outward, to each group, or as many as it has points apart from each other.
+
+        No fit takes more than `MAX_ITERATIONS` steps. One that has not settled by then is discarded for a
+        new start with the next seed, and `UnsettledFitError` is raised after `MAX_STARTS`.
+        """
+        settled = {}
+        for start_seed in range(seed, seed + MAX_STARTS):
+            centres: list[Centres] = [()] * n_groups
+            for _ in range(k):
+                centres = self.draw_centre(centres, start_seed)
+            fits = self.assign([outward(own) for own in self.iterate(centres)[0]])
+            settled = {group: own for group, own in enumerate(fits) if is_settled(own, len(own))} | settled
+            if len(settled) == n_groups:
+                return [settled[group] for group in range(n_groups)]
+            _log.warning("%d fits from seed %d did not settle", n_groups - len(settled), start_seed)
+        raise UnsettledFitError(f"k-means did not settle in {MAX_ITERATIONS} steps from any of {MAX_STARTS} starts")
+
     def draw_centre(self, centres: Sequence[Centres], seed: int) -> list[Centres]:
         """Add one of its points to each group's centres, drawn as in k-means++: by weight times squared distance.
 

@@ -6,20 +6,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tellerwatch.frames import computed_now, top_per_key, unfold
+from tellerwatch.frames import computed_now, local_frame, top_per_key, unfold
 from tellerwatch.functions import named
-from tellerwatch.functions.ratios import percent, sum_or_zero
+from tellerwatch.functions.ratios import percent
 from tellerwatch.functions.times import utc_date
-from tellerwatch.ml.points import feature_moments, window_points
+from tellerwatch.ml.points import distinct_points, feature_moments, window_points
 from tellerwatch.ml.silhouette import with_silhouette
 from tellerwatch.ml.training import SEED, training_set
-from tellerwatch.model import ClusterModel
+from tellerwatch.model import ClusterModel, as_data, predict_with
 from tellerwatch.operators.features import AMOUNT, COUNT, FAILURES, TUMBLING, Windows, member_features
-from tellerwatch.schemas import AXES, FEATURES
+from tellerwatch.schemas import AXES, BOOLEAN, DOUBLE, FEATURES, INT, LONG, record
 
 # Totals beyond this size share one bin of the plot, the null one.
 _LARGEST_BINNED_AMOUNT = 1e12
 
+_STORED_CLUSTER = record(model_version=LONG, cluster=INT, centre_norm=DOUBLE, is_fraud_cluster=BOOLEAN)
+
 
 def _weighted_mean(name: str, weight: Column | None = None) -> Column:
     weight = F.col("weight") if weight is None else weight
@@ -54,21 +56,20 @@ def cluster_silhouettes(transactions: DataFrame, model: ClusterModel) -> DataFra
 
 def check_fraud_clusters(transactions: DataFrame, models: Sequence[ClusterModel]) -> DataFrame:
     """For each cluster of each model, whether it is the heavy one and the traffic it takes, in one pass."""
-    predictions = {f"prediction_{index}": model.predict() for index, model in enumerate(models)}
-    lines = []
-    for prediction, model in zip(predictions, models, strict=True):
-        for cluster in model.clusters:
-            weight = F.expr(f"if({prediction} = {cluster}, weight, NULL)")
-            line = {
-                "model_version": F.lit(model.version).cast("long"),
-                "cluster": F.lit(cluster),
-                "centre_norm": F.lit(model.norm(cluster)),
-                "is_fraud_cluster": F.lit(cluster == model.fraud_cluster),
-                "points": sum_or_zero(weight),
-                "mean_amount": _weighted_mean(AMOUNT, weight),
-            }
-            lines.append(line)
-    return window_points(transactions).withColumns(predictions).select(unfold(lines))
+    model = F.col("model")
+    lines = [
+        (own.version, cluster, own.norm(cluster), cluster == own.fraud_cluster)
+        for own in models
+        for cluster in own.clusters
+    ]
+    traffic = (
+        distinct_points(window_points(transactions))
+        .withColumn("model", F.explode(as_data(models)))
+        .groupBy(*named(model_version=model["version"], cluster=predict_with(model)))
+        .agg(*named(points=F.sum("weight"), mean_amount=_weighted_mean(AMOUNT)))
+    )
+    clusters = local_frame(transactions.sparkSession, lines, _STORED_CLUSTER)
+    return clusters.join(traffic, ["model_version", "cluster"], "left").fillna(0, "points")
 
 
 def feature_drift(transactions: DataFrame, training: DataFrame) -> DataFrame:

@@ -5,19 +5,22 @@ A window's points are all equal, and are held as one row with a `weight`: a wind
 members costs no more than any other.
 """
 
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from tellerwatch.functions import named
+from tellerwatch.functions import named, vectors
 from tellerwatch.functions.ratios import sum_or_zero
 from tellerwatch.model import Vector, scale_features
-from tellerwatch.operators.features import BY_SENDER, TUMBLING, Windows, member_features, window_features
+from tellerwatch.operators.features import AMOUNT, BY_SENDER, TUMBLING, Windows, member_features, window_features
 from tellerwatch.schemas import AXES, FEATURES
 
 SCALED = tuple(f"scaled_{axis}" for axis in AXES)
 
+_LARGEST = sys.float_info.max
+
 
 def window_points(transactions: DataFrame, windows: Windows = TUMBLING, by: Sequence[str] = BY_SENDER) -> DataFrame:
     """Each window that has points, with its features and their number as `weight`."""
@@ -25,14 +28,19 @@ def window_points(transactions: DataFrame, windows: Windows = TUMBLING, by: Sequ
     return weighted.where("weight > 0")
 
 
+def _saturated(points: DataFrame) -> DataFrame:
+    """Let a total that has overflowed stand at the largest double, so that its point can still be scaled."""
+    return points.withColumn(AMOUNT, F.greatest(F.least(AMOUNT, F.lit(_LARGEST)), F.lit(-_LARGEST)))
+
+
 def distinct_points(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Merge equal points. Most windows hold one payment, so the result grows far more slowly than the data."""
-    return points.groupBy(*by, *FEATURES).agg(F.sum("weight").alias("weight"))
+    return _saturated(points).groupBy(*by, *FEATURES).agg(F.sum("weight").alias("weight"))
 
 
-def _pooled_deviation(summary: Column, size: Column, overall_mean: Column) -> Column:
+def _pooled_deviation(summary: Column, size: Column, rescale: Column, overall_mean: Column) -> Column:
     """Aggregate: the sample deviation of several classes of points together, from each one's summary and size."""
-    squares = F.sum(size * (summary["variance"] + (summary["mean"] - overall_mean) ** 2))
+    squares = F.sum(size * (summary["variance"] * rescale * rescale + (summary["mean"] * rescale - overall_mean) ** 2))
     is_constant = F.min(summary["low"]) == F.max(summary["high"])
     return F.when(F.sum(size) < 2, None).when(is_constant, 0.0).otherwise(F.sqrt(squares / (F.sum(size) - 1)))
 
@@ -42,19 +50,25 @@ def feature_moments(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     A deviation is null below two points and exactly 0 for a constant feature. Spark's numerically
     stable variance takes no weights, so it is taken per weight, of which n points can have at most
-    √(2n), and those few results are pooled.
+    √(2n), and those few results are pooled. Huge amounts are classes apart, measured in a larger unit.
     """
-    summaries = {
-        axis: F.struct(*named(mean=F.avg(name), variance=F.var_pop(name), low=F.min(name), high=F.max(name)))
-        for axis, name in zip(AXES, FEATURES, strict=True)
-    }
-    classes = points.groupBy(*by, "weight").agg(*named(rows=F.count("*"), size=F.sum("weight"), **summaries))
+    amount_unit = F.when(F.abs(AMOUNT) > vectors.HUGE, vectors.HUGE_UNIT).otherwise(1.0)
+    units = {name: F.col("unit") if name == AMOUNT else F.lit(1.0) for name in FEATURES}
+    summaries = {}
+    for axis, (name, unit) in zip(AXES, units.items(), strict=True):
+        moments = named(mean=F.avg(F.col(name) / unit), variance=F.var_pop(F.col(name) / unit))
+        summaries[axis] = F.struct(*moments, *named(low=F.min(name), high=F.max(name)))
+    in_classes = _saturated(points).withColumn("unit", amount_unit).groupBy(*by, "weight", "unit")
+    classes = in_classes.agg(*named(rows=F.count("*"), size=F.sum("weight"), **summaries))
+
     size, group = F.col("size"), Window.partitionBy(*by)
+    classes = classes.withColumn("rescale", F.col("unit") / F.max("unit").over(group))
     means, pooled = {}, {"rows": sum_or_zero("rows"), "points": sum_or_zero(size)}
-    for axis in AXES:
-        means[f"overall_{axis}"] = F.sum(size * F.col(axis)["mean"]).over(group) / F.sum(size).over(group)
-        pooled[f"mean_{axis}"] = F.max(f"overall_{axis}")
-        pooled[f"std_{axis}"] = _pooled_deviation(F.col(axis), size, F.col(f"overall_{axis}"))
+    for axis, (name, unit) in zip(AXES, units.items(), strict=True):
+        rescale = F.col("rescale") if name == AMOUNT else F.lit(1.0)
+        means[f"overall_{axis}"] = F.sum(size * F.col(axis)["mean"] * rescale).over(group) / F.sum(size).over(group)
+        pooled[f"mean_{axis}"] = F.max(f"overall_{axis}") * F.max(unit)
+        pooled[f"std_{axis}"] = _pooled_deviation(F.col(axis), size, rescale, F.col(f"overall_{axis}")) * F.max(unit)
     return classes.withColumns(means).groupBy(*by).agg(*named(**pooled))
 
 

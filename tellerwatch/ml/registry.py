@@ -1,10 +1,11 @@
-"""Saved two-cluster models: a Parquet table with one row per version, to which rows are only added."""
+"""Saved two-cluster models: a Parquet table to which rows are only added. A version is its latest row."""
 
+import itertools
 import logging
 from dataclasses import replace
 from datetime import UTC, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tellerwatch.frames import local_frame
@@ -12,8 +13,6 @@ from tellerwatch.model import ClusterModel
 from tellerwatch.schemas import AXES, SAVED_MODEL
 from tellerwatch.storage import files
 
-MAX_VERSIONS = 256
-
 _log = logging.getLogger(__name__)
 
 
@@ -21,47 +20,43 @@ class NoModelError(LookupError):
     """There is no saved model to score with."""
 
 
-def _newest(spark: SparkSession, path: str, count: int) -> list[ClusterModel]:
+def _saved(spark: SparkSession, path: str) -> DataFrame:
+    """All rows, the highest version first, and within a version the one saved last."""
     if not files.exists(spark, path):
-        return []
-    saved = spark.read.schema(SAVED_MODEL).parquet(path).orderBy(F.desc("model_version")).limit(count)
-    models = []
-    for row in saved.collect():
-        scales, *centres = (tuple(row[f"{part}_{axis}"] for axis in AXES) for part in ("scale", "c0", "c1"))
-        models.append(ClusterModel(scales, tuple(centres), row.model_version, row.deployed_at.astimezone(UTC)))
-    return models
-
-
-def _at_least_one(spark: SparkSession, path: str, count: int) -> list[ClusterModel]:
-    models = _newest(spark, path, count)
-    if not models:
-        raise NoModelError(f"no saved model at {path}; train one first")
-    return models
+        return local_frame(spark, [], SAVED_MODEL)
+    return spark.read.schema(SAVED_MODEL).parquet(path).orderBy(F.desc("model_version"), F.desc("deployed_at"))
+
+
+def _model(row: Row) -> ClusterModel:
+    scales, *centres = (tuple(row[f"{part}_{axis}"] for axis in AXES) for part in ("scale", "c0", "c1"))
+    return ClusterModel(scales, tuple(centres), row.model_version, row.deployed_at.astimezone(UTC))
 
 
 def load_model(spark: SparkSession, path: str) -> ClusterModel:
     """The model with the highest version."""
-    (model,) = _at_least_one(spark, path, 1)
-    _log.info("loaded model version %d from %s", model.version, path)
-    return model
+    newest = _saved(spark, path).first()
+    if newest is None:
+        raise NoModelError(f"no saved model at {path}; train one first")
+    _log.info("loaded model version %d from %s", newest.model_version, path)
+    return _model(newest)
 
 
 def load_models(spark: SparkSession, path: str) -> list[ClusterModel]:
-    """All versions, newest first. Each becomes an expression in the plan, so their number is bounded."""
-    models = _at_least_one(spark, path, MAX_VERSIONS + 1)
-    if len(models) > MAX_VERSIONS:
-        raise ValueError(f"{path} holds more than {MAX_VERSIONS} models; copy the versions of interest to a new table")
-    return models
+    """All versions, newest first; none if nothing has been saved."""
+    versions = itertools.groupby(_saved(spark, path).collect(), lambda row: row.model_version)
+    return [_model(next(rows)) for _, rows in versions]
 
 
-def save_model(spark: SparkSession, path: str, model: ClusterModel) -> ClusterModel:
-    """Add a model, in service from now, under a version above all others and above the one it came from.
+def save_model(spark: SparkSession, path: str, model: ClusterModel, version: int | None = None) -> ClusterModel:
+    """Add a model, in service from now, in place of any with the same `version`.
 
-    A model with one cluster is stored with that centre twice, and so never predicts fraud.
+    By default the version is above all others and above the one the model came from. A model with one
+    cluster is stored with that centre twice, and so never predicts fraud.
     """
     if len(model.centres) not in (1, 2):
         raise ValueError(f"a saved model has two clusters, got {len(model.centres)}")
-    version = 1 + max(earlier.version or 0 for earlier in (model, *_newest(spark, path, 1)))
+    if version is None:
+        version = 1 + max([model.version or 0, *(row.model_version for row in _saved(spark, path).take(1))])
     centres = (model.centres[0], model.centres[-1])
     saved = replace(model, centres=centres, version=version, deployed_at=datetime.now(UTC))
     row = (saved.version, saved.deployed_at, *saved.scales, *saved.centres[0], *saved.centres[1])

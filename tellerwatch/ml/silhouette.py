@@ -1,9 +1,11 @@
 """The exact silhouette by squared Euclidean distance, in linear time.
 
 The mean squared distance to a cluster's points is the squared distance to their mean plus their
-own spread. Every point thus counts without any pair of points being formed.
+own spread. Every point thus counts without any pair of points being formed. Roots are carried
+and only their ratio is squared, so that huge amounts do not overflow.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -25,13 +27,14 @@ def with_silhouette(points: DataFrame, model: ClusterModel, clusters: Sequence[C
     to_own, to_others = [], []
     for number, cluster in enumerate(clusters):
         if cluster.points:
-            mean_distance = vectors.squared_distance(point, cluster.mean) + cluster.spread
+            typical = F.hypot(vectors.distance(point, cluster.mean), F.lit(cluster.spread))
             # A point is not its own neighbour.
-            without_itself = F.try_divide(mean_distance * cluster.points, F.lit(cluster.points - 1))
+            without_itself = F.try_divide(typical, F.lit(math.sqrt(1 - 1 / cluster.points)))
             to_own.append(F.when(F.col("cluster") == number, without_itself))
-            to_others.append(F.when(F.col("cluster") != number, mean_distance))
+            to_others.append(F.when(F.col("cluster") != number, typical))
     if len(to_own) < 2:
         return rows.withColumn("silhouette", F.lit(None).cast("double"))
     distances = rows.withColumns({"inside": F.coalesce(*to_own), "outside": F.least(*to_others)})
-    silhouette = F.try_divide(F.col("outside") - F.col("inside"), F.greatest("outside", "inside"))
+    ratio = F.try_divide(F.least("inside", "outside"), F.greatest("inside", "outside"))
+    silhouette = F.signum(F.col("outside") - F.col("inside")) * (1 - ratio**2)
     return distances.select(*rows.columns, F.zeroifnull(silhouette).alias("silhouette"))

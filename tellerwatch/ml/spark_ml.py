@@ -2,9 +2,11 @@
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeansModel
-from pyspark.ml.feature import StandardScaler, StandardScalerModel, VectorAssembler
+from pyspark.ml.feature import ElementwiseProduct, StandardScaler, StandardScalerModel, VectorAssembler
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tellerwatch.functions.vectors import HUGE, HUGE_UNIT
 from tellerwatch.ml.training import SEED, k_means
 from tellerwatch.model import ClusterModel, outward
 from tellerwatch.schemas import FEATURES
@@ -13,15 +15,17 @@ from tellerwatch.schemas import FEATURES
 def fit_spark_ml(points: DataFrame, seed: int = SEED) -> PipelineModel:
     """Fit a model whose `transform` adds a `prediction` to any frame with the three features.
 
-    Spark ML's scaler takes no weights, so `points` has one row per point. K-means numbers the two
-    clusters by chance; `stored_numbers` tells which is which.
+    Spark ML's scaler takes no weights, so `points` has one row per point. It also squares its input, so
+    where amounts are huge a further stage shrinks them first. K-means numbers the two clusters by chance;
+    `stored_numbers` tells which is which.
     """
-    stages = [
-        VectorAssembler(inputCols=list(FEATURES), outputCol="point"),
-        StandardScaler(inputCol="point", outputCol="scaled_point", withMean=False, withStd=True),
-        k_means(2, seed).setFeaturesCol("scaled_point"),
-    ]
-    return Pipeline(stages=stages).fit(points)
+    largest = points.agg(*(F.max(F.abs(name)) for name in FEATURES)).first()
+    factors = [1 / HUGE_UNIT if size > HUGE else 1.0 for size in largest]
+    stages = [VectorAssembler(inputCols=list(FEATURES), outputCol="point")]
+    if min(factors) < 1:
+        stages.append(ElementwiseProduct(scalingVec=factors, inputCol="point", outputCol="shrunk_point"))
+    scaler = StandardScaler(inputCol=stages[-1].getOutputCol(), outputCol="scaled_point", withMean=False, withStd=True)
+    return Pipeline(stages=[*stages, scaler, k_means(2, seed).setFeaturesCol("scaled_point")]).fit(points)
 
 
 def _centres(fitted: PipelineModel) -> list[tuple[float, ...]]:
@@ -31,14 +35,16 @@ def _centres(fitted: PipelineModel) -> list[tuple[float, ...]]:
 def from_spark_ml(fitted: PipelineModel) -> ClusterModel:
     """Take over a fitted model, renumbering its clusters so that fraud, the one farther out, is 1."""
     kinds = tuple(type(stage) for stage in fitted.stages)
-    if kinds != (VectorAssembler, StandardScalerModel, KMeansModel):
+    openings = (VectorAssembler,), (VectorAssembler, ElementwiseProduct)
+    if kinds[:-2] not in openings or kinds[-2:] != (StandardScalerModel, KMeansModel):
         raise ValueError(f"expected an assembler, a scaler and k-means, got {[kind.__name__ for kind in kinds]}")
-    assembler, scaler, kmeans = fitted.stages
+    assembler, *shrinking, scaler, kmeans = fitted.stages
     if tuple(assembler.getInputCols()) != FEATURES:
         raise ValueError(f"expected the features {FEATURES}, got {assembler.getInputCols()}")
     if scaler.getWithMean() or not scaler.getWithStd() or kmeans.getDistanceMeasure() != "euclidean":
         raise ValueError("expected scaling without centring, and Euclidean distance")
-    return ClusterModel(tuple(scaler.std.toArray().tolist()), outward(_centres(fitted)))
+    factors = shrinking[0].getScalingVec().toArray() if shrinking else 1.0
+    return ClusterModel(tuple((scaler.std.toArray() / factors).tolist()), outward(_centres(fitted)))
 
 
 def stored_numbers(fitted: PipelineModel) -> list[int]:

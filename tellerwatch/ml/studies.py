@@ -13,7 +13,7 @@ from tellerwatch.functions.times import utc_date
 from tellerwatch.ml.lloyd import PointGroups
 from tellerwatch.ml.points import SCALED, distinct_points, feature_moments, scales_of, window_points
 from tellerwatch.ml.training import SEED, training_set
-from tellerwatch.model import FRAUD, NORMAL, ClusterModel, outward
+from tellerwatch.model import FRAUD, NORMAL, ClusterModel
 from tellerwatch.schemas import BOOLEAN, CENTRE, DATE, DOUBLE, FEATURES, INT, LONG, SCALES, STRING, record
 from tellerwatch.storage.workspace import staged
 
@@ -35,7 +35,9 @@ _BY_DAY = record(record(event_date=DATE, cluster=INT, points=LONG, day_points=LO
 def compare_cluster_counts(transactions: DataFrame, counts: Sequence[int] = CLUSTER_COUNTS) -> DataFrame:
     """One row per number of clusters and cluster; the number with the highest silhouette `is_best`."""
     with training_set(window_points(transactions)) as training:
-        fits = training.fit_each((k, SEED) for k in sorted(counts) if k <= training.distinct)
+        counts = [k for k in sorted(counts) if k <= training.distinct]
+        attempts = zip(counts, training.fit_each((k, SEED) for k in counts), strict=True)
+        fits = [fit for k, fit in attempts if len(fit.clusters) == k]
         silhouettes = {fit: training.silhouette(fit) for fit in fits}
     best = max(fits, key=silhouettes.get, default=None)
     rows = [
@@ -68,7 +70,7 @@ def _daily_points(transactions: DataFrame) -> DataFrame:
 
 
 def _fit_by_split(points: DataFrame, model: ClusterModel) -> DataFrame:
-    weight, cost = F.col("weight"), F.least(model.squared_distance(NORMAL), model.squared_distance(FRAUD))
+    weight, cost = F.col("weight"), F.least(model.distance(NORMAL), model.distance(FRAUD)) ** 2
     return points.groupBy("data_split").agg(
         F.sum(weight).alias("points"),
         F.lit(list(model.centres[NORMAL])).alias("normal_centre"),
@@ -99,9 +101,7 @@ def _fit_days(points: DataFrame, days: Sequence[Row], seed: int) -> list[tuple]:
         for feature, scale, name in zip(FEATURES, SCALES.names, SCALED, strict=True)
     )
     with staged(points.join(F.broadcast(scales), "event_date").select("group", "weight", *scaled)) as rows:
-        groups = PointGroups(rows)
-        centres, _ = groups.iterate(groups.draw_centre(groups.draw_centre([()] * len(days), seed), seed))
-        fitted = groups.assign([outward(own) for own in centres])
+        fitted = PointGroups(rows).fit(len(days), 2, seed)
     return [
         (day.event_date, number, cluster.points, day.points, *cluster.centre, *scales_of(day))
         for day, clusters in zip(days, fitted, strict=True)

@@ -11,18 +11,14 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tellerwatch.ml.lloyd import MAX_ITERATIONS, TOLERANCE, Cluster, PointGroups
+from tellerwatch.ml.lloyd import MAX_ITERATIONS, TOLERANCE, Cluster, PointGroups, is_settled
 from tellerwatch.ml.points import SCALED, distinct_points, feature_moments, scales_of, with_scaled
 from tellerwatch.ml.silhouette import with_silhouette
-from tellerwatch.model import Centres, ClusterModel, Vector, outward
+from tellerwatch.model import ClusterModel, Vector, outward
 from tellerwatch.storage.workspace import staged
 
 SEED = 1
 
-# A fit is finished once another step would lower its cost by no more than this share.
-_SETTLED_GAIN = 0.01
-_MAX_REPAIRS = 100
-
 
 def k_means(k: int, seed: int) -> KMeans:
     """Spark ML's estimator, kept from its block solver, which fails if the start finds fewer than `k` centres."""
@@ -76,17 +72,19 @@ class TrainingSet:
     def fit(self, k: int = 2, seed: int = SEED) -> Fit:
         """Scale to unit deviation and fit Spark ML's k-means. Clusters are numbered outward, and none is empty.
 
-        There are fewer than `k` only if there are fewer different points.
+        There are fewer than `k` only if fewer points differ once scaled. If Spark ML's fit leaves a cluster
+        empty or has not settled, it is discarded and `PointGroups.fit` starts afresh.
         """
         k, scaled = min(k, self.distinct), self._scaled(self.scales)
         if k == 0:
             return Fit(ClusterModel(self.scales, ()), ())
-        centres: Centres = ((0.0,) * len(SCALED),)
+        clusters: tuple[Cluster, ...] = ()
         if k > 1:
             assembled = VectorAssembler(inputCols=list(SCALED), outputCol="features").transform(scaled.rows)
-            kmeans = k_means(k, seed).setWeightCol("weight")
-            centres = outward([tuple(centre.tolist()) for centre in kmeans.fit(assembled).clusterCenters()])
-        clusters = _settle(scaled, centres, k, seed)
+            centres = k_means(k, seed).setWeightCol("weight").fit(assembled).clusterCenters()
+            (clusters,) = scaled.assign([outward([tuple(centre.tolist()) for centre in centres])])
+        if not is_settled(clusters, k):
+            (clusters,) = scaled.fit(1, k, seed)
         return Fit(ClusterModel(self.scales, tuple(cluster.centre for cluster in clusters)), clusters)
 
     def fit_each(self, settings: Iterable[tuple[int, int]]) -> list[Fit]:
@@ -107,17 +105,3 @@ def training_set(points: DataFrame) -> Iterator[TrainingSet]:
     """Merge equal weighted points and keep them on shared storage for the length of a `with` block."""
     with staged(distinct_points(points)) as merged:
         yield TrainingSet(merged)
-
-
-def _settle(points: PointGroups, centres: Centres, k: int, seed: int) -> tuple[Cluster, ...]:
-    """Measure fitted centres, and go on in the rare case that a cluster is empty or the cost still falls fast."""
-    for _ in range(_MAX_REPAIRS):
-        clusters = tuple(cluster for cluster in points.assign([centres])[0] if cluster.points)
-        gain, cost = sum(cluster.gain for cluster in clusters), sum(cluster.cost for cluster in clusters)
-        if len(clusters) < k:
-            centres = outward(points.draw_centre([tuple(cluster.centre for cluster in clusters)], seed)[0])
-        elif gain > _SETTLED_GAIN * cost and gain > TOLERANCE**2:
-            centres = outward([cluster.mean for cluster in clusters])
-        else:
-            break
-    return clusters

@@ -1,5 +1,6 @@
 """A fitted model as a few numbers that turn into column expressions."""
 
+import json
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -16,6 +17,10 @@ NORMAL, FRAUD = 0, 1
 Vector = tuple[float, ...]
 Centres = tuple[Vector, ...]
 
+_MODELS = """array<struct<
+    version: long, deployed_at: timestamp, scales: array<double>, centres: array<array<double>>, fraud_cluster: int
+>>"""
+
 
 def scale_features(scales: Vector, features: Sequence[ColumnOrName] = FEATURES) -> list[Column]:
     """Divide each feature by its scale, without centring; a scale of 0 gives 0."""
@@ -58,9 +63,9 @@ class ClusterModel:
         """The features in this model's units."""
         return scale_features(self.scales, features)
 
-    def squared_distance(self, cluster: int, features: Sequence[ColumnOrName] = FEATURES) -> Column:
-        """The squared distance from the scaled features to a cluster's centre."""
-        return vectors.squared_distance(self.scaled(features), self.centres[cluster])
+    def distance(self, cluster: int, features: Sequence[ColumnOrName] = FEATURES) -> Column:
+        """The distance from the scaled features to a cluster's centre."""
+        return vectors.distance(self.scaled(features), self.centres[cluster])
 
     def predict(self, features: Sequence[ColumnOrName] = FEATURES) -> Column:
         """The cluster with the nearest centre, the lowest on ties."""
@@ -69,3 +74,22 @@ class ClusterModel:
     def flags(self, features: Sequence[ColumnOrName] = FEATURES) -> Column:
         """Whether the prediction is `fraud_cluster`, however the clusters happen to be numbered."""
         return self.predict(features) == self.fraud_cluster
+
+
+def as_data(models: Sequence[ClusterModel]) -> Column:
+    """Two-cluster models as one constant array of structs, so that a plan stays small however many there are."""
+    fields = ("version", "deployed_at", "scales", "centres", "fraud_cluster")
+    listed = [{name: getattr(model, name) for name in fields} for model in models]
+    return F.from_json(F.lit(json.dumps(listed, default=datetime.isoformat)), _MODELS)
+
+
+def predict_with(model: Column, features: Sequence[ColumnOrName] = FEATURES) -> Column:
+    """What `ClusterModel.predict` gives, for one element of `as_data`."""
+    point = [F.zeroifnull(F.try_divide(value, model["scales"][axis])) for axis, value in enumerate(features)]
+    centres = [[model["centres"][cluster][axis] for axis in range(len(point))] for cluster in (NORMAL, FRAUD)]
+    return vectors.nearest_centre(point, centres)
+
+
+def flags_with(model: Column, features: Sequence[ColumnOrName] = FEATURES) -> Column:
+    """What `ClusterModel.flags` gives, for one element of `as_data`."""
+    return predict_with(model, features) == model["fraud_cluster"]

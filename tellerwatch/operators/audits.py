@@ -1,21 +1,23 @@
 """How far the way of scoring, rather than the traffic, decides what is reported."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from tellerwatch.frames import not_null, unfold
+from tellerwatch.frames import local_frame, not_null
 from tellerwatch.functions import computed_once, named
 from tellerwatch.functions.ratios import percent, ratio, sum_or_zero
 from tellerwatch.functions.rules import amount_band
 from tellerwatch.functions.times import DAY, MINUTE, bucket_number, floor_time, utc_date
-from tellerwatch.model import FRAUD, ClusterModel
+from tellerwatch.model import FRAUD, ClusterModel, as_data, flags_with
 from tellerwatch.operators import scoring
 from tellerwatch.operators.bursts import with_velocity
 from tellerwatch.operators.features import BY_SENDER, COUNT, SLIDING, merged_features, window_features
 from tellerwatch.operators.metrics import Grain, batch_metrics, id_outcomes
 from tellerwatch.operators.skew import salted_join
+from tellerwatch.schemas import LONG, record
 
 
 def window_shape_effect(transactions: DataFrame, model: ClusterModel) -> DataFrame:
@@ -80,33 +82,38 @@ def overcount(feed: DataFrame, model: ClusterModel) -> DataFrame:
     )
 
 
-def _flags_by_id(transactions: DataFrame, models: Mapping[str, ClusterModel], row_id: str) -> DataFrame:
-    """One row per scored id, with a column for each of `models` that is true if the model flags the id."""
+def _flag_patterns(transactions: DataFrame, models: Sequence[ClusterModel], row_id: str) -> DataFrame:
+    """Each set of model versions, `flagged_by`, with the number of scored `ids` that exactly those flag."""
     timed = not_null(transactions, "transaction_timestamp")
     earlier, later = (scoring.side_features(side) for side in scoring.SIDES)
-    flags = {name: model.flags(earlier) | model.flags(later) for name, model in models.items()}
-    panes = scoring.pane_windows(timed).select(*BY_SENDER, "pane", computed_once(**flags)).where(" OR ".join(models))
+    flagging = F.filter(as_data(models), lambda model: flags_with(model, earlier) | flags_with(model, later))
+    panes = scoring.pane_windows(timed).select(*BY_SENDER, "pane", computed_once(versions=flagging["version"]))
     members = scoring.with_pane(not_null(timed, "transaction_id"))
-    joined = salted_join(members, panes, scoring.busy_panes(timed), spread_by=row_id, how="left")
-    return joined.groupBy("transaction_id").agg(*(F.bool_or(name).alias(name) for name in models))
+    joined = salted_join(members, panes.where(F.size("versions") > 0), scoring.busy_panes(timed), row_id, how="left")
+    flags = joined.select("transaction_id", F.explode_outer("versions").alias("version"))
+    ids = flags.groupBy("transaction_id").agg(F.sort_array(F.collect_set("version")).alias("flagged_by"))
+    return ids.groupBy("flagged_by").agg(F.count("*").alias("ids"))
 
 
 def compare_versions(transactions: DataFrame, models: Sequence[ClusterModel], row_id: str) -> DataFrame:
     """For each older model, how its verdicts per id agree with those of the newest, all in one pass."""
-    oldest_first = sorted(models, key=lambda model: model.version)
-    by_column = {f"model_{index}": model for index, model in enumerate(oldest_first)}
-    flags = [F.col(name).eqNullSafe(True) for name in by_column]
-    by_newest = flags[-1]
-    lines = (
-        {
-            "model_version": F.lit(model.version).cast("long"),
-            "both_flag": F.count_if(by_this & by_newest),
-            "only_older": F.count_if(by_this & ~by_newest),
-            "only_newest": F.count_if(~by_this & by_newest),
-            "neither": F.count_if(~by_this & ~by_newest),
-            "agreement_pct": percent(F.count_if(by_this == by_newest), F.count("*")),
-        }
-        for model, by_this in zip(oldest_first, flags, strict=True)
+    *older, newest = sorted(models, key=lambda model: model.version) or [None]
+    even_without_ids = local_frame(transactions.sparkSession, [([], 0)], record(flagged_by=ArrayType(LONG), ids=LONG))
+    patterns = _flag_patterns(transactions, models, row_id).unionByName(even_without_ids)
+    by_this = F.array_contains("flagged_by", F.col("model_version"))
+    by_newest = F.array_contains("flagged_by", F.lit(newest and newest.version).cast(LONG))
+
+    def ids(condition: Column) -> Column:
+        return sum_or_zero(F.when(condition, F.col("ids")))
+
+    return (
+        patterns.withColumn("model_version", F.explode(as_data(older)["version"]))
+        .groupBy("model_version")
+        .agg(
+            ids(by_this & by_newest).alias("both_flag"),
+            ids(by_this & ~by_newest).alias("only_older"),
+            ids(~by_this & by_newest).alias("only_newest"),
+            ids(~by_this & ~by_newest).alias("neither"),
+            percent(ids(by_this == by_newest), F.sum("ids")).alias("agreement_pct"),
+        )
     )
-    versions = _flags_by_id(transactions, by_column, row_id).select(unfold(lines))
-    return versions.where(F.col("model_version") < oldest_first[-1].version)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tellerwatch.frames import not_null, unfold
 from tellerwatch.functions import named
-from tellerwatch.functions.money import join_amount, split_amount, sum_finite
+from tellerwatch.functions.money import join_amount, split_amount, sum_finite, sum_subtotals
 from tellerwatch.functions.rules import FAILED, failed_flag, has_status
 from tellerwatch.functions.times import SECOND, floor_time, shift_time
 from tellerwatch.operators.skew import find_hot_keys, with_group_totals
@@ -51,7 +51,7 @@ def feature_aggregates() -> list[Column]:
 
 def merged_features() -> list[Column]:
     """The three features of a group, from the features of its parts."""
-    return [F.sum(COUNT).alias(COUNT), sum_finite(AMOUNT).alias(AMOUNT), F.sum(FAILURES).alias(FAILURES)]
+    return [F.sum(COUNT).alias(COUNT), sum_subtotals(AMOUNT).alias(AMOUNT), F.sum(FAILURES).alias(FAILURES)]
 
 
 def feature_parts(prefix: str) -> dict[str, Column]:

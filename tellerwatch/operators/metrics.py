@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tellerwatch.frames import first_per_key, not_null
 from tellerwatch.functions import named
-from tellerwatch.functions.money import sum_finite, to_cents
+from tellerwatch.functions.money import sum_finite, sum_subtotals, to_cents
 from tellerwatch.functions.ratios import sum_or_zero
 from tellerwatch.functions.rules import FAILED, failed_flag, has_status
 from tellerwatch.functions.times import HOUR, floor_time, seconds_between
@@ -109,8 +109,8 @@ def hourly_metrics(feed: DataFrame, model: ClusterModel) -> DataFrame:
             F.sum("copies").alias("total_transactions_count"),
             sum_or_zero(fraud["copies"]).alias("fraud_transactions_count"),
             sum_or_zero(fraud["waited"]).alias("total_detection_time"),
-            sum_finite(normal["amount"]).alias("total_normal_amount"),
-            sum_finite(fraud["amount"]).alias("total_fraud_amount"),
+            sum_subtotals(normal["amount"]).alias("total_normal_amount"),
+            sum_subtotals(fraud["amount"]).alias("total_fraud_amount"),
             sum_or_zero(normal["failures"]).alias("normal_failed_count"),
             sum_or_zero(fraud["failures"]).alias("fraud_failed_count"),
         )

@@ -113,7 +113,7 @@ def each_window() -> Column:
 
 def score_windows(transactions: DataFrame, model: ClusterModel) -> DataFrame:
     """Every sliding sender window with its features, its distance to each centre and its prediction."""
-    distances = {f"distance_{cluster}": F.sqrt(model.squared_distance(cluster)) for cluster in model.clusters}
+    distances = {f"distance_{cluster}": model.distance(cluster) for cluster in model.clusters}
     return window_features(transactions, SLIDING).withColumns({**distances, "prediction": model.predict()})
 
 
@@ -165,7 +165,7 @@ def join_predictions(transactions: DataFrame, model: ClusterModel, row_id: str)
 def review_queue(transactions: DataFrame, model: ClusterModel, senders_per_day: int = 100) -> DataFrame:
     """Each day's senders whose worst window lies farthest from the normal centre, with that window."""
     windows = window_features(not_null(transactions, *BY_SENDER), SLIDING).withColumns(
-        {"distance": F.round(F.sqrt(model.squared_distance(NORMAL)), 6), "event_date": utc_date("window_start")}
+        {"distance": F.round(model.distance(NORMAL), 6), "event_date": utc_date("window_start")}
     )
     worst = first_per_key(windows, led_by_hash(*BY_SENDER, "event_date"), [F.desc("distance"), "window_start"])
     queue = top_per_key(worst, ["event_date"], [F.desc("distance"), *BY_SENDER], senders_per_day)
