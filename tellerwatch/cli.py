@@ -8,6 +8,7 @@ import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import fields
+from pathlib import Path
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tellerwatch.jobs import dashboard, intake, training
 from tellerwatch.ml.registry import NoModelError, load_model, save_model
 from tellerwatch.ml.spark_ml import from_spark_ml
-from tellerwatch.operators import kpi
+from tellerwatch.operators import kpi, wire
 from tellerwatch.operators.features import SLIDING, TUMBLING
 from tellerwatch.operators.metrics import Grain
 from tellerwatch.plans.catalog import named_queries
@@ -24,6 +25,7 @@ from tellerwatch.session import build_session
 from tellerwatch.sources.topic import stream_topic
 from tellerwatch.sources.training_csv import read_training_csv
 from tellerwatch.storage.layout import ServiceTables
+from tellerwatch.storage.outlets import Outlet
 from tellerwatch.streaming import archiver, deployment, scorer
 from tellerwatch.streaming.runner import supervise
 
@@ -48,9 +50,26 @@ def _show(rows: DataFrame) -> None:
 
 
 def _messages(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    if args.codec:
+        spark.conf.set(wire.CODEC_SETTING, args.codec)
+    if args.avro_schema:
+        spark.conf.set(wire.SCHEMA_SETTING, args.avro_schema.read_text("utf-8"))
     return stream_topic(spark, args.topic, args.max_batch)
 
 
+def _consumer_tables(spark: SparkSession, args: argparse.Namespace) -> ServiceTables:
+    """The tables, set up to pass each batch on as --send and --dashboard ask."""
+    stored = tables = ServiceTables.at(spark, args.tables)
+    for name, source_format in args.send:
+        if name not in _TABLE_NAMES:
+            raise SystemExit(f"tellerwatch: --send takes one of {', '.join(_TABLE_NAMES)}, got {name!r}")
+        options = {key.removeprefix(f"{name}."): value for key, value in args.send_option if key.startswith(f"{name}.")}
+        tables = tables.notifying(name, Outlet(source_format, options))
+    if args.dashboard:
+        tables = tables.notifying("metrics", lambda _: dashboard.export_summary(stored.metrics.read(), args.dashboard))
+    return tables
+
+
 def publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish wire records to the topic as framed Avro, and set incomplete ones aside."""
     rejected = intake.publish(spark.read.schema(WIRE_RECORD).parquet(args.records), args.topic, args.rejects)
@@ -71,7 +90,7 @@ def import_model(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def archive(spark: SparkSession, args: argparse.Namespace) -> None:
     """Upsert every transaction of the topic into the archive."""
-    tables = ServiceTables.at(spark, args.tables)
+    tables = _consumer_tables(spark, args)
     if args.start_from:
         archiver.seed_archive(tables, spark.read.schema(ARCHIVED_TRANSACTION).parquet(args.start_from))
     run = deployment.archive_run(args.checkpoints, args.every)
@@ -81,7 +100,7 @@ def archive(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score the topic with the newest model into the alerts and metrics tables."""
-    model, tables = load_model(spark, args.models), ServiceTables.at(spark, args.tables)
+    model, tables = load_model(spark, args.models), _consumer_tables(spark, args)
     run = deployment.scoring_run(args.checkpoints, args.every)
     with _stop_requests() as stop_requested:
         supervise(scorer.start_scoring(_messages(spark, args), model, tables, run, args.count), until=stop_requested)
@@ -89,7 +108,7 @@ def score(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def consume(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run archive and score side by side."""
-    model, tables = load_model(spark, args.models), ServiceTables.at(spark, args.tables)
+    model, tables = load_model(spark, args.models), _consumer_tables(spark, args)
     messages = _messages(spark, args)
     with _stop_requests() as stop_requested:
         deployment.run_consumers(messages, model, tables, args.checkpoints, args.every, args.count, stop_requested)
@@ -97,7 +116,7 @@ def consume(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def train_and_score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train and save a model, score the topic's backlog with it, and show the dashboard's figures."""
-    records, tables = read_training_csv(spark, args.csv), ServiceTables.at(spark, args.tables)
+    records, tables = read_training_csv(spark, args.csv), _consumer_tables(spark, args)
     run = deployment.scoring_run(args.checkpoints)
     _show(deployment.train_and_score(records, _messages(spark, args), args.models, tables, run))
 
@@ -119,9 +138,9 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def export(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Append a table to any Spark data source. In a keyed store such as Cassandra that is an upsert."""
+    """Append a whole table to any Spark data source. In a keyed store such as Cassandra that is an upsert."""
     rows = getattr(ServiceTables.at(spark, args.tables), args.table).read()
-    rows.select(args.columns or rows.columns).write.format(args.format).options(**dict(args.option)).save(mode="append")
+    Outlet(args.format, dict(args.option))(rows.select(args.columns or rows.columns))
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -140,6 +159,7 @@ def _key_and_value(text: str) -> tuple[str, str]:
     return key, value
 
 
+_PAIRS = {"type": _key_and_value, "action": "append", "default": []}
 _ARGUMENTS = {
     "--topic": {"required": True, "help": "kafka://brokers/name, or a folder of Parquet messages"},
     "--tables": {"required": True, "help": "folder of the archive, alerts and metrics tables"},
@@ -158,13 +178,19 @@ _ARGUMENTS = {
     "--sliding": {"action": "store_true", "help": "train on the sliding windows that scoring uses"},
     "--plot-data": {"help": "table for every point's features and cluster"},
     "--columns": {"nargs": "+", "help": "write these columns only"},
-    "--option": {"type": _key_and_value, "action": "append", "default": [], "help": "KEY=VALUE for the data source"},
+    "--option": {**_PAIRS, "help": "KEY=VALUE for the data source"},
+    "--send": {**_PAIRS, "help": "TABLE=FORMAT: also append each batch's rows of that table to a data source"},
+    "--send-option": {**_PAIRS, "help": "TABLE.KEY=VALUE for that table's data source"},
+    "--dashboard": {"help": "folder that gets the summary as JSON after each scored batch"},
+    "--codec": {"choices": list(wire.CODECS), "help": "how to decode messages; jvm needs the package spark-avro"},
+    "--avro-schema": {"type": Path, "help": ".avsc file of the messages, if their fields are more or in another order"},
     "--out": {"help": "folder to write to"},
     "table": {"choices": _TABLE_NAMES},
     "name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "one of the queries below"},
 }
 
-_STREAM = ("--topic", "--tables", "--checkpoints", "--max-batch")
+_STREAM = ("--topic", "--tables", "--checkpoints", "--max-batch", "--codec", "--avro-schema")
+_STREAM += ("--send", "--send-option", "--dashboard")
 _COMMANDS = {
     publish: ("--records", "--topic", "--rejects"),
     train: ("--csv", "--models", "--sliding", "--plot-data"),

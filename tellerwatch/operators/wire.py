@@ -3,7 +3,7 @@
 import operator
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerwatch.frames import not_null
@@ -19,6 +19,20 @@ MAGIC_BYTE = 0
 SCHEMA_ID = 1
 HEADER_BYTES = 5
 
+# Session settings: which of `CODECS` reads message bodies, and the Avro schema that they were written with.
+CODEC_SETTING = "spark.tellerwatch.avroCodec"
+SCHEMA_SETTING = "spark.tellerwatch.avroSchema"
+CODECS = {"arrow": avro.decode, "jvm": avro.decode_in_jvm}
+
+
+def _body(spark: SparkSession) -> Column:
+    avsc = spark.conf.get(SCHEMA_SETTING, None)
+    schema = avro.parse_schema(avsc) if avsc else WIRE_RECORD
+    if missing := [field.name for field in WIRE_RECORD if field not in schema.fields]:
+        raise ValueError(f"the Avro schema lacks {missing}, or gives them other types")
+    decode = CODECS[spark.conf.get(CODEC_SETTING, "arrow")]
+    return decode(F.substr("msg_value", F.lit(HEADER_BYTES + 1)), schema)
+
 
 def open_messages(messages: DataFrame) -> DataFrame:
     """Add `is_decodable` and the seven typed fields to every message; the fields are null unless it is.
@@ -26,7 +40,7 @@ def open_messages(messages: DataFrame) -> DataFrame:
     A message is decodable if the bytes behind the header hold all seven fields in valid UTF-8.
     The header's values and any trailing bytes do not matter. An unreadable time is null.
     """
-    bodies = messages.withColumn("body", avro.decode(F.substr("msg_value", F.lit(HEADER_BYTES + 1)), WIRE_RECORD))
+    bodies = messages.withColumn("body", _body(messages.sparkSession))
     values = {field.name: F.col("body")[field.name].cast(field.dataType) for field in WIRE_RECORD}
     checks = (F.is_valid_utf8(values[field.name]) for field in WIRE_RECORD if field.dataType == STRING)
     judged = bodies.withColumn("is_decodable", reduce(operator.and_, checks, F.isnotnull("body")))

@@ -20,15 +20,10 @@ def _topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "topic_messages")
 
 
-def _backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic for daily scoring, which would score a day once more for each further piece of it."""
-    return stream_table(spark, data_dir, "topic_messages", whole_backlog=True)
-
-
 def _score_backlog(spark: SparkSession, data_dir: str, grain: Grain) -> ServiceTables:
     model, tables = newest_model(spark, data_dir), _new_tables(spark)
     with scratch_folder(spark, "checkpoint") as checkpoint:
-        supervise(scorer.start_daily_scoring(_backlog(spark, data_dir), model, tables, Run(checkpoint), grain))
+        supervise(scorer.start_daily_scoring(_topic(spark, data_dir), model, tables, Run(checkpoint), grain))
     return tables
 
 
@@ -77,7 +72,7 @@ def archive_and_score_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run both consumers on the topic, and return each alert with its archived transaction."""
     model, tables = newest_model(spark, data_dir), _new_tables(spark)
     with scratch_folder(spark, "checkpoints") as checkpoints:
-        deployment.run_consumers(_backlog(spark, data_dir), model, tables, checkpoints)
+        deployment.run_consumers(_topic(spark, data_dir), model, tables, checkpoints)
     alerted = tables.alerts.read().join(tables.archive.read(), "transaction_id", "left")
     return alerted.select(*TRANSACTION_FIELDS, "alert_timestamp")
 
@@ -87,6 +82,6 @@ def train_score_summarize(spark: SparkSession, data_dir: str) -> DataFrame:
     records, tables = training_records(spark, data_dir), _new_tables(spark)
     with scratch_folder(spark, "checkpoint") as checkpoint:
         models_path = new_folder(spark, "models")
-        summary = deployment.train_and_score(records, _backlog(spark, data_dir), models_path, tables, Run(checkpoint))
+        summary = deployment.train_and_score(records, _topic(spark, data_dir), models_path, tables, Run(checkpoint))
     totals = ("total_transactions_count", "fraud_transactions_count", "fraud_transactions_pct", "alerts")
     return summary.select("scales", "normal_centre", "fraud_centre", *totals)

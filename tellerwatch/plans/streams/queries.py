@@ -1,31 +1,38 @@
 """Queries that run a stateful stream over a stored table and return what it stored.
 
-Those that replay their table stop after every delivery and resume from the checkpoint.
+Those that replay their table stop after every delivery and resume from the checkpoint. There are three
+deliveries unless the session sets `DELIVERIES_SETTING`. Only the closed windows depend on that number, since
+the watermark moves between deliveries; how many late rows they leave out is logged.
 """
 
-import math
+import logging
 from collections.abc import Callable, Sequence
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from tellerwatch.model import ClusterModel
 from tellerwatch.operators.skew import find_hot_keys
 from tellerwatch.plans import all_models, newest_model
 from tellerwatch.schemas import FEED, INT, SCALES, SCORED_FIELDS, TRANSACTION_FIELDS, WINDOWED_FIELDS, record
 from tellerwatch.sources.replay import replay
-from tellerwatch.sources.warehouse import batch_budget, read_table, stream_table, table_path
-from tellerwatch.storage import files
+from tellerwatch.sources.warehouse import read_table, stream_table
 from tellerwatch.storage.tables import Table
 from tellerwatch.storage.workspace import new_folder, scratch_folder
 from tellerwatch.streaming import alerting, dashboard, hygiene, learning, matching, rollover, watchlist, windows
-from tellerwatch.streaming.runner import Run, supervise
+from tellerwatch.streaming.runner import Backlog, Run, supervise
 
-_MIN_DELIVERIES = 3
-_MEGABYTE = 2**20
+DELIVERIES_SETTING = "spark.tellerwatch.replayDeliveries"
 
-_Start = Callable[..., StreamingQuery]
+_DEFAULT_DELIVERIES = 3
+_LOGS_IN_ARRIVAL_ORDER = ("txn_feed", "topic_messages")
+
+_log = logging.getLogger(__name__)
+
+_Start = Callable[..., StreamingQuery | Backlog]
 
 
 class _Source(NamedTuple):
@@ -38,17 +45,12 @@ class _Source(NamedTuple):
 
 def _replay(spark: SparkSession, data_dir: str, sources: Sequence[_Source], start: _Start) -> None:
     """Replay tables side by side through `start(*streams, run=run)`."""
-    size = sum(files.size(spark, table_path(data_dir, source.table)) for source in sources)
-    deliveries = max(math.ceil(size / batch_budget(spark)), _MIN_DELIVERIES)
-    # Every state partition costs files in every micro-batch, so small inputs get one per core at most.
-    few_partitions = min(2 + size // _MEGABYTE, spark.sparkContext.defaultParallelism)
-    partitions = few_partitions if size <= batch_budget(spark) else None
+    deliveries = int(spark.conf.get(DELIVERIES_SETTING, None) or _DEFAULT_DELIVERIES)
     with scratch_folder(spark, "replay") as scratch:
-        run = Run(f"{scratch}/checkpoint", state_partitions=partitions)
-        replays = [
-            replay(read_table(spark, data_dir, table).select(order, *columns), order, f"{scratch}/{table}", deliveries)
-            for table, order, columns in sources
-        ]
+        run, replays = Run(f"{scratch}/checkpoint"), []
+        for table, order, columns in sources:
+            rows = read_table(spark, data_dir, table).select(order, *columns)
+            replays.append(replay(rows, order, f"{scratch}/{table}", deliveries, table in _LOGS_IN_ARRIVAL_ORDER))
         for streams in zip(*replays, strict=True):
             supervise(start(*streams, run=run))
 
@@ -59,20 +61,24 @@ def _drain(stream: DataFrame, start: _Start) -> None:
         supervise(start(stream, run=Run(checkpoint)))
 
 
+def _closed_windows(spark: SparkSession, data_dir: str, schema: StructType, model: ClusterModel | None) -> DataFrame:
+    path, feed = new_folder(spark, "closed-windows"), _Source("txn_feed", "feed_seq", WINDOWED_FIELDS)
+    _replay(spark, data_dir, [feed], partial(windows.start_closed_windows, path=path, model=model))
+    closed = spark.read.schema(schema).parquet(path)
+    if left_out := windows.count_left_out(read_table(spark, data_dir, feed.table), closed):
+        _log.warning("%d times a row came too late for one of its two windows", left_out)
+    return closed
+
+
 def stream_watermarked_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sliding sender windows that close under a ten-second watermark, each emitted once."""
-    path = new_folder(spark, "closed-windows")
-    feed = _Source("txn_feed", "feed_seq", WINDOWED_FIELDS)
-    _replay(spark, data_dir, [feed], partial(windows.start_closed_windows, path=path))
-    return spark.read.schema(windows.CLOSED_WINDOW).parquet(path)
+    return _closed_windows(spark, data_dir, windows.CLOSED_WINDOW, None)
 
 
 def stream_closed_window_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sliding sender window scored as it closes: whole-window verdicts from bounded state."""
-    model, path = newest_model(spark, data_dir), new_folder(spark, "scored-windows")
-    feed = _Source("txn_feed", "feed_seq", WINDOWED_FIELDS)
-    _replay(spark, data_dir, [feed], partial(windows.start_closed_windows, path=path, model=model))
-    return spark.read.schema(record(windows.CLOSED_WINDOW, prediction=INT)).parquet(path)
+    schema = record(windows.CLOSED_WINDOW, prediction=INT)
+    return _closed_windows(spark, data_dir, schema, newest_model(spark, data_dir))
 
 
 def stream_whole_window_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,9 +101,9 @@ def stream_model_rollover(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_late_row_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route the feed into on-time, late and untimed tables, and total each by day."""
-    tables = hygiene.route_tables(spark, new_folder(spark, "routes"))
-    _drain(stream_table(spark, data_dir, "txn_feed"), partial(hygiene.start_routing, tables=tables))
-    return hygiene.route_totals(tables)
+    routes = hygiene.routes_table(spark, new_folder(spark, "routes"))
+    _drain(stream_table(spark, data_dir, "txn_feed"), partial(hygiene.start_routing, routes=routes))
+    return hygiene.route_totals(routes)
 
 
 def stream_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,5 +144,5 @@ def stream_centre_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     model, folder = newest_model(spark, data_dir), new_folder(spark, "centres")
     updates = learning.centre_updates_table(spark, f"{folder}/updates")
     start = partial(learning.start_centre_updates, model=model, updates=updates, models_path=f"{folder}/models")
-    _drain(stream_table(spark, data_dir, "txn_feed", whole_backlog=True), start)
+    _drain(stream_table(spark, data_dir, "txn_feed"), start)
     return updates.read().drop(*SCALES.names)

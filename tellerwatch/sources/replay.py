@@ -7,22 +7,31 @@ the table in deliveries: consecutive ranges of the ordering column, each made of
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tellerwatch.functions import ColumnOrName
-from tellerwatch.operators.running import in_blocks
+from tellerwatch.functions import ColumnOrName, as_column
 from tellerwatch.sources.warehouse import stream_files
 from tellerwatch.storage import files
 
 
-def replay(rows: DataFrame, order: ColumnOrName, folder: str, deliveries: int) -> Iterator[DataFrame]:
+def replay(
+    rows: DataFrame, order: ColumnOrName, folder: str, deliveries: int, stored_in_order: bool = True
+) -> Iterator[DataFrame]:
     """Deliver the rows, unchanged, to an inbox in the new `folder`, yielding its stream after each delivery.
 
-    Drain the stream before asking for the next delivery. `order` is numeric or a timestamp; rows
-    with equal values arrive together, and nulls first. The table is copied once, without a shuffle.
+    Drain the stream before asking for the next delivery. `order` is numeric or a timestamp, and the
+    deliveries are equally wide ranges of it, so their borders depend on nothing but its lowest and highest
+    value. Rows with equal values arrive together, and nulls first. The table is copied once; unless it is
+    `stored_in_order` it is also shuffled, so that not every task writes a file for every delivery.
     """
-    spark = rows.sparkSession
-    in_blocks(rows, order, deliveries, "delivery").write.partitionBy("delivery").parquet(folder)
-    for number in range(deliveries):
-        if files.exists(spark, f"{folder}/delivery={number}"):
-            files.rename(spark, f"{folder}/delivery={number}", f"{folder}/inbox-{number}")
+    spark, position = rows.sparkSession, as_column(order).cast("double")
+    lowest, highest = (F.lit(end).cast("double") for end in rows.agg(F.min(position), F.max(position)).first())
+    number = F.coalesce(F.width_bucket(position, lowest, highest, F.lit(deliveries)), F.lit(1))
+    numbered = rows.withColumn("delivery", F.least(number, F.lit(deliveries)) - 1)
+    if not stored_in_order:
+        numbered = numbered.hint("rebalance", "delivery")
+    numbered.write.partitionBy("delivery").parquet(folder)
+    for delivery in range(deliveries):
+        if files.exists(spark, f"{folder}/delivery={delivery}"):
+            files.rename(spark, f"{folder}/delivery={delivery}", f"{folder}/inbox-{delivery}")
         yield stream_files(spark, f"{files.escape_glob(folder)}/inbox-*", rows.schema)

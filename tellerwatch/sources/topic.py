@@ -7,7 +7,7 @@ the id is the message key.
 
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tellerwatch.functions import named
@@ -46,6 +46,20 @@ def stream_topic(spark: SparkSession, topic: str, max_batch: int | None = None)
     return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 
 
+def _offset_notes(spark: SparkSession, topic: str) -> str:
+    """Where a folder's next offset is noted, for as long as it has the number of files that it has now."""
+    return f"{topic}/_offsets/{len(files.glob(spark, topic, '[^_.]*'))}-files"
+
+
+def _next_offset(spark: SparkSession, topic: str) -> int:
+    """The noted offset. The messages are read only if the last publisher left no note."""
+    if notes := files.glob(spark, _offset_notes(spark, topic), "*"):
+        return max(int(note.rpartition("/")[2]) for note in notes)
+    if not files.exists(spark, topic):
+        return 0
+    return spark.read.schema(MESSAGE).parquet(topic).agg(F.max("msg_offset") + 1).first()[0] or 0
+
+
 def append_to_topic(messages: DataFrame, topic: str) -> None:
     """Publish `msg_key` and `msg_value`.
 
@@ -57,8 +71,9 @@ def append_to_topic(messages: DataFrame, topic: str) -> None:
         records = messages.select("msg_key", "msg_value").toDF("key", "value")
         records.write.format("kafka").options(**{"kafka.bootstrap.servers": address[0], "topic": address[1]}).save()
         return
-    spark, next_offset = messages.sparkSession, 0
-    if files.exists(spark, topic):
-        next_offset = spark.read.schema(MESSAGE).parquet(topic).agg(F.max("msg_offset") + 1).first()[0] or 0
-    stamps = named(msg_offset=F.monotonically_increasing_id() + next_offset, received_at=F.current_timestamp())
-    messages.select(*stamps, "msg_key", "msg_value").write.mode("append").parquet(topic)
+    spark, written = messages.sparkSession, Observation()
+    first = _next_offset(spark, topic)
+    stamps = named(msg_offset=F.monotonically_increasing_id() + first, received_at=F.current_timestamp())
+    stamped = messages.select(*stamps, "msg_key", "msg_value").observe(written, (F.max("msg_offset") + 1).alias("next"))
+    stamped.write.mode("append").parquet(topic)
+    files.write_text(spark, f"{_offset_notes(spark, topic)}/{written.get['next'] or first}", "")

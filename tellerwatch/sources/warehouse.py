@@ -47,6 +47,6 @@ def batch_budget(spark: SparkSession) -> int:
     return _BYTES_PER_CORE * spark.sparkContext.defaultParallelism
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, whole_backlog: bool = False) -> DataFrame:
-    """Stream one of `TABLES` in place, in micro-batches of `batch_budget` or with the `whole_backlog` in one."""
-    return stream_files(spark, table_path(data_dir, name), TABLES[name], None if whole_backlog else batch_budget(spark))
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Stream one of `TABLES` in place, in micro-batches of `batch_budget`."""
+    return stream_files(spark, table_path(data_dir, name), TABLES[name], batch_budget(spark))

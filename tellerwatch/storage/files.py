@@ -46,6 +46,16 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    system, location = locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+    finally:
+        stream.close()
+
+
 def escape_glob(path: str) -> str:
     """Make a path match only itself inside a glob pattern."""
     return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", path)

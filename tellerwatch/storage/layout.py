@@ -1,25 +1,52 @@
 """The tables of one deployment, which its batch jobs and streams share."""
 
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tellerwatch.frames import led_by_hash, not_null
 from tellerwatch.schemas import ALERT, ARCHIVED_TRANSACTION, BATCH_METRICS, LONG, MESSAGE, STRING, record
-from tellerwatch.storage.tables import KeyedTable, Table
+from tellerwatch.storage.tables import Commit, KeyedTable, Table
 
 # An archived row remembers the offset that wrote it, so an older message can never replace it.
 ARCHIVE = record(ARCHIVED_TRANSACTION, msg_offset=LONG)
 REJECTED_MESSAGE = record(MESSAGE, reason=STRING)
 
 
+class AlertTable(Table):
+    """Each alerted id with the latest clock at which it was alerted.
+
+    Alerts are stored by batch, which their clock names, so that a batch that is scored again replaces its own
+    and withdraws no other's.
+    """
+
+    def upsert(self, rows: DataFrame, label: str) -> Commit:
+        """Store all alerts of some batches. A row without an id stands for a batch even if it has no alert."""
+        return self.append(rows, label)
+
+    def read_commits(self, *commits: Commit) -> DataFrame:
+        """The alerts that some writes leave standing."""
+        alerts = not_null(self._stored(commits), "transaction_id")
+        return alerts.groupBy("transaction_id").agg(F.max("alert_timestamp").alias("alert_timestamp"))
+
+    def _stored(self, commits: Sequence[Commit]) -> DataFrame:
+        rows = self._scan(commits)
+        if len(commits) > 1:
+            last = rows.groupBy(*led_by_hash("alert_timestamp")).agg(F.max("commit_number").alias("commit_number"))
+            rows = rows.join(last, ["alert_timestamp", "commit_number"], "left_semi")
+        return rows.select(*self.schema.names)
+
+
 @dataclass(frozen=True)
 class ServiceTables:
     """The archive, the messages that it rejected, the alerts and the metrics."""
 
     archive: KeyedTable
     rejected_messages: Table
-    alerts: KeyedTable
+    alerts: AlertTable
     metrics: KeyedTable
 
     @classmethod
@@ -28,6 +55,11 @@ class ServiceTables:
         return cls(
             archive=KeyedTable(spark, f"{root}/archive", ARCHIVE, keys=["transaction_id"], version="msg_offset"),
             rejected_messages=Table(spark, f"{root}/rejected_messages", REJECTED_MESSAGE),
-            alerts=KeyedTable(spark, f"{root}/alerts", ALERT, keys=["transaction_id"], version="alert_timestamp"),
+            alerts=AlertTable(spark, f"{root}/alerts", ALERT),
             metrics=KeyedTable(spark, f"{root}/metrics", BATCH_METRICS, keys=["updated_at"]),
         )
+
+    def notifying(self, name: str, listener: Callable[[DataFrame], object]) -> Self:
+        """The same tables, of which the one called `name` also hands the rows of each batch to `listener`."""
+        table = getattr(self, name)
+        return replace(self, **{name: replace(table, listeners=(*table.listeners, listener))})

@@ -4,12 +4,16 @@ Every write is a commit: a new sub-folder that counts once Spark has marked it `
 has a label, for a stream its query and micro-batch, and hides any earlier commit with that label,
 so a replayed micro-batch replaces its first attempt. Nothing is overwritten or deleted, so readers
 are never disturbed and an interrupted write changes nothing. A table takes one writer at a time.
+
+Commits are filed in eras of `ERA_LENGTH`. The writer merges each finished era, and then every two
+merged runs of equal length, so of n writes a read opens, and a row passes through, about log n.
 """
 
 import logging
+import math
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import KW_ONLY, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,86 +24,108 @@ from tellerwatch.frames import first_per_key, local_frame
 from tellerwatch.schemas import LONG, record
 from tellerwatch.storage import files
 
-# The label of a commit that holds the whole table, and so hides all before it.
+# The label of a commit that stands for a range of earlier ones, and so hides them.
 SNAPSHOT = "snapshot"
+ERA_LENGTH = 32
 
-_FINISHED = re.compile(r"(?P<folder>commit=(?P<number>\d+)_(?P<label>[^/]+)_[0-9a-f]+)/_SUCCESS$")
+_FINISHED = re.compile(
+    r"(?P<folder>era=\d+/commit=(?P<number>\d+)_(?P<first>\d+)_(?P<label>[^/]+)_[0-9a-f]+)/_SUCCESS$"
+)
 
 _log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Commit:
-    """One finished write."""
+    """One finished write, which stands for the writes from `first` to `number`."""
 
     number: int
+    first: int
     label: str
     folder: str
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table that grows by labelled appends, or is replaced as a whole."""
+    """A table that grows by labelled appends, or is replaced as a whole.
+
+    A table whose appends are few and large has no need of `merges`.
+    Each of `listeners` gets the rows of every append once they are stored, and again if it is replayed.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     _: KW_ONLY
     partition_by: Sequence[str] = ()
+    merges: bool = True
+    listeners: Sequence[Callable[[DataFrame], object]] = ()
 
     def append(self, rows: DataFrame, label: str) -> Commit:
         """Add rows, in place of any that an earlier attempt at the same label added."""
         if label == SNAPSHOT or not re.fullmatch(r"[\w.-]+", label):
             raise ValueError(f"a label must be usable in a folder name and must not be {SNAPSHOT!r}, got {label!r}")
-        return self._write(rows, label, self.writes() + 1)
+        earlier = self.writes()
+        commit = self._write(rows, label, earlier + 1, first=earlier + 1)
+        for listener in self.listeners:
+            listener(self.read_commits(commit))
+        finished_eras, in_this_era = divmod(earlier, ERA_LENGTH)
+        if self.merges and finished_eras and not in_this_era:
+            self._merge(after=earlier - ERA_LENGTH * (finished_eras & -finished_eras))
+        return commit
 
     def replace(self, rows: DataFrame) -> Commit:
         """Make `rows` the whole table. They may be computed from the table itself."""
-        return self._write(rows, SNAPSHOT, self.writes() + 1)
+        return self._write(rows, SNAPSHOT, self.writes() + 1, first=1)
 
-    def read(self, without: str | None = None) -> DataFrame:
-        """The table's rows, optionally as if nothing had been written under the label `without`."""
-        return self.read_commits(*(commit for commit in self._current() if commit.label != without))
+    def read(self) -> DataFrame:
+        """The table's rows."""
+        return self.read_commits(*self.commits())
 
     def read_commits(self, *commits: Commit) -> DataFrame:
         """The rows of some writes only."""
-        return self._scan(commits).select(*self.schema.names)
+        return self._stored(commits)
 
     def compact(self) -> list[str]:
         """Merge the commits so far, and return the folders that no new read will use, which may be expired.
 
         This is safe beside a running stream: the last commit, which might yet be replayed, is left as it is.
         """
-        settled = self._current()[:-1]
-        if len(settled) > 1:
-            self._write(self.read_commits(*settled), SNAPSHOT, settled[-1].number)
-        return sorted(commit.folder for commit in set(self.commits()) - set(self._current()))
+        self._merge(after=0)
+        return sorted(commit.folder for commit in set(self._finished("*")) - set(self.commits()))
 
     def commits(self) -> list[Commit]:
-        """All finished writes, oldest first."""
-        markers = filter(None, map(_FINISHED.search, files.glob(self.spark, self.path, "commit=*/_SUCCESS")))
-        found = (Commit(int(name["number"]), name["label"], f"{self.path}/{name['folder']}") for name in markers)
-        return sorted(found, key=lambda commit: (commit.number, commit.label == SNAPSHOT))
+        """The writes that make up the table, oldest first. Eras that a later commit stands for are not listed."""
+        eras = (int(folder.rpartition("=")[2]) for folder in files.glob(self.spark, self.path, "era=*"))
+        by_label, covered_from = {}, math.inf
+        for era in sorted(eras, reverse=True):
+            if era * ERA_LENGTH + 1 < covered_from:
+                for commit in sorted(self._finished(f"{era:06d}"), key=lambda commit: (-commit.number, commit.first)):
+                    if commit.number < covered_from:
+                        covered_from = commit.first
+                        by_label.setdefault(commit.number if commit.label == SNAPSHOT else commit.label, commit)
+        return list(reversed(by_label.values()))
 
     def writes(self) -> int:
-        """How many appends and replacements there have been, including those compacted since."""
+        """How many appends and replacements there have been, including those merged since."""
         return max((commit.number for commit in self.commits()), default=0)
 
-    def partitions(self, commit: Commit | None = None) -> list[str]:
-        """The values of the first partition column in the table or in one write, from the folder names."""
-        values = set()
-        for written in [commit] if commit else self._current():
-            folders = files.glob(self.spark, written.folder, f"{self.partition_by[0]}=*")
-            values.update(folder.rpartition("=")[2] for folder in folders)
-        return sorted(values)
-
-    def _current(self) -> list[Commit]:
-        by_label: dict[str, Commit] = {}
-        for commit in self.commits():
-            if commit.label == SNAPSHOT:
-                by_label.clear()
-            by_label[commit.label] = commit
-        return sorted(by_label.values(), key=lambda commit: commit.number)
+    def _finished(self, era: str) -> list[Commit]:
+        markers = filter(None, map(_FINISHED.search, files.glob(self.spark, self.path, f"era={era}/commit=*/_SUCCESS")))
+        return [
+            Commit(int(name["number"]), int(name["first"]), name["label"], f"{self.path}/{name['folder']}")
+            for name in markers
+        ]
+
+    def _merge(self, after: int) -> None:
+        settled = [commit for commit in self.commits()[:-1] if commit.number > after]
+        if len(settled) > 1:
+            rows = self._stored(settled).hint("rebalance", *self.partition_by)
+            self._write(rows, SNAPSHOT, settled[-1].number, first=min(settled[0].first, after + 1))
+
+    def _stored(self, commits: Sequence[Commit]) -> DataFrame:
+        """What one commit must hold to stand for `commits`."""
+        return self._scan(commits).select(*self.schema.names)
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         stored = record(self.schema, commit_number=LONG)
@@ -108,8 +134,9 @@ class Table:
         reader = self.spark.read.schema(stored).option("basePath", self.path)
         return reader.parquet(*(commit.folder for commit in commits))
 
-    def _write(self, rows: DataFrame, label: str, number: int) -> Commit:
-        folder = f"{self.path}/commit={number:08d}_{label}_{uuid.uuid4().hex[:8]}"
+    def _write(self, rows: DataFrame, label: str, number: int, first: int) -> Commit:
+        era = (number - 1) // ERA_LENGTH
+        folder = f"{self.path}/era={era:06d}/commit={number:08d}_{first}_{label}_{uuid.uuid4().hex[:8]}"
         (
             rows.select(*self.schema.names, F.lit(number).cast(LONG).alias("commit_number"))
             .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
@@ -117,7 +144,7 @@ class Table:
             .parquet(folder)
         )
         _log.info("wrote %s", folder)
-        return Commit(number, label, folder)
+        return Commit(number, first, label, folder)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -139,10 +166,13 @@ class KeyedTable(Table):
 
     def read_commits(self, *commits: Commit) -> DataFrame:
         """The rows that some writes leave standing."""
+        return self._stored(commits).where(self.keep)
+
+    def _stored(self, commits: Sequence[Commit]) -> DataFrame:
         rows = self._scan(commits)
         if len(commits) > 1 or any(self.version and commit.label != SNAPSHOT for commit in commits):
             rows = first_per_key(rows, self.keys, [F.desc(name) for name in (self.version, "commit_number") if name])
-        return rows.where(self.keep).select(*self.schema.names)
+        return rows.select(*self.schema.names)
 
 
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

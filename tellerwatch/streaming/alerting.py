@@ -4,62 +4,52 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tellerwatch.frames import not_null
+from tellerwatch.frames import join_null_safe, not_null, union_all
 from tellerwatch.functions import named
-from tellerwatch.model import ClusterModel
-from tellerwatch.operators.features import SLIDING, assign_windows
-from tellerwatch.operators.skew import find_hot_keys, salted_join
-from tellerwatch.schemas import LONG, SCORED_FIELDS, STRING, TIMESTAMP, record
-from tellerwatch.storage.tables import KeyedTable
-from tellerwatch.storage.workspace import staged
-from tellerwatch.streaming.history import remember, remember_by_day
+from tellerwatch.model import FRAUD, ClusterModel
+from tellerwatch.operators.features import BY_SENDER, COUNT, SLIDING, assign_windows
+from tellerwatch.operators.skew import totals_to_join
+from tellerwatch.schemas import INT, LONG, STRING, TIMESTAMP, record
+from tellerwatch.storage.tables import Commit, Table
 from tellerwatch.streaming.runner import Run
-from tellerwatch.streaming.windows import FEATURES_BEFORE, WINDOW, touched_windows
+from tellerwatch.streaming.windows import WINDOW, updated_windows
 
-_MEMBER = (*WINDOW.names, "transaction_id", "feed_seq")
+_MEMBER = record(transaction_id=STRING, transaction_timestamp=TIMESTAMP)
+_VERDICT = record(rows=LONG, prediction=INT)
 
 
-def window_alerts_table(spark: SparkSession, path: str) -> KeyedTable:
-    """Per alerted id, the number of its fraud windows and the start of the first."""
-    schema = record(transaction_id=STRING, fraud_windows=LONG, first_fraud_window=TIMESTAMP)
-    return KeyedTable(spark, path, schema, keys=["transaction_id"], keep="fraud_windows > 0")
-
-
-def _fraud_now_or_before(windows: DataFrame, model: ClusterModel) -> DataFrame:
-    """The touched windows that are fraud `now` or were `before` this micro-batch, both as 1 or 0."""
-    before = F.when(F.isnull(FEATURES_BEFORE[0]), 0).otherwise(model.predict(FEATURES_BEFORE))
-    return windows.select(*WINDOW.names, *named(now=model.predict(), before=before)).where("now + before > 0")
+class WindowAlerts(Table):
+    """Per alerted id, the number of its fraud windows and the start of the first.
 
+    It stores windows' verdicts apart from their members, and joins the two when it is read. A verdict
+    that a late row overturns is thus one new row, however many members it concerns and however old they are.
+    """
 
-def _flag_changes(members: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The members of windows that this micro-batch flags (`change` 1) or clears (`change` -1)."""
-    judged = salted_join(members, verdicts, find_hot_keys(members, WINDOW.names), spread_by="feed_seq")
-    return judged.selectExpr(*_MEMBER, "now - if(is_new, 0, before) AS change").where("change <> 0")
+    def read_commits(self, *commits: Commit) -> DataFrame:
+        """The alerts that some writes amount to. A window's last verdict is that on the most rows."""
+        stored, last = self._stored(commits), F.max_by("prediction", "rows")
+        verdicts = totals_to_join(stored.where("part = 'verdict'"), WINDOW.names, {"last": last})
+        members = assign_windows(stored.where("part = 'member'").select(*BY_SENDER, *_MEMBER.names), SLIDING)
+        flagged = join_null_safe(members, verdicts.where(F.col("last") == FRAUD), WINDOW.names, "left_semi")
+        windows = flagged.select("transaction_id", *WINDOW.names).distinct().groupBy("transaction_id")
+        return windows.agg(*named(fraud_windows=F.count("*"), first_fraud_window=F.min("window_start")))
 
 
-def _standing_alerts(changes: DataFrame) -> DataFrame:
-    """The alert row of each id, from all the flag changes that it has had."""
-    windows = changes.groupBy("transaction_id", *WINDOW.names).agg((F.sum("change") > 0).alias("is_flagged"))
-    return windows.groupBy("transaction_id").agg(
-        F.count_if("is_flagged").alias("fraud_windows"),
-        F.min(F.when(F.col("is_flagged"), F.col("window_start"))).alias("first_fraud_window"),
-    )
+def window_alerts_table(spark: SparkSession, path: str) -> WindowAlerts:
+    """The alerts table at `path`."""
+    return WindowAlerts(spark, path, record(WINDOW, _MEMBER, _VERDICT, part=STRING), partition_by=["part"])
 
 
-def start_whole_window_alerts(feed: DataFrame, model: ClusterModel, alerts: KeyedTable, run: Run) -> StreamingQuery:
+def start_whole_window_alerts(feed: DataFrame, model: ClusterModel, alerts: WindowAlerts, run: Run) -> StreamingQuery:
     """Keep `alerts` equal to what scoring all rows so far would give, wherever the batch borders fall.
 
-    A batch rescores only the windows that it touches, and rewrites only the ids whose flags
-    changed. A late row can thus raise or withdraw the alerts of earlier members. All flags come
-    from one model, so another model needs a new checkpoint and table.
+    A batch rescores only the windows that it touches, from keyed state, and reads no earlier rows.
+    A late row can raise or withdraw the alerts of earlier members. All verdicts come from one
+    model, so another model needs a new checkpoint and table.
     """
     run.pin(feed.sparkSession, "model", (model.scales, model.centres))
-
-    def update(batch: DataFrame, label: str) -> None:
-        joining = assign_windows(not_null(batch, "transaction_id"), SLIDING).select(*_MEMBER)
-        members = remember_by_day(joining, label, run.state_path("members"), "window_start").all_rows()
-        with staged(_fraud_now_or_before(touched_windows(batch, label, run), model)) as verdicts:
-            changes = remember(_flag_changes(members, verdicts), label, run.state_path("flags"))
-        alerts.upsert(_standing_alerts(changes.whole_groups(["transaction_id"], spread_by="feed_seq")), label)
-
-    return run.for_each_batch(feed.select("feed_seq", *SCORED_FIELDS), update)
+    members = not_null(feed, *_MEMBER.names).select(*BY_SENDER, *_MEMBER.names, F.lit("member").alias("part"))
+    judged = named(rows=F.col(COUNT), prediction=model.predict(), part=F.lit("verdict"))
+    # The first row of a window has no earlier verdict to withdraw.
+    verdicts = updated_windows(feed).select(*WINDOW.names, *judged).where(f"prediction = {FRAUD} OR rows > 1")
+    return run.for_each_batch(union_all(members, verdicts), alerts.append, output_mode="update")

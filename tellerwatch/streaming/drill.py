@@ -2,7 +2,6 @@
 
 from dataclasses import replace
 
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,40 +13,39 @@ from tellerwatch.storage.workspace import scratch_folder
 from tellerwatch.streaming.runner import Run, supervise
 from tellerwatch.streaming.scorer import start_daily_scoring
 
-_PLANNED_OUTAGE = "planned outage of the metrics table"
+
+class _PlannedOutageError(OSError):
+    """The failure that the drill brings about."""
 
 
 class _UnreachableTable:
     """Stands in for a table during a planned outage."""
 
     def upsert(self, rows: DataFrame, label: str) -> None:
-        raise OSError(_PLANNED_OUTAGE)
+        raise _PlannedOutageError
 
 
 def rehearse_restart(messages: DataFrame, model: ClusterModel, tables: ServiceTables) -> None:
     """Score stored messages into `tables`, crashing once between a batch's alerts and its metrics.
 
     The earlier half of the days goes through, the later half crashes and is restarted from the
-    checkpoint, and a last run finds nothing to do. Raises if recovery writes more than it should.
+    checkpoint, and a last run finds nothing to do. Raises if a run writes when it should not.
     """
     impaired = replace(tables, metrics=_UnreachableTable())
     with scratch_folder(messages.sparkSession, "restart-drill") as scratch:
         run = Run(f"{scratch}/checkpoint")
         deliveries = replay(messages, bucket_number("received_at", DAY), f"{scratch}/topic", deliveries=2)
         supervise(start_daily_scoring(next(deliveries), model, tables, run))
-        stream, crashed_batches = next(deliveries), 0
+        stream, crashed = next(deliveries), False
         try:
             supervise(start_daily_scoring(stream, model, impaired, run))
-        except StreamingQueryException as error:
-            if _PLANNED_OUTAGE not in str(error):
-                raise
-            crashed_batches = 1
-        for expected_writes in (crashed_batches, 0):
+        except _PlannedOutageError:
+            crashed = True
+        for should_write in (crashed, False):
             before = tables.metrics.writes()
             supervise(start_daily_scoring(stream, model, tables, run))
-            writes = tables.metrics.writes() - before
-            if writes != expected_writes:
-                raise RuntimeError(f"the restarted job wrote {writes} micro-batches instead of {expected_writes}")
+            if (tables.metrics.writes() > before) != should_write:
+                raise RuntimeError("the restart lost a batch" if should_write else "the restart redid a finished batch")
 
 
 def stored_counts(tables: ServiceTables) -> DataFrame:

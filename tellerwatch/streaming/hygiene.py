@@ -1,27 +1,22 @@
 """Streams that prepare the feed for scoring: route rows by lateness, and pass each id on once."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tellerwatch.frames import union_all
+from tellerwatch.frames import not_null, union_all
+from tellerwatch.functions import named
 from tellerwatch.functions.money import sum_finite
 from tellerwatch.functions.rules import has_id
 from tellerwatch.functions.times import SECOND, utc_date
-from tellerwatch.operators.repeats import find_repeats, is_later_copy, with_first_copy
-from tellerwatch.schemas import FEED
+from tellerwatch.operators.repeats import is_later_copy, with_first_copy
+from tellerwatch.schemas import FEED, STRING, record
 from tellerwatch.storage.tables import Table
-from tellerwatch.storage.workspace import staged
+from tellerwatch.storage.workspace import cached, staged
 from tellerwatch.streaming.runner import Run
 
-ROUTES = ("on_time", "late", "untimed")
 ALLOWED_DELAY = 10 * SECOND
 
-# After this many micro-batches it pays to look up a batch's ids among the earlier ones, not to shuffle them all.
-LONG_HISTORY = 8
-
 _BEFORE_ANY_ROW = -(2**63)
 
 
@@ -29,28 +24,26 @@ def _delay() -> Column:
     return F.unix_micros("received_at") - F.unix_micros("transaction_timestamp")
 
 
-def route_tables(spark: SparkSession, root: str) -> dict[str, Table]:
-    """One table of feed rows for each of `ROUTES`."""
-    return {route: Table(spark, f"{root}/{route}", FEED) for route in ROUTES}
+def routes_table(spark: SparkSession, path: str) -> Table:
+    """Feed rows with their `route`, 'on_time', 'late' or 'untimed'. Each route has folders of its own."""
+    return Table(spark, path, record(FEED, route=STRING), partition_by=["route"])
 
 
-def start_routing(
-    feed: DataFrame, tables: Mapping[str, Table], run: Run, allowed_delay: int = ALLOWED_DELAY
-) -> StreamingQuery:
-    """Send every row to exactly one table, by how long after its event it arrived."""
-    delay = _delay()
-    route = F.when(delay.isNull(), "untimed").when(delay > allowed_delay, "late").otherwise("on_time")
+def read_route(routes: Table, route: str) -> DataFrame:
+    """The table of one route; no other route's files are read."""
+    return routes.read().where(F.col("route") == route).drop("route")
 
-    def write(batch: DataFrame, label: str) -> None:
-        for name in ROUTES:
-            tables[name].append(batch.where(route == name), label)
 
-    return run.for_each_batch(feed, write)
+def start_routing(feed: DataFrame, routes: Table, run: Run, allowed_delay: int = ALLOWED_DELAY) -> StreamingQuery:
+    """Send every row to exactly one route, by how long after its event it arrived, in one pass and one commit."""
+    delay = _delay()
+    route = F.when(delay.isNull(), "untimed").when(delay > allowed_delay, "late").otherwise("on_time")
+    return run.for_each_batch(feed.withColumn("route", route), routes.append)
 
 
-def route_totals(tables: Mapping[str, Table]) -> DataFrame:
+def route_totals(routes: Table) -> DataFrame:
     """Per route and day of arrival, the rows, their amount and the longest delay."""
-    rows = union_all(*(table.read().withColumn("route", F.lit(route)) for route, table in tables.items()))
+    rows = routes.read()
     return rows.groupBy("route", utc_date("received_at").alias("received_date")).agg(
         F.count("*").alias("transactions"),
         sum_finite("transaction_amount").alias("total_amount"),
@@ -61,18 +54,19 @@ def route_totals(tables: Mapping[str, Table]) -> DataFrame:
 def start_deduplication(feed: DataFrame, passed: Table, run: Run) -> StreamingQuery:
     """Append the first row of each id to `passed`; rows without an id all pass.
 
-    The table's own id column is the memory, so a resend is recognised after any length of time, and
-    within a micro-batch the lowest `feed_seq` wins. Spark's streaming deduplication promises neither
-    without keeping every id on the executors. Each micro-batch reads that column, so make them large.
+    Keyed state counts each id's copies, without a watermark, so a resend is recognised after any length
+    of time and a micro-batch touches only its own ids. Within a micro-batch the lowest `feed_seq` wins,
+    which Spark's streaming deduplication does not promise.
     """
 
     def append(batch: DataFrame, label: str) -> None:
-        arrived = batch.select("transaction_id", "feed_seq")
-        seen = passed.read(without=label).where(has_id()).select("transaction_id")
-        if passed.writes() >= LONG_HISTORY:
-            seen = seen.join(arrived.select("transaction_id").distinct(), "transaction_id", "left_semi")
-        copies = arrived.unionByName(seen.withColumn("feed_seq", F.lit(_BEFORE_ANY_ROW)))
-        with staged(find_repeats(copies, "feed_seq")) as repeats:
-            passed.append(with_first_copy(batch, "feed_seq", repeats).where(~is_later_copy("feed_seq")), label)
-
-    return run.for_each_batch(feed, append)
+        with cached(batch) as both:
+            rows, counts = both.where("copies IS NULL"), not_null(both, "copies").select("transaction_id", "copies")
+            own = rows.groupBy("transaction_id").agg(*named(own_copies=F.count("*"), own_first=F.min("feed_seq")))
+            first_copy = F.when(F.col("own_copies") == F.col("copies"), F.col("own_first")).otherwise(_BEFORE_ANY_ROW)
+            firsts = own.join(counts, "transaction_id").select("transaction_id", first_copy.alias("first_copy"))
+            with staged(firsts) as repeats:
+                passed.append(with_first_copy(rows, "feed_seq", repeats).where(~is_later_copy("feed_seq")), label)
+
+    repeated = feed.where(has_id()).groupBy("transaction_id").agg(F.count("*").alias("copies")).where("copies > 1")
+    return run.for_each_batch(union_all(feed, repeated), append, output_mode="update")

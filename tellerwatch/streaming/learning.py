@@ -1,13 +1,12 @@
 """Let a model follow the stream: after each day, every centre is the mean of all points ever assigned to it."""
 
-from collections.abc import Iterator, Sequence
+import itertools
 from dataclasses import dataclass, replace
 from datetime import date
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tellerwatch.frames import local_frame
 from tellerwatch.functions.times import SECOND, floor_time, utc_date
@@ -17,9 +16,10 @@ from tellerwatch.ml.registry import save_model
 from tellerwatch.model import ClusterModel, Vector
 from tellerwatch.operators.features import BY_SENDER, TUMBLING, feature_aggregates, merged_features
 from tellerwatch.schemas import CENTRE, DATE, INT, LONG, SCALES, SCORED_FIELDS, record
-from tellerwatch.storage.tables import KeyedTable, Table
+from tellerwatch.storage.tables import KeyedTable
 from tellerwatch.storage.workspace import staged
-from tellerwatch.streaming.runner import Run
+from tellerwatch.streaming.landing import Landing
+from tellerwatch.streaming.runner import Backlog, Run
 
 CENTRE_UPDATE = record(record(batch_date=DATE, cluster=INT, batch_points=LONG, total_points=LONG), CENTRE, SCALES)
 
@@ -49,14 +49,14 @@ def centre_updates_table(spark: SparkSession, path: str) -> KeyedTable:
 def _window_parts(batch: DataFrame) -> DataFrame:
     """Rows without a time stay, in a null window, because a day that has nothing else is a batch too."""
     window_start = floor_time("transaction_timestamp", TUMBLING.size * SECOND).alias("window_start")
-    windows = batch.groupBy(*BY_SENDER, window_start, utc_date("received_at").alias("batch_date"))
+    windows = batch.groupBy(*BY_SENDER, window_start, utc_date("received_at").alias("day"))
     return windows.agg(*feature_aggregates(), F.count("transaction_id").alias("weight"))
 
 
 def _daily_points(parts: DataFrame, scales: Vector) -> DataFrame:
-    windows = parts.where("window_start IS NOT NULL").groupBy("batch_date", *BY_SENDER, "window_start")
+    windows = parts.where("window_start IS NOT NULL").groupBy("day", *BY_SENDER, "window_start")
     points = windows.agg(*merged_features(), F.sum("weight").alias("weight")).where("weight > 0")
-    return with_scaled(distinct_points(points, by=["batch_date"]), scales).withColumn("group", F.lit(0))
+    return with_scaled(distinct_points(points, by=["day"]), scales).withColumn("group", F.lit(0))
 
 
 def _standings_before(day: date, updates: DataFrame, model: ClusterModel) -> list[_Standing]:
@@ -65,42 +65,44 @@ def _standings_before(day: date, updates: DataFrame, model: ClusterModel) -> lis
     return stored or [_Standing(centre) for centre in model.centres]
 
 
-def _follow(points: DataFrame, days: Sequence[date], standings: list[_Standing]) -> Iterator[list[_Standing]]:
-    """The standings after each of `days`. A day is one pass, since it starts from the centres of the day before."""
-    for day in days:
-        centres = tuple(standing.centre for standing in standings)
-        (assigned,) = PointGroups(points.where(F.col("batch_date") == day)).assign([centres])
-        standings = [standing.absorb(own) for standing, own in zip(standings, assigned, strict=True)]
-        yield standings
+def _version_of_day(day: date, start: ClusterModel) -> int:
+    """The version of the model after `day`: that of the model it started from plus the digits of the date."""
+    return (start.version or 0) + int(f"{day:%Y%m%d}")
 
 
 def start_centre_updates(
     feed: DataFrame, model: ClusterModel, updates: KeyedTable, models_path: str, run: Run
-) -> StreamingQuery:
+) -> Backlog:
     """Apply each UTC day of arrival, windowed alone, to the centres, and store each day's model in `updates`.
 
-    A micro-batch goes back to the stored model of the day before its earliest row and applies the
-    days from there. A day that arrives in pieces, out of order or a second time thus counts once.
-    The latest model is also added to `models_path`, where scoring picks it up.
+    A run goes back to the stored model of the day before its earliest row and applies the days from
+    there. A day that arrives in pieces, out of order or a second time thus counts once. Each day's model
+    is also saved to `models_path`, where scoring picks it up, under a version that a replay replaces.
     """
-    spark = feed.sparkSession
+    spark, feed = feed.sparkSession, feed.select("received_at", *SCORED_FIELDS)
     run.pin(spark, "scales", model.scales)
+    version, centres = run.first_value(spark, "start", (model.version, model.centres))
+    model = replace(model, version=version, centres=tuple(map(tuple, centres)))
+    landing = Landing(spark, run, _window_parts(feed).schema)
 
-    def update(batch: DataFrame, label: str) -> None:
-        parts = _window_parts(batch)
-        history = Table(batch.sparkSession, run.state_path("windows"), parts.schema, partition_by=["batch_date"])
-        touched = history.partitions(history.append(parts, label))
-        if not touched:
+    def apply_due_days() -> None:
+        due = list(itertools.dropwhile(lambda landed: not landed.new_parts, landing.days()))
+        if not due:
             return
-        days = [date.fromisoformat(day) for day in history.partitions() if day >= touched[0]]
-        with staged(_daily_points(history.read().where(F.col("batch_date") >= days[0]), model.scales)) as points:
-            daily = list(_follow(points, days, _standings_before(days[0], updates.read(), model)))
-        rows = [
-            (day, cluster, standing.batch_points, standing.total_points, *standing.centre, *model.scales)
-            for day, standings in zip(days, daily, strict=True)
-            for cluster, standing in enumerate(standings)
-        ]
-        updates.upsert(local_frame(spark, rows, CENTRE_UPDATE).coalesce(1), label)
-        save_model(spark, models_path, replace(model, centres=tuple(standing.centre for standing in daily[-1])))
-
-    return run.for_each_batch(feed.select("received_at", *SCORED_FIELDS), update)
+        standings = _standings_before(due[0].day, updates.read(), model)
+        with staged(_daily_points(landing.read(due), model.scales)) as points:
+            for day in (landed.day for landed in due):
+                centres = tuple(standing.centre for standing in standings)
+                (assigned,) = PointGroups(points.where(F.col("day") == day)).assign([centres])
+                standings = [standing.absorb(own) for standing, own in zip(standings, assigned, strict=True)]
+                moved = replace(model, centres=tuple(standing.centre for standing in standings))
+                rows = [
+                    (day, cluster, standing.batch_points, standing.total_points, *standing.centre, *model.scales)
+                    for cluster, standing in enumerate(standings)
+                ]
+                updates.upsert(local_frame(spark, rows, CENTRE_UPDATE).coalesce(1), str(day))
+                save_model(spark, models_path, moved, _version_of_day(day, model))
+        # The earliest day stays due until the last, so a run that is cut short here starts over from it.
+        landing.mark_processed(reversed(due))
+
+    return run.drain(feed, lambda batch, label: landing.land(_window_parts(batch), label), apply_due_days)

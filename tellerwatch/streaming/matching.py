@@ -58,8 +58,12 @@ def match_alerts(
 def start_matching(
     alerts: DataFrame, transactions: DataFrame, path: str, run: Run, hot_ids: HotKeys = NO_HOT_IDS
 ) -> StreamingQuery:
-    """Append every match once to the folder `path`. `hot_ids` decide where state lies, so a restart must keep them."""
-    run.pin(alerts.sparkSession, "hot-ids", sorted(hot_ids.shares.items()))
+    """Append every match once to the folder `path`.
+
+    `hot_ids` decide where state lies, so they are stored with the checkpoint and a restart goes on with those.
+    """
+    shares = run.first_value(alerts.sparkSession, "hot-ids", sorted(hot_ids.shares.items()))
+    hot_ids = HotKeys(hot_ids.columns, dict(shares))
     # An inner join emits nothing when the watermark moves, so eviction can wait for the next rows.
     settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
     return run.append_files(match_alerts(alerts, transactions, hot_ids), path, settings)

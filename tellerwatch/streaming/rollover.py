@@ -2,15 +2,16 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tellerwatch.model import ClusterModel
-from tellerwatch.schemas import BOOLEAN, LONG, WINDOWED_FIELDS, record
+from tellerwatch.functions import computed_once
+from tellerwatch.model import ClusterModel, as_data, flags_with
+from tellerwatch.schemas import BOOLEAN, LONG, record
 from tellerwatch.storage.tables import KeyedTable
 from tellerwatch.streaming.runner import Run
-from tellerwatch.streaming.windows import WINDOW, touched_windows
+from tellerwatch.streaming.windows import WINDOW, updated_windows
 
 
 def window_verdicts_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -23,13 +24,17 @@ def with_model_in_service(windows: DataFrame, models: Sequence[ClusterModel]) ->
 
     A window that started before any deployment has no version and is not fraud.
     """
-    versions, verdicts = [], []
-    for model in sorted(models, key=lambda model: (model.deployed_at, model.version), reverse=True):
-        is_deployed = F.col("window_start") >= F.lit(model.deployed_at)
-        versions.append(F.when(is_deployed, model.version).cast(LONG))
-        verdicts.append(F.when(is_deployed, model.flags()))
-    version, is_fraud = F.coalesce(*versions), F.coalesce(*verdicts, F.lit(False))
-    return windows.withColumns({"model_version": version, "is_fraud": is_fraud})
+    history = as_data(sorted(models, key=lambda model: (model.deployed_at, model.version)))
+
+    def advance(deployed: Column, step: Column) -> Column:
+        is_deployed = F.get(history, deployed + step - 1)["deployed_at"] <= F.col("window_start")
+        return F.when(is_deployed, deployed + step).otherwise(deployed)
+
+    halving_steps = F.lit([2**power for power in range(len(models).bit_length(), -1, -1)])
+    served = windows.select("*", computed_once(deployed=F.aggregate(halving_steps, F.lit(0), advance)))
+    model = F.get(history, F.col("deployed") - 1)
+    verdict = {"model_version": model["version"], "is_fraud": F.coalesce(flags_with(model), F.lit(False))}
+    return served.withColumns(verdict).drop("deployed")
 
 
 def start_versioned_scoring(
@@ -40,10 +45,10 @@ def start_versioned_scoring(
     Models are loaded again for each micro-batch, so a new version takes over without a restart.
     """
 
-    def update(batch: DataFrame, label: str) -> None:
-        verdicts.upsert(with_model_in_service(touched_windows(batch, label, run), load_models()), label)
+    def update(windows: DataFrame, label: str) -> None:
+        verdicts.upsert(with_model_in_service(windows, load_models()), label)
 
-    return run.for_each_batch(transactions.select(*WINDOWED_FIELDS), update)
+    return run.for_each_batch(updated_windows(transactions), update, output_mode="update")
 
 
 def verdicts_by_version(verdicts: DataFrame) -> DataFrame:

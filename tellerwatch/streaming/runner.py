@@ -1,7 +1,8 @@
 """Start, await and stop streaming queries."""
 
-import hashlib
+import json
 import time
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -16,6 +17,7 @@ from tellerwatch.storage import files
 BatchHandler = Callable[[DataFrame, str], None]
 
 _POLL_SECONDS = 0.05
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _PACKAGE = "org.apache.spark.sql.execution.streaming"
 
 # Defaults for settings that the session leaves unset. A cluster keeps state off the heap. On a local
@@ -41,13 +43,22 @@ def _configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[No
                 spark.conf.set(name, value)
 
 
+@dataclass(frozen=True)
+class Backlog:
+    """A running query, and the work that `supervise` is to `finish` once the query has drained its source."""
+
+    query: StreamingQuery
+    finish: Callable[[], None]
+
+
 @dataclass(frozen=True)
 class Run:
     """How one query runs.
 
     `checkpoint` is a folder on shared storage that no other query uses. With an `interval` such as
     '5 seconds' the query stands until it is stopped; without one it drains the backlog and ends.
-    `state_partitions` replaces the session's shuffle partitions, and is fixed by the first run.
+    `state_partitions` is fixed by the first run. It defaults to the shuffle partitions that the session
+    sets, or else to one per core.
     """
 
     checkpoint: str
@@ -58,13 +69,19 @@ class Run:
         """Where the query keeps a table that is part of its progress rather than of its output."""
         return f"{self.checkpoint}/{name}"
 
+    def first_value(self, spark: SparkSession, name: str, value: object) -> object:
+        """What the first run of this checkpoint gave as `value` under `name`, after a round trip through JSON."""
+        path = self.state_path(f"{name}.json")
+        if not files.exists(spark, path):
+            draft = f"{path}.{uuid.uuid4().hex}"
+            files.write_text(spark, draft, json.dumps(value))
+            files.rename(spark, draft, path)
+        return json.loads(files.read_text(spark, path))
+
     def pin(self, spark: SparkSession, name: str, value: object) -> None:
         """Record a value that the query's state depends on, and refuse to resume with any other."""
-        folder, fingerprint = self.state_path(f"pinned-{name}"), hashlib.sha256(repr(value).encode()).hexdigest()
-        if not files.glob(spark, folder, "*"):
-            files.write_text(spark, f"{folder}/{fingerprint}", repr(value))
-        elif not files.exists(spark, f"{folder}/{fingerprint}"):
-            raise ValueError(f"cannot resume: {name} must stay as recorded in {folder}")
+        if json.dumps(self.first_value(spark, name, value)) != json.dumps(value):
+            raise ValueError(f"cannot resume: {name} must stay as recorded in {self.checkpoint}")
 
     def for_each_batch(self, stream: DataFrame, handle: BatchHandler, output_mode: str = "append") -> StreamingQuery:
         """Start a query that passes each micro-batch to `handle`."""
@@ -75,6 +92,12 @@ class Run:
 
         return self._start(stream, stream.writeStream.outputMode(output_mode).foreachBatch(labelled), {})
 
+    def drain(self, stream: DataFrame, handle: BatchHandler, finish: Callable[[], None]) -> Backlog:
+        """Like `for_each_batch`, for a job that has more to do when the backlog ends."""
+        if self.interval:
+            raise ValueError("this job works on a backlog, so it cannot run at an interval; schedule it instead")
+        return Backlog(self.for_each_batch(stream, handle), finish)
+
     def append_files(self, stream: DataFrame, path: str, settings: Mapping[str, str] | None = None) -> StreamingQuery:
         """Start a query that appends each row exactly once to the Parquet folder `path`."""
         return self._start(stream, stream.writeStream.format("parquet").option("path", path), settings or {})
@@ -82,8 +105,8 @@ class Run:
     def _start(self, stream: DataFrame, writer: DataStreamWriter, settings: Mapping[str, str]) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         spark, settings = stream.sparkSession, dict(settings)
-        if self.state_partitions:
-            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        partitions = self.state_partitions or spark.conf.get(_PARTITIONS, None) or spark.sparkContext.defaultParallelism
+        settings[_PARTITIONS] = str(partitions)
         for name, default in (QUERY_SETTINGS | (_ON_ONE_MACHINE if is_local(spark) else _ON_A_CLUSTER)).items():
             settings[name] = spark.conf.get(name, default)
         # A query copies the session's settings as it starts, so the caller's can be restored at once.
@@ -103,20 +126,25 @@ def _finish_batch(query: StreamingQuery) -> None:
         time.sleep(_POLL_SECONDS)
 
 
-def supervise(*queries: StreamingQuery, until: Callable[[], bool] = lambda: False) -> None:
-    """Wait for the queries to end, or stop them between micro-batches once `until()` holds.
+def supervise(*jobs: StreamingQuery | Backlog, until: Callable[[], bool] = lambda: False) -> None:
+    """Wait for the jobs to end, or stop them between micro-batches once `until()` holds.
 
-    If one fails, all are stopped and its error is raised.
+    If one fails, all are stopped and its error is raised. A backlog that was stopped is finished by its next run.
     """
+    queries = [job.query if isinstance(job, Backlog) else job for job in jobs]
+    unfinished = [job for job in jobs if isinstance(job, Backlog)]
     try:
         while running := [query for query in queries if not query.awaitTermination(_POLL_SECONDS)]:
             if until():
+                unfinished.clear()
                 for query in running:
                     _finish_batch(query)
                     query.stop()
     finally:
         for query in queries:
             query.stop()
+    for backlog in unfinished:
+        backlog.finish()
 
 
 def has_caught_up(query: StreamingQuery) -> bool:

@@ -3,46 +3,67 @@
 No row is dropped for lateness. Tombstones and undecodable messages are counted and otherwise skipped.
 """
 
+import uuid
+from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tellerwatch.functions.times import DAY, floor_time, shift_time
+from tellerwatch.frames import union_all
+from tellerwatch.functions.times import DAY, utc_date
 from tellerwatch.model import ClusterModel
 from tellerwatch.operators.metrics import Grain, batch_alerts, batch_metrics, id_outcomes
 from tellerwatch.operators.wire import open_messages
 from tellerwatch.schemas import SCORED_FIELDS
+from tellerwatch.sources.warehouse import batch_budget
 from tellerwatch.storage.layout import ServiceTables
 from tellerwatch.storage.workspace import cached
-from tellerwatch.streaming.history import remember_by_day
-from tellerwatch.streaming.runner import Run
+from tellerwatch.streaming.landing import LandedDay, Landing
+from tellerwatch.streaming.runner import Backlog, Run
 
 
 def _score(rows: DataFrame, model: ClusterModel, grain: Grain, tables: ServiceTables, label: str) -> None:
     """Score once, and write alerts and metrics from the same predictions and the same clock, `updated_at`."""
     with cached(id_outcomes(rows, model, "msg_offset", grain)) as outcomes:
-        tables.alerts.upsert(batch_alerts(outcomes), label)
+        clocks = outcomes.select(F.col("updated_at").alias("alert_timestamp")).distinct()
+        tables.alerts.upsert(union_all(batch_alerts(outcomes), clocks), label)
         tables.metrics.upsert(batch_metrics(outcomes), label)
 
 
+def _in_loads(days: Iterable[LandedDay], budget: int) -> Iterator[list[LandedDay]]:
+    """Each day by itself, except that small days share a pass as far as `budget` bytes allow."""
+    load = []
+    for day in days:
+        if load and sum(taken.size for taken in load) + day.size > budget:
+            yield load
+            load = []
+        load.append(day)
+    if load:
+        yield load
+
+
 def start_daily_scoring(
     messages: DataFrame, model: ClusterModel, tables: ServiceTables, run: Run, grain: Grain = Grain.TRANSACTIONS
-) -> StreamingQuery:
+) -> Backlog:
     """Score each UTC day of arrival as one batch, whose clock is the midnight that ends it.
 
-    Results are reproducible, because they do not depend on when the job runs. A micro-batch may
-    hold many days, which are scored together, or part of one: then the day is scored again with all
-    its messages so far, its metrics row is replaced, and the alerts already raised stay.
+    Results are reproducible, because they depend neither on when the job runs nor on its micro-batches.
+    Those only land the messages. Each day is then scored once and stored before the next, so a failure
+    repeats little. A day that a later run adds to is scored again, and replaces its alerts and metrics row.
     """
+    spark = messages.sparkSession
+    dated = open_messages(messages).select("msg_offset", *SCORED_FIELDS, utc_date("received_at").alias("day"))
+    landing = Landing(spark, run, dated.schema)
+    clock = F.timestamp_micros((F.unix_date("day") + 1) * DAY)
 
-    def score(batch: DataFrame, label: str) -> None:
-        days = remember_by_day(batch, label, run.state_path("messages"), "day_start").all_rows()
-        _score(days.withColumn("updated_at", shift_time("day_start", DAY)), model, grain, tables, label)
+    def score_due_days() -> None:
+        for days in _in_loads((day for day in landing.days() if day.new_parts), batch_budget(spark)):
+            _score(landing.read(days).withColumn("updated_at", clock), model, grain, tables, uuid.uuid4().hex)
+            landing.mark_processed(days)
 
-    day_start = floor_time("received_at", DAY).alias("day_start")
-    return run.for_each_batch(open_messages(messages).select("msg_offset", day_start, *SCORED_FIELDS), score)
+    return run.drain(dated, landing.land, score_due_days)
 
 
 def start_live_scoring(
@@ -59,7 +80,7 @@ def start_live_scoring(
 
 def start_scoring(
     messages: DataFrame, model: ClusterModel, tables: ServiceTables, run: Run, grain: Grain
-) -> StreamingQuery:
+) -> StreamingQuery | Backlog:
     """Score live if the run stands, and by day if it only drains the backlog."""
     start = start_live_scoring if run.interval else start_daily_scoring
     return start(messages, model, tables, run, grain)

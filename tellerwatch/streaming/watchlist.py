@@ -1,5 +1,8 @@
 """A live list of the senders that make several different transactions within one minute."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,46 +12,47 @@ from tellerwatch.functions.rules import BURST_LENGTH
 from tellerwatch.functions.times import MINUTE, floor_time
 from tellerwatch.operators.wire import decode_messages
 from tellerwatch.schemas import LONG, STRING, TIMESTAMP, record
-from tellerwatch.storage.tables import KeyedTable
-from tellerwatch.streaming.history import remember, remember_by_day
+from tellerwatch.storage.tables import Commit, KeyedTable
 from tellerwatch.streaming.runner import Run
 
-_SENDER_MINUTE = ("sender_account", "minute")
-
-
-def watchlist_table(spark: SparkSession, path: str) -> KeyedTable:
-    """Per sender, its burst minutes: how many, the largest, the first and the last."""
-    schema = record(
-        sender_account=STRING,
-        burst_minutes=LONG,
-        peak_transactions=LONG,
-        first_burst_minute=TIMESTAMP,
-        last_burst_minute=TIMESTAMP,
-    )
-    return KeyedTable(spark, path, schema, keys=["sender_account"])
+_SENDER_MINUTE = record(sender_account=STRING, minute=TIMESTAMP)
 
 
-def start_watchlist(messages: DataFrame, watchlist: KeyedTable, run: Run, length: int = BURST_LENGTH) -> StreamingQuery:
-    """List the senders with `length` different ids in a UTC minute of event time, however late these arrive.
+class Watchlist(KeyedTable):
+    """Per sender, its burst minutes: how many, the largest, the first and the last.
 
-    A micro-batch recounts only the minutes that it touches and upserts only their senders.
+    A sender's entry is changed by upserting the minutes concerned, so no write has to know the others.
     """
 
-    def update(batch: DataFrame, label: str) -> None:
-        sightings = remember_by_day(batch, label, run.state_path("sightings"), "minute")
-        minutes = sightings.whole_groups(_SENDER_MINUTE, spread_by="msg_offset").groupBy(*_SENDER_MINUTE)
-        counted = minutes.agg(F.count_distinct("transaction_id").alias("ids"))
-        # A recounted minute is stored again with a count that can only have grown.
-        bursts = remember(counted.where(F.col("ids") >= length), label, run.state_path("bursts"))
-        concerned = bursts.whole_groups(["sender_account"], spread_by="minute")
-        senders = concerned.groupBy("sender_account").agg(
-            F.count_distinct("minute").alias("burst_minutes"),
+    def read_commits(self, *commits: Commit) -> DataFrame:
+        """The senders that some writes list."""
+        minutes = self._stored(commits)
+        return minutes.groupBy("sender_account").agg(
+            F.count("*").alias("burst_minutes"),
             F.max("ids").alias("peak_transactions"),
             F.min("minute").alias("first_burst_minute"),
             F.max("minute").alias("last_burst_minute"),
         )
-        watchlist.upsert(senders, label)
+
+
+def watchlist_table(spark: SparkSession, path: str) -> Watchlist:
+    """The watch list at `path`."""
+    return Watchlist(spark, path, record(_SENDER_MINUTE, ids=LONG), keys=_SENDER_MINUTE.names)
+
+
+def start_watchlist(messages: DataFrame, watchlist: Watchlist, run: Run, length: int = BURST_LENGTH) -> StreamingQuery:
+    """List the senders with `length` different ids in a UTC minute of event time, however late these arrive.
+
+    The ids seen and each minute's count are keyed state, of which a micro-batch touches only its own keys.
+    """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Streaming deduplication has no map-side step, so a flood of one message is thinned before the shuffle."""
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
 
     minute = floor_time("transaction_timestamp", MINUTE).alias("minute")
-    timed = not_null(decode_messages(messages), "transaction_timestamp")
-    return run.for_each_batch(timed.select("msg_offset", "transaction_id", "sender_account", minute), update)
+    timed = not_null(decode_messages(messages).select("transaction_id", "sender_account", minute), "minute")
+    minutes = timed.mapInArrow(thinned, timed.schema).dropDuplicates().groupBy(*_SENDER_MINUTE.names)
+    bursts = minutes.agg(F.count("*").alias("ids")).where(F.col("ids") >= length)
+    return run.for_each_batch(bursts, watchlist.upsert, output_mode="update")

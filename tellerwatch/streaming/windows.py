@@ -1,25 +1,27 @@
 """Sliding sender windows that reach across micro-batches, in two ways.
 
 `closed_windows` keeps open windows in Spark's state store and gives up on late rows.
-`touched_windows` keeps all windows on shared storage and takes a row however late it comes.
+`updated_windows` keeps all windows there, on disk in a cluster, and takes a row however late it comes.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tellerwatch.frames import join_null_safe, not_null
-from tellerwatch.functions.money import add_amounts
+from tellerwatch.frames import not_null
+from tellerwatch.functions.ratios import sum_or_zero
+from tellerwatch.functions.times import DAY, shift_time
 from tellerwatch.model import ClusterModel
 from tellerwatch.operators import features
 from tellerwatch.schemas import DOUBLE, FEATURES, LONG, STRING, TIMESTAMP, record
-from tellerwatch.streaming.history import remember_by_day
 from tellerwatch.streaming.runner import Run
 
 WATERMARK = "10 seconds"
 
+# Spark's watermark starts in 1970. Moved on by these whole days, even a row of the year 1 is ahead of it.
+_HEAD_START = 720_000 * DAY
+
 WINDOW = record(window_start=TIMESTAMP, sender_account=STRING)
-FEATURES_BEFORE = tuple(f"{name}_before" for name in FEATURES)
 CLOSED_WINDOW = record(
     sender_account=STRING,
     window_start=TIMESTAMP,
@@ -31,12 +33,20 @@ CLOSED_WINDOW = record(
 def closed_windows(transactions: DataFrame, watermark: str = WATERMARK) -> DataFrame:
     """A stream of sliding sender windows, each emitted once, when the watermark passes its end.
 
-    A closed window's state is released, so rows that come later still are left out of it. The
-    watermark starts in 1970, so any older row is late from the outset.
+    A closed window's state is released, so rows that come later still are left out of it.
     """
-    timed = not_null(transactions, "transaction_timestamp").withWatermark("transaction_timestamp", watermark)
-    windows = timed.groupBy("sender_account", features.SLIDING.of()).agg(*features.feature_aggregates())
-    return windows.select("sender_account", "window.start", "window.end", *FEATURES).toDF(*CLOSED_WINDOW.names)
+    shifted = transactions.withColumn("clock", shift_time("transaction_timestamp", _HEAD_START))
+    timed = not_null(shifted, "clock").withWatermark("clock", watermark)
+    windows = timed.groupBy("sender_account", features.SLIDING.of("clock")).agg(*features.feature_aggregates())
+    ends = (shift_time(f"window.{end}", -_HEAD_START) for end in ("start", "end"))
+    return windows.select("sender_account", *ends, *FEATURES).toDF(*CLOSED_WINDOW.names)
+
+
+def count_left_out(transactions: DataFrame, closed: DataFrame) -> int:
+    """How often one of the `closed` windows lacks one of `transactions`, because that came too late."""
+    last_start, counted = closed.agg(F.unix_micros(F.max("window_start")), sum_or_zero(features.COUNT)).first()
+    members = features.assign_windows(transactions, features.SLIDING)
+    return members.where(F.unix_micros("window_start") <= F.lit(last_start)).count() - counted
 
 
 def start_closed_windows(
@@ -47,21 +57,6 @@ def start_closed_windows(
     return run.append_files(windows.withColumn("prediction", model.predict()) if model else windows, path)
 
 
-def touched_windows(batch: DataFrame, label: str, run: Run) -> DataFrame:
-    """Remember a micro-batch, and return the windows that it touches with their features over all rows so far.
-
-    `FEATURES_BEFORE` are those without this micro-batch, and null for a window that it opens.
-    """
-    own_parts = features.window_features(batch, features.SLIDING)
-    parts = remember_by_day(own_parts, label, run.state_path("windows"), "window_start")
-    # A window has one part per micro-batch however busy it is, so these joins have no hot keys.
-    continued = join_null_safe(parts.earlier, parts.new.select(*WINDOW.names), WINDOW.names, "left_semi")
-    before = continued.groupBy(*WINDOW.names).agg(*features.merged_features()).toDF(*WINDOW.names, *FEATURES_BEFORE)
-    count, amount, failures = map(F.zeroifnull, FEATURES_BEFORE)
-    return join_null_safe(parts.new.select(*WINDOW.names, *FEATURES), before, WINDOW.names, "left").withColumns(
-        {
-            features.COUNT: F.col(features.COUNT) + count,
-            features.AMOUNT: add_amounts(features.AMOUNT, amount),
-            features.FAILURES: F.col(features.FAILURES) + failures,
-        }
-    )
+def updated_windows(transactions: DataFrame) -> DataFrame:
+    """In update mode, the windows that each micro-batch touches, with their features over all rows so far."""
+    return features.window_features(transactions, features.SLIDING)

@@ -10,17 +10,19 @@ from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import VectorAssembler
 
 from tellerwatch.jobs import training
-from tellerwatch.ml import monitoring, registry, spark_ml
+from tellerwatch.ml import lloyd, monitoring, registry, spark_ml
 from tellerwatch.ml.points import window_points
 from tellerwatch.ml.training import training_set
 from tellerwatch.model import ClusterModel
 from tellerwatch.operators.features import TUMBLING, member_features
 from tellerwatch.plans import feed, newest_model, training_records
+from tellerwatch.plans.catalog import named_queries
 from tellerwatch.plans.models import queries
+from tellerwatch.plans.statements import statements
 from tellerwatch.schemas import CENTRE, FEATURES, SCALES
 from tellerwatch.sources.warehouse import read_table
 from tests import brute_force
-from tests.support import assert_same_rows, feed_frame, payment, records_of, rows_of, values
+from tests.support import assert_same_rows, at, feed_frame, payment, records_of, rows_of, run_sql, values, write_tables
 
 SOME_MODEL = ClusterModel((1.0, 100.0, 0.0), ((1.0, 1.0, 0.0), (3.0, 9.0, 0.0)))
 
@@ -140,6 +142,24 @@ def test_every_cluster_is_filled_although_outliers_starve_the_random_start(spark
         assert [cluster.points for cluster in points.fit(k=6).clusters] == [1] * 6
 
 
+def test_a_fit_that_does_not_settle_in_its_steps_is_an_error(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(lloyd.PointGroups, "iterate", lambda groups, centres: (centres, 0))
+    monkeypatch.setattr(lloyd, "MAX_STARTS", 2)
+    with pytest.raises(lloyd.UnsettledFitError):
+        queries.daily_model_refits(spark, awkward_dir)
+
+
+@pytest.mark.parametrize("versions", [0, 1_000])
+@pytest.mark.parametrize("name", ["fraud_cluster_check", "model_version_comparison", "stream_model_rollover"])
+def test_any_number_of_saved_models(spark, tmp_path, name, versions):
+    models = [(n, at(n % 700), 1.0, 10.0 * n, 0.0, 1.0, n % 3, 0.0, 2.0, 1.5, 0.0) for n in range(versions)]
+    payments = [payment(seq, 20 * seq, 301.7 * seq, txn=f"t{seq % 30}") for seq in range(40)]
+    folder = write_tables(tmp_path, txn_feed=payments, saved_models=models)
+    result = rows_of(named_queries()[name](spark, folder))
+    assert_same_rows(result, run_sql(statements()[name], folder))
+    assert versions or result == ([(None, 28, 0, 0)] if name == "stream_model_rollover" else [])
+
+
 def test_seeds_are_compared_with_the_first(spark, awkward_dir, records):
     report = records_of(queries.cluster_seed_stability(spark, awkward_dir))
     points = standardised(brute_force.points(records))

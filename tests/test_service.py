@@ -1,5 +1,7 @@
 """The archive and scoring consumers: resuming, replaying, failing and shutting down."""
 
+import itertools
+import json
 from collections import defaultdict
 from dataclasses import replace
 from datetime import UTC, datetime
@@ -9,13 +11,18 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tellerwatch.frames import local_frame
+from tellerwatch.jobs.dashboard import export_summary
 from tellerwatch.ml.registry import NoModelError
+from tellerwatch.operators.metrics import Grain
 from tellerwatch.operators.wire import decode_messages
 from tellerwatch.plans import training_records
 from tellerwatch.plans.service import queries
-from tellerwatch.schemas import ARCHIVED_TRANSACTION, MESSAGE
+from tellerwatch.plans.statements import statements
+from tellerwatch.schemas import ARCHIVED_TRANSACTION, MESSAGE, METRICS
+from tellerwatch.sources.topic import stream_topic
 from tellerwatch.sources.warehouse import read_table
 from tellerwatch.storage.layout import ServiceTables
+from tellerwatch.storage.outlets import Outlet
 from tellerwatch.streaming import archiver, deployment, scorer
 from tellerwatch.streaming.runner import Run, has_caught_up, supervise
 from tests import brute_force
@@ -30,6 +37,7 @@ from tests.support import (
     payment,
     records_of,
     rows_of,
+    run_sql,
     write_tables,
 )
 
@@ -81,6 +89,58 @@ def test_a_day_that_arrives_in_pieces_is_still_one_batch(topic, tables, run):
     assert tables.metrics.writes() == 2
 
 
+def test_a_refund_in_a_later_piece_withdraws_only_the_alert_of_its_own_day(topic, tables, run):
+    topic.deliver(messages(payment(1, 1, 6_000.0), payment(2, DAY, 6_000.0, txn="t1"), payment(3, DAY + 1)))
+    supervise(scorer.start_daily_scoring(topic.stream(), MODEL, tables, run))
+    assert_same_rows(tables.alerts.read(), [("t1", at(2 * DAY)), ("t3", at(2 * DAY))])
+    topic.deliver(messages(payment(4, DAY + 2, -6_000.0)))
+    supervise(scorer.start_daily_scoring(topic.stream(), MODEL, tables, run))
+    assert rows_of(tables.alerts.read()) == [("t1", at(DAY))]
+    assert_same_rows(tables.metrics.read().select("updated_at", "fraud_ids"), [(at(DAY), 1), (at(2 * DAY), 0)])
+
+
+@pytest.mark.parametrize("pieces", [1, 3, 10])
+def test_neither_micro_batches_nor_a_restart_change_daily_results(spark, awkward_dir, topic, tables, run, pieces):
+    rows, model = rows_of(read_table(spark, awkward_dir, "topic_messages")), queries.newest_model(spark, awkward_dir)
+    runs = list(itertools.batched((rows[start::pieces] for start in range(pieces)), pieces // 2 + 1))
+    for deliveries in runs:
+        for delivery in deliveries:
+            topic.deliver(delivery)
+        file_by_file = stream_topic(spark, str(topic.folder), max_batch=1)
+        supervise(scorer.start_daily_scoring(file_by_file, model, tables, run, Grain.PREDICTIONS))
+    assert tables.metrics.writes() == len(runs)
+    assert_same_rows(tables.alerts.read(), run_sql(statements()["score_stream_alerts"], awkward_dir))
+    metrics = tables.metrics.read().select(*METRICS.names)
+    assert_same_rows(metrics, run_sql(statements()["score_stream_metrics"], awkward_dir))
+
+
+def test_large_days_are_stored_one_by_one_and_a_failure_repeats_only_its_own(topic, tables, run, monkeypatch):
+    def fail_on_the_second_day(metrics):
+        scored.append(records_of(metrics)[0]["updated_at"])
+        if len(scored) == 2:
+            raise ConnectionError
+
+    monkeypatch.setattr(scorer, "batch_budget", lambda spark: 1)
+    scored, watched = [], tables.notifying("metrics", fail_on_the_second_day)
+    topic.deliver(messages(*(payment(day, day * DAY) for day in range(3))))
+    with pytest.raises(ConnectionError):
+        supervise(scorer.start_daily_scoring(topic.stream(), MODEL, watched, run))
+    supervise(scorer.start_daily_scoring(topic.stream(), MODEL, watched, run))
+    assert scored == [at(DAY), at(2 * DAY), at(2 * DAY), at(3 * DAY)]
+    assert tables.metrics.read().count() == 3
+
+
+def test_each_batch_is_sent_on_and_the_summary_follows_without_double_counts(spark, topic, tables, run, tmp_path):
+    sending = tables.notifying("alerts", Outlet("json", {"path": str(tmp_path / "sent")}))
+    sending = sending.notifying("metrics", lambda _: export_summary(tables.metrics.read(), str(tmp_path)))
+    for seq, seconds, amount in ((1, 0, 6_000.0), (2, DAY, 100.0), (3, DAY + 600, 6_000.0)):
+        topic.deliver(messages(payment(seq, seconds, amount)))
+        supervise(scorer.start_daily_scoring(topic.stream(), MODEL, sending, run))
+    assert_same_rows(spark.read.json(str(tmp_path / "sent")).select("transaction_id"), [("t1",), ("t3",)])
+    summaries = [json.loads(file.read_text()) for file in sorted(tmp_path.glob("summary-*.json"))]
+    assert [summary["total_transactions_count"] for summary in summaries] == [1, 2, 3]
+
+
 def test_a_standing_query_scores_what_arrives_and_a_replay_replaces_its_batch(topic, tables, run):
     standing, started = replace(run, interval="100 milliseconds"), datetime.now(UTC)
     topic.deliver(messages(payment(1, 1, 6_000.0)))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tellerwatch.frames import local_frame
 from tellerwatch.schemas import LONG, STRING, record
-from tellerwatch.storage import workspace
+from tellerwatch.storage import files, tables, workspace
 from tellerwatch.storage.tables import KeyedTable, Table, store
 from tests.support import rows_of
 
@@ -34,7 +34,6 @@ def test_a_repeated_label_replaces_its_first_attempt(spark, tmp_path, frame):
     table.append(frame(("b", 1), ("c", 1)), "batch_1")
     table.append(frame(("b", 2)), "batch_1")
     assert content(table.read()) == [("a", 1), ("b", 2)]
-    assert content(table.read(without="batch_1")) == [("a", 1)]
 
 
 def test_an_interrupted_write_changes_nothing(spark, tmp_path, frame):
@@ -83,6 +82,22 @@ def test_compaction_keeps_the_rows_and_the_last_batch_replaceable(spark, tmp_pat
     assert content(table.read()) == [("a", 2), ("b", 1), ("d", 4)]
 
 
+def test_a_long_stream_of_writes_leaves_few_folders_to_list_and_read(spark, tmp_path, frame, monkeypatch):
+    monkeypatch.setattr(tables, "ERA_LENGTH", 2)
+    plain, expected = Table(spark, str(tmp_path / "plain"), SCHEMA), {}
+    keyed = KeyedTable(spark, str(tmp_path / "keyed"), SCHEMA, keys=["key"], keep="value <> 17")
+    for attempt, batch in enumerate(sorted([*range(19), 1, 4, 4])):
+        expected[batch] = (f"key-{batch % 9}", attempt)
+        for table in (plain, keyed):
+            table.append(frame(expected[batch]), f"batch-{batch}")
+            assert len(table.commits()) <= 5
+    listed, glob = [], files.glob
+    monkeypatch.setattr(files, "glob", lambda *where: listed.append(where) or glob(*where))
+    assert content(plain.read()) == sorted(expected.values())
+    assert len(listed) <= 4
+    assert content(keyed.read()) == sorted(row for row in dict(expected.values()).items() if row[1] != 17)
+
+
 def test_staged_rows_lie_in_the_shared_folder_until_the_block_ends(spark, frame):
     with workspace.staged(frame(("a", 1))) as rows:
         (file,) = (Path(name.removeprefix("file://")) for name in rows.inputFiles())

@@ -9,11 +9,12 @@ from datetime import timedelta
 import pytest
 
 from tellerwatch.frames import local_frame
-from tellerwatch.ml.registry import load_model
+from tellerwatch.ml.registry import load_model, load_models
+from tellerwatch.operators.skew import find_hot_keys
 from tellerwatch.plans import all_models, feed, newest_model
 from tellerwatch.plans.statements import statements
 from tellerwatch.plans.streams import queries
-from tellerwatch.schemas import CENTRE, FEATURES, FEED, LONG, SCALES, record
+from tellerwatch.schemas import CENTRE, FEATURES, FEED, LONG, MESSAGE, SCALES, record
 from tellerwatch.sources.replay import replay
 from tellerwatch.sources.warehouse import TABLES, read_table
 from tellerwatch.storage.tables import Table
@@ -21,8 +22,10 @@ from tellerwatch.streaming import alerting, dashboard, hygiene, learning, matchi
 from tellerwatch.streaming.runner import supervise
 from tests import brute_force
 from tests.support import (
+    DAY,
     MODEL,
     Inbox,
+    as_message,
     assert_same_rows,
     at,
     forget_last_commit,
@@ -31,6 +34,7 @@ from tests.support import (
     rows_of,
     run_sql,
     values,
+    write_tables,
 )
 
 
@@ -72,14 +76,13 @@ def test_replay_delivers_every_row_once_and_in_order(spark, tmp_path):
 
 
 def test_routing(spark, tmp_path, run, run_with_a_crash, expected):
-    tables = hygiene.route_tables(spark, str(tmp_path / "routes"))
-    run_with_a_crash("txn_feed", lambda stream: hygiene.start_routing(stream, tables, run))
-    assert_same_rows(hygiene.route_totals(tables), expected("stream_late_row_routing"))
+    routes = hygiene.routes_table(spark, str(tmp_path / "routes"))
+    run_with_a_crash("txn_feed", lambda stream: hygiene.start_routing(stream, routes, run))
+    assert_same_rows(hygiene.route_totals(routes), expected("stream_late_row_routing"))
+    assert rows_of(hygiene.read_route(routes, "untimed").select("transaction_timestamp").distinct()) == [(None,)]
 
 
-@pytest.mark.parametrize("long_history", [1, hygiene.LONG_HISTORY])
-def test_deduplication(spark, tmp_path, run, run_with_a_crash, expected, monkeypatch, long_history):
-    monkeypatch.setattr(hygiene, "LONG_HISTORY", long_history)
+def test_deduplication(spark, tmp_path, run, run_with_a_crash, expected, uses_rocksdb):
     passed = Table(spark, str(tmp_path / "passed"), FEED)
     run_with_a_crash("txn_feed", lambda stream: hygiene.start_deduplication(stream, passed, run), in_order=True)
     assert_same_rows(passed.read(), expected("stream_deduplicate"))
@@ -181,6 +184,71 @@ def test_matching_waits_for_the_slower_stream_and_then_releases_its_state(spark,
     assert_same_rows(matches, [("t0", 0), ("t1", 5), ("t2", 600), ("t3", -10)])
 
 
+def test_matching_resumes_with_its_first_salts_when_other_ids_have_become_hot(spark, tmp_path, run, everything_hot):
+    alerts, paid = (Inbox(spark, tmp_path / name, TABLES[name]) for name in ("alert_log", "txn_archive"))
+    for alerted, payments in (("t1", ["t2"]), ("t2", ["t1"])):
+        alerts.deliver([(alerted, at(5))] * 20)
+        paid.deliver([(txn, at(0), *[None] * 5) for txn in payments])
+        hot_ids = find_hot_keys(spark.read.parquet(str(alerts.folder)), ["transaction_id"])
+        supervise(matching.start_matching(alerts.stream(), paid.stream(), str(tmp_path / "matches"), run, hot_ids))
+    assert_same_rows(spark.read.parquet(str(tmp_path / "matches")).select("transaction_id"), [("t1",), ("t2",)])
+
+
+def test_a_punctual_row_from_before_1970_has_its_windows_and_late_rows_are_reported(spark, tmp_path, caplog):
+    times = [-2_000_000_010, 0, 600, 900, 1, 1_200]
+    folder = write_tables(tmp_path, txn_feed=[payment(seq, seconds) for seq, seconds in enumerate(times)])
+    closed = queries.stream_watermarked_windows(spark, folder).select("window_start", "window_transactions_count")
+    assert_same_rows(closed, [(at(seconds - earlier), 1) for seconds in times[:4] for earlier in (0, 30)])
+    assert "2 times a row came too late" in caplog.text
+
+
+def test_closed_windows_do_not_depend_on_files_or_partitions(spark, awkward_dir, tmp_path):
+    feed(spark, awkward_dir).repartition(7).write.parquet(f"{tmp_path}/txn_feed.parquet", compression="none")
+    other = spark.newSession()
+    other.conf.set("spark.sql.shuffle.partitions", 3)
+    expected = queries.stream_watermarked_windows(spark, awkward_dir)
+    assert_same_rows(queries.stream_watermarked_windows(other, str(tmp_path)), expected)
+
+
+def rows_read_from_files(spark, query):
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup(query.runId) for stage in tracker.getJobInfo(job).stageIds}
+    attempts = map(context.statusStore().lastStageAttempt, filter(tracker.getStageInfo, stages))
+    return sum(attempt.inputRecords() for attempt in attempts)
+
+
+def start_with_unlimited_lateness(name, stream, path, run):
+    spark, model = stream.sparkSession, replace(MODEL, version=1, deployed_at=at(0))
+    match name:
+        case "deduplication":
+            return hygiene.start_deduplication(stream, Table(spark, path, FEED), run)
+        case "watchlist":
+            return watchlist.start_watchlist(stream, watchlist.watchlist_table(spark, path), run)
+        case "alerts":
+            return alerting.start_whole_window_alerts(stream, model, alerting.window_alerts_table(spark, path), run)
+    return rollover.start_versioned_scoring(stream, lambda: [model], rollover.window_verdicts_table(spark, path), run)
+
+
+@pytest.mark.parametrize("name", ["deduplication", "watchlist", "alerts", "rollover"])
+def test_the_twentieth_batch_reads_no_more_than_the_first(spark, tmp_path, run, name):
+    source = Inbox(spark, tmp_path / "source", MESSAGE if name == "watchlist" else FEED)
+    standing = replace(run, interval="0 seconds", state_partitions=1)
+    query, so_far = start_with_unlimited_lateness(name, source.stream(), str(tmp_path / "table"), standing), [0]
+    try:
+        for batch in range(20):
+            late_for_every_day = [payment(5 * batch + day, day * DAY, 500.0, received=batch * DAY) for day in range(5)]
+            source.deliver(list(map(as_message, late_for_every_day)) if name == "watchlist" else late_for_every_day)
+            while not query.lastProgress or query.lastProgress["batchId"] < batch:
+                query.processAllAvailable()
+            so_far.append(rows_read_from_files(spark, query))
+    finally:
+        query.stop()
+    per_batch = [after - before for before, after in itertools.pairwise(so_far)]
+    assert 0 < max(per_batch) == per_batch[0]
+
+
 def allowed_features(rows):
     """The features that a window may have: those of its punctual rows and any of its late ones."""
     punctual, late = ([row for row in rows if row["is_late"] == wanted] for wanted in (False, True))
@@ -235,6 +303,8 @@ def test_no_day_moves_the_centres_twice(spark, awkward_dir, tmp_path, run, run_w
     run_with_a_crash("txn_feed", lambda stream: learning.start_centre_updates(stream, model, updates, models_path, run))
     assert_same_rows(updates.read().drop(*SCALES.names), centre_history)
     assert_same_rows(list(load_model(spark, models_path).centres), [row[-len(CENTRE) :] for row in centre_history[-2:]])
+    saved = [centre for own in reversed(load_models(spark, models_path)) for centre in own.centres]
+    assert saved == [pytest.approx(row[-len(CENTRE) :]) for row in centre_history]
 
 
 @pytest.mark.parametrize("query", [queries.stream_watermarked_windows, queries.stream_centre_updates])

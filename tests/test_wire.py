@@ -1,5 +1,6 @@
 """The Avro codec and the topic. All messages, and all damage done to them, are made up for the tests."""
 
+import json
 import math
 import struct
 
@@ -8,6 +9,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark import TaskContext
+from pyspark.errors import AnalysisException
 
 from tellerwatch.frames import local_frame, not_null
 from tellerwatch.functions import avro
@@ -105,6 +107,38 @@ def test_tasks_that_fail_and_are_retried_publish_nothing_twice(spark, tmp_path):
     assert len(keys) == len(set(keys)) == len(set(offsets)) == 50
 
 
+def test_offsets_continue_from_a_note_or_from_files_that_came_without_one(spark, tmp_path):
+    folder, one = str(tmp_path / "topic"), wire.encode_messages(local_frame(spark, [RECORD], WIRE_RECORD)).coalesce(1)
+    for _ in range(2):
+        topic.append_to_topic(one, folder)
+    local_frame(spark, [(50, at(0), None, None)], MESSAGE).write.mode("append").parquet(folder)
+    topic.append_to_topic(one, folder)
+    assert_same_rows(spark.read.parquet(folder).select("msg_offset"), [(0,), (1,), (50,), (51,)])
+
+
+def test_a_schema_file_may_reorder_and_add_fields(spark):
+    fields = [{"name": name, "type": "string" if is_text else "double"} for name, is_text in IS_TEXT.items()]
+    session, body = spark.newSession(), avro_body("EUR", *reversed(RECORD))
+    messages = local_frame(session, [(1, at(0), None, HEADER + body)], MESSAGE)
+    session.conf.set(wire.SCHEMA_SETTING, json.dumps({"fields": [{"name": "unit", "type": "string"}, *fields[::-1]]}))
+    assert rows_of(wire.decode_messages(messages).select(*TRANSACTION_FIELDS)) == [("t1", at(1), *RECORD[2:])]
+    session.conf.set(wire.SCHEMA_SETTING, json.dumps({"fields": fields[1:]}))
+    with pytest.raises(ValueError, match="lacks"):
+        wire.decode_messages(messages)
+
+
+def test_both_codecs_read_the_same_messages(spark, awkward_dir):
+    session = spark.newSession()
+    session.conf.set(wire.CODEC_SETTING, "jvm")
+    try:
+        in_jvm = rows_of(wire.decode_messages(read_table(session, awkward_dir, "topic_messages")))
+    except AnalysisException as error:
+        if not error.getCondition().startswith("AVRO_NOT_LOADED"):
+            raise
+        pytest.skip("spark-avro is not installed")
+    assert_same_rows(in_jvm, wire.decode_messages(read_table(spark, awkward_dir, "topic_messages")))
+
+
 def test_a_topic_is_a_kafka_address_or_a_folder():
     assert topic.kafka_address("kafka://one:9092,two:9092/payments") == ("one:9092,two:9092", "payments")
     assert topic.kafka_address("hdfs://cluster/topics/payments") is None
