@@ -67,7 +67,7 @@ def trace_funds(archive: DataFrame, alert_log: DataFrame, max_hops: int = MAX_HO
     """
     completed = _between_two_accounts(not_null(archive, _TIME)).where(has_status(COMPLETED))
     payments = completed.select(_ID, _SENDER, _RECEIVER, _TIME, _AMOUNT, F.unix_micros(_TIME).alias("at"))
-    payments = payments.withColumn("period", floor_div("at", within))
+    payments = materialize(payments.withColumn("period", floor_div("at", within)))
     busy = find_hot_keys(payments, ["period", _SENDER])
     follows = (F.col("at") > F.col("after")) | (F.col("at") <= F.col("until"))
     frontier = materialize(alerted(payments, alert_log))
