@@ -12,7 +12,7 @@ CLEAN_LINE = '"clean",2025-03-08 00:00:01,2,s,r,t,failed'
 CLEAN_ROW = ("clean", at(1), 2.0, "s", "r", "t", "failed", 1)
 TEXT_FIELDS = (0, 3, 4, 5, 6)
 
-CHARACTERS = st.sampled_from('",\\ ￿\x00\r 😀') | st.characters(codec="utf-8")
+CHARACTERS = st.sampled_from('",\\ \uffff\x00\r 😀') | st.characters(codec="utf-8")
 LINES = st.lists(st.lists(st.tuples(st.text(CHARACTERS, max_size=6), st.booleans()), min_size=2, max_size=9))
 
 
@@ -21,7 +21,8 @@ def written(field, is_quoted):
 
 
 def parsed(spark, lines):
-    return rows_of(parse_csv_lines(local_frame(spark, [(line,) for line in lines], record(csv_line=STRING)).coalesce(1)))
+    in_one_task = local_frame(spark, [(line,) for line in lines], record(csv_line=STRING)).coalesce(1)
+    return rows_of(parse_csv_lines(in_one_task))
 
 
 @settings(max_examples=15, deadline=None)
@@ -35,15 +36,15 @@ def test_any_text_comes_back_as_it_was_written(spark, lines):
 @settings(max_examples=15, deadline=None)
 @given(st.lists(st.text(CHARACTERS, min_size=1)))
 def test_no_line_affects_the_next(spark, damaged):
-    damaged = ['"a￿b",c,d', *damaged]
+    damaged = ['"a\uffffb",c,d', *damaged]
     rows = parsed(spark, [line for before in damaged for line in (before, CLEAN_LINE)])
     assert rows[1::2] == [CLEAN_ROW] * len(damaged)
 
 
 def test_dirty_files_are_read_line_by_line(spark, tmp_path):
-    dirty = ['"x￿",never,"12,50"', "", '"unclosed,,NaN', '"' + '""' * 20_000 + '"', HEADER]
+    dirty = ['"x\uffff",never,"12,50"', "", '"unclosed,,NaN', '"' + '""' * 20_000 + '"', HEADER]
     (tmp_path / "first.csv").write_text("\r\n".join([HEADER, *dirty, CLEAN_LINE + "," * 30_000]), "utf-8")
     (tmp_path / "second.csv").write_text(f"{HEADER}\n{CLEAN_LINE}\n", "utf-8-sig")
     rows = sorted(rows_of(read_training_csv(spark, str(tmp_path))))
-    only_ids = [(name, *[None] * 6, 0) for name in ('"' * 20_000, '"unclosed', "x￿")]
+    only_ids = [(name, *[None] * 6, 0) for name in ('"' * 20_000, '"unclosed', "x\uffff")]
     assert rows == sorted([*only_ids, CLEAN_ROW, CLEAN_ROW])
