@@ -67,9 +67,11 @@ class _Builder:
     def __init__(self):
         self.page = Page([-1], ["body"], [""], [], [], [])
         self._open, self._open_tags = [0], Counter()
-        self._parts, self._linked, self._in_link, self._hidden = [], 0, False, []
+        self._parts, self._linked, self._hidden = [], 0, []
+        self._in_link = self._after_break = False
 
     def text(self, raw: str) -> None:
+        self._after_break &= raw.isspace()
         if not self._hidden:
             self._parts.append(unescape(_LONG_REFERENCE.sub(r"&#\1", raw) if "&#" in raw else raw))
             self._linked += len(self._parts[-1]) if self._in_link else 0
@@ -86,10 +88,11 @@ class _Builder:
     def inline(self, tag: str, attributes: str, is_end: bool) -> None:
         if tag == "a":
             self._in_link = not is_end and "href" in attributes.lower()
-        if tag == "br":
-            self.text(" ")
-        elif tag == "hr":
+        if tag == "hr" or (tag == "br" and self._after_break):
             self.end_block()
+        elif tag == "br":
+            self.text(" ")
+            self._after_break = True
         elif is_end:
             if tag in self._hidden[-1:]:
                 self._hidden.pop()
@@ -125,8 +128,8 @@ class _Builder:
 def parse(html: str) -> Page:
     """Parse a whole page without recursion.
 
-    Character references are decoded and white space within a block becomes one space. Unclosed elements end
-    where a browser would end them, and stray end tags only end the block.
+    Character references are decoded and white space within a block becomes one space, as does a single line
+    break. Unclosed elements end where a browser would end them; stray end tags and double breaks end the block.
     """
     builder, position, never_closed = _Builder(), 0, set()
     while found := _MARKUP.search(html, position):
@@ -135,8 +138,10 @@ def parse(html: str) -> Page:
         position = found.end()
         slash, tag, attributes = found.groups("")
         tag = tag.lower()
-        if tag in _BLOCKS:
-            builder.end(tag) if slash else builder.start(tag, attributes)
+        if tag in _BLOCKS and slash:
+            builder.end(tag)
+        elif tag in _BLOCKS:
+            builder.start(tag, attributes)
         elif tag in _UNSHOWN and not slash and not attributes.endswith("/") and tag not in never_closed:
             if closing := _UNSHOWN[tag].search(html, position):
                 position = closing.end()

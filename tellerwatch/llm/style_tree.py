@@ -20,12 +20,16 @@ _FURNITURE_WORDS = frozenset(
     contentinfo cookie cookies footer hidden masthead menu modal nav navbar navigation newsletter notice pager
     pagination popup promo related replies share sidebar social sponsor sponsored subscribe widget""".split()
 )
-_LETTERS, _DIGITS = re.compile("[a-z]+"), b"0123456789"
+# The words of a name, but not what a name like `has-sidebar` says about the element's surroundings.
+_NAMING_WORDS = re.compile(r"\b(?:has|no|with)[-_]\S+|([a-z]+)")
+_DIGITS = b"0123456789"
 
 # With every further style of a node, its children count this much less and its own presentation more.
 _ATTENUATION = 0.9
 # Text that all pages repeat still counts this much, so that a site of copies has an article too.
 LEAST_IMPORTANCE = 0.02
+# A container beside the weightiest is a further part of the article if it has this share of its weight.
+_SEQUEL_SHARE = 0.5
 
 
 class Node(NamedTuple):
@@ -70,7 +74,7 @@ def furniture(page: Page) -> list[bool]:
 
     marked, in_article = [False], [False]
     for element in range(1, len(page.tags)):
-        parent, tag, words = page.parents[element], page.tags[element], _LETTERS.findall(page.names[element])
+        parent, tag, words = page.parents[element], page.tags[element], _NAMING_WORDS.findall(page.names[element])
         wraps = element in has_main or (element in has_headline and 2 * chars[element] > chars[0])
         is_header = (tag == "header" or words in (["header"], ["site", "header"])) and not in_article[parent]
         is_suspect = tag == "form" or not _FURNITURE_WORDS.isdisjoint(words)
@@ -111,27 +115,44 @@ def _peak_importance(page: Page, nodes: list[Node]) -> list[float]:
 
 
 def _containers(page: Page) -> list[int]:
-    """The layout element in whose running text each element stands; a bare cell or div is a paragraph."""
+    """The layout element in whose running text each element stands, as do bare cells, leaf divs and subsections."""
     found, parents = [0], set(page.parents)
     for element in range(1, len(page.tags)):
-        tag = page.tags[element]
-        is_paragraph = tag in ("div", "td", "th") and element not in parents and not page.names[element]
-        found.append(element if tag in CONTAINERS and not is_paragraph else found[page.parents[element]])
+        tag, around = page.tags[element], found[page.parents[element]]
+        is_flow = around > 0 if tag == "section" else tag in ("div", "td", "th") and element not in parents
+        found.append(element if tag in CONTAINERS and (page.names[element] or not is_flow) else around)
     return found
 
 
-def _article(page: Page, keys: list[int], heart: int) -> list[bool]:
-    """Whether each element lies in the node `heart`, or in an article element around it."""
+def _hearts(page: Page, keys: list[int], weights: Mapping[int, float]) -> set[int]:
+    """The nodes of the weightiest container, the first on a tie, and of its siblings that come close."""
+    heart = max(weights, key=weights.get)
+    parent = page.parents[keys.index(heart)]
+    siblings = {key for key, above in zip(keys, page.parents) if above == parent}
+    return {key for key in siblings & weights.keys() if weights[key] >= _SEQUEL_SHARE * weights[heart]}
+
+
+def _article(page: Page, keys: list[int], hearts: set[int]) -> list[bool]:
+    """Whether each element lies in one of the nodes `hearts`, or in an article element around one."""
     around = [0]
     for element in range(1, len(keys)):
         around.append(element if page.tags[element] == "article" else around[page.parents[element]])
-    tops = {around[element] or element for element, key in enumerate(keys) if key == heart}
+    tops = {around[element] or element for element, key in enumerate(keys) if key in hearts}
     inside = [0 in tops]
     for element in range(1, len(keys)):
         inside.append(element in tops or inside[page.parents[element]])
     return inside
 
 
+def _from_headline(page: Page, blocks: list[tuple[int, str]], inside: list[bool]) -> list[str]:
+    """The blocks `inside` the article and, if it has no headline, those from the last headline before it."""
+    first = next(place for place, (holder, _) in enumerate(blocks) if inside[holder])
+    headlines = [place for place, (holder, _) in enumerate(blocks) if page.tags[holder] == "h1"]
+    has_own = any(inside[blocks[place][0]] for place in headlines)
+    start = first if has_own else max((place for place in headlines if place < first), default=first)
+    return [text for place, (holder, text) in enumerate(blocks) if inside[holder] or start <= place < first]
+
+
 def main_blocks(
     page: Page, keys: list[int], is_furniture: list[bool], tree: Mapping[int, Node], bar: float
 ) -> list[str]:
@@ -141,23 +162,17 @@ def main_blocks(
     on. Its own plain paragraphs always stay, even if other pages repeat them.
     """
     nodes, containers = [tree[key] for key in keys], _containers(page)
-    peak = _peak_importance(page, nodes)
-    weights = defaultdict(dict)
-    for holder in page.holders:
-        if not is_furniture[holder] and (node := nodes[holder]).content >= bar:
-            weights[keys[containers[holder]]][keys[holder]] = node.chars_per_page * max(node.content, LEAST_IMPORTANCE)
+    holders = {keys[holder]: holder for holder in page.holders if not is_furniture[holder]}
+    weights = Counter()
+    for holder in holders.values():
+        if (node := nodes[holder]).content >= bar:
+            weights[keys[containers[holder]]] += node.chars_per_page * max(node.content, LEAST_IMPORTANCE)
     if not weights:
         return []
-    inside = _article(page, keys, max(weights, key=lambda container: sum(weights[container].values())))
 
-    removed = [False]
+    inside, peak, removed = _article(page, keys, _hearts(page, keys, weights)), _peak_importance(page, nodes), [False]
     for element in range(1, len(keys)):
         is_running_text = inside[element] and not page.names[element] and page.tags[element] not in ("div", "section")
         is_noise = peak[element] < bar and not is_running_text
         removed.append(removed[page.parents[element]] or is_furniture[element] or is_noise)
-    left = [(holder, text) for holder, text in zip(page.holders, page.texts) if not removed[holder]]
-    first = next(place for place, (holder, _) in enumerate(left) if inside[holder])
-    headlines = [place for place, (holder, _) in enumerate(left) if page.tags[holder] == "h1"]
-    has_own = any(inside[left[place][0]] for place in headlines)
-    start = first if has_own else max((place for place in headlines if place < first), default=first)
-    return [text for place, (holder, text) in enumerate(left) if inside[holder] or start <= place < first]
+    return _from_headline(page, [block for block in zip(page.holders, page.texts) if not removed[block[0]]], inside)

@@ -19,6 +19,9 @@ UNMARKED = {
         <div class=e><div class=f><p>{remark}</p></div><div class=f><p>Me too, {title}</p></div></div>""",
     "bare": """<div>Home News</div><div><h1>{title}</h1><div>{first}</div><div>{second}</div></div>
         <div><p>{small_print}</p></div>""",
+    "parts": """<div class="a no-ads"><h1>{title}</h1><p>{first}</div><div class=b>{small_print}</div>
+        <div class="a no-ads">{second}</div>""",
+    "sections": """<main><h1>{title}</h1><section><p>{first}</section><p>{second}</main><div>{small_print}</div>""",
     "table": """<table><tr><td><p>{small_print}<td><h1>{title}</h1><p>{first}<p>{second}
         <tr><td>Page {number}</table>""",
     "headline": """<h1 class=a>The Daily Site</h1><div id=post-{number}><h1>{title}</h1><p class=b>Tell a friend</p>
@@ -69,7 +72,8 @@ def test_odd_pages_have_defined_texts(spark):
         ((2, "no scheme", "a &lt; b\n &amp;&#x20;<b>c</b>d<br>e < f </div><p"), "a < b & cd e < f"),
         ((3, None, f"<p>{long}"), long),
         ((4, "http://deep.test/", "<div>" * 3_000 + "bottom"), "bottom"),
-        ((6, "http://tie.test/", "<div class=a><p>one</div><div class=b><p>two</div>"), "one"),
+        ((6, "http://tie.test/", "<div class=a><p>one</div><div><div class=b><p>two</div></div>"), "one"),
+        ((6, "http://sequel.test/", "<div class=a><p>first</div><div class=b><p>last</div>"), "first\n\nlast"),
         ((7, "https://BARE.test/empty", no_article), ""),
     ]
     assert_extracted(spark, [*cases, copy, copy, *site("bare", UNMARKED["bare"], 3)])
@@ -93,6 +97,7 @@ def test_the_sample_pages_give_their_article_elements(spark, sample_dir):
     [
         ('<p title="a > b">one<P>two', ["one", "two"]),
         ("<ul><li>one<ul><li>two</ul>three<li>four</ul>", ["one", "two", "three", "four"]),
+        ("one<br>line<br> <br/>two", ["one line", "two"]),
         ("one<script>never closed", ["one"]),
         ("one<svg/>two<button>never closed", ["onetwonever closed"]),
         ("one<!-- never closed <p>two", ["one"]),
