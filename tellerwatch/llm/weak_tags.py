@@ -1,7 +1,8 @@
 """Tags for words where only whole documents are labelled.
 
 A word in a toxic document is tagged if it, or its stem, is a cue: far more frequent in toxic documents than in
-clean ones, by more than chance explains.
+clean ones, by more than chance explains. The search is repeated on the toxic documents that have no cue yet, so
+that a rare language or kind of abuse is not drowned out by the common ones.
 """
 
 import itertools
@@ -11,6 +12,7 @@ import numpy as np
 import pandas as pd
 
 from tellerwatch.llm.span_tagger import Tokens, find_words
+from tellerwatch.llm.words import run_sums
 
 _LEAST_LIFT = 10
 _FALSE_DISCOVERY_RATE = 0.1
@@ -32,15 +34,21 @@ def without_near_copies(texts: Sequence[bytes], labels: Sequence[bool]) -> list[
     return kept
 
 
-def _cues(batches: Sequence[Tokens], labels: Sequence[np.ndarray], feature: str) -> np.ndarray:
-    """The hashes that pass a Benjamini-Hochberg test on their numbers of toxic and clean documents."""
+def _text_counts(batches: Sequence[Tokens], chosen: Sequence[np.ndarray]) -> pd.Series:
+    """For each hash of a word or stem, how many of the `chosen` texts have it."""
     counts = []
-    for tokens, is_toxic in zip(batches, labels):
-        texts = tokens.per_word(np.arange(len(is_toxic)))
-        seen = pd.DataFrame({"hash": getattr(tokens, feature), "text": texts}).drop_duplicates()
-        counts.append(seen.assign(toxic=is_toxic[seen["text"]]).groupby("hash")["toxic"].agg(["sum", "size"]))
-    totals = pd.concat(counts).groupby("hash").sum()
-    toxic, clean = totals["sum"].to_numpy(), (totals["size"] - totals["sum"]).to_numpy()
+    for tokens, is_chosen in zip(batches, chosen):
+        texts, wanted = tokens.per_word(np.arange(len(is_chosen))), tokens.per_word(is_chosen)
+        for hashes in (tokens.words, tokens.stems):
+            seen = pd.DataFrame({"hash": hashes[wanted], "text": texts[wanted]}).drop_duplicates()
+            counts.append(seen["hash"].value_counts(sort=False))
+    return pd.concat(counts).groupby("hash").sum()
+
+
+def _cues(in_toxic: pd.Series, in_clean: pd.Series) -> np.ndarray:
+    """The hashes that pass a Benjamini-Hochberg test on their numbers of toxic and clean documents."""
+    in_toxic, in_clean = in_toxic.align(in_clean, fill_value=0)
+    toxic, clean = in_toxic.to_numpy(), in_clean.to_numpy()
     if not (toxic.any() and clean.any()):
         return np.empty(0, np.uint64)
 
@@ -53,15 +61,18 @@ def _cues(batches: Sequence[Tokens], labels: Sequence[np.ndarray], feature: str)
     # A word too rare ever to reach a level is no rival at that level (Tarone, 1990).
     rivals = np.searchsorted(np.sort(share**both), ranked * (1 + 1e-9), "right")
     passing = ranked[ranked * rivals <= _FALSE_DISCOVERY_RATE * np.arange(1, len(ranked) + 1)]
-    return totals.index[is_lifted & (chance <= passing.max(initial=-1.0))].to_numpy()
+    return in_toxic.index[is_lifted & (chance <= passing.max(initial=-1.0))].to_numpy()
 
 
 def tags_from_labels(batches: Sequence[Tokens], labels: Sequence[np.ndarray]) -> list[np.ndarray]:
     """For each batch, whose texts have the given labels, whether each word is toxic."""
+    tags, unexplained = [np.zeros(len(tokens.words), bool) for tokens in batches], labels
     if not batches:
-        return []
-    words, stems = _cues(batches, labels, "words"), _cues(batches, labels, "stems")
-    return [
-        tokens.per_word(is_toxic) & (np.isin(tokens.words, words) | np.isin(tokens.stems, stems))
-        for tokens, is_toxic in zip(batches, labels)
-    ]
+        return tags
+    in_clean = _text_counts(batches, [~is_toxic for is_toxic in labels])
+    while len(cues := _cues(_text_counts(batches, unexplained), in_clean)):
+        for tagged, tokens, is_toxic in zip(tags, batches, labels):
+            tagged |= tokens.per_word(is_toxic) & (np.isin(tokens.words, cues) | np.isin(tokens.stems, cues))
+        found = (run_sums(tagged, tokens.bounds) for tagged, tokens in zip(tags, batches))
+        unexplained = [is_toxic & (count == 0) for is_toxic, count in zip(labels, found)]
+    return tags
