@@ -161,7 +161,7 @@ class _Codec:
         return encodings.take(np.argsort([*in_sql, *others]))
 
     def _contract(self, words: Sequence[bytes]) -> pa.ListArray:
-        lengths = np.array([len(word) for word in words])
+        lengths = np.array([len(word) for word in words], np.int64)
         tokens = self._byte_tokens[np.frombuffer(b"".join(words), np.uint8)]
         owners, following = np.repeat(np.arange(len(words), dtype=_ID), lengths), np.roll(tokens, -1)
         following[np.diff(owners, append=-1) != 0] = -1

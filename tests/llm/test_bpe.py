@@ -38,6 +38,11 @@ def test_odd_texts(spark, vocabulary):
     assert_round_trip(spark, [None, "", "", prose(300_000, 1), unspaced, *long_words, *noise], vocabulary)
 
 
+@pytest.mark.parametrize("text", [None, "the cat"])
+def test_a_task_with_nothing_to_merge(spark, vocabulary, text):
+    assert_round_trip(spark, [text], vocabulary)
+
+
 def test_the_leftmost_lowest_pair_is_contracted_under_any_ranks(spark):
     chance = random.Random(2)
     tokens = sorted({bytes(chance.choices(b"ab", k=chance.randint(2, 5))) for _ in range(40)})
