@@ -1,7 +1,7 @@
 """Cross-polytope hashing with multiprobe.
 
-The method is that of Andoni et al., "Practical and Optimal LSH for Angular Distance" (2015). Three rounds of
-random signs and a fast Hadamard transform rotate a vector, and its hash is the signed axis nearest to it.
+The method is that of Andoni et al., "Practical and Optimal LSH for Angular Distance" (2015). Random signs and a
+fast Hadamard transform, three times over, rotate a vector, and its hash is the signed axis nearest to it.
 """
 
 import math
@@ -12,7 +12,7 @@ import numpy as np
 
 from tellerwatch.llm.words import scramble
 
-_ROUNDS = 3
+_ROTATION_STEPS = 3
 _LEAST_WIDTH = 64
 _TRIAL_PAIRS = 2_000
 
@@ -73,7 +73,7 @@ class CrossPolytopes:
         costs = np.zeros((count, 1), np.float32)
         for bits_left in range(self.bits, 0, -self.width.bit_length()):
             rotated = padded
-            for signs in random.choice(np.float32([-1, 1]), (_ROUNDS, self.width, 1)):
+            for signs in random.choice(np.float32([-1, 1]), (_ROTATION_STEPS, self.width, 1)):
                 rotated = hadamard(rotated * signs)
             rotated = rotated[: 2 ** (bits_left - 1)].T
             axes = np.argsort(-np.abs(rotated), axis=1, kind="stable")[:, : self.probes]

@@ -85,11 +85,11 @@ def _layout() -> Column:
 def _layout_profiles(parsed: DataFrame, trees: DataFrame, threshold: float) -> DataFrame:
     """For each distinct list of nodes, those nodes and the `bar`: a share of the importance of the site's main text."""
     mass = F.col("chars") * F.greatest("content", F.lit(style_tree.LEAST_IMPORTANCE))
-    references = totals_to_join(trees, ["site"], {"reference": F.max(F.struct(mass, "content"))["content"]})
+    main_texts = totals_to_join(trees, ["site"], {"main_importance": F.max(F.struct(mass, "content"))["content"]})
     layouts = parsed.select("layout", _layout().alias("nodes")).distinct()
-    nodes = layouts.select("layout", F.explode("nodes").alias("node")).join(trees.join(references, "site"), "node")
+    nodes = layouts.select("layout", F.explode("nodes").alias("node")).join(trees.join(main_texts, "site"), "node")
     listed = F.collect_list(F.struct("node", *style_tree.Node._fields))
-    profile = F.to_json(F.struct(*named(bar=threshold * F.max("reference"), nodes=listed)))
+    profile = F.to_json(F.struct(*named(bar=threshold * F.max("main_importance"), nodes=listed)))
     return nodes.groupBy("layout").agg(*named(profile=profile, n_nodes=F.count("*")))
 
 

@@ -2,7 +2,7 @@
 
 A hash deals each source's documents into blocks. A source's quota is all its blocks once for every whole epoch,
 and then as many more as reach its target. `shard_tree` splits the quotas among the shards, each shard draws
-its own blocks from a permutation, and shuffles them locally. The driver sees one row for each source.
+its own blocks from a permutation, and shuffles them locally. Only one row for each source is collected.
 """
 
 import math
