@@ -118,10 +118,13 @@ class Table:
         ]
 
     def _merge(self, after: int) -> None:
-        settled = [commit for commit in self.commits()[:-1] if commit.number > after]
+        current = self.commits()
+        settled = [commit for commit in current[:-1] if commit.number > after]
         if len(settled) > 1:
+            # The range reaches back to the commit before, so that replaced attempts in between stay hidden.
+            first = 1 + max((commit.number for commit in current if commit.number <= after), default=0)
             rows = self._stored(settled).hint("rebalance", *self.partition_by)
-            self._write(rows, SNAPSHOT, settled[-1].number, first=min(settled[0].first, after + 1))
+            self._write(rows, SNAPSHOT, settled[-1].number, first)
 
     def _stored(self, commits: Sequence[Commit]) -> DataFrame:
         """What one commit must hold to stand for `commits`."""

@@ -86,16 +86,16 @@ def test_a_long_stream_of_writes_leaves_few_folders_to_list_and_read(spark, tmp_
     monkeypatch.setattr(tables, "ERA_LENGTH", 2)
     plain, expected = Table(spark, str(tmp_path / "plain"), SCHEMA), {}
     keyed = KeyedTable(spark, str(tmp_path / "keyed"), SCHEMA, keys=["key"], keep="value <> 17")
-    for attempt, batch in enumerate(sorted([*range(19), 1, 4, 4])):
+    for attempt, batch in enumerate(sorted([*range(19), 3, 6, 6])):
         expected[batch] = (f"key-{batch % 9}", attempt)
         for table in (plain, keyed):
             table.append(frame(expected[batch]), f"batch-{batch}")
             assert len(table.commits()) <= 5
+        assert content(plain.read()) == sorted(expected.values())
     listed, glob = [], files.glob
     monkeypatch.setattr(files, "glob", lambda *where: listed.append(where) or glob(*where))
-    assert content(plain.read()) == sorted(expected.values())
-    assert len(listed) <= 4
     assert content(keyed.read()) == sorted(row for row in dict(expected.values()).items() if row[1] != 17)
+    assert len(listed) <= 4
 
 
 def test_staged_rows_lie_in_the_shared_folder_until_the_block_ends(spark, frame):
