@@ -4,7 +4,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tellerwatch.frames import local_frame
+from tellerwatch.frames import join_null_safe, local_frame, not_null
 from tellerwatch.functions.ratios import percent
 from tellerwatch.ml import spark_ml
 from tellerwatch.ml.monitoring import labelled_points
@@ -12,7 +12,7 @@ from tellerwatch.ml.points import window_points
 from tellerwatch.ml.registry import NoModelError, save_model
 from tellerwatch.ml.training import Fit, training_set
 from tellerwatch.model import ClusterModel
-from tellerwatch.operators.features import TUMBLING, Windows, member_features
+from tellerwatch.operators.features import BY_SENDER, TUMBLING, Windows, assign_windows, member_features
 from tellerwatch.schemas import CENTRE, DOUBLE, FEATURES, INT, LONG, SCALES, SCORED_FIELDS, record
 from tellerwatch.storage.tables import store
 from tellerwatch.storage.workspace import materialize, staged
@@ -28,11 +28,11 @@ def _report(spark: SparkSession, fit: Fit, silhouette: float | None) -> DataFram
     return local_frame(spark, rows, _REPORT).withColumn("percentage", F.round(percent("points", "total_points"), 2))
 
 
-def _fit_and_save(transactions: DataFrame, models_path: str, windows: Windows) -> tuple[Fit, float | None]:
-    with training_set(window_points(transactions, windows)) as training:
+def _fit_and_save(points: DataFrame, models_path: str) -> tuple[Fit, float | None]:
+    with training_set(points) as training:
         fit = training.fit()
         if fit.clusters:
-            save_model(transactions.sparkSession, models_path, fit.model)
+            save_model(points.sparkSession, models_path, fit.model)
         return fit, training.silhouette(fit)
 
 
@@ -44,11 +44,13 @@ def train(
     With `plot_path`, every point is also stored with its features and cluster.
     """
     if plot_path is None:
-        return _report(transactions.sparkSession, *_fit_and_save(transactions, models_path, windows))
-    # The plot data takes further passes, and Parquet is far cheaper to read again than CSV.
-    with staged(transactions.select(*SCORED_FIELDS)) as typed:
-        fit, silhouette = _fit_and_save(typed, models_path, windows)
-        store(labelled_points(typed, fit.model, windows).select("transaction_id", *FEATURES, "prediction"), plot_path)
+        return _report(transactions.sparkSession, *_fit_and_save(window_points(transactions, windows), models_path))
+    # The plot data needs the rows and their windows again, and Parquet is far cheaper to read than CSV.
+    with staged(transactions.select(*SCORED_FIELDS)) as typed, staged(window_points(typed, windows)) as points:
+        fit, silhouette = _fit_and_save(points, models_path)
+        members = assign_windows(not_null(typed, "transaction_id"), windows)
+        plotted = join_null_safe(members, points, ["window_start", *BY_SENDER])
+        store(plotted.select("transaction_id", *FEATURES, fit.model.predict().alias("prediction")), plot_path)
     return _report(transactions.sparkSession, fit, silhouette)
 
 
