@@ -114,7 +114,7 @@ def _cliques(hashed: DataFrame, crowded: DataFrame, threshold: float) -> DataFra
 def _seats(hashed: DataFrame, crowded: DataFrame, cliques: DataFrame, tile_rows: int) -> DataFrame:
     """An ordinary bucket is one tile with everyone on both sides. A vector's `root` names its clique, or itself."""
     rooted = with_roots(hashed, cliques.selectExpr("node", "-1 - leader AS root"))
-    visits = rooted.select("node", "root", "copies", "vector", F.explode("buckets").alias("bucket"))
+    visits = rooted.select("node", "root", "copies", "vector", "buckets", F.explode("buckets").alias("bucket"))
     everyone = {"tile": F.col("bucket"), "rank": F.col("root"), "is_left": F.lit(True), "is_right": F.lit(True)}
     ordinary = visits.join(crowded, "bucket", "anti").withColumns(everyone)
     split = seats_across_groups(visits.join(crowded, "bucket", "semi"), tile_rows)
@@ -141,16 +141,16 @@ def _lowest_reachable(count: int, left: np.ndarray, right: np.ndarray) -> np.nda
     return lowest
 
 
-def _verify(threshold: float, hashers: Mapping[int, CrossPolytopes], tile: pa.RecordBatch) -> Iterator[tuple]:
+def _verify(search: CosineSearch, tile: pa.RecordBatch) -> Iterator[tuple]:
     """For each vector with links that no other tile counts: its node, the lowest they reach, and their rows."""
     vectors, nodes, ranks = _matrix(tile["vector"]), tile["node"].to_numpy(), tile["rank"].to_numpy()
     lefts, rights = np.flatnonzero(tile["is_left"]), np.flatnonzero(tile["is_right"])
     norms = np.linalg.norm(vectors, axis=1)
-    is_close = vectors[lefts] @ vectors[rights].T / np.outer(norms[lefts], norms[rights]) >= threshold
+    is_close = vectors[lefts] @ vectors[rights].T / np.outer(norms[lefts], norms[rights]) >= search.threshold
     row, column = np.nonzero(is_close & (ranks[lefts, None] < ranks[rights]))
     if not len(row):
         return
-    keys = hashers[padded_width(vectors.shape[1])].buckets(vectors)
+    keys = tile["buckets"].flatten().to_numpy().reshape(len(tile), -1, search.probes)
     left, right = _meet_first_in(tile["bucket"][0].as_py(), keys, lefts[row], rights[column])
     copies = tile["copies"].to_numpy()
     links = np.bincount(left, copies[right], len(tile)) + np.bincount(right, copies[left], len(tile))
@@ -187,7 +187,7 @@ def near_duplicate_groups(
         cliques = materialize(_cliques(hashed, crowded, search.threshold), f"{folder}/cliques")
 
         seats = _seats(hashed, crowded, cliques, search.tile_rows)
-        across = map_tiles(seats, partial(_verify, search.threshold, hashers), "node long, other long, links long")
+        across = map_tiles(seats, partial(_verify, search), "node long, other long, links long")
         sized = cliques.join(totals_to_join(cliques, ["leader"], {"everyone": F.sum("copies")}), "leader")
         links = across.unionByName(sized.selectExpr("node", "leader AS other", "everyone - copies AS links"))
         links = materialize(links.groupBy("node", "other").agg(F.sum("links").alias("links")), f"{folder}/links")
