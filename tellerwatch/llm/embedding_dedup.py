@@ -118,7 +118,7 @@ def _seats(hashed: DataFrame, crowded: DataFrame, cliques: DataFrame, tile_rows:
     everyone = {"tile": F.col("bucket"), "rank": F.col("root"), "is_left": F.lit(True), "is_right": F.lit(True)}
     ordinary = visits.join(crowded, "bucket", "anti").withColumns(everyone)
     split = seats_across_groups(visits.join(crowded, "bucket", "semi"), tile_rows)
-    return ordinary.unionByName(split.withColumn("is_right", ~F.col("is_left"))).drop("root")
+    return ordinary.unionByName(split).drop("root")
 
 
 def _meet_first_in(bucket: int, keys: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

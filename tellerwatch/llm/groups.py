@@ -27,8 +27,8 @@ def seats_across_groups(members: DataFrame, side_rows: int) -> DataFrame:
     """Lay out the pairs that share a `bucket` but not a `root` in tiles of about `side_rows` by `side_rows`.
 
     Each row is repeated for every `tile` that needs it. Those outside a bucket's largest group sit on the left
-    (`is_left`) and all sit on the right, so the work grows with the outsiders and not with the square of the
-    group. Taking a tile's pairs only where the left `rank` is the lower gives every pair once.
+    (`is_left`) and all sit on the right (`is_right`), so the work grows with the outsiders and not with the square
+    of the group. Taking a tile's pairs only where the left `rank` is the lower gives every pair once.
     """
     sizes = members.groupBy("bucket", "root").count()
     totals = {"everyone": F.sum("count"), "largest": F.max(F.struct("count", "root"))}
@@ -37,13 +37,18 @@ def seats_across_groups(members: DataFrame, side_rows: int) -> DataFrame:
     is_outsider = F.col("root") != F.col("largest.root")
     rows = F.ceil((F.col("everyone") - F.col("largest.count")) / side_rows)
     columns = F.ceil(F.col("everyone") / side_rows)
-    is_left, across, own = F.col("is_left"), F.col("across"), F.xxhash64("node")
-    seats = mixed.withColumn("is_left", F.explode(F.lit([True, False]))).where(is_outsider | ~is_left)
-    seats = seats.withColumn("across", F.explode(F.sequence(F.lit(0), F.when(is_left, columns).otherwise(rows) - 1)))
-    row = F.when(is_left, F.pmod(own, rows)).otherwise(across)
-    column = F.when(is_left, across).otherwise(F.pmod(own, columns))
-    rank = F.when(is_outsider, F.col("root")).otherwise(_LAST_RANK)
-    return seats.select(*members.columns, "is_left", *named(tile=F.xxhash64("bucket", row, column), rank=rank))
+    own_row, own_column, step = F.pmod(F.xxhash64("node"), rows), F.pmod(F.hash("node"), columns), F.col("step")
+    # Everyone goes down their own column; an outsider then goes along the rest of its own row.
+    steps = F.sequence(F.lit(0), rows - 1 + F.when(is_outsider, columns - 1).otherwise(0))
+    row = F.when(step < rows, step).otherwise(own_row)
+    column = (own_column + F.greatest(step - rows + 1, F.lit(0))) % columns
+    seat = {
+        "tile": F.xxhash64("bucket", row, column),
+        "rank": F.when(is_outsider, F.col("root")).otherwise(_LAST_RANK),
+        "is_left": is_outsider & (row == own_row),
+        "is_right": step < rows,
+    }
+    return mixed.withColumn("step", F.explode(steps)).select(*members.columns, *named(**seat))
 
 
 def with_component_ids(nodes: DataFrame, roots: DataFrame) -> DataFrame:

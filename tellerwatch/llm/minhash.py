@@ -27,6 +27,8 @@ from tellerwatch.operators.skew import broadcast_if_small, totals_to_join
 from tellerwatch.storage.workspace import materialize
 
 SIGNATURES_PER_SIDE = 256
+# In the exact check, the texts bound the pairs in a tile and the shingles its memory.
+TEXTS_PER_BLOCK = 100
 SHINGLES_PER_BLOCK = 100_000
 
 _BOOKING = "node long, root long, blocks array<long>, partners array<long>"
@@ -52,19 +54,20 @@ def _signed(docs: DataFrame, method: MinHash) -> DataFrame:
 
 
 def _bucket_members(texts: DataFrame, method: MinHash) -> DataFrame:
-    """Each text's places in buckets of two or more, with the bucket's `leader` and `weight` in shingles."""
+    """Each text's places in buckets of two or more, with the bucket's `leader` and its number of `blocks`."""
     width = method.rows * HASH_TYPE.itemsize
     buckets = (f"xxhash64({band}, substring(signature, {band * width + 1}, {width}))" for band in range(method.bands))
     places = texts.selectExpr("node", "n_shingles", f"posexplode(array({', '.join(buckets)})) AS (band, bucket)")
-    totals = {"members": F.count("*"), "leader": F.min("node"), "weight": F.sum("n_shingles")}
+    totals = {"members": F.count("*"), "leader": F.min("node"), "shingles": F.sum("n_shingles")}
     shared = totals_to_join(places, ["bucket"], totals).where("members > 1")
-    return places.join(shared, "bucket").select("node", "band", "bucket", "leader", "weight")
+    blocks = F.greatest(F.col("members") / TEXTS_PER_BLOCK, F.col("shingles") / SHINGLES_PER_BLOCK).alias("blocks")
+    return places.join(shared, "bucket").select("node", "band", "bucket", "leader", blocks)
 
 
 def _candidates(texts: DataFrame, members: DataFrame) -> DataFrame:
     """The texts that share a bucket. A `block` is a share of their heaviest bucket, so it holds similar texts."""
-    heaviest = F.max(F.struct("weight", "leader"))
-    share = F.pmod(F.xxhash64("node"), F.ceil(heaviest["weight"] / SHINGLES_PER_BLOCK))
+    heaviest = F.max(F.struct("blocks", "leader"))
+    share = F.pmod(F.xxhash64("node"), F.ceil(heaviest["blocks"]))
     profiles = members.groupBy("node").agg(
         *named(leaders=F.collect_set("leader"), block=F.xxhash64(heaviest["leader"], share))
     )
@@ -72,10 +75,14 @@ def _candidates(texts: DataFrame, members: DataFrame) -> DataFrame:
     return keyed.join(profiles, "node")
 
 
-def _candidate_texts(docs: DataFrame, candidates: DataFrame) -> DataFrame:
+def _candidate_texts(docs: DataFrame, candidates: DataFrame, method: MinHash) -> DataFrame:
+    def parities(pieces: Iterator[pa.Array]) -> Iterator[list[pa.Array]]:
+        return ([pa.array(method.parities(texts.to_pylist()), pa.binary())] for texts in pieces)
+
     keyed = docs.withColumn("row_key", _row_key(_digest("text"), "id"))
     found = keyed.join(broadcast_if_small(candidates.select("row_key", "node")), "row_key")
-    return first_per_key(found, ["node"], ["row_key"]).select("node", utf8("text").alias("text"))
+    texts = first_per_key(found, ["node"], ["row_key"]).select("node", utf8("text").alias("text"))
+    return append_columns(texts.join(candidates.drop("row_key"), "node"), F.col("text"), "parity binary", parities)
 
 
 def _seats_opposite_leaders(candidates: DataFrame) -> DataFrame:
@@ -83,7 +90,7 @@ def _seats_opposite_leaders(candidates: DataFrame) -> DataFrame:
     follows = candidates.select("node", "block", F.explode("leaders").alias("leader")).where("leader <> node")
     sides = unfold({"node": F.col(side), "is_left": F.lit(side == "leader")} for side in ("leader", "node"))
     seats = follows.select(F.xxhash64("leader", "block").alias("tile"), sides).distinct()
-    return seats.withColumns({"root": F.col("node"), "rank": F.col("node"), "band": F.lit(0)})
+    return seats.selectExpr("*", "NOT is_left AS is_right", "node AS root", "node AS rank", "0 AS band")
 
 
 def _screen(method: MinHash, tile: pa.RecordBatch) -> Iterator[tuple]:
@@ -91,9 +98,9 @@ def _screen(method: MinHash, tile: pa.RecordBatch) -> Iterator[tuple]:
 
     A pair is taken in rising `rank` only, and not at all if a band before the tile's has it too.
     """
-    is_left, rank, sizes = (np.asarray(tile[name]) for name in ("is_left", "rank", "n_shingles"))
+    rank, sizes = tile["rank"].to_numpy(), tile["n_shingles"].to_numpy()
     signatures = np.frombuffer(b"".join(tile["signature"].to_pylist()), HASH_TYPE).reshape(len(tile), -1)
-    lefts, rights = np.flatnonzero(is_left)[:, None], np.flatnonzero(~is_left)
+    lefts, rights = np.flatnonzero(tile["is_left"])[:, None], np.flatnonzero(tile["is_right"])
     smaller, larger = np.minimum(sizes[lefts], sizes[rights]), np.maximum(sizes[lefts], sizes[rights])
     row, column = np.nonzero((rank[lefts] < rank[rights]) & method.reaches_threshold(smaller, larger))
     left, right = method.survivors(signatures, lefts[row, 0], rights[column])
@@ -101,12 +108,13 @@ def _screen(method: MinHash, tile: pa.RecordBatch) -> Iterator[tuple]:
         return
     is_first = method.first_shared_band(signatures[left], signatures[right]) >= tile["band"].to_numpy()[left]
 
-    nodes, roots, blocks = (tile[name].to_numpy().tolist() for name in ("node", "root", "block"))
-    bookings = defaultdict(list)
+    nodes, roots, blocks, sizes = (tile[name].to_numpy().tolist() for name in ("node", "root", "block", "n_shingles"))
+    parities, bookings = tile["parity"].to_pylist(), defaultdict(list)
     for one, other in zip(left[is_first].tolist(), right[is_first].tolist()):
-        meeting = sorted((blocks[one], blocks[other]))
-        bookings[one, *meeting].append(nodes[other])
-        bookings.setdefault((other, *meeting), [])
+        if method.may_reach_threshold(parities[one], parities[other], sizes[one] + sizes[other]):
+            meeting = sorted((blocks[one], blocks[other]))
+            bookings[one, *meeting].append(nodes[other])
+            bookings.setdefault((other, *meeting), [])
     for (seat, *meeting), partners in bookings.items():
         yield nodes[seat], roots[seat], meeting, partners
 
@@ -132,14 +140,15 @@ def _verify(method: MinHash, tile: pa.RecordBatch) -> Iterator[tuple[int, int]]:
         is_member[sets[one]] = False
 
 
-def _links(seats: DataFrame, candidates: DataFrame, texts: DataFrame, method: MinHash) -> DataFrame:
+def _links(seats: DataFrame, texts: DataFrame, method: MinHash) -> DataFrame:
     """Verified links between the roots of the texts in `seats`."""
-    seated = seats.join(candidates.select("node", "block", "n_shingles", "signature"), "node")
+    seated = seats.join(texts.select("node", "block", "n_shingles", "signature", "parity"), "node")
     booked = map_tiles(seated, partial(_screen, method), _BOOKING)
     meetings = booked.groupBy("node", "root", F.xxhash64("blocks").alias("tile")).agg(
         F.flatten(F.collect_list("partners")).alias("partners")
     )
-    return map_tiles(meetings.join(texts, "node"), partial(_verify, method), "node long, root long")
+    in_full = meetings.join(texts.select("node", "text"), "node")
+    return map_tiles(in_full, partial(_verify, method), "node long, root long")
 
 
 def _grouped_texts(docs: DataFrame, method: MinHash) -> DataFrame:
@@ -149,12 +158,12 @@ def _grouped_texts(docs: DataFrame, method: MinHash) -> DataFrame:
         nodes = materialize(signed, f"{folder}/nodes")
         members = materialize(_bucket_members(nodes, method), f"{folder}/members")
         candidates = materialize(_candidates(nodes, members), f"{folder}/candidates")
-        texts = materialize(_candidate_texts(docs, candidates), f"{folder}/texts")
+        texts = materialize(_candidate_texts(docs, candidates, method), f"{folder}/texts")
 
-        links = _links(_seats_opposite_leaders(candidates), candidates, texts, method)
+        links = _links(_seats_opposite_leaders(candidates), texts, method)
         roots = component_roots(materialize(links, f"{folder}/leader-links"), f"{folder}/leader-groups")
         seats = seats_across_groups(with_roots(members.select("node", "bucket", "band"), roots), SIGNATURES_PER_SIDE)
-        links = materialize(_links(seats.drop("bucket"), candidates, texts, method), f"{folder}/other-links")
+        links = materialize(_links(seats.drop("bucket"), texts, method), f"{folder}/other-links")
         if not links.isEmpty():
             roots = component_roots(links.unionByName(roots), f"{folder}/groups")
         return materialize(with_component_ids(nodes.drop("signature"), roots))

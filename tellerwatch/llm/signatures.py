@@ -12,11 +12,14 @@ from fractions import Fraction
 from functools import cached_property
 
 import numpy as np
+import pandas as pd
 
 from tellerwatch.llm.words import Words, run_sums
 
 HASH_TYPE = np.dtype("<u2")
 
+_LEAST_PARITY_BITS = 1_024
+
 
 @dataclass(frozen=True)
 class MinHash:
@@ -68,6 +71,28 @@ class MinHash:
         words = text.lower().split()
         return set(zip(*(words[offset:] for offset in range(min(self.shingle_words, len(words))))))
 
+    def parities(self, texts: Sequence[bytes]) -> list[bytes]:
+        """For each text a bitmap, two to four bits for each distinct shingle, in which every shingle flips one bit."""
+        shingles, bounds = Words.of(texts).shingle_hashes(self.shingle_words)
+        bitmaps = []
+        for start, stop in itertools.pairwise(bounds):
+            distinct = pd.unique(shingles[start:stop])
+            width = max(_LEAST_PARITY_BITS, 2 << len(distinct).bit_length())
+            bitmaps.append(np.packbits(np.bincount((distinct % width).astype(int), minlength=width) & 1).tobytes())
+        return bitmaps
+
+    def may_reach_threshold(self, one: bytes, other: bytes, both_sizes: int) -> bool:
+        """False only if two `parities` prove their sets too different: each unequal bit is a shingle not shared.
+
+        This is the bitmap filter of Sandes et al. (2020). It settles most pairs that lie a little below the
+        threshold, which no signature of practical length can tell from those just above.
+        """
+        if len(one) != len(other):
+            one, other = sorted((one, other), key=len)
+            other = np.bitwise_xor.reduce(np.frombuffer(other, np.uint8).reshape(-1, len(one))).tobytes()
+        unshared = (int.from_bytes(one) ^ int.from_bytes(other)).bit_count()
+        return self.reaches_threshold(both_sizes - unshared, both_sizes + unshared)
+
     def reaches_threshold(self, part, whole):
         """Whether part / whole is at least the threshold, without rounding."""
         return part * self._ratio.denominator >= whole * self._ratio.numerator

@@ -1,5 +1,6 @@
 """Near-duplicate groups equal those of comparing every pair."""
 
+import math
 import random
 
 import numpy as np
@@ -91,6 +92,16 @@ def test_pruning_spares_pairs_at_the_threshold_and_drops_distant_ones(similarity
     assert least <= len(left) / len(pairs) <= most
 
 
+def test_parities_refute_no_pair_at_the_threshold_and_most_a_little_below():
+    def passes(size, share):
+        texts = [" ".join(map(str, range(length + 4))).encode() for length in (size, math.ceil(size * share))]
+        return method.may_reach_threshold(*method.parities(texts), size + math.ceil(size * share))
+
+    method, sizes = MinHash(), range(40, 5_000, 40)
+    assert all(passes(size, 0.75) for size in sizes)
+    assert not any(passes(size, 0.65) for size in sizes)
+
+
 def test_signatures_match_as_often_and_as_independently_as_the_test_assumes():
     texts = [prose(length, seed).encode() for seed in range(300) for length in (84, 64)]
     _, signatures = MinHash().sign(texts)
