@@ -1,11 +1,22 @@
 """Groups of near copies. Exact copies are one `node`, so that no search or link has to deal with them."""
 
+import itertools
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tellerwatch.functions import named
+from tellerwatch.operators.components import component_roots
 from tellerwatch.operators.skew import totals_to_join
+from tellerwatch.storage.workspace import materialize
+
+LINKS_PER_TASK = 500_000
 
+_BATCHES_AT_ONCE = 100
 _LAST_RANK = 2**63 - 1
 
 
@@ -18,6 +29,32 @@ def distinct_nodes(rows: DataFrame, content: list[str]) -> DataFrame:
     return distinct.withColumn("node", F.monotonically_increasing_id())
 
 
+def lowest_reachable(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of some links that fit in memory, and for each the lowest node that those links reach."""
+    nodes, ends = np.unique(np.stack([one, other]), return_inverse=True)
+    lowest = np.arange(len(nodes))
+    while np.diff(tops := lowest[ends], axis=0).any():
+        np.minimum.at(lowest, tops.max(axis=0), tops.min(axis=0))
+        while (lowest[lowest] != lowest).any():
+            lowest = lowest[lowest]
+    return nodes, nodes[lowest]
+
+
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for some in itertools.batched(batches, _BATCHES_AT_ONCE):
+        nodes, lowest = lowest_reachable(*map(np.asarray, pa.concat_batches(some).columns))
+        yield pa.record_batch({"node": nodes, "root": lowest}).filter(nodes != lowest)
+
+
+def find_roots(links: DataFrame, folder: str) -> DataFrame:
+    """For a stored table of links, each `node` that is not the lowest of its group, with that `root`.
+
+    Tasks first turn their own share of the links into stars, which leaves few distributed passes to make.
+    """
+    shares = links.coalesce(max(1, math.ceil(links.count() / LINKS_PER_TASK)))
+    return component_roots(materialize(shares.mapInArrow(_stars, "node long, root long"), f"{folder}/stars"), folder)
+
+
 def with_roots(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     """Add each node's `root`; a node that `roots` does not list is its own."""
     return nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))

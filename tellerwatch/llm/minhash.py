@@ -17,12 +17,11 @@ from pyspark.sql import functions as F
 
 from tellerwatch.frames import first_per_key, unfold
 from tellerwatch.functions import ColumnOrName, as_column, named
+from tellerwatch.llm import groups
 from tellerwatch.llm.batches import append_columns, map_tiles
 from tellerwatch.llm.columns import WORD, or_empty, unused_name, utf8
-from tellerwatch.llm.groups import distinct_nodes, membership, seats_across_groups, with_component_ids, with_roots
 from tellerwatch.llm.signatures import HASH_TYPE, MinHash
 from tellerwatch.llm.staging import staging_folder
-from tellerwatch.operators.components import component_roots
 from tellerwatch.operators.skew import broadcast_if_small, totals_to_join
 from tellerwatch.storage.workspace import materialize
 
@@ -122,7 +121,7 @@ def _screen(method: MinHash, tile: pa.RecordBatch) -> Iterator[tuple]:
 def _verify(method: MinHash, tile: pa.RecordBatch) -> Iterator[tuple[int, int]]:
     """Compare booked pairs on their full shingle sets, but for those that earlier links of the tile connect."""
     seat_of = {node: seat for seat, node in enumerate(tile["node"].to_pylist())}
-    groups, numbers = tile["root"].to_numpy().copy(), {}
+    roots, numbers = tile["root"].to_numpy().copy(), {}
     sets = [
         np.array([numbers.setdefault(shingle, len(numbers)) for shingle in method.shingles(text)])
         for text in tile["text"].to_pylist()
@@ -131,11 +130,11 @@ def _verify(method: MinHash, tile: pa.RecordBatch) -> Iterator[tuple[int, int]]:
     for one, partners in enumerate(tile["partners"].to_pylist()):
         is_member[sets[one]] = True
         for other in map(seat_of.__getitem__, partners):
-            if groups[one] != groups[other]:
+            if roots[one] != roots[other]:
                 shared = np.count_nonzero(is_member[sets[other]])
                 if method.reaches_threshold(shared, len(sets[one]) + len(sets[other]) - shared):
-                    low, high = sorted((int(groups[one]), int(groups[other])))
-                    groups[groups == high] = low
+                    low, high = sorted((int(roots[one]), int(roots[other])))
+                    roots[roots == high] = low
                     yield high, low
         is_member[sets[one]] = False
 
@@ -154,19 +153,20 @@ def _links(seats: DataFrame, texts: DataFrame, method: MinHash) -> DataFrame:
 def _grouped_texts(docs: DataFrame, method: MinHash) -> DataFrame:
     """For `id` and `text`, a written table with one row for each distinct text that has words."""
     with staging_folder(docs.sparkSession, "minhash") as folder:
-        signed = distinct_nodes(_signed(docs, method), ["digest", "n_shingles", "signature"])
+        signed = groups.distinct_nodes(_signed(docs, method), ["digest", "n_shingles", "signature"])
         nodes = materialize(signed, f"{folder}/nodes")
         members = materialize(_bucket_members(nodes, method), f"{folder}/members")
         candidates = materialize(_candidates(nodes, members), f"{folder}/candidates")
         texts = materialize(_candidate_texts(docs, candidates, method), f"{folder}/texts")
 
         links = _links(_seats_opposite_leaders(candidates), texts, method)
-        roots = component_roots(materialize(links, f"{folder}/leader-links"), f"{folder}/leader-groups")
-        seats = seats_across_groups(with_roots(members.select("node", "bucket", "band"), roots), SIGNATURES_PER_SIDE)
+        roots = groups.find_roots(materialize(links, f"{folder}/leader-links"), f"{folder}/leader-groups")
+        rooted = groups.with_roots(members.select("node", "bucket", "band"), roots)
+        seats = groups.seats_across_groups(rooted, SIGNATURES_PER_SIDE)
         links = materialize(_links(seats.drop("bucket"), texts, method), f"{folder}/other-links")
         if not links.isEmpty():
-            roots = component_roots(links.unionByName(roots), f"{folder}/groups")
-        return materialize(with_component_ids(nodes.drop("signature"), roots))
+            roots = groups.find_roots(links.unionByName(roots), f"{folder}/groups")
+        return materialize(groups.with_component_ids(nodes.drop("signature"), roots))
 
 
 def near_duplicate_groups(
@@ -183,7 +183,7 @@ def near_duplicate_groups(
     """
     docs = docs.select(*named(id=F.col(id_column), text=F.col(text_column)))
     rows = docs.select("id", _digest("text").alias("digest")).join(_grouped_texts(docs, method), "digest", "left")
-    return membership(rows, id_column, "n_shingles")
+    return groups.membership(rows, id_column, "n_shingles")
 
 
 def drop_near_duplicates(

@@ -2,13 +2,20 @@ import pytest
 
 from tellerwatch.operators.skew import BROADCAST_ROWS_SETTING
 
+_AS_IF_LARGE = {
+    BROADCAST_ROWS_SETTING: -1,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+    "spark.sql.execution.arrow.maxRecordsPerBatch": 50,
+}
+
 
 @pytest.fixture(params=["broadcast", "shuffled"])
 def either_join(request, spark):
-    """Run a test as on small tables, and again as on tables too large for any broadcast."""
-    limits = (BROADCAST_ROWS_SETTING, "spark.sql.autoBroadcastJoinThreshold") if request.param == "shuffled" else ()
-    for name in limits:
-        spark.conf.set(name, -1)
+    """Run a test as on small tables, and again as on tables too large for any broadcast or single task."""
+    settings = _AS_IF_LARGE if request.param == "shuffled" else {}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     yield
-    for name in limits:
+    for name in settings:
         spark.conf.unset(name)

@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from tellerwatch.llm import minhash, queries
+from tellerwatch.llm import groups, minhash, queries
 from tellerwatch.llm.signatures import MinHash
 from tests.llm.corpus import documents, frame, prose, run_statement, with_clashes, words, write_corpus
 from tests.support import assert_same_rows, rows_of
@@ -44,6 +44,7 @@ def test_the_sample_tables_agree_with_brute_force(spark, sample_dir):
 def test_crowded_buckets_chains_and_ties_lose_no_link(spark, tmp_path, monkeypatch, either_join):
     monkeypatch.setattr(minhash, "SIGNATURES_PER_SIDE", 16)
     monkeypatch.setattr(minhash, "SHINGLES_PER_BLOCK", 1_000)
+    monkeypatch.setattr(groups, "LINKS_PER_TASK", 20)
     borderline = [edited(words(100, "base"), 1 + number % 4, number) for number in range(150)]
     chain = [" ".join(words(400, "chain")[start : start + 104]) for start in range(0, 290, 10)]
     shared_passage = [f"{prose(60, 'passage')} {prose(5 + number, number)}" for number in range(40)]
