@@ -75,6 +75,8 @@ def _candidates(texts: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _candidate_texts(docs: DataFrame, candidates: DataFrame, method: MinHash) -> DataFrame:
+    """The candidates with their `text` and `parity`, read from the corpus in one more pass."""
+
     def parities(pieces: Iterator[pa.Array]) -> Iterator[list[pa.Array]]:
         return ([pa.array(method.parities(texts.to_pylist()), pa.binary())] for texts in pieces)
 
@@ -93,7 +95,7 @@ def _seats_opposite_leaders(candidates: DataFrame) -> DataFrame:
 
 
 def _screen(method: MinHash, tile: pa.RecordBatch) -> Iterator[tuple]:
-    """Prune a tile's pairs by their signatures, and book both texts of each survivor for its pair of blocks.
+    """Prune a tile's pairs by signatures and parities, and book both texts of each survivor for its pair of blocks.
 
     A pair is taken in rising `rank` only, and not at all if a band before the tile's has it too.
     """
@@ -121,12 +123,8 @@ def _screen(method: MinHash, tile: pa.RecordBatch) -> Iterator[tuple]:
 def _verify(method: MinHash, tile: pa.RecordBatch) -> Iterator[tuple[int, int]]:
     """Compare booked pairs on their full shingle sets, but for those that earlier links of the tile connect."""
     seat_of = {node: seat for seat, node in enumerate(tile["node"].to_pylist())}
-    roots, numbers = tile["root"].to_numpy().copy(), {}
-    sets = [
-        np.array([numbers.setdefault(shingle, len(numbers)) for shingle in method.shingles(text)])
-        for text in tile["text"].to_pylist()
-    ]
-    is_member = np.zeros(len(numbers), bool)
+    roots, sets = tile["root"].to_numpy().copy(), method.numbered_sets(tile["text"].to_pylist())
+    is_member = np.zeros(max(map(np.max, sets)) + 1, bool)
     for one, partners in enumerate(tile["partners"].to_pylist()):
         is_member[sets[one]] = True
         for other in map(seat_of.__getitem__, partners):

@@ -14,7 +14,7 @@ from functools import cached_property
 import numpy as np
 import pandas as pd
 
-from tellerwatch.llm.words import Words, run_sums
+from tellerwatch.llm.words import Words, bounds_of, run_sums
 
 HASH_TYPE = np.dtype("<u2")
 
@@ -66,10 +66,16 @@ class MinHash:
         signatures[has_words] = np.transpose(minima)
         return run_sums(is_new, bounds), signatures
 
-    def shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
-        """The text's full set of shingles, as words rather than hashes."""
-        words = text.lower().split()
-        return set(zip(*(words[offset:] for offset in range(min(self.shingle_words, len(words))))))
+    def numbered_sets(self, texts: Sequence[bytes]) -> list[np.ndarray]:
+        """Each text's full set of shingles, as small numbers that are equal only if the words are; no hashes."""
+        split, padding = [text.lower().split() for text in texts], [b""] * (self.shingle_words - 1)
+        words, _ = pd.factorize(np.array([word for own in split for word in itertools.chain(own, padding)], object))
+        numbers = words
+        for offset in range(1, self.shingle_words):
+            numbers, _ = pd.factorize(numbers[:-1] * len(words) + words[offset:])
+        starts = bounds_of([len(own) + len(padding) for own in split])
+        counts = (max(len(own) - len(padding), bool(own)) for own in split)
+        return [pd.unique(numbers[start : start + count]) for start, count in zip(starts, counts)]
 
     def parities(self, texts: Sequence[bytes]) -> list[bytes]:
         """For each text a bitmap, two to four bits for each distinct shingle, in which every shingle flips one bit."""

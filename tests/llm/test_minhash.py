@@ -59,7 +59,7 @@ def test_crowded_buckets_chains_and_ties_lose_no_link(spark, tmp_path, monkeypat
 
 def test_odd_rows_have_defined_groups(spark):
     docs = with_clashes(frame(spark, "documents", ODD_ROWS), "id", "digest", "node", "kept")
-    long = [len(MinHash().shingles(text.encode())) for _, text, _ in ODD_ROWS[-3:]]
+    long = [len(set(zip(*(text.split()[offset:] for offset in range(5))))) for _, text, _ in ODD_ROWS[-3:]]
     without_words = [(1, 0, 1, True), (2, 0, 2, True), (3, 0, 3, True)]
     short = [(4, 1, 4, True), (5, 1, 4, False), (5, 1, 4, False), (5, 2, 5, True)]
     without_id = [(None, 1, 4, False), (None, 1, None, True), (None, 1, None, True)]
