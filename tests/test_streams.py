@@ -210,15 +210,6 @@ def test_closed_windows_do_not_depend_on_files_or_partitions(spark, awkward_dir,
     assert_same_rows(queries.stream_watermarked_windows(other, str(tmp_path)), expected)
 
 
-def rows_read_from_files(spark, query):
-    context = spark.sparkContext._jsc.sc()
-    context.listenerBus().waitUntilEmpty()
-    tracker = spark.sparkContext.statusTracker()
-    stages = {stage for job in tracker.getJobIdsForGroup(query.runId) for stage in tracker.getJobInfo(job).stageIds}
-    attempts = map(context.statusStore().lastStageAttempt, filter(tracker.getStageInfo, stages))
-    return sum(attempt.inputRecords() for attempt in attempts)
-
-
 def start_with_unlimited_lateness(name, stream, path, run):
     spark, model = stream.sparkSession, replace(MODEL, version=1, deployed_at=at(0))
     match name:
@@ -235,18 +226,21 @@ def start_with_unlimited_lateness(name, stream, path, run):
 def test_the_twentieth_batch_reads_no_more_than_the_first(spark, tmp_path, run, name):
     source = Inbox(spark, tmp_path / "source", MESSAGE if name == "watchlist" else FEED)
     standing = replace(run, interval="0 seconds", state_partitions=1)
-    query, so_far = start_with_unlimited_lateness(name, source.stream(), str(tmp_path / "table"), standing), [0]
+    query = start_with_unlimited_lateness(name, source.stream(), str(tmp_path / "table"), standing)
     try:
         for batch in range(20):
             late_for_every_day = [payment(5 * batch + day, day * DAY, 500.0, received=batch * DAY) for day in range(5)]
             source.deliver(list(map(as_message, late_for_every_day)) if name == "watchlist" else late_for_every_day)
             while not query.lastProgress or query.lastProgress["batchId"] < batch:
                 query.processAllAvailable()
-            so_far.append(rows_read_from_files(spark, query))
+            # Any later batch that went back to this input or output would fail.
+            for file in tmp_path.rglob("*.parquet"):
+                file.write_bytes(b"damaged for the test")
     finally:
         query.stop()
-    per_batch = [after - before for before, after in itertools.pairwise(so_far)]
-    assert 0 < max(per_batch) == per_batch[0]
+    batches = [report for report in query.recentProgress if report["numInputRows"]]
+    work = {(report["numInputRows"], report["stateOperators"][0]["numRowsUpdated"]) for report in batches}
+    assert (len(batches), len(work)) == (20, 1)
 
 
 def allowed_features(rows):
