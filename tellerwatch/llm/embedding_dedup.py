@@ -19,11 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerwatch.functions import named
+from tellerwatch.llm import groups
 from tellerwatch.llm.batches import append_columns, map_tiles
 from tellerwatch.llm.cross_polytope import CrossPolytopes, padded_width
-from tellerwatch.llm.groups import distinct_nodes, membership, seats_across_groups, with_component_ids, with_roots
 from tellerwatch.llm.staging import staging_folder
-from tellerwatch.operators.components import component_roots
 from tellerwatch.operators.skew import broadcast_if_small, totals_to_join
 from tellerwatch.storage.workspace import materialize
 
@@ -67,6 +66,11 @@ def _has_direction(vector: str) -> Column:
     return is_finite & F.exists(vector, lambda value: value != 0)
 
 
+def _digest(vector: str) -> Column:
+    """128 bits that stand for a usable vector in a join, so that the vector need not be shuffled and sorted."""
+    return F.when(_has_direction(vector), F.concat_ws(" ", F.xxhash64(vector), F.xxhash64(F.size(vector), vector)))
+
+
 def _by_dimension(vectors: pa.ListArray) -> list[np.ndarray]:
     dimensions = pc.list_value_length(vectors).to_numpy()
     return [np.flatnonzero(dimensions == dimension) for dimension in np.unique(dimensions)]
@@ -92,12 +96,10 @@ def _with_buckets(nodes: DataFrame, hashers: Mapping[int, CrossPolytopes]) -> Da
     return append_columns(nodes, F.col("vector"), "buckets array<long>", hash_all, _COMPONENTS_PER_PIECE)
 
 
-def _cliques(hashed: DataFrame, crowded: DataFrame, threshold: float) -> DataFrame:
+def _cliques(hashed: DataFrame, crowds: DataFrame, threshold: float) -> DataFrame:
     """Each `node` that lies within half the threshold's angle of the `leader` of its most crowded bucket."""
-    visits = hashed.select("node", F.explode("buckets").alias("bucket")).join(crowded, "bucket")
-    followers = visits.groupBy("node").agg(F.max(F.struct("rows", "leader"))["leader"].alias("leader"))
-    leaders = hashed.selectExpr("node AS leader", "vector AS other").join(crowded, "leader", "semi")
-    pairs = hashed.join(followers, "node").join(leaders, "leader")
+    followers = crowds.groupBy("node").agg(F.max(F.struct("rows", "leader"))["leader"].alias("leader"))
+    pairs = hashed.join(followers, "node").join(hashed.selectExpr("node AS leader", "vector AS other"), "leader")
 
     @F.arrow_udf("double")
     def cosine(vectors: pa.Array, others: pa.Array) -> pa.Array:
@@ -111,14 +113,14 @@ def _cliques(hashed: DataFrame, crowded: DataFrame, threshold: float) -> DataFra
     return pairs.where(cosine("vector", "other") >= half_angle).select("node", "leader", "copies")
 
 
-def _seats(hashed: DataFrame, crowded: DataFrame, cliques: DataFrame, tile_rows: int) -> DataFrame:
+def _seats(hashed: DataFrame, crowded: DataFrame, crowds: DataFrame, cliques: DataFrame, tile_rows: int) -> DataFrame:
     """An ordinary bucket is one tile with everyone on both sides. A vector's `root` names its clique, or itself."""
-    rooted = with_roots(hashed, cliques.selectExpr("node", "-1 - leader AS root"))
-    visits = rooted.select("node", "root", "copies", "vector", "buckets", F.explode("buckets").alias("bucket"))
+    roots = broadcast_if_small(cliques.selectExpr("node", "-1 - leader AS root"))
+    visits = groups.with_roots(hashed, roots).withColumn("bucket", F.explode("buckets"))
     everyone = {"tile": F.col("bucket"), "rank": F.col("root"), "is_left": F.lit(True), "is_right": F.lit(True)}
     ordinary = visits.join(crowded, "bucket", "anti").withColumns(everyone)
-    split = seats_across_groups(visits.join(crowded, "bucket", "semi"), tile_rows)
-    return ordinary.unionByName(split).drop("root")
+    split = groups.seats_across_groups(groups.with_roots(crowds.select("node", "bucket"), roots), tile_rows)
+    return ordinary.unionByName(split.join(hashed, "node")).drop("root")
 
 
 def _meet_first_in(bucket: int, keys: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -131,16 +133,6 @@ def _meet_first_in(bucket: int, keys: np.ndarray, left: np.ndarray, right: np.nd
     return left, right
 
 
-def _lowest_reachable(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    lowest = np.arange(count)
-    while (lowest[left] != lowest[right]).any():
-        ends = lowest[left], lowest[right]
-        np.minimum.at(lowest, np.maximum(*ends), np.minimum(*ends))
-        while (lowest[lowest] != lowest).any():
-            lowest = lowest[lowest]
-    return lowest
-
-
 def _verify(search: CosineSearch, tile: pa.RecordBatch) -> Iterator[tuple]:
     """For each vector with links that no other tile counts: its node, the lowest they reach, and their rows."""
     vectors, nodes, ranks = _matrix(tile["vector"]), tile["node"].to_numpy(), tile["rank"].to_numpy()
@@ -154,11 +146,25 @@ def _verify(search: CosineSearch, tile: pa.RecordBatch) -> Iterator[tuple]:
     left, right = _meet_first_in(tile["bucket"][0].as_py(), keys, lefts[row], rights[column])
     copies = tile["copies"].to_numpy()
     links = np.bincount(left, copies[right], len(tile)) + np.bincount(right, copies[left], len(tile))
-    ordered = np.sort(nodes)
-    places = np.searchsorted(ordered, nodes)
-    lowest = ordered[_lowest_reachable(len(tile), places[left], places[right])[places]]
-    for seat in np.flatnonzero(links):
-        yield int(nodes[seat]), int(lowest[seat]), int(links[seat])
+    lowest = dict(zip(*(column.tolist() for column in groups.lowest_reachable(nodes[left], nodes[right]))))
+    for node, count in zip(nodes.tolist(), links.tolist()):
+        if count:
+            yield node, lowest[node], int(count)
+
+
+def _links(hashed: DataFrame, search: CosineSearch, folder: str) -> DataFrame:
+    """Rows that tie a `node` to an `other` of its group; its `links` add up to the rows it is linked with."""
+    visits = hashed.select("node", F.explode("buckets").alias("bucket"))
+    sizes = visits.groupBy("bucket").agg(*named(rows=F.count("*"), leader=F.min("node")))
+    crowded = broadcast_if_small(materialize(sizes.where(F.col("rows") > search.tile_rows), f"{folder}/crowded"))
+    crowds = materialize(visits.join(crowded, "bucket"), f"{folder}/crowds")
+    cliques = materialize(_cliques(hashed, crowds, search.threshold), f"{folder}/cliques")
+
+    seats = _seats(hashed, crowded, crowds, cliques, search.tile_rows)
+    across = map_tiles(seats, partial(_verify, search), "node long, other long, links long")
+    sized = cliques.join(totals_to_join(cliques, ["leader"], {"everyone": F.sum("copies")}), "leader")
+    within = sized.selectExpr("node", "leader AS other", "everyone - copies AS links")
+    return across.unionByName(within).groupBy("node", "other").agg(F.sum("links").alias("links"))
 
 
 def near_duplicate_groups(
@@ -176,24 +182,15 @@ def near_duplicate_groups(
     other. `kept` tells whether the id is the `component_id`, which is null only if no row of the group has an
     id. Other columns are ignored; no rows give no rows.
     """
-    rows = vectors.select(*named(id=F.col(id_column), vector=F.col(vector_column)))
+    rows = vectors.select(*named(id=F.col(id_column), vector=F.col(vector_column), digest=_digest(vector_column)))
     with staging_folder(rows.sparkSession, "embeddings") as folder:
-        nodes = materialize(distinct_nodes(rows.where(_has_direction("vector")), ["vector"]), f"{folder}/nodes")
+        usable = rows.where(_has_direction("vector"))
+        nodes = materialize(groups.distinct_nodes(usable, ["digest", "vector"]), f"{folder}/nodes")
         hashers = search.hashers(dict(nodes.groupBy(F.size("vector")).count().collect()))
-        hashed = materialize(_with_buckets(nodes, hashers), f"{folder}/hashed")
-        visits = hashed.select("node", F.explode("buckets").alias("bucket"))
-        sizes = visits.groupBy("bucket").agg(*named(rows=F.count("*"), leader=F.min("node")))
-        crowded = broadcast_if_small(materialize(sizes.where(F.col("rows") > search.tile_rows), f"{folder}/crowded"))
-        cliques = materialize(_cliques(hashed, crowded, search.threshold), f"{folder}/cliques")
-
-        seats = _seats(hashed, crowded, cliques, search.tile_rows)
-        across = map_tiles(seats, partial(_verify, search), "node long, other long, links long")
-        sized = cliques.join(totals_to_join(cliques, ["leader"], {"everyone": F.sum("copies")}), "leader")
-        links = across.unionByName(sized.selectExpr("node", "leader AS other", "everyone - copies AS links"))
-        links = materialize(links.groupBy("node", "other").agg(F.sum("links").alias("links")), f"{folder}/links")
-
-        roots = component_roots(links.where("node <> other").select("node", "other"), f"{folder}/groups")
+        hashed = materialize(_with_buckets(nodes.select("node", "copies", "vector"), hashers), f"{folder}/hashed")
+        links = materialize(_links(hashed, search, folder), f"{folder}/links")
+        roots = groups.find_roots(links.where("node <> other").select("node", "other"), f"{folder}/groups")
         counted = nodes.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         n_links = "copies - 1 + coalesce(links, 0) AS n_links"
-        grouped = materialize(with_component_ids(counted, roots).selectExpr("vector", "component_id", n_links))
-    return membership(rows.join(grouped, "vector", "left"), id_column, "n_links")
+        grouped = materialize(groups.with_component_ids(counted, roots).selectExpr("digest", "component_id", n_links))
+    return groups.membership(rows.join(grouped, "digest", "left"), id_column, "n_links")
