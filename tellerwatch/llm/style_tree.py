@@ -23,6 +23,8 @@ _FURNITURE_WORDS = frozenset(
 # The words of a name, but not what a name like `has-sidebar` says about the element's surroundings.
 _NAMING_WORDS = re.compile(r"\b(?:has|no|with)[-_]\S+|([a-z]+)")
 _DIGITS = b"0123456789"
+# What an article may end with in a wrapper of its own.
+_EXHIBITS = frozenset("blockquote caption figcaption pre td th".split())
 
 # With every further style of a node, its children count this much less and its own presentation more.
 _ATTENUATION = 0.9
@@ -125,32 +127,36 @@ def _containers(page: Page) -> list[int]:
 
 
 def _hearts(page: Page, keys: list[int], weights: Mapping[int, float]) -> set[int]:
-    """The nodes of the weightiest container, the first on a tie, and of its siblings that come close."""
+    """The elements of the weightiest container node, the first on a tie, and of its siblings that come close."""
     heart = max(weights, key=weights.get)
     parent = page.parents[keys.index(heart)]
     siblings = {key for key, above in zip(keys, page.parents) if above == parent}
-    return {key for key in siblings & weights.keys() if weights[key] >= _SEQUEL_SHARE * weights[heart]}
+    parts = {key for key in siblings & weights.keys() if weights[key] >= _SEQUEL_SHARE * weights[heart]}
+    return {element for element, key in enumerate(keys) if key in parts}
 
 
-def _article(page: Page, keys: list[int], hearts: set[int]) -> list[bool]:
-    """Whether each element lies in one of the nodes `hearts`, or in an article element around one."""
-    around = [0]
-    for element in range(1, len(keys)):
+def _below(page: Page, tops: set[int]) -> list[bool]:
+    """Whether each element is one of `tops` or lies in one."""
+    found = [0 in tops]
+    for element in range(1, len(page.tags)):
+        found.append(element in tops or found[page.parents[element]])
+    return found
+
+
+def _articles_around(page: Page, elements: set[int]) -> set[int]:
+    around = [None]
+    for element in range(1, len(page.tags)):
         around.append(element if page.tags[element] == "article" else around[page.parents[element]])
-    tops = {around[element] or element for element, key in enumerate(keys) if key in hearts}
-    inside = [0 in tops]
-    for element in range(1, len(keys)):
-        inside.append(element in tops or inside[page.parents[element]])
-    return inside
+    return {around[element] for element in elements} - {None}
 
 
-def _from_headline(page: Page, blocks: list[tuple[int, str]], inside: list[bool]) -> list[str]:
-    """The blocks `inside` the article and, if it has no headline, those from the last headline before it."""
-    first = next(place for place, (holder, _) in enumerate(blocks) if inside[holder])
-    headlines = [place for place, (holder, _) in enumerate(blocks) if page.tags[holder] == "h1"]
-    has_own = any(inside[blocks[place][0]] for place in headlines)
-    start = first if has_own else max((place for place in headlines if place < first), default=first)
-    return [text for place, (holder, text) in enumerate(blocks) if inside[holder] or start <= place < first]
+def _with_headline(page: Page, left: list[int], chosen: list[int]) -> list[int]:
+    """Unless the `chosen` blocks have a headline, add the blocks that are `left` from the last one before them."""
+    headlines = {block for block in left if page.tags[page.holders[block]] == "h1"}
+    if headlines.intersection(chosen):
+        return chosen
+    start = max((block for block in headlines if block < chosen[0]), default=chosen[0])
+    return [block for block in left if start <= block < chosen[0]] + chosen
 
 
 def main_blocks(
@@ -159,7 +165,8 @@ def main_blocks(
     """The blocks that are left when furniture and the branches whose importance stays below `bar` are gone.
 
     Of the rest, the article is the container with the most important text across the site, from its headline
-    on. Its own plain paragraphs always stay, even if other pages repeat them.
+    to its last paragraph, or the whole article element around it. Its own plain paragraphs always stay, even if
+    other pages repeat them.
     """
     nodes, containers = [tree[key] for key in keys], _containers(page)
     holders = {keys[holder]: holder for holder in page.holders if not is_furniture[holder]}
@@ -170,9 +177,20 @@ def main_blocks(
     if not weights:
         return []
 
-    inside, peak, removed = _article(page, keys, _hearts(page, keys, weights)), _peak_importance(page, nodes), [False]
-    for element in range(1, len(keys)):
+    hearts = _hearts(page, keys, weights)
+    articles = _articles_around(page, hearts)
+    inside, declared, peak = _below(page, hearts | articles), _below(page, articles), _peak_importance(page, nodes)
+
+    def is_noise(element: int) -> bool:
         is_running_text = inside[element] and not page.names[element] and page.tags[element] not in ("div", "section")
-        is_noise = peak[element] < bar and not is_running_text
-        removed.append(removed[page.parents[element]] or is_furniture[element] or is_noise)
-    return _from_headline(page, [block for block in zip(page.holders, page.texts) if not removed[block[0]]], inside)
+        return is_furniture[element] or (peak[element] < bar and not is_running_text)
+
+    removed = _below(page, set(filter(is_noise, range(1, len(keys)))))
+    left = [block for block, holder in enumerate(page.holders) if not removed[holder]]
+    own = [block for block in left if containers[page.holders[block]] in hearts]
+
+    def belongs(block: int) -> bool:
+        holder = page.holders[block]
+        return declared[holder] or (inside[holder] and (own[0] <= block <= own[-1] or page.tags[holder] in _EXHIBITS))
+
+    return [page.texts[block] for block in _with_headline(page, left, list(filter(belongs, left)))]

@@ -21,6 +21,8 @@ UNMARKED = {
         <div><p>{small_print}</p></div>""",
     "parts": """<div class="a no-ads"><h1>{title}</h1><p>{first}</div><div class=b>{small_print}</div>
         <div class="a no-ads">{second}</div>""",
+    "flat": """<div class=a>{remark}</div><h1>{title}</h1><p>{first}<div class=b><pre>{second}</pre></div>
+        <div class=c>{remark}</div>""",
     "sections": """<main><h1>{title}</h1><section><p>{first}</section><p>{second}</main><div>{small_print}</div>""",
     "table": """<table><tr><td><p>{small_print}<td><h1>{title}</h1><p>{first}<p>{second}
         <tr><td>Page {number}</table>""",
