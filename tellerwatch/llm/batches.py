@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,6 +16,16 @@ from tellerwatch.llm.columns import fields_of, unused_name
 PIECE_LENGTH = 2**20
 
 _ROWS_PER_OUTPUT_BATCH = 4_096
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
+
+
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Send Python 4 MB at a time from now on, unless the session has chosen a size. No result depends on it.
+
+    Texts fill Spark's default of 64 MB, of which each task holds several copies outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
 
 
 def piece_ranges(values: pa.Array, piece_length: int = PIECE_LENGTH) -> Iterator[slice]:
@@ -41,13 +51,16 @@ def append_columns(
     In each task `compute` turns pieces of `source` into one array for each added column. Other columns
     stay in the JVM, and a later filter on an added column does not repeat the work.
     """
+    _prefer_small_batches(rows.sparkSession)
     schema = StructType.fromDDL(added)
     names = schema.names
 
     @F.arrow_udf(schema)
     def per_task(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = (batch[piece] for batch in batches for piece in piece_ranges(batch, piece_length))
-        return (pa.StructArray.from_arrays(columns, names) for columns in compute(pieces))
+        yield from (pa.StructArray.from_arrays(columns, names) for columns in compute(pieces))
+        # The worker process outlives the task, and would otherwise keep this memory while it idles.
+        pa.default_memory_pool().release_unused()
 
     result = unused_name(rows, "result")
     computed = rows.withColumn(result, F.explode(F.array(per_task(source))))

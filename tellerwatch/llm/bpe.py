@@ -32,9 +32,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # One contraction per step costs the square of a word's length, so longer words follow the same rule on a heap.
 LONGEST_WORD_IN_SQL = 512
 
-_PIECE_BYTES = 2**22
+_PIECE_BYTES = 2**21
 _IDS_PER_QUERY = 2**19
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_BYTES = 2**23
 _ID = np.dtype("<i4")
 
 # A row is a token that covers the bytes from `start` up to `stop`, and knows the token that follows it. In each
@@ -117,23 +117,29 @@ class _Codec:
         self._database.close()
 
     def _forget(self) -> None:
-        self._numbers: dict[str, int] = defaultdict(itertools.count().__next__)
-        self._encodings = pa.array([], pa.list_(pa.int32()))
+        self._known_words, self._known_ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        if len(self._numbers) > _REMEMBERED_WORDS:
-            self._forget()
-        numbers, bounds = array("i"), [0]
+        number_of, numbers, bounds = defaultdict(itertools.count().__next__), array("i"), [0]
         for text in texts.to_pylist():
             words = self._pattern.findall(text.decode("utf-8", "surrogateescape"), concurrent=False)
-            numbers.fromlist(list(map(self._numbers.__getitem__, words)))
+            numbers.fromlist(list(map(number_of.__getitem__, words)))
             bounds.append(len(numbers))
-        new_words = itertools.islice(reversed(self._numbers), len(self._numbers) - len(self._encodings))
-        learned = self._encode_words([word.encode("utf-8", "surrogateescape") for word in new_words][::-1])
-        self._encodings = pa.concat_arrays([self._encodings, learned])
-        by_word = self._encodings.take(np.asarray(numbers))
+        distinct = pa.array([word.encode("utf-8", "surrogateescape") for word in number_of], pa.binary())
+        by_word = self._ids_of(distinct).take(np.asarray(numbers))
         return pa.ListArray.from_arrays(by_word.offsets.take(bounds), by_word.values)
 
+    def _ids_of(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words, of which only the unknown ones are encoded."""
+        if self._known_words.nbytes > _REMEMBERED_BYTES:
+            self._forget()
+        places = np.array(pc.index_in(words, self._known_words).fill_null(-1))
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._known_words) + np.arange(len(new))
+        self._known_words = pa.concat_arrays([self._known_words, words.take(new)])
+        self._known_ids = pa.concat_arrays([self._known_ids, self._encode_words(words.take(new).to_pylist())])
+        return self._known_ids.take(places)
+
     def decode(self, ids: pa.ListArray) -> pa.Array:
         return pa.concat_arrays([self._spell(ids[piece]) for piece in piece_ranges(ids, _IDS_PER_QUERY)])
 
