@@ -7,5 +7,6 @@ import sys
 
 from pyspark import cloudpickle
 
-# Task code travels with the job, so executors need not have this package installed.
+# Task code travels with the job, so executors need not have this package installed. A module that such code
+# names travels whole, and must therefore import nothing from the rest of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -22,6 +22,7 @@ from tellerwatch.functions import named
 from tellerwatch.llm import groups
 from tellerwatch.llm.batches import append_columns, map_tiles
 from tellerwatch.llm.cross_polytope import CrossPolytopes, padded_width
+from tellerwatch.llm.groups import lowest_reachable
 from tellerwatch.llm.staging import staging_folder
 from tellerwatch.operators.skew import broadcast_if_small, totals_to_join
 from tellerwatch.storage.workspace import materialize
@@ -146,7 +147,7 @@ def _verify(search: CosineSearch, tile: pa.RecordBatch) -> Iterator[tuple]:
     left, right = _meet_first_in(tile["bucket"][0].as_py(), keys, lefts[row], rights[column])
     copies = tile["copies"].to_numpy()
     links = np.bincount(left, copies[right], len(tile)) + np.bincount(right, copies[left], len(tile))
-    lowest = dict(zip(*(column.tolist() for column in groups.lowest_reachable(nodes[left], nodes[right]))))
+    lowest = dict(zip(*(column.tolist() for column in lowest_reachable(nodes[left], nodes[right]))))
     for node, count in zip(nodes.tolist(), links.tolist()):
         if count:
             yield node, lowest[node], int(count)
