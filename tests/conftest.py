@@ -1,4 +1,5 @@
 import os
+from contextlib import chdir
 from pathlib import Path
 
 import pytest
@@ -22,7 +23,9 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
     }
-    session = build_session(f"local[*,{_ATTEMPTS_PER_TASK}]", settings)
+    # Started elsewhere, Python workers cannot import the package, just as on a cluster.
+    with chdir(tmp_path_factory.mktemp("workers")):
+        session = build_session(f"local[*,{_ATTEMPTS_PER_TASK}]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
