@@ -38,6 +38,11 @@ def distance(point: Sequence[Column], centre: Centre) -> Column:
     return F.when(squared < math.inf, F.sqrt(squared)).otherwise(slow)
 
 
+def pulls(point: Sequence[Column], first: Centre, second: Centre) -> list[Column]:
+    """Per coordinate, the squared gap to `first` minus that to `second`, in a form that squares nothing."""
+    return [(x - (a + b) / 2) * (2 * (b - a)) for x, a, b in zip(point, first, second, strict=True)]
+
+
 def nearest_centre(point: Sequence[Column], centres: Sequence[Centre]) -> Column:
     """The index of the nearest centre, the lowest on ties.
 
@@ -47,7 +52,6 @@ def nearest_centre(point: Sequence[Column], centres: Sequence[Centre]) -> Column
     if len(centres) < 2:
         return F.lit(0)
     if len(centres) == 2:
-        side = total((x - (a + b) / 2) * (b - a) for x, a, b in zip(point, *centres, strict=True))
-        return (side > 0).cast("int")
+        return (total(pulls(point, *centres)) > 0).cast("int")
     distances = F.array(*(squared_distance(point, centre) for centre in centres))
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

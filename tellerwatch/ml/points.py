@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tellerwatch.functions import named, vectors
 from tellerwatch.functions.ratios import sum_or_zero
+from tellerwatch.functions.times import utc_date
 from tellerwatch.model import Vector, scale_features
 from tellerwatch.operators.features import AMOUNT, BY_SENDER, TUMBLING, Windows, member_features, window_features
 from tellerwatch.schemas import AXES, FEATURES
@@ -38,6 +39,12 @@ def distinct_points(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return _saturated(points).groupBy(*by, *FEATURES).agg(F.sum("weight").alias("weight"))
 
 
+def daily_points(transactions: DataFrame) -> DataFrame:
+    """The distinct points of each UTC `event_date`."""
+    dated = window_points(transactions).withColumn("event_date", utc_date("window_start"))
+    return distinct_points(dated, by=["event_date"])
+
+
 def _pooled_deviation(summary: Column, size: Column, rescale: Column, overall_mean: Column) -> Column:
     """Aggregate: the sample deviation of several classes of points together, from each one's summary and size."""
     squares = F.sum(size * (summary["variance"] * rescale * rescale + (summary["mean"] * rescale - overall_mean) ** 2))

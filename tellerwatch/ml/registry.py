@@ -47,6 +47,12 @@ def load_models(spark: SparkSession, path: str) -> list[ClusterModel]:
     return [_model(next(rows)) for _, rows in versions]
 
 
+def seed_models(path: str, saved: DataFrame) -> None:
+    """Start a table of models from the rows of another, unless it has a model already."""
+    if _saved(saved.sparkSession, path).isEmpty():
+        saved.select(*SAVED_MODEL.names).coalesce(1).write.mode("append").parquet(path)
+
+
 def save_model(spark: SparkSession, path: str, model: ClusterModel, version: int | None = None) -> ClusterModel:
     """Add a model, in service from now, in place of any with the same `version`.
 

@@ -12,18 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tellerwatch.functions import vectors
-from tellerwatch.ml.lloyd import Cluster
+from tellerwatch.ml.lloyd import Cluster, PointGroups
 from tellerwatch.ml.points import SCALED, with_scaled
-from tellerwatch.model import ClusterModel
+from tellerwatch.model import ClusterModel, Vector
 
 
-def with_silhouette(points: DataFrame, model: ClusterModel, clusters: Sequence[Cluster]) -> DataFrame:
-    """Add each point's `cluster` and `silhouette`, given the model's `clusters` as measured on these points.
-
-    The silhouette is 0 for a point that is alone in its cluster, and null if only one cluster has points.
-    """
+def _with_silhouette(rows: DataFrame, clusters: Sequence[Cluster]) -> DataFrame:
     point = [F.col(name) for name in SCALED]
-    rows = with_scaled(points, model.scales).withColumn("cluster", vectors.nearest_centre(point, model.centres))
     to_own, to_others = [], []
     for number, cluster in enumerate(clusters):
         if cluster.points:
@@ -38,3 +33,30 @@ def with_silhouette(points: DataFrame, model: ClusterModel, clusters: Sequence[C
     ratio = F.try_divide(F.least("inside", "outside"), F.greatest("inside", "outside"))
     silhouette = F.signum(F.col("outside") - F.col("inside")) * (1 - ratio**2)
     return distances.select(*rows.columns, F.zeroifnull(silhouette).alias("silhouette"))
+
+
+def with_silhouette(points: DataFrame, model: ClusterModel, clusters: Sequence[Cluster]) -> DataFrame:
+    """Add each point's `cluster` and `silhouette`, given the model's `clusters` as measured on these points.
+
+    The silhouette is 0 for a point that is alone in its cluster, and null if only one cluster has points.
+    """
+    nearest = vectors.nearest_centre([F.col(name) for name in SCALED], model.centres)
+    return _with_silhouette(with_scaled(points, model.scales).withColumn("cluster", nearest), clusters)
+
+
+def mean_silhouette(scored: DataFrame) -> float | None:
+    """The mean over weighted points that have their `silhouette`."""
+    return scored.selectExpr("sum(weight * silhouette) / sum(weight)").first()[0]
+
+
+def separation(points: DataFrame, model: ClusterModel, scales: Vector) -> tuple[list[int], float | None]:
+    """The points that a model predicts for each cluster, and their mean silhouette in the units of `scales`.
+
+    Models with different scales can be compared only in common units.
+    """
+    rows = with_scaled(points, scales).withColumn("cluster", model.predict())
+    groups = PointGroups(rows.withColumnRenamed("cluster", "group"))
+    # Spreads are measured in a second pass, about the means, where they lose no digits.
+    about_origin = groups.assign([((0.0,) * len(scales),)] * len(model.centres))
+    clusters = [cluster for (cluster,) in groups.assign([(cluster.mean,) for (cluster,) in about_origin])]
+    return [cluster.points for cluster in clusters], mean_silhouette(_with_silhouette(rows, clusters))

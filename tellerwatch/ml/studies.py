@@ -9,9 +9,8 @@ from pyspark.sql.types import ArrayType
 
 from tellerwatch.frames import computed_now, local_frame
 from tellerwatch.functions.ratios import percent
-from tellerwatch.functions.times import utc_date
 from tellerwatch.ml.lloyd import PointGroups
-from tellerwatch.ml.points import SCALED, distinct_points, feature_moments, scales_of, window_points
+from tellerwatch.ml.points import SCALED, daily_points, feature_moments, scales_of, window_points
 from tellerwatch.ml.training import SEED, training_set
 from tellerwatch.model import FRAUD, NORMAL, ClusterModel
 from tellerwatch.schemas import BOOLEAN, CENTRE, DATE, DOUBLE, FEATURES, INT, LONG, SCALES, STRING, record
@@ -64,11 +63,6 @@ def compare_seeds(transactions: DataFrame, seeds: Sequence[int] = SEEDS) -> Data
     return local_frame(transactions.sparkSession, rows, _BY_SEED)
 
 
-def _daily_points(transactions: DataFrame) -> DataFrame:
-    dated = window_points(transactions).withColumn("event_date", utc_date("window_start"))
-    return distinct_points(dated, by=["event_date"])
-
-
 def _fit_by_split(points: DataFrame, model: ClusterModel) -> DataFrame:
     weight, cost = F.col("weight"), F.least(model.distance(NORMAL), model.distance(FRAUD)) ** 2
     return points.groupBy("data_split").agg(
@@ -82,7 +76,7 @@ def _fit_by_split(points: DataFrame, model: ClusterModel) -> DataFrame:
 
 def check_holdout(transactions: DataFrame) -> DataFrame:
     """Fit on all days but the last, then give the fraud share and mean cost of 'train' and of 'holdout'."""
-    with staged(_daily_points(transactions)) as points:
+    with staged(daily_points(transactions)) as points:
         is_holdout = F.col("event_date") == F.lit(points.agg(F.max("event_date")).first()[0])
         with training_set(points.where(~is_holdout)) as training:
             if training.distinct < 2:
@@ -114,7 +108,7 @@ def fit_each_day(transactions: DataFrame, seed: int = SEED) -> DataFrame:
 
     A day is never gathered in one task: all days share each pass, however large one of them is.
     """
-    with staged(_daily_points(transactions)) as points:
+    with staged(daily_points(transactions)) as points:
         days = feature_moments(points, by=["event_date"]).where("rows > 1").collect()
         rows = [row for some in itertools.batched(days, DAYS_AT_ONCE) for row in _fit_days(points, some, seed)]
     return local_frame(transactions.sparkSession, rows, _BY_DAY)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tellerwatch.ml.lloyd import MAX_ITERATIONS, TOLERANCE, Cluster, PointGroups, is_settled
 from tellerwatch.ml.points import SCALED, distinct_points, feature_moments, scales_of, with_scaled
-from tellerwatch.ml.silhouette import with_silhouette
+from tellerwatch.ml.silhouette import mean_silhouette, with_silhouette
 from tellerwatch.model import ClusterModel, Vector, outward
 from tellerwatch.storage.workspace import staged
 
@@ -66,8 +66,7 @@ class TrainingSet:
         """The mean silhouette over all points."""
         if len(fit.clusters) < 2:
             return None
-        scored = with_silhouette(self.points, fit.model, fit.clusters)
-        return scored.selectExpr("sum(weight * silhouette) / sum(weight)").first()[0]
+        return mean_silhouette(with_silhouette(self.points, fit.model, fit.clusters))
 
     def fit(self, k: int = 2, seed: int = SEED) -> Fit:
         """Scale to unit deviation and fit Spark ML's k-means. Clusters are numbered outward, and none is empty.

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tellerwatch.jobs import training
+from tellerwatch.jobs import release, training
 from tellerwatch.ml import monitoring, studies
+from tellerwatch.ml.registry import seed_models
 from tellerwatch.operators.features import SLIDING
 from tellerwatch.plans import all_models, feed, newest_model, training_records
 from tellerwatch.schemas import CENTRE, SCALES
@@ -43,6 +44,13 @@ def retrain_on_serving_features(spark: SparkSession, data_dir: str) -> DataFrame
     return report.select("cluster", "points", "total_points", *CENTRE.names, *SCALES.names)
 
 
+def retrain_and_promote_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain from the archive, and put the result in service only if it separates the latest day better."""
+    folder = new_folder(spark, "release")
+    seed_models(f"{folder}/models", read_table(spark, data_dir, "saved_models"))
+    return release.release(read_table(spark, data_dir, "txn_archive"), f"{folder}/models", f"{folder}/decisions")
+
+
 def choose_cluster_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fits of two to six clusters, compared by silhouette and cost."""
     return studies.compare_cluster_counts(training_records(spark, data_dir))

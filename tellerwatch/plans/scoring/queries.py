@@ -1,10 +1,11 @@
-"""Queries that score the feed with the saved models."""
+"""Queries that score the feed or the archive with the saved models."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tellerwatch.jobs import maintenance
-from tellerwatch.operators import audits, scoring
+from tellerwatch.operators import audits, explanations, scoring
 from tellerwatch.plans import all_models, feed, newest_model
+from tellerwatch.sources.warehouse import read_table
 from tellerwatch.storage.workspace import new_folder
 
 
@@ -23,6 +24,12 @@ def transaction_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.verdicts(feed(spark, data_dir), newest_model(spark, data_dir), row_id="feed_seq")
 
 
+def explain_fraud_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each flagged transaction of the archive, with how far its window's count, amount and failures pull to fraud."""
+    archive = read_table(spark, data_dir, "txn_archive")
+    return explanations.explain_verdicts(archive, newest_model(spark, data_dir), row_id="transaction_id")
+
+
 def farthest_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's 100 least normal senders, for an analyst to look at."""
     return scoring.review_queue(feed(spark, data_dir), newest_model(spark, data_dir))
