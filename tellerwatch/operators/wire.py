@@ -5,6 +5,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tellerwatch.frames import not_null
 from tellerwatch.functions import avro, computed_once, named
@@ -25,13 +26,34 @@ SCHEMA_SETTING = "spark.tellerwatch.avroSchema"
 CODECS = {"arrow": avro.decode, "jvm": avro.decode_in_jvm}
 
 
+def _header_number(position: int, width: int) -> Column:
+    """The unsigned big-endian number at a place in the header, counted from 1; null without a whole header."""
+    digits = F.conv(F.hex(F.substring("msg_value", position, width)), 16, 10)
+    return F.when(F.length("msg_value") >= HEADER_BYTES, digits.cast("long"))
+
+
+def header_fields() -> list[Column]:
+    """A message's `magic_byte` and `schema_id`."""
+    return named(magic_byte=_header_number(1, 1).cast("int"), schema_id=_header_number(2, 4))
+
+
+def read_body(spark: SparkSession, value: Column, schema: StructType) -> Column:
+    """The record behind a value's header, by the session's codec, with its strings still as bytes."""
+    return CODECS[spark.conf.get(CODEC_SETTING, "arrow")](F.substr(value, F.lit(HEADER_BYTES + 1)), schema)
+
+
+def is_sound(body: Column, schema: StructType) -> Column:
+    """Whether `read_body` found all fields, with valid UTF-8 in every string that is set."""
+    texts = (body[field.name].cast(STRING) for field in schema if field.dataType == STRING)
+    return reduce(operator.and_, (~F.is_valid_utf8(text).eqNullSafe(False) for text in texts), body.isNotNull())
+
+
 def _body(spark: SparkSession) -> Column:
     avsc = spark.conf.get(SCHEMA_SETTING, None)
     schema = avro.parse_schema(avsc) if avsc else WIRE_RECORD
     if missing := [field.name for field in WIRE_RECORD if field not in schema.fields]:
         raise ValueError(f"the Avro schema lacks {missing}, or gives them other types")
-    decode = CODECS[spark.conf.get(CODEC_SETTING, "arrow")]
-    return decode(F.substr("msg_value", F.lit(HEADER_BYTES + 1)), schema)
+    return read_body(spark, F.col("msg_value"), schema)
 
 
 def open_messages(messages: DataFrame) -> DataFrame:
@@ -42,8 +64,7 @@ def open_messages(messages: DataFrame) -> DataFrame:
     """
     bodies = messages.withColumn("body", _body(messages.sparkSession))
     values = {field.name: F.col("body")[field.name].cast(field.dataType) for field in WIRE_RECORD}
-    checks = (F.is_valid_utf8(values[field.name]) for field in WIRE_RECORD if field.dataType == STRING)
-    judged = bodies.withColumn("is_decodable", reduce(operator.and_, checks, F.isnotnull("body")))
+    judged = bodies.withColumn("is_decodable", is_sound(F.col("body"), WIRE_RECORD))
     fields = {name: F.when(F.col("is_decodable"), value) for name, value in values.items()}
     fields["transaction_timestamp"] = parse_time(fields["transaction_timestamp"])
     return judged.select(*messages.columns, computed_once(is_decodable=F.col("is_decodable"), **fields))
@@ -75,13 +96,7 @@ def faulty_messages(messages: DataFrame) -> DataFrame:
 
 def audit_headers(messages: DataFrame) -> DataFrame:
     """Count messages, decode failures and wrong keys by magic byte and schema id."""
-
-    def header_number(position: int, width: int) -> Column:
-        digits = F.conv(F.hex(F.substring("msg_value", position, width)), 16, 10)
-        return F.when(F.length("msg_value") >= HEADER_BYTES, digits)
-
-    header = named(magic_byte=header_number(1, 1).cast("int"), schema_id=header_number(2, 4).cast("long"))
-    by_header = open_messages(messages).groupBy(*header)
+    by_header = open_messages(messages).groupBy(*header_fields())
     return by_header.agg(
         F.count("*").alias("messages"),
         F.count_if(F.isnull("msg_value")).alias("tombstones"),

@@ -6,7 +6,8 @@ from tellerwatch.jobs import intake
 from tellerwatch.operators import wire
 from tellerwatch.plans import training_records
 from tellerwatch.schemas import MESSAGE
-from tellerwatch.sources.warehouse import read_table
+from tellerwatch.sources.schema_files import KNOWN_VERSIONS, decode_topic
+from tellerwatch.sources.warehouse import read_table, table_path
 from tellerwatch.storage.workspace import new_folder
 
 
@@ -22,6 +23,11 @@ def decode_topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return wire.decode_messages(read_table(spark, data_dir, "topic_messages").select("msg_offset", "msg_value"))
 
 
+def decode_with_schema_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message decoded by the schema file for its schema id, or with the reason why it could not be."""
+    return decode_topic(spark, table_path(data_dir, "topic_messages"), KNOWN_VERSIONS)
+
+
 def quarantine_topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and list the messages that cannot be fully used, each with its reason and raw bytes."""
     return intake.quarantine(read_table(spark, data_dir, "topic_messages"), new_folder(spark, "quarantine"))

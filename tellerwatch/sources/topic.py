@@ -32,6 +32,18 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     return records.select("offset", "timestamp", "key", "value").toDF(*MESSAGE.names)
 
 
+def _from_the_start(brokers: str, name: str) -> dict[str, str]:
+    return {"kafka.bootstrap.servers": brokers, "subscribe": name, "startingOffsets": "earliest"}
+
+
+def read_topic(spark: SparkSession, topic: str) -> DataFrame:
+    """All messages that a topic holds now."""
+    address = kafka_address(topic)
+    if address is None:
+        return spark.read.schema(MESSAGE).parquet(topic)
+    return from_kafka_records(spark.read.format("kafka").options(**_from_the_start(*address)).load())
+
+
 def stream_topic(spark: SparkSession, topic: str, max_batch: int | None = None) -> DataFrame:
     """Stream a topic from its earliest message.
 
@@ -40,7 +52,7 @@ def stream_topic(spark: SparkSession, topic: str, max_batch: int | None = None)
     address = kafka_address(topic)
     if address is None:
         return stream_files(spark, topic, MESSAGE, max_batch)
-    options = {"kafka.bootstrap.servers": address[0], "subscribe": address[1], "startingOffsets": "earliest"}
+    options = _from_the_start(*address)
     if max_batch is not None:
         options["maxOffsetsPerTrigger"] = str(max_batch)
     return from_kafka_records(spark.readStream.format("kafka").options(**options).load())

@@ -1,6 +1,7 @@
 """Build small inputs, run SQL on them, and compare results."""
 
 import io
+import json
 import math
 import struct
 from contextlib import redirect_stdout
@@ -58,6 +59,11 @@ def avro_body(*fields):
     return b"".join(map(encode, fields))
 
 
+def avsc(**types):
+    fields = [{"name": name, "type": kind} for name, kind in types.items()]
+    return json.dumps({"type": "record", "name": "Sample", "fields": fields})
+
+
 def as_message(row):
     """The topic message for a feed row whose fields are all set."""
     seq, received_at, txn, time, *rest = row

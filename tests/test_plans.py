@@ -17,7 +17,9 @@ def operators(plan, name):
     return len(re.findall(rf"^\(\d+\) {name}\b", plan, re.MULTILINE))
 
 
-@pytest.mark.parametrize("name", ["decode_topic_messages", "topic_header_audit", "reconcile_topic_with_archive"])
+@pytest.mark.parametrize(
+    "name", ["decode_topic_messages", "decode_with_schema_files", "topic_header_audit", "reconcile_topic_with_archive"]
+)
 def test_messages_are_decoded_once_and_in_arrow_batches(plan, name):
     text = plan(name)
     assert (operators(text, "ArrowEvalPython"), operators(text, "BatchEvalPython")) == (1, 0)
@@ -27,6 +29,7 @@ def test_messages_are_decoded_once_and_in_arrow_batches(plan, name):
     ("name", "shuffles"),
     [
         ("decode_topic_messages", 0),
+        ("decode_with_schema_files", 0),
         ("load_training_csv", 0),
         ("format_batch_kpis", 0),
         ("tumbling_features", 1),

@@ -1,6 +1,5 @@
 """The Avro codec and the topic. All messages, and all damage done to them, are made up for the tests."""
 
-import json
 import math
 import struct
 
@@ -20,7 +19,7 @@ from tellerwatch.schemas import BINARY, INT, LONG, MESSAGE, TIMESTAMP, TRANSACTI
 from tellerwatch.sources import topic
 from tellerwatch.sources.warehouse import read_table
 from tests import brute_force
-from tests.support import HEADER, assert_same_rows, at, avro_body, rows_of
+from tests.support import HEADER, assert_same_rows, at, avro_body, avsc, rows_of
 
 IS_TEXT = {name: name != "transaction_amount" for name in TRANSACTION_FIELDS}
 RECORD = ("t1", "2025-03-08 00:00:01", 12.5, "a", "b", "payment", "failed")
@@ -37,7 +36,7 @@ def damaged_bodies(draw):
 
 
 def decoded(bodies):
-    return [fields and list(fields.values()) for fields in avro.decode_batch(bodies, IS_TEXT).to_pylist()]
+    return [fields and list(fields.values()) for fields in avro.decode_batch(bodies, WIRE_RECORD).to_pylist()]
 
 
 @given(st.lists(records, min_size=1, max_size=6))
@@ -117,12 +116,12 @@ def test_offsets_continue_from_a_note_or_from_files_that_came_without_one(spark,
 
 
 def test_a_schema_file_may_reorder_and_add_fields(spark):
-    fields = [{"name": name, "type": "string" if is_text else "double"} for name, is_text in IS_TEXT.items()]
+    fields = [(name, "string" if is_text else "double") for name, is_text in IS_TEXT.items()]
     session, body = spark.newSession(), avro_body("EUR", *reversed(RECORD))
     messages = local_frame(session, [(1, at(0), None, HEADER + body)], MESSAGE)
-    session.conf.set(wire.SCHEMA_SETTING, json.dumps({"fields": [{"name": "unit", "type": "string"}, *fields[::-1]]}))
+    session.conf.set(wire.SCHEMA_SETTING, avsc(unit="string", **dict(fields[::-1])))
     assert rows_of(wire.decode_messages(messages).select(*TRANSACTION_FIELDS)) == [("t1", at(1), *RECORD[2:])]
-    session.conf.set(wire.SCHEMA_SETTING, json.dumps({"fields": fields[1:]}))
+    session.conf.set(wire.SCHEMA_SETTING, avsc(**dict(fields[1:])))
     with pytest.raises(ValueError, match="lacks"):
         wire.decode_messages(messages)
 
