@@ -9,12 +9,15 @@ from tellerwatch.operators import kpi
 from tellerwatch.storage import files
 
 
-def export_summary(metrics: DataFrame, folder: str) -> DataFrame:
-    """Sum the metrics once, write the figures as one JSON object, and return them as one row.
+def hand_out(figures: DataFrame, folder: str) -> None:
+    """Write a summary as one JSON object. A file appears only when complete, and the last by name is current."""
+    spark, name = figures.sparkSession, f"summary-{datetime.now(UTC):%Y%m%dT%H%M%S%f}.json"
+    files.write_text(spark, f"{folder}/_{name}.draft", kpi.summary_json(figures).first().value + "\n")
+    files.rename(spark, f"{folder}/_{name}.draft", f"{folder}/{name}")
+
 
-    Each run adds a file named for its time, so the last by name is the current one.
-    """
+def export_summary(metrics: DataFrame, folder: str) -> DataFrame:
+    """Sum the metrics once, `hand_out` the figures, and return them as one row."""
     figures = computed_now(kpi.summary(metrics).drop("batches"))
-    path = f"{folder}/summary-{datetime.now(UTC):%Y%m%dT%H%M%S%f}.json"
-    files.write_text(metrics.sparkSession, path, kpi.summary_json(figures).first().value + "\n")
+    hand_out(figures, folder)
     return figures

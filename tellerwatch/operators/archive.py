@@ -29,11 +29,15 @@ def _details(alias: str) -> Column:
     return F.struct(*DETAIL_FIELDS).alias(alias)
 
 
+def screen(judged: DataFrame) -> DataFrame:
+    """Convert opened messages to the archive's types. Their `reason`, a `message_fault`, then also covers overflow."""
+    too_large = F.when(F.isnull("transaction_amount"), "amount_too_large")
+    return _in_archive_types(judged).withColumn("reason", F.coalesce("reason", too_large))
+
+
 def screen_messages(messages: DataFrame) -> DataFrame:
     """Open messages into the archive's types, with the `reason` why the archive rejects them, if it does."""
-    converted = _in_archive_types(open_messages(messages).withColumn("reason", message_fault()))
-    too_large = F.when(F.isnull("transaction_amount"), "amount_too_large")
-    return converted.withColumn("reason", F.coalesce("reason", too_large)).drop("is_decodable")
+    return screen(open_messages(messages).withColumn("reason", message_fault())).drop("is_decodable")
 
 
 def latest_accepted(screened: DataFrame) -> DataFrame:

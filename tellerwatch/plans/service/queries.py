@@ -1,14 +1,17 @@
 """Queries that run the archive and scoring consumers over the topic and return what they stored."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tellerwatch.frames import union_all
 from tellerwatch.operators.metrics import Grain
 from tellerwatch.plans import newest_model, training_records
 from tellerwatch.schemas import METRICS, TRANSACTION_FIELDS
 from tellerwatch.sources.warehouse import read_table, stream_table
 from tellerwatch.storage.layout import ServiceTables
+from tellerwatch.storage.outlets import OutsideStore, read_deliveries
 from tellerwatch.storage.workspace import new_folder, scratch_folder
-from tellerwatch.streaming import archiver, deployment, drill, scorer
+from tellerwatch.streaming import archiver, dashboard, delivery, deployment, drill, scorer
 from tellerwatch.streaming.runner import Run, has_caught_up, supervise
 
 
@@ -77,6 +80,29 @@ def archive_and_score_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerted.select(*TRANSACTION_FIELDS, "alert_timestamp")
 
 
+def score_and_refresh_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the topic while the dashboard's summary follows the scorer's metrics, and return the last summary."""
+    model, folder = newest_model(spark, data_dir), new_folder(spark, "dashboard")
+    tables = dashboard.with_summary(_new_tables(spark), folder)
+    with scratch_folder(spark, "checkpoint") as checkpoint:
+        supervise(scorer.start_scoring(_topic(spark, data_dir), model, tables, Run(checkpoint), Grain.PREDICTIONS))
+    return dashboard.read_summary(spark, dashboard.summary_path(folder)).drop("batches")
+
+
+def stream_to_external_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send each day's transactions, alerts and metrics to a store of files, and list the first two from there."""
+    model, folder = newest_model(spark, data_dir), new_folder(spark, "store")
+    with scratch_folder(spark, "checkpoint") as checkpoint:
+        store, run = OutsideStore.in_folder(folder), Run(checkpoint)
+        supervise(delivery.start_delivery(_topic(spark, data_dir), model, store, run, Grain.PREDICTIONS))
+    sent = (
+        read_deliveries(spark, folder, table).withColumns({"target_table": F.lit(table), "row_timestamp": F.col(time)})
+        for table, time in (("transactions", "transaction_timestamp"), ("fraud_alerts", "alert_timestamp"))
+    )
+    shown = ("target_table", "batch_date", "transaction_id", "row_timestamp", "transaction_amount")
+    return union_all(*sent).select(*shown)
+
+
 def train_score_summarize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the CSV files, score the topic with the saved result, and return the model with its totals."""
     records, tables = training_records(spark, data_dir), _new_tables(spark)

@@ -1,9 +1,24 @@
 """Hand rows to other systems."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from datetime import date
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tellerwatch.frames import first_per_key, local_frame
+from tellerwatch.schemas import ALERT, ARCHIVED_TRANSACTION, DATE, METRICS, record
+from tellerwatch.storage import files
+
+# The tables of an outside store. The first column of each is its key.
+STORE_TABLES: dict[str, StructType] = {"transactions": ARCHIVED_TRANSACTION, "fraud_alerts": ALERT, "metrics": METRICS}
+
+
+class DeliveryError(RuntimeError):
+    """An outside store did not take a batch's rows."""
 
 
 @dataclass(frozen=True)
@@ -16,3 +31,48 @@ class Outlet:
     def __call__(self, rows: DataFrame) -> None:
         """Append `rows`."""
         rows.write.format(self.format).options(**self.options).save(mode="append")
+
+
+@dataclass(frozen=True)
+class OutsideStore:
+    """The `STORE_TABLES` in any Spark data source.
+
+    In the values of `options`, `{table}` stands for a table's name and `{batch}` for a batch's date, as in
+    `dbtable=fraud.{table}`. `names` gives the store's own name for any table that it calls differently.
+    """
+
+    format: str
+    options: Mapping[str, str]
+    names: Mapping[str, str] = field(default_factory=dict)
+
+    def __post_init__(self):
+        if not any("{table}" in value for value in self.options.values()):
+            raise ValueError("one option must contain {table}, or all tables would go to the same place")
+        if unknown := sorted(self.names.keys() - STORE_TABLES.keys()):
+            raise ValueError(f"the tables are {', '.join(STORE_TABLES)}, got a name for {unknown}")
+
+    @classmethod
+    def in_folder(cls, root: str) -> Self:
+        """Parquet files that keep every write, by table and batch; see `read_deliveries`."""
+        return cls("parquet", {"path": root + "/{table}/batch_date={batch}"})
+
+    def send(self, table: str, batch: date, rows: DataFrame) -> None:
+        """Append one batch's rows to a table."""
+        name = self.names.get(table, table)
+        options = {
+            key: value.replace("{table}", name).replace("{batch}", str(batch)) for key, value in self.options.items()
+        }
+        try:
+            Outlet(self.format, options)(rows.select(*STORE_TABLES[table].names))
+        except Exception as error:
+            raise DeliveryError(f"could not send the batch of {batch} to {name}; a restart sends it again") from error
+
+
+def read_deliveries(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """A table of `OutsideStore.in_folder`, with one row per `batch_date` and key: that written last."""
+    schema, path = record(STORE_TABLES[table], batch_date=DATE), f"{root}/{table}"
+    if not files.exists(spark, path):
+        return local_frame(spark, [], schema)
+    written = spark.read.schema(schema).parquet(path).select("*", "_metadata.file_modification_time")
+    latest = first_per_key(written, [schema.names[0], "batch_date"], [F.desc("file_modification_time")])
+    return latest.select(*schema.names)

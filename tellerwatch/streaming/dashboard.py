@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tellerwatch.frames import local_frame
+from tellerwatch.jobs.dashboard import hand_out
 from tellerwatch.operators import kpi
 from tellerwatch.schemas import METRICS
+from tellerwatch.storage.layout import ServiceTables
 from tellerwatch.storage.tables import Table, store
 from tellerwatch.streaming.runner import Run
 
 
 def start_summary_refresh(metrics: DataFrame, path: str, run: Run) -> StreamingQuery:
-    """Replace the one-row summary at `path` after each micro-batch.
+    """Replace the one-row summary at `path` after each micro-batch of a metrics log that only grows.
 
     The running sums are the query's whole state, so no metrics row is read twice.
     """
@@ -22,6 +24,25 @@ def start_summary_refresh(metrics: DataFrame, path: str, run: Run) -> StreamingQ
     return run.for_each_batch(kpi.summary(metrics), refresh, output_mode="complete")
 
 
+def summary_path(folder: str) -> str:
+    """Where `with_summary` stores the summary in the dashboard's folder."""
+    return f"{folder}/table"
+
+
+def with_summary(tables: ServiceTables, folder: str) -> ServiceTables:
+    """The same tables, with a summary in `folder` that is refreshed now and after every write of metrics.
+
+    The scorer may rewrite a batch's row, which running sums would count twice. Each refresh therefore adds up
+    the rows that stand, one per batch, stores the result and hands it out as JSON.
+    """
+
+    def refresh() -> None:
+        hand_out(store(kpi.summary(tables.metrics.read()), summary_path(folder)), folder)
+
+    refresh()
+    return tables.notifying("metrics", lambda _: refresh())
+
+
 def read_summary(spark: SparkSession, path: str) -> DataFrame:
     """The stored summary; all zeros until the first metrics row has arrived."""
     blank = kpi.summary(local_frame(spark, [], METRICS))

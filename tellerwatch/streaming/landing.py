@@ -1,20 +1,26 @@
 """Gather a stream by UTC day, for jobs whose batch is a day however the micro-batches fall."""
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tellerwatch.functions.times import DAY
 from tellerwatch.storage import files
 from tellerwatch.storage.tables import Table
 from tellerwatch.streaming.runner import Run
 
 
+def end_of_day() -> Column:
+    """The midnight that ends a landed row's `day`."""
+    return F.timestamp_micros((F.unix_date("day") + 1) * DAY)
+
+
 class LandedDay(NamedTuple):
     """A day, the bytes stored for it, and the micro-batches that have added to it since it was last processed."""
 
@@ -54,6 +60,17 @@ class Landing:
                 parts.setdefault(day, set()).add(f"{day}_{commit.label}")
         return [LandedDay(day, sizes[day], sorted(parts[day] - done)) for day in sorted(sizes)]
 
+    def due_loads(self, budget: int) -> Iterator[list[LandedDay]]:
+        """The days with new rows, in order: each by itself, except that small ones share up to `budget` bytes."""
+        load = []
+        for landed in (landed for landed in self.days() if landed.new_parts):
+            if load and sum(taken.size for taken in load) + landed.size > budget:
+                yield load
+                load = []
+            load.append(landed)
+        if load:
+            yield load
+
     def read(self, days: Iterable[LandedDay]) -> DataFrame:
         """All rows of some days."""
         return self._table.read().where(F.col("day").isin([landed.day for landed in days]))

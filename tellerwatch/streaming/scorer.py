@@ -4,7 +4,6 @@ No row is dropped for lateness. Tombstones and undecodable messages are counted
 """
 
 import uuid
-from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tellerwatch.frames import union_all
-from tellerwatch.functions.times import DAY, utc_date
+from tellerwatch.functions.times import utc_date
 from tellerwatch.model import ClusterModel
 from tellerwatch.operators.metrics import Grain, batch_alerts, batch_metrics, id_outcomes
 from tellerwatch.operators.wire import open_messages
@@ -20,7 +19,7 @@ from tellerwatch.schemas import SCORED_FIELDS
 from tellerwatch.sources.warehouse import batch_budget
 from tellerwatch.storage.layout import ServiceTables
 from tellerwatch.storage.workspace import cached
-from tellerwatch.streaming.landing import LandedDay, Landing
+from tellerwatch.streaming.landing import Landing, end_of_day
 from tellerwatch.streaming.runner import Backlog, Run
 
 
@@ -32,18 +31,6 @@ def _score(rows: DataFrame, model: ClusterModel, grain: Grain, tables: ServiceTa
         tables.metrics.upsert(batch_metrics(outcomes), label)
 
 
-def _in_loads(days: Iterable[LandedDay], budget: int) -> Iterator[list[LandedDay]]:
-    """Each day by itself, except that small days share a pass as far as `budget` bytes allow."""
-    load = []
-    for day in days:
-        if load and sum(taken.size for taken in load) + day.size > budget:
-            yield load
-            load = []
-        load.append(day)
-    if load:
-        yield load
-
-
 def start_daily_scoring(
     messages: DataFrame, model: ClusterModel, tables: ServiceTables, run: Run, grain: Grain = Grain.TRANSACTIONS
 ) -> Backlog:
@@ -56,11 +43,10 @@ def start_daily_scoring(
     spark = messages.sparkSession
     dated = open_messages(messages).select("msg_offset", *SCORED_FIELDS, utc_date("received_at").alias("day"))
     landing = Landing(spark, run, dated.schema)
-    clock = F.timestamp_micros((F.unix_date("day") + 1) * DAY)
 
     def score_due_days() -> None:
-        for days in _in_loads((day for day in landing.days() if day.new_parts), batch_budget(spark)):
-            _score(landing.read(days).withColumn("updated_at", clock), model, grain, tables, uuid.uuid4().hex)
+        for days in landing.due_loads(batch_budget(spark)):
+            _score(landing.read(days).withColumn("updated_at", end_of_day()), model, grain, tables, uuid.uuid4().hex)
             landing.mark_processed(days)
 
     return run.drain(dated, landing.land, score_due_days)
