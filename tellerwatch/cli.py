@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from tellerwatch.jobs import dashboard, intake, training
+from tellerwatch.jobs import dashboard, intake, release, training
 from tellerwatch.ml.registry import NoModelError, load_model, save_model
 from tellerwatch.ml.spark_ml import from_spark_ml
 from tellerwatch.operators import kpi, wire
@@ -22,12 +22,14 @@ from tellerwatch.operators.metrics import Grain
 from tellerwatch.plans.catalog import named_queries
 from tellerwatch.schemas import ARCHIVED_TRANSACTION, WIRE_RECORD
 from tellerwatch.session import build_session
+from tellerwatch.sources.schema_files import KNOWN_VERSIONS, SchemaFileError, decode_topic
 from tellerwatch.sources.topic import stream_topic
 from tellerwatch.sources.training_csv import read_training_csv
 from tellerwatch.storage.layout import ServiceTables
-from tellerwatch.storage.outlets import Outlet
-from tellerwatch.streaming import archiver, deployment, scorer
-from tellerwatch.streaming.runner import supervise
+from tellerwatch.storage.outlets import Outlet, OutsideStore
+from tellerwatch.streaming import archiver, delivery, deployment, scorer
+from tellerwatch.streaming.dashboard import with_summary
+from tellerwatch.streaming.runner import Run, supervise
 
 _TABLE_NAMES = [field.name for field in fields(ServiceTables)]
 _SHOWN_ROWS = 50
@@ -49,6 +51,13 @@ def _show(rows: DataFrame) -> None:
     rows.show(_SHOWN_ROWS, truncate=80)
 
 
+def _write_or_show(rows: DataFrame, folder: str | None) -> None:
+    if folder:
+        rows.write.parquet(folder)
+    else:
+        _show(rows)
+
+
 def _messages(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.codec:
         spark.conf.set(wire.CODEC_SETTING, args.codec)
@@ -59,15 +68,13 @@ def _messages(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _consumer_tables(spark: SparkSession, args: argparse.Namespace) -> ServiceTables:
     """The tables, set up to pass each batch on as --send and --dashboard ask."""
-    stored = tables = ServiceTables.at(spark, args.tables)
+    tables = ServiceTables.at(spark, args.tables)
     for name, source_format in args.send:
         if name not in _TABLE_NAMES:
             raise SystemExit(f"tellerwatch: --send takes one of {', '.join(_TABLE_NAMES)}, got {name!r}")
         options = {key.removeprefix(f"{name}."): value for key, value in args.send_option if key.startswith(f"{name}.")}
         tables = tables.notifying(name, Outlet(source_format, options))
-    if args.dashboard:
-        tables = tables.notifying("metrics", lambda _: dashboard.export_summary(stored.metrics.read(), args.dashboard))
-    return tables
+    return with_summary(tables, args.dashboard) if vars(args).get("dashboard") else tables
 
 
 def publish(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -76,6 +83,11 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"{rejected.count()} records were rejected and are kept in {args.rejects}")
 
 
+def decode(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Decode each message by the schema file for its schema id; show the first rows, or with --out write all."""
+    _write_or_show(decode_topic(spark, args.topic, dict(args.schema) or KNOWN_VERSIONS), args.out)
+
+
 def train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fit a model to CSV files and save it as the newest version."""
     windows = SLIDING if args.sliding else TUMBLING
@@ -83,6 +95,11 @@ def train(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(training.require_model(report))
 
 
+def retrain(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fit a model to the archive, and save it only if it separates the latest day better than the newest does."""
+    _show(release.release(ServiceTables.at(spark, args.tables).archive.read(), args.models, args.decisions))
+
+
 def import_model(spark: SparkSession, args: argparse.Namespace) -> None:
     """Save a model that Spark ML fitted as the newest version."""
     save_model(spark, args.models, from_spark_ml(PipelineModel.load(args.spark_ml)))
@@ -114,6 +131,14 @@ def consume(spark: SparkSession, args: argparse.Namespace) -> None:
         deployment.run_consumers(messages, model, tables, args.checkpoints, args.every, args.count, stop_requested)
 
 
+def deliver(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Send each day's transactions, alerts and metrics straight to a keyed store, which any data source may be."""
+    model, store = load_model(spark, args.models), OutsideStore(args.format, dict(args.option), dict(args.table_name))
+    run = Run(f"{args.checkpoints}/delivery")
+    with _stop_requests() as stop_requested:
+        supervise(delivery.start_delivery(_messages(spark, args), model, store, run, args.count), until=stop_requested)
+
+
 def train_and_score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train and save a model, score the topic's backlog with it, and show the dashboard's figures."""
     records, tables = read_training_csv(spark, args.csv), _consumer_tables(spark, args)
@@ -145,11 +170,7 @@ def export(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query on a folder of tables, and show its first rows or with --out write them all."""
-    result = named_queries()[args.name](spark, args.data)
-    if args.out:
-        result.write.parquet(args.out)
-    else:
-        _show(result)
+    _write_or_show(named_queries()[args.name](spark, args.data), args.out)
 
 
 def _key_and_value(text: str) -> tuple[str, str]:
@@ -159,12 +180,18 @@ def _key_and_value(text: str) -> tuple[str, str]:
     return key, value
 
 
+def _id_and_file(text: str) -> tuple[int, str]:
+    schema_id, path = _key_and_value(text)
+    return int(schema_id), path
+
+
 _PAIRS = {"type": _key_and_value, "action": "append", "default": []}
 _ARGUMENTS = {
     "--topic": {"required": True, "help": "kafka://brokers/name, or a folder of Parquet messages"},
     "--tables": {"required": True, "help": "folder of the archive, alerts and metrics tables"},
     "--checkpoints": {"required": True, "help": "folder in which each consumer keeps its progress"},
     "--models": {"required": True, "help": "table of saved models"},
+    "--decisions": {"required": True, "help": "table for both models' figures and the decision between them"},
     "--csv": {"required": True, "help": "training CSV file, folder or pattern"},
     "--records": {"required": True, "help": "Parquet table of the seven fields, with the time as text"},
     "--rejects": {"required": True, "help": "table for the records that lack a field"},
@@ -178,7 +205,9 @@ _ARGUMENTS = {
     "--sliding": {"action": "store_true", "help": "train on the sliding windows that scoring uses"},
     "--plot-data": {"help": "table for every point's features and cluster"},
     "--columns": {"nargs": "+", "help": "write these columns only"},
-    "--option": {**_PAIRS, "help": "KEY=VALUE for the data source"},
+    "--option": {**_PAIRS, "help": "KEY=VALUE for the data source; deliver fills in {table} and {batch}"},
+    "--table-name": {**_PAIRS, "help": "TABLE=NAME: the store's name for transactions, fraud_alerts or metrics"},
+    "--schema": {**_PAIRS, "type": _id_and_file, "help": "ID=FILE: the .avsc file for a schema id"},
     "--send": {**_PAIRS, "help": "TABLE=FORMAT: also append each batch's rows of that table to a data source"},
     "--send-option": {**_PAIRS, "help": "TABLE.KEY=VALUE for that table's data source"},
     "--dashboard": {"help": "folder that gets the summary as JSON after each scored batch"},
@@ -189,16 +218,20 @@ _ARGUMENTS = {
     "name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "one of the queries below"},
 }
 
-_STREAM = ("--topic", "--tables", "--checkpoints", "--max-batch", "--codec", "--avro-schema")
-_STREAM += ("--send", "--send-option", "--dashboard")
+_READING = ("--topic", "--checkpoints", "--max-batch", "--codec", "--avro-schema")
+_STREAM = (*_READING, "--tables", "--send", "--send-option")
+_SCORING = (*_STREAM, "--models", "--dashboard")
 _COMMANDS = {
     publish: ("--records", "--topic", "--rejects"),
+    decode: ("--topic", "--schema", "--out"),
     train: ("--csv", "--models", "--sliding", "--plot-data"),
+    retrain: ("--tables", "--models", "--decisions"),
     import_model: ("--spark-ml", "--models"),
     archive: (*_STREAM, "--every", "--start-from"),
-    score: (*_STREAM, "--models", "--every", "--count"),
-    consume: (*_STREAM, "--models", "--every", "--count"),
-    train_and_score: (*_STREAM, "--csv", "--models"),
+    score: (*_SCORING, "--every", "--count"),
+    consume: (*_SCORING, "--every", "--count"),
+    deliver: (*_READING, "--models", "--count", "--format", "--option", "--table-name"),
+    train_and_score: (*_SCORING, "--csv"),
     summary: ("--tables", "--out"),
     compact: ("--tables",),
     export: ("table", "--tables", "--format", "--option", "--columns"),
@@ -234,5 +267,5 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         args.run(spark or build_session(), args)
-    except NoModelError as error:
+    except (NoModelError, SchemaFileError) as error:
         raise SystemExit(f"tellerwatch: {error}") from error
