@@ -12,6 +12,8 @@ import numpy as np
 
 from tellerwatch.llm.words import scramble
 
+SKETCH_BITS = 256
+
 _ROTATION_STEPS = 3
 _LEAST_WIDTH = 64
 _TRIAL_PAIRS = 2_000
@@ -34,6 +36,25 @@ def hadamard(columns: np.ndarray) -> np.ndarray:
     return result
 
 
+def _rotate(columns: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    for signs in random.choice(np.float32([-1, 1]), (_ROTATION_STEPS, len(columns), 1)):
+        columns = hadamard(columns * signs)
+    return columns
+
+
+def most_differing_bits(cosine: float, miss: float) -> int:
+    """The sketches of a pair at `cosine` differ in more bits than this with a probability of at most `miss`.
+
+    Each bit differs with a chance of the pair's angle over pi.
+    """
+    chance, tail = math.acos(cosine) / math.pi, 0.0
+    for bits in range(SKETCH_BITS, 1, -1):
+        tail += math.comb(SKETCH_BITS, bits) * chance**bits * (1 - chance) ** (SKETCH_BITS - bits)
+        if tail > miss:
+            return bits
+    return 1
+
+
 @dataclass(frozen=True)
 class CrossPolytopes:
     """`tables` hash tables of 2^`bits` buckets each, in which a vector visits its `probes` likeliest buckets."""
@@ -61,21 +82,28 @@ class CrossPolytopes:
 
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
         """For vectors of one dimension, the keys of their buckets by vector, table and probe."""
-        padded = np.zeros((self.width, len(vectors)), np.float32)
-        padded[: vectors.shape[1]] = vectors.T
+        padded = self._padded(vectors)
         tables = [self._probe(padded, table, vectors.shape[1]) for table in range(self.tables)]
         return np.stack(tables, axis=1).view(np.int64)
 
+    def sketches(self, vectors: np.ndarray) -> np.ndarray:
+        """For each vector, the signs of `SKETCH_BITS` coordinates as bytes, under rotations that no table uses."""
+        padded, random = self._padded(vectors), np.random.default_rng([self.seed, self.tables])
+        rotated = np.vstack([_rotate(padded, random) for _ in range(0, SKETCH_BITS, self.width)])
+        return np.packbits(rotated[:SKETCH_BITS].T < 0, axis=1)
+
+    def _padded(self, vectors: np.ndarray) -> np.ndarray:
+        padded = np.zeros((self.width, len(vectors)), np.float32)
+        padded[: vectors.shape[1]] = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).T
+        return padded
+
     def _probe(self, padded: np.ndarray, table: int, dimension: int) -> np.ndarray:
         """Concatenate polytopes until they give `bits`, keeping the cheapest combinations of their vertices."""
         count, random = padded.shape[1], np.random.default_rng([self.seed, table])
         keys = scramble(np.full((count, 1), table << 32 | dimension, np.uint64))
         costs = np.zeros((count, 1), np.float32)
         for bits_left in range(self.bits, 0, -self.width.bit_length()):
-            rotated = padded
-            for signs in random.choice(np.float32([-1, 1]), (_ROTATION_STEPS, self.width, 1)):
-                rotated = hadamard(rotated * signs)
-            rotated = rotated[: 2 ** (bits_left - 1)].T
+            rotated = _rotate(padded, random)[: 2 ** (bits_left - 1)].T
             axes = np.argsort(-np.abs(rotated), axis=1, kind="stable")[:, : self.probes]
             values = np.take_along_axis(rotated, axes, axis=1)
             vertices, gaps = (2 * axes + (values < 0)).astype(np.uint64), np.abs(values[:, :1]) - np.abs(values)

@@ -4,6 +4,9 @@ Equal vectors are searched once. In a crowded bucket, those within half the thre
 a clique: the triangle inequality links them all, so their pairs are counted without being formed. The remaining
 pairs are compared in tiles of bounded size, which return a count and one link for each vector rather than pairs.
 Work and rows thus stay linear even where a third of all vectors are near copies of one.
+
+An ordinary bucket gets only a 32-byte sketch of each vector. The vector itself follows only where a sketch shows
+a likely partner, and once for all buckets in which it has the same ones.
 """
 
 import math
@@ -21,14 +24,17 @@ from pyspark.sql import functions as F
 from tellerwatch.functions import named
 from tellerwatch.llm import groups
 from tellerwatch.llm.batches import append_columns, map_tiles
-from tellerwatch.llm.cross_polytope import CrossPolytopes, padded_width
+from tellerwatch.llm.cross_polytope import CrossPolytopes, most_differing_bits, padded_width
 from tellerwatch.llm.groups import lowest_reachable
 from tellerwatch.llm.staging import staging_folder
+from tellerwatch.llm.words import scramble
 from tellerwatch.operators.skew import broadcast_if_small, totals_to_join
 from tellerwatch.storage.workspace import materialize
 
 _COMPONENTS_PER_PIECE = 2**17
 _ROUNDING_MARGIN = 1e-9
+# Of the misses that the recall allows, the sketches may cause this share, and the hash tables the rest.
+_SKETCH_SHARE = 0.01
 
 
 @dataclass(frozen=True)
@@ -50,6 +56,11 @@ class CosineSearch:
         if not (0 < self.threshold <= 1 and 0 < self.recall < 1):
             raise ValueError("threshold must lie in (0, 1] and recall in (0, 1)")
 
+    @property
+    def sketch_miss(self) -> float:
+        """The probability that their sketches part two vectors exactly at the threshold."""
+        return _SKETCH_SHARE * (1 - self.recall)
+
     def hashers(self, counts: Mapping[int, int]) -> dict[int, CrossPolytopes]:
         """The hash tables for each padded width, given the number of vectors of each dimension."""
         by_width = Counter()
@@ -59,7 +70,8 @@ class CosineSearch:
 
     def _hasher(self, width: int, count: int) -> CrossPolytopes:
         bits = math.ceil(math.log2(self.probes * max(count / self.bucket_rows, 2)))
-        return CrossPolytopes.reaching(self.recall, self.threshold, width, bits, self.probes, self.seed)
+        recall = self.recall + self.sketch_miss
+        return CrossPolytopes.reaching(recall, self.threshold, width, bits, self.probes, self.seed)
 
 
 def _has_direction(vector: str) -> Column:
@@ -87,14 +99,15 @@ def _matrix(vectors: pa.ListArray) -> np.ndarray:
 def _with_buckets(nodes: DataFrame, hashers: Mapping[int, CrossPolytopes]) -> DataFrame:
     def hash_all(pieces: Iterator[pa.ListArray]) -> Iterator[list[pa.Array]]:
         for vectors in pieces:
-            buckets = [None] * len(vectors)
+            buckets, sketches = [None] * len(vectors), [None] * len(vectors)
             for rows in _by_dimension(vectors):
                 matrix = _matrix(vectors.take(rows))
-                for row, keys in zip(rows, hashers[padded_width(matrix.shape[1])].buckets(matrix)):
-                    buckets[row] = keys.ravel()
-            yield [pa.array(buckets, pa.list_(pa.int64()))]
+                hasher = hashers[padded_width(matrix.shape[1])]
+                for row, keys, sketch in zip(rows, hasher.buckets(matrix), hasher.sketches(matrix)):
+                    buckets[row], sketches[row] = keys.ravel(), sketch.tobytes()
+            yield [pa.array(buckets, pa.list_(pa.int64())), pa.array(sketches, pa.binary())]
 
-    return append_columns(nodes, F.col("vector"), "buckets array<long>", hash_all, _COMPONENTS_PER_PIECE)
+    return append_columns(nodes, F.col("vector"), "buckets array<long>, sketch binary", hash_all, _COMPONENTS_PER_PIECE)
 
 
 def _cliques(hashed: DataFrame, crowds: DataFrame, threshold: float) -> DataFrame:
@@ -114,22 +127,37 @@ def _cliques(hashed: DataFrame, crowds: DataFrame, threshold: float) -> DataFram
     return pairs.where(cosine("vector", "other") >= half_angle).select("node", "leader", "copies")
 
 
-def _seats(hashed: DataFrame, crowded: DataFrame, crowds: DataFrame, cliques: DataFrame, tile_rows: int) -> DataFrame:
-    """An ordinary bucket is one tile with everyone on both sides. A vector's `root` names its clique, or itself."""
-    roots = broadcast_if_small(cliques.selectExpr("node", "-1 - leader AS root"))
-    visits = groups.with_roots(hashed, roots).withColumn("bucket", F.explode("buckets"))
+def _screen(most_bits: int, tile: pa.RecordBatch) -> Iterator[tuple]:
+    """For each vector with likely partners in a bucket: its node, its root, a hash of those partners, the bucket."""
+    sketches = np.frombuffer(b"".join(tile["sketch"].to_pylist()), np.uint64).reshape(len(tile), -1)
+    differing = sum(np.bitwise_count(part[:, None] ^ part).astype(np.int16) for part in sketches.T)
+    nodes, roots = tile["node"].to_numpy(), tile["root"].to_numpy()
+    is_likely = (differing <= most_bits) & (roots[:, None] != roots)
+    if len(seats := np.flatnonzero(is_likely.any(axis=1))):
+        partners = (is_likely[seats] @ scramble(~nodes.view(np.uint64))).view(np.int64)
+        yield from np.column_stack([nodes[seats], roots[seats], partners, tile["tile"].to_numpy()[seats]]).tolist()
+
+
+def _seats(
+    hashed: DataFrame, crowded: DataFrame, crowds: DataFrame, roots: DataFrame, search: CosineSearch
+) -> DataFrame:
+    """An ordinary bucket is one tile, with everyone on both sides who may meet a partner there first."""
+    sketched = groups.with_roots(hashed.select("node", "sketch", "buckets"), roots)
+    visits = sketched.select("node", "root", "sketch", F.explode("buckets").alias("bucket"))
+    tiles = visits.join(crowded, "bucket", "anti").withColumnRenamed("bucket", "tile")
+    screen = partial(_screen, most_differing_bits(search.threshold, search.sketch_miss))
+    likely = map_tiles(tiles, screen, "node long, root long, partners long, bucket long")
+    firsts = likely.groupBy("node", "root", "partners").agg(F.min("bucket").alias("bucket")).drop("partners")
     everyone = {"tile": F.col("bucket"), "rank": F.col("root"), "is_left": F.lit(True), "is_right": F.lit(True)}
-    ordinary = visits.join(crowded, "bucket", "anti").withColumns(everyone)
-    split = groups.seats_across_groups(groups.with_roots(crowds.select("node", "bucket"), roots), tile_rows)
-    return ordinary.unionByName(split.join(hashed, "node")).drop("root")
+    split = groups.seats_across_groups(groups.with_roots(crowds.select("node", "bucket"), roots), search.tile_rows)
+    return firsts.withColumns(everyone).unionByName(split).drop("root")
 
 
 def _meet_first_in(bucket: int, keys: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs that share no bucket of an earlier table, and no lower one of this bucket's table."""
-    own_table = np.flatnonzero((keys[0] == bucket).any(axis=1))[0]
-    for table in range(own_table + 1):
+    """The pairs that share no bucket with a lower key."""
+    for table in range(keys.shape[1]):
         mine, theirs = keys[left, table, :, None], keys[right, table, None, :]
-        met_before = ((mine == theirs) & ((mine < bucket) | (table < own_table))).any(axis=(1, 2))
+        met_before = ((mine == theirs) & (mine < bucket)).any(axis=(1, 2))
         left, right = left[~met_before], right[~met_before]
     return left, right
 
@@ -161,7 +189,9 @@ def _links(hashed: DataFrame, search: CosineSearch, folder: str) -> DataFrame:
     crowds = materialize(visits.join(crowded, "bucket"), f"{folder}/crowds")
     cliques = materialize(_cliques(hashed, crowds, search.threshold), f"{folder}/cliques")
 
-    seats = _seats(hashed, crowded, crowds, cliques, search.tile_rows)
+    # A vector's root names its clique, or itself.
+    roots = broadcast_if_small(cliques.selectExpr("node", "-1 - leader AS root"))
+    seats = _seats(hashed, crowded, crowds, roots, search).join(hashed.drop("sketch"), "node")
     across = map_tiles(seats, partial(_verify, search), "node long, other long, links long")
     sized = cliques.join(totals_to_join(cliques, ["leader"], {"everyone": F.sum("copies")}), "leader")
     within = sized.selectExpr("node", "leader AS other", "everyone - copies AS links")

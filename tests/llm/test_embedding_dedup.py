@@ -6,14 +6,14 @@ import numpy as np
 import pytest
 
 from tellerwatch.llm import queries
-from tellerwatch.llm.cross_polytope import hadamard
+from tellerwatch.llm.cross_polytope import hadamard, most_differing_bits
 from tellerwatch.llm.embedding_dedup import CosineSearch, near_duplicate_groups
 from tests.llm.corpus import frame, run_statement, with_clashes, write_corpus
 from tests.support import assert_same_rows, rows_of
 
 
-def pairs_at(cosine, count, seed):
-    frames = np.linalg.qr(np.random.default_rng(seed).standard_normal((count, 64, 2))).Q
+def pairs_at(cosine, count, seed, dimension=64):
+    frames = np.linalg.qr(np.random.default_rng(seed).standard_normal((count, dimension, 2))).Q
     return frames[:, :, 0], frames @ [cosine, math.sqrt(1 - cosine**2)]
 
 
@@ -30,6 +30,18 @@ def test_tables_are_sized_for_the_same_recall_at_any_scale(n_vectors):
     assert (one[1:, :, :, None] == other[:-1, :, None, :]).any(axis=(2, 3)).mean() < 1_000 / n_vectors + 1e-4
 
 
+@pytest.mark.parametrize("dimension", [2, 64, 300])
+def test_sketches_keep_pairs_at_the_threshold_and_part_unrelated_ones(dimension):
+    def passing(cosine, miss):
+        one, other = map(hasher.sketches, pairs_at(cosine, 5_000, seed=6, dimension=dimension))
+        return (np.bitwise_count(one ^ other).sum(axis=1) <= most_differing_bits(0.9, miss)).mean()
+
+    (hasher,) = CosineSearch().hashers({dimension: 1_000}).values()
+    assert passing(0.9, miss=0.01) >= 0.98
+    assert passing(0.9, CosineSearch().sketch_miss) == 1
+    assert passing(0.3, CosineSearch().sketch_miss) < 0.001
+
+
 def test_pairs_just_above_the_threshold_are_found_and_none_below(spark):
     vectors = np.vstack([*pairs_at(0.900001, 1_000, seed=1), *pairs_at(0.899999, 1_000, seed=2)])
     found = sorted(rows_of(near_duplicate_groups(frame(spark, "embeddings", enumerate(vectors.tolist())))))
