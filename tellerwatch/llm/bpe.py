@@ -5,9 +5,6 @@ A task splits its texts into words and encodes each distinct word once. Nothing
 
 import base64
 import heapq
-import itertools
-from array import array
-from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass
@@ -18,17 +15,14 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tellerwatch.llm.batches import append_columns, piece_ranges
 from tellerwatch.llm.columns import utf8
+from tellerwatch.llm.splitting import SPLIT_PATTERN, Splitter
 from tellerwatch.llm.words import bounds_of
 
-# How the public 50k byte-level vocabularies split a text into words.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 # One contraction per step costs the square of a word's length, so longer words follow the same rule on a heap.
 LONGEST_WORD_IN_SQL = 512
 
@@ -105,7 +99,7 @@ class _Codec:
     """One task's database, and the ids of the words it has met."""
 
     def __init__(self, vocabulary: Vocabulary, merges: pa.Table):
-        self._ranks, self._pattern = vocabulary.ranks, regex.compile(vocabulary.pattern)
+        self._ranks, self._split = vocabulary.ranks, Splitter(vocabulary.pattern)
         self._byte_tokens = np.array([self._ranks[bytes([byte])] for byte in range(256)], _ID)
         self._forget()
         self._database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
@@ -120,20 +114,18 @@ class _Codec:
         self._known_words, self._known_ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        number_of, numbers, bounds = defaultdict(itertools.count().__next__), array("i"), [0]
-        for text in texts.to_pylist():
-            words = self._pattern.findall(text.decode("utf-8", "surrogateescape"), concurrent=False)
-            numbers.fromlist(list(map(number_of.__getitem__, words)))
-            bounds.append(len(numbers))
-        distinct = pa.array([word.encode("utf-8", "surrogateescape") for word in number_of], pa.binary())
-        by_word = self._ids_of(distinct).take(np.asarray(numbers))
-        return pa.ListArray.from_arrays(by_word.offsets.take(bounds), by_word.values)
+        split = self._split(texts.to_pylist())
+        words = split.values.dictionary_encode()
+        by_word = self._ids_of(words.dictionary).take(words.indices)
+        return pa.ListArray.from_arrays(by_word.offsets.take(split.offsets), by_word.values)
 
     def _ids_of(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words, of which only the unknown ones are encoded."""
         if self._known_words.nbytes > _REMEMBERED_BYTES:
             self._forget()
-        places = np.array(pc.index_in(words, self._known_words).fill_null(-1))
+        # The hash table is built of the smaller side.
+        places, met = np.full(len(words), -1), pc.index_in(self._known_words, words)
+        places[met.drop_null().to_numpy()] = np.flatnonzero(met.is_valid())
         new = np.flatnonzero(places < 0)
         places[new] = len(self._known_words) + np.arange(len(new))
         self._known_words = pa.concat_arrays([self._known_words, words.take(new)])

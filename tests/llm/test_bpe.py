@@ -4,9 +4,13 @@ import hashlib
 import random
 
 import pytest
+import regex
 import tiktoken
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tellerwatch.llm import bpe, queries
+from tellerwatch.llm.splitting import SPLIT_PATTERN, Splitter
 from tests.llm.corpus import documents, frame, prose, with_clashes
 from tests.support import assert_same_rows, rows_of
 
@@ -16,9 +20,14 @@ def vocabulary():
     return queries.load_vocabulary()
 
 
+@pytest.fixture(scope="module")
+def split():
+    return Splitter(SPLIT_PATTERN)
+
+
 def library_encoder(vocabulary):
-    settings = {"pat_str": vocabulary.pattern, "mergeable_ranks": vocabulary.ranks, "special_tokens": {}}
-    return tiktoken.Encoding("test", **settings).encode_ordinary
+    options = {"pat_str": vocabulary.pattern, "mergeable_ranks": vocabulary.ranks, "special_tokens": {}}
+    return tiktoken.Encoding("test", **options).encode_ordinary
 
 
 def assert_round_trip(spark, texts, vocabulary):
@@ -51,6 +60,22 @@ def test_the_leftmost_lowest_pair_is_contracted_under_any_ranks(spark):
     assert_round_trip(spark, texts, bpe.Vocabulary({token: rank for rank, token in enumerate(ranked)}))
 
 
+# Made up for the test: all classes of characters, the endings and their halves, and broken UTF-8.
+FRAGMENTS = [*map(str.encode, "'''  \n\t\x1c\x85\xa0　stmdrevlS7²٣.é漢😀́"), b"'re", b"'ll", b"\xc3", b"\xa9"]
+
+
+@settings(max_examples=1_000)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map(b"".join), max_size=4))
+def test_splitting_gives_the_matches_of_the_pattern(split, texts):
+    matches = (regex.findall(SPLIT_PATTERN, text.decode("utf-8", "surrogateescape")) for text in texts)
+    assert split(texts).to_pylist() == [[word.encode("utf-8", "surrogateescape") for word in own] for own in matches]
+
+
+def test_a_vocabulary_may_bring_its_own_pattern(spark, vocabulary):
+    by_digit = bpe.Vocabulary(vocabulary.ranks, r"\p{N}|( ?)\p{L}+|[^\p{L}\p{N}]")
+    assert_round_trip(spark, ["It's 2025,  café\n", "", None], by_digit)
+
+
 def test_decoding_alone(spark, vocabulary):
     half_a_letter = vocabulary.ranks[b"\xc3"]
     cases = [(None, b""), ([], b""), ([31373, 995], b"hello world"), ([half_a_letter], b"\xc3")]
