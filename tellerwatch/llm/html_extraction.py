@@ -42,7 +42,7 @@ def _prune(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
                 if profile not in trees:
                     site = json.loads(profile)
                     nodes = {node.pop("node"): style_tree.Node(**node) for node in site["nodes"]}
-                    trees[profile] = nodes, site["bar"]
+                    trees[profile] = nodes, site["threshold"]
                 page, keys, furniture = json.loads(parsed)
                 texts.append("\n\n".join(style_tree.main_blocks(dom.Page(*page), keys, furniture, *trees[profile])))
             yield pa.array(texts, pa.string())
@@ -63,8 +63,9 @@ def parse_pages(pages: DataFrame, id_column: str, url_column: str, html_column:
 
 
 def site_style_trees(parsed: DataFrame) -> DataFrame:
-    """One row for each `site` and `node`, with the fields of `style_tree.Node`, from all pages."""
-    features = parsed.select("site", F.inline("features")).groupBy("site", "node", "is_style", "feature")
+    """One row for each `site` and `node`, with its importances and sizes. Identical pages count once."""
+    distinct = parsed.select("site", "features").distinct()
+    features = distinct.select("site", F.inline("features")).groupBy("site", "node", "is_style", "feature")
     spread = features.agg(*named(pages=F.count("*"), chars=F.sum("chars")))
     pages_in_style = F.when(F.col("is_style"), F.col("pages"))
     n_pages = F.sum(pages_in_style)
@@ -82,15 +83,26 @@ def _layout() -> Column:
     return F.filter("features", lambda feature: feature["is_style"])["node"]
 
 
-def _layout_profiles(parsed: DataFrame, trees: DataFrame, threshold: float) -> DataFrame:
-    """For each distinct list of nodes, those nodes and the `bar`: a share of the importance of the site's main text."""
-    mass = F.col("chars") * F.greatest("content", F.lit(style_tree.LEAST_IMPORTANCE))
-    main_texts = totals_to_join(trees, ["site"], {"main_importance": F.max(F.struct(mass, "content"))["content"]})
+def _layout_nodes(parsed: DataFrame, trees: DataFrame) -> DataFrame:
+    """For each `layout`, a distinct list of nodes, the rows of those nodes in `trees`."""
     layouts = parsed.select("layout", _layout().alias("nodes")).distinct()
-    nodes = layouts.select("layout", F.explode("nodes").alias("node")).join(trees.join(main_texts, "site"), "node")
+    return layouts.select("layout", F.explode("nodes").alias("node")).join(trees.drop("site"), "node")
+
+
+def _layout_profiles(nodes: DataFrame, threshold: float) -> DataFrame:
+    """For each layout its nodes, each with the importance of the main text that it is measured against.
+
+    A layout's main text is its weightiest node. A node that several layouts share is measured against the one of
+    their main texts with the most mass across the site, so a template stays noise on a page that has nothing else.
+    """
+    worth = F.greatest("content", F.lit(style_tree.LEAST_IMPORTANCE))
+    text = F.struct(*named(mass=F.col("chars") * worth, content=F.col("content")))
+    weightiest = F.max(F.struct(*named(weight=F.col("chars_per_page") * worth, text=text)))["text"]
+    beside = nodes.join(totals_to_join(nodes, ["layout"], {"main_text": weightiest}), "layout")
+    measured = nodes.join(totals_to_join(beside, ["node"], {"main_importance": F.max("main_text")["content"]}), "node")
     listed = F.collect_list(F.struct("node", *style_tree.Node._fields))
-    profile = F.to_json(F.struct(*named(bar=threshold * F.max("main_importance"), nodes=listed)))
-    return nodes.groupBy("layout").agg(*named(profile=profile, n_nodes=F.count("*")))
+    profile = F.to_json(F.struct(*named(threshold=F.lit(threshold), nodes=listed)))
+    return measured.groupBy("layout").agg(*named(profile=profile, n_nodes=F.count("*")))
 
 
 def extract_main_text(
@@ -102,8 +114,9 @@ def extract_main_text(
 ) -> DataFrame:
     """For each row its id, url and `text`: the blocks of its article, in page order, joined by blank lines.
 
-    A branch is removed if its importance is below `threshold` times that of the site's main text; a tie stays.
-    Of equally weighty containers the first is the article.
+    A branch is removed if its importance is below `threshold` times that of the main text of the layouts that have
+    it; a tie stays. If that leaves nothing, a declared article or main element is measured against itself. Identical
+    pages count once in the importances. Of equally weighty containers the first is the article.
 
     Null or empty HTML, and a page with nothing but its site's template, give an empty text. Pages of any length
     and depth are read whole. A page without a host is a site by itself, where only its markup can tell what is
@@ -112,7 +125,8 @@ def extract_main_text(
     with staging_folder(pages.sparkSession, "style-trees") as folder:
         parsed = parse_pages(pages, id_column, url_column, html_column)
         parsed = materialize(parsed.withColumn("layout", F.xxhash64(_layout())))
-        profiles = materialize(_layout_profiles(parsed, materialize(site_style_trees(parsed), folder), threshold))
+        nodes = materialize(_layout_nodes(parsed, site_style_trees(parsed)), folder)
+        profiles = materialize(_layout_profiles(nodes, threshold))
     n_nodes = profiles.agg(F.sum("n_nodes")).first()[0] or 0
     prune = F.arrow_udf(_prune, "string")
     return parsed.join(broadcast_if_small(profiles.drop("n_nodes"), n_nodes), "layout").select(

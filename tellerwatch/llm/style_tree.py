@@ -35,12 +35,20 @@ _SEQUEL_SHARE = 0.5
 
 
 class Node(NamedTuple):
-    """What the site's pages together say of a node. Importances run from 0 (all alike) to 1 (all different)."""
+    """What the site's pages together say of a node. Importances run from 0 (all alike) to 1 (all different).
+
+    `main_importance` is that of the main text of the layouts in which the node occurs.
+    """
 
     styles: int
     presentation: float
     content: float
     chars_per_page: float
+    main_importance: float = 1.0
+
+    @property
+    def weight(self) -> float:
+        return self.chars_per_page * max(self.content, LEAST_IMPORTANCE)
 
 
 def _hash(data: bytes, seed: int = 0) -> int:
@@ -100,20 +108,20 @@ def features(page: Page, keys: list[int], is_furniture: list[bool]) -> list[tupl
     return styles + [(key, False, feature, chars) for (key, feature), chars in blocks.items() if chars]
 
 
-def _peak_importance(page: Page, nodes: list[Node]) -> list[float]:
-    """The highest composite importance in each element's branch; the branch is noise if even that is low."""
-    parts, peak = defaultdict(list), [0.0] * len(nodes)
+def _important_branches(page: Page, nodes: list[Node], bars: list[float]) -> list[bool]:
+    """Whether a content or composite importance in each element's branch reaches its bar; if none does, it is noise."""
+    parts, important = defaultdict(list), [False] * len(nodes)
     for holder in set(page.holders):
         parts[holder].append(nodes[holder].content)
-        peak[holder] = nodes[holder].content
+        important[holder] = nodes[holder].content >= bars[holder]
     for element in range(len(nodes) - 1, 0, -1):
         if below := parts.get(element):
             parent, inherited = page.parents[element], _ATTENUATION ** nodes[element].styles
             composite = (1 - inherited) * nodes[element].presentation + inherited * sum(below) / len(below)
-            peak[element] = max(peak[element], composite)
-            peak[parent] = max(peak[parent], peak[element])
+            important[element] |= composite >= bars[element]
+            important[parent] |= important[element]
             parts[parent].append(composite)
-    return peak
+    return important
 
 
 def _containers(page: Page) -> list[int]:
@@ -150,6 +158,21 @@ def _articles_around(page: Page, elements: set[int]) -> set[int]:
     return {around[element] for element in elements} - {None}
 
 
+def _bars(page: Page, nodes: list[Node], holders: list[int], threshold: float) -> list[float]:
+    """The importance that each element must reach. If none of the `holders` does, a declared article sets its own."""
+    bars = [threshold * node.main_importance for node in nodes]
+    if any(nodes[holder].content >= bars[holder] for holder in holders):
+        return bars
+    for declaring in ("article", "main"):
+        declared = _below(page, {element for element, tag in enumerate(page.tags) if tag == declaring})
+        # A main element may wrap the site's template too, so text that all pages repeat does not count there.
+        texts = [nodes[one] for one in holders if declared[one] and (declaring == "article" or nodes[one].content)]
+        if texts:
+            own_bar = threshold * max(texts, key=lambda node: node.weight).content
+            return [min(bar, own_bar) if is_declared else bar for bar, is_declared in zip(bars, declared)]
+    return bars
+
+
 def _with_headline(page: Page, left: list[int], chosen: list[int]) -> list[int]:
     """Unless the `chosen` blocks have a headline, add the blocks that are `left` from the last one before them."""
     headlines = {block for block in left if page.tags[page.holders[block]] == "h1"}
@@ -160,30 +183,33 @@ def _with_headline(page: Page, left: list[int], chosen: list[int]) -> list[int]:
 
 
 def main_blocks(
-    page: Page, keys: list[int], is_furniture: list[bool], tree: Mapping[int, Node], bar: float
+    page: Page, keys: list[int], is_furniture: list[bool], tree: Mapping[int, Node], threshold: float
 ) -> list[str]:
-    """The blocks that are left when furniture and the branches whose importance stays below `bar` are gone.
+    """The blocks that are left when furniture and the branches whose importance stays below their bar are gone.
+
+    A node's bar is `threshold` times its `main_importance`.
 
     Of the rest, the article is the container with the most important text across the site, from its headline
     to its last paragraph, or the whole article element around it. Its own plain paragraphs always stay, even if
     other pages repeat them.
     """
     nodes, containers = [tree[key] for key in keys], _containers(page)
-    holders = {keys[holder]: holder for holder in page.holders if not is_furniture[holder]}
-    weights = Counter()
-    for holder in holders.values():
-        if (node := nodes[holder]).content >= bar:
-            weights[keys[containers[holder]]] += node.chars_per_page * max(node.content, LEAST_IMPORTANCE)
+    holders = list({keys[holder]: holder for holder in page.holders if not is_furniture[holder]}.values())
+    bars, weights = _bars(page, nodes, holders, threshold), Counter()
+    for holder in holders:
+        if nodes[holder].content >= bars[holder]:
+            weights[keys[containers[holder]]] += nodes[holder].weight
     if not weights:
         return []
 
     hearts = _hearts(page, keys, weights)
     articles = _articles_around(page, hearts)
-    inside, declared, peak = _below(page, hearts | articles), _below(page, articles), _peak_importance(page, nodes)
+    inside, declared = _below(page, hearts | articles), _below(page, articles)
+    important = _important_branches(page, nodes, bars)
 
     def is_noise(element: int) -> bool:
         is_running_text = inside[element] and not page.names[element] and page.tags[element] not in ("div", "section")
-        return is_furniture[element] or (peak[element] < bar and not is_running_text)
+        return is_furniture[element] or not (important[element] or is_running_text)
 
     removed = _below(page, set(filter(is_noise, range(1, len(keys)))))
     left = [block for block, holder in enumerate(page.holders) if not removed[holder]]

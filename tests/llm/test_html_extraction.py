@@ -59,6 +59,44 @@ def test_markup_removes_furniture_that_changes_or_is_seen_once(spark):
     assert_extracted(spark, [*site("one", MARKED, 1), *site("many", MARKED, 5)])
 
 
+def story(host, name, seed, mark=""):
+    """A page in the layout `name`, within a wrapper and beside small print that its whole host shares."""
+    title, first, second = prose(4, f"title{seed}"), prose(40, f"first{seed}"), f"{prose(3, seed)} {mark}".strip()
+    page = f"""<div class=all><div class={name}><h1>{title}</h1><div class=x><p>{first}<div class=y>Buy our paper</div>
+        <p>{second}</div></div><div class=z>{prose(200, host)}</div></div>"""
+    return (0, f"https://{host}.test/{seed}", page), f"{title}\n\n{first}\n\n{second}"
+
+
+def test_a_group_of_copies_does_not_empty_its_layout(spark):
+    cases = []
+    for host, marks in (("exact", [""] * 40), ("near", [prose(3, f"mark{n}") for n in range(40)])):
+        cases += [story(host, "a", f"a{n}") for n in range(50)] + [story(host, "b", f"b{n}") for n in range(10)]
+        cases += [story(host, "b", "hot", mark) for mark in marks]
+        cases.append(((1, f"https://{host}.test/", f"<div class=all><div class=z>{prose(200, host)}</div></div>"), ""))
+    assert_extracted(spark, cases)
+
+
+def test_repeating_a_row_does_not_change_its_text(spark):
+    cases, text = [], prose(30, "own")
+    for host, times in (("once", 1), ("twice", 2)):
+        pages = [(1, f"https://{host}.test/", f"<{tag} class=own><p>{text}</{tag}>") for tag in ("div", "article")]
+        cases += [(page, text) for page in pages] * times + [story(host, "a", n) for n in range(5)]
+    assert_extracted(spark, cases)
+
+
+def test_identical_pages_count_once_in_the_entropy(spark):
+    pages = [(n, "http://a.test", f"<p>{text}") for n, text in enumerate(["one", "one", "one", "two"])]
+    tree = site_style_trees(parse_pages(frame(spark, "pages", pages), "page_id", "url", "html"))
+    assert_same_rows(tree.select("chars_per_page", "content"), [(0.0, 0.0), (3.0, 1.0)])
+
+
+@pytest.mark.parametrize("tag", ["article", "main"])
+def test_a_declared_article_stays_where_other_pages_hold_a_teaser(spark, tag):
+    teaser, text = f"<{tag}><p>Read our best stories</{tag}>", prose(30, "own")
+    cases = [((n, "http://a.test/", f"<div class=a><p>{prose(90, n)}</div>{teaser}"), prose(90, n)) for n in range(40)]
+    assert_extracted(spark, [*cases, ((40, "http://a.test/", f"<nav>Menu</nav><{tag}><p>{text}</{tag}>"), text)])
+
+
 def test_importance_is_one_less_the_entropy_over_pages(spark):
     pages = [(n, "http://a.test", f"<h1>same</h1><h2>{'xy'[n % 2]}</h2><h3>{'abcd'[n] * 2}</h3>") for n in range(4)]
     tree = site_style_trees(parse_pages(frame(spark, "pages", pages), "page_id", "url", "html"))
