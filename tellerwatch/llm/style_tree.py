@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
 
-from tellerwatch.llm.dom import CONTAINERS, Page
+from tellerwatch.llm.dom import CONTAINERS, HEADINGS, Page
 
 # Tags, and words in a class, id or role, by which a page declares a branch to be no part of its article.
 _FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
@@ -22,6 +22,7 @@ _FURNITURE_WORDS = frozenset(
 )
 # The words of a name, but not what a name like `has-sidebar` says about the element's surroundings.
 _NAMING_WORDS = re.compile(r"\b(?:has|no|with)[-_]\S+|([a-z]+)")
+_HEADING_WORDS = re.compile(r"[^\W\d]+")
 _DIGITS = b"0123456789"
 # What an article may end with in a wrapper of its own.
 _EXHIBITS = frozenset("blockquote caption figcaption pre td th".split())
@@ -182,6 +183,42 @@ def _with_headline(page: Page, left: list[int], chosen: list[int]) -> list[int]:
     return [block for block in left if start <= block < chosen[0]] + chosen
 
 
+def _headed_sections(
+    page: Page, containers: list[int], frames: set[int], blocks: list[int], is_telling: list[bool]
+) -> list[int]:
+    """Those of the `blocks` in `frames` that form sections which start with a heading and have important text.
+
+    A section is a wrapper directly in a frame, or a frame's running text up to its next heading. A heading stays
+    with what follows it. One that announces furniture, such as "3 comments", starts no part of the article.
+    """
+    parts = [0 if 0 in frames else None]
+    for element in range(1, len(page.tags)):
+        above = parts[page.parents[element]]
+        parts.append(element if element in frames or (above in frames and containers[element] == element) else above)
+
+    def is_heading(block: int) -> bool:
+        return page.tags[page.holders[block]] in HEADINGS
+
+    def continues(last: int, block: int) -> bool:
+        part = parts[page.holders[block]]
+        if part != parts[page.holders[last]]:
+            return is_heading(last) and (is_telling[last] or block == last + 1)
+        return is_heading(last) or not (part in frames and is_heading(block))
+
+    def announces_furniture(block: int) -> bool:
+        hits = [word in _FURNITURE_WORDS for word in _HEADING_WORDS.findall(page.texts[block].lower())]
+        return any(hits) and (all(hits) or not is_telling[block])
+
+    sections = []
+    for block in blocks:
+        if parts[page.holders[block]] is not None:
+            if not (sections and continues(sections[-1][-1], block)):
+                sections.append([])
+            sections[-1].append(block)
+    headed = (section for section in sections if is_heading(section[0]) and not announces_furniture(section[0]))
+    return [block for section in headed if any(is_telling[one] for one in section) for block in section]
+
+
 def main_blocks(
     page: Page, keys: list[int], is_furniture: list[bool], tree: Mapping[int, Node], threshold: float
 ) -> list[str]:
@@ -191,7 +228,8 @@ def main_blocks(
 
     Of the rest, the article is the container with the most important text across the site, from its headline
     to its last paragraph, or the whole article element around it. Its own plain paragraphs always stay, even if
-    other pages repeat them.
+    other pages repeat them. Without an article element, the important sections in and beside the container that
+    start with a heading are part of it too, however short, unless they precede the headline.
     """
     nodes, containers = [tree[key] for key in keys], _containers(page)
     holders = list({keys[holder]: holder for holder in page.holders if not is_furniture[holder]}.values())
@@ -207,16 +245,30 @@ def main_blocks(
     inside, declared = _below(page, hearts | articles), _below(page, articles)
     important = _important_branches(page, nodes, bars)
 
-    def is_noise(element: int) -> bool:
-        is_running_text = inside[element] and not page.names[element] and page.tags[element] not in ("div", "section")
-        return is_furniture[element] or not (important[element] or is_running_text)
+    def blocks_left(in_text: list[bool], spared: frozenset[str] = frozenset()) -> list[int]:
+        def is_noise(element: int) -> bool:
+            tag = page.tags[element]
+            is_running_text = tag in spared or (not page.names[element] and tag not in ("div", "section"))
+            return is_furniture[element] or not (important[element] or (in_text[element] and is_running_text))
+
+        removed = _below(page, set(filter(is_noise, range(1, len(keys)))))
+        return [block for block, holder in enumerate(page.holders) if not removed[holder]]
 
-    removed = _below(page, set(filter(is_noise, range(1, len(keys)))))
-    left = [block for block, holder in enumerate(page.holders) if not removed[holder]]
+    left = blocks_left(inside)
     own = [block for block in left if containers[page.holders[block]] in hearts]
 
     def belongs(block: int) -> bool:
         holder = page.holders[block]
         return declared[holder] or (inside[holder] and (own[0] <= block <= own[-1] or page.tags[holder] in _EXHIBITS))
 
-    return [page.texts[block] for block in _with_headline(page, left, list(filter(belongs, left)))]
+    chosen = _with_headline(page, left, list(filter(belongs, left)))
+    if not articles:
+        frames = hearts | {page.parents[heart] for heart in hearts if page.tags[heart] != "main"}
+        start = next((block for block in chosen if page.tags[page.holders[block]] == "h1"), 0)
+        blocks = [block for block in blocks_left(_below(page, frames), spared=HEADINGS) if block >= start]
+        reaches = [node.content >= bar for node, bar in zip(nodes, bars)]
+        is_telling = [plain > 0 and reaches[holder] for holder, plain in zip(page.holders, page.plain_chars)]
+        sections = _headed_sections(page, containers, frames, blocks, is_telling)
+        further = (block for block in sections if not (inside[page.holders[block]] and own[0] <= block <= own[-1]))
+        chosen = sorted({*chosen, *further})
+    return [page.texts[block] for block in chosen]

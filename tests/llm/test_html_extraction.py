@@ -1,6 +1,7 @@
 """The article survives and the rest of the page goes. All pages here are made up."""
 
 import html
+import itertools
 import re
 
 import pytest
@@ -97,6 +98,26 @@ def test_a_declared_article_stays_where_other_pages_hold_a_teaser(spark, tag):
     assert_extracted(spark, [*cases, ((40, "http://a.test/", f"<nav>Menu</nav><{tag}><p>{text}</{tag}>"), text)])
 
 
+SECTIONED = {
+    "trailing": "<div class=post><h1>{title}</h1><p>{first}<div class=more><h2>{heading}</h2><p>{last}</div></div>",
+    "sibling": "<div class=post><h1>{title}</h1><p>{first}</div><div class=more><h2 class=s>{heading}<p>{last}</div>",
+    "wrapped": "<div class=post><h1>{title}</h1><p>{first}<h2>{heading}</h2><div class=more><p>{last}</div></div>",
+    "bare": "<div class=post><h1>{title}</h1><p>{first}</div><h2>{heading}</h2><p>{last}",
+}
+AROUND_SECTIONS = """<div class=t><h2>Yesterday</h2><p>{remark}</div>{article}<div class=u><h2>About us</h2><p>We write
+    </div><div class=v><h2>More</h2><p><a href=/>{remark}</a></div><div class=w><h2>3 comments</h2><p>{remark}</div>"""
+
+
+def test_short_sections_that_start_with_a_heading_belong_to_the_article(spark):
+    cases = []
+    for (name, layout), is_repeated, n in itertools.product(SECTIONED.items(), (False, True), range(3)):
+        heading = "Conclusion" if is_repeated else prose(2, f"heading{n}")
+        parts = {"title": prose(4, f"t{n}"), "first": prose(80, f"f{n}"), "heading": heading, "last": prose(9, f"l{n}")}
+        page = AROUND_SECTIONS.format(article=layout.format(**parts), remark=prose(8, n))
+        cases.append(((n, f"https://{name}-{is_repeated}.test/", page), "\n\n".join(parts.values())))
+    assert_extracted(spark, cases)
+
+
 def test_importance_is_one_less_the_entropy_over_pages(spark):
     pages = [(n, "http://a.test", f"<h1>same</h1><h2>{'xy'[n % 2]}</h2><h3>{'abcd'[n] * 2}</h3>") for n in range(4)]
     tree = site_style_trees(parse_pages(frame(spark, "pages", pages), "page_id", "url", "html"))
