@@ -49,9 +49,10 @@ def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def find_roots(links: DataFrame, folder: str) -> DataFrame:
     """For a stored table of links, each `node` that is not the lowest of its group, with that `root`.
 
-    Tasks first turn their own share of the links into stars, which leaves few distributed passes to make.
+    Tasks, at least one per core, first turn their own share of the links into stars; distributed passes join those.
     """
-    shares = links.coalesce(max(1, math.ceil(links.count() / LINKS_PER_TASK)))
+    cores = links.sparkSession.sparkContext.defaultParallelism
+    shares = links.repartition(max(cores, math.ceil(links.count() / LINKS_PER_TASK)))
     return component_roots(materialize(shares.mapInArrow(_stars, "node long, root long"), f"{folder}/stars"), folder)
 
 
