@@ -4,6 +4,7 @@ A row without a time joins no window. Repeated rows and rows without an id count
 account is an account of its own.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -14,7 +15,7 @@ from tellerwatch.frames import not_null, unfold
 from tellerwatch.functions import named
 from tellerwatch.functions.money import join_amount, split_amount, sum_finite, sum_subtotals
 from tellerwatch.functions.rules import FAILED, failed_flag, has_status
-from tellerwatch.functions.times import SECOND, floor_time, shift_time
+from tellerwatch.functions.times import SECOND, bucket_number, floor_time, shift_time
 from tellerwatch.operators.skew import find_hot_keys, with_group_totals
 from tellerwatch.schemas import FEATURES
 
@@ -38,6 +39,8 @@ class Windows:
 TUMBLING = Windows(size=60, slide=60)
 SLIDING = Windows(size=60, slide=30)
 HORIZONS = (60, 3_600, 86_400)
+WINDOWS_PER_TASK = 1_000_000
+_LONGEST_WINDOWS_PER_PERIOD = 32
 
 
 def feature_aggregates() -> list[Column]:
@@ -122,9 +125,13 @@ def window_member_pages(
 def horizon_features(transactions: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
     """Sender features for windows of several lengths in seconds, each starting every half length.
 
-    Transactions are read once, into panes of half the shortest length. A sender has at most one
-    pane per half length of time however busy it is, so its panes can share a task, where all the
-    windows are built without another shuffle.
+    Transactions are summed into panes of half the shortest length. A sender has at most one pane
+    per half length of time however busy it is, so its panes of one period (32 days by default) can
+    share a task, where all the windows that start in that period are built without another shuffle.
+
+    Spark would size those tasks by the shuffled panes, though each holds several times as many
+    windows in memory. This call therefore counts the transactions, and plans a task for every
+    `WINDOWS_PER_TASK` windows that they could make.
     """
     shortest = min(horizons)
     if any(seconds % shortest for seconds in horizons):
@@ -137,8 +144,16 @@ def horizon_features(transactions: DataFrame, horizons: Sequence[int] = HORIZONS
         latest = floor_time("pane_start", half)
         for start in (latest, shift_time(latest, -half)):
             memberships.append({"window_seconds": F.lit(seconds), "window_start": start})
-    assigned = panes.repartition(*BY_SENDER).select(*BY_SENDER, *FEATURES, unfold(memberships))
-    return assigned.groupBy("window_seconds", *BY_SENDER, "window_start").agg(*merged_features())
+    period = _LONGEST_WINDOWS_PER_PERIOD * max(horizons) * SECOND
+    # A pane early in a period is also sent to the period before, in which some of its windows start.
+    earliest = F.least(*(membership["window_start"] for membership in memberships))
+    periods = F.sequence(bucket_number(earliest, period), bucket_number("pane_start", period))
+    cores = transactions.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(transactions.count() * len(memberships) / WINDOWS_PER_TASK))
+    shares = panes.withColumn("period", F.explode(periods)).repartition(tasks, *BY_SENDER, "period")
+    assigned = shares.select(*BY_SENDER, "period", *FEATURES, unfold(memberships))
+    owned = assigned.where(bucket_number("window_start", period) == F.col("period"))
+    return owned.groupBy("window_seconds", *BY_SENDER, "window_start", "period").agg(*merged_features()).drop("period")
 
 
 def fan_in_features(transactions: DataFrame, windows: Windows = SLIDING) -> DataFrame:
